@@ -41,23 +41,23 @@ def columns_by_name(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     return [column_named(found[name]).alias(name) for name in names]
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of `schema`, found by name and brought to its types; others are dropped.
+def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns `keep`, then those of `schema` in its types. All are found by name.
 
     Text and fractions become whole numbers by truncation, or null where that is not possible.
     """
-    chosen = rows.select(*columns_by_name(rows, schema.names))
-    return chosen.select(
-        *(
-            _convert(F.col(wanted.name), given.dataType, wanted.dataType).alias(wanted.name)
-            for given, wanted in zip(chosen.schema, schema, strict=True)
-        )
+    chosen = rows.select(*columns_by_name(rows, [*keep, *schema.names]))
+    given = chosen.schema
+    return chosen.withColumns(
+        {
+            field.name: _convert(F.col(field.name), given[field.name].dataType, field.dataType)
+            for field in schema
+            if given[field.name].dataType != field.dataType
+        }
     )
 
 
 def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
-    if given == wanted:
-        return value
     if isinstance(wanted, IntegerType) and isinstance(given, StringType):
         return truncate_to_int(parse_number(value))
     if isinstance(wanted, IntegerType) and isinstance(given, NumericType):
@@ -65,7 +65,12 @@ def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
     return value.cast(wanted)
 
 
-def null_missing_markers(rows: DataFrame) -> DataFrame:
-    """Turn markers such as NA into nulls in every text column."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: null_if_missing(column_named(name)) for name in texts})
+def null_missing_markers(rows: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+    """Turn markers such as NA into nulls in all text columns, or in those `among` the given."""
+    return rows.withColumns(
+        {
+            field.name: null_if_missing(column_named(field.name))
+            for field in rows.schema
+            if isinstance(field.dataType, StringType) and (among is None or field.name in among)
+        }
+    )

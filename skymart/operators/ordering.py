@@ -8,6 +8,7 @@ retried task always produces the same numbers.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from skymart.operators.materialize import broadcast_if_small
 _BLOCK_BITS = 20
 _SPAN_BITS = 22
 
+# The window needs the rows shuffled by block anyway, so the join shares that shuffle.
+_JOIN_BY_BLOCK = "shuffle_hash"
+
 
 def rows_before(*order: str, within: tuple[str, ...] = ()) -> WindowSpec:
     """The window of all rows that sort before the current one."""
@@ -32,7 +36,9 @@ def with_position(
     """
     blocked = _in_blocks(rows, by)
     starts = _carried_into_blocks(blocked, within, F.lit(1), F.sum, _add)
-    if below is not None:
+    if below is None:
+        starts = starts.hint(_JOIN_BY_BLOCK)
+    else:
         starts = broadcast_if_small(starts.where(F.col("_carried") < below))
     in_block = F.row_number().over(Window.partitionBy(within, "_block").orderBy(by)) - 1
     numbered = blocked.join(starts, [within, "_block"]).select(
@@ -46,13 +52,23 @@ def with_earlier_max(rows: DataFrame, name: str, value: str, *, within: str, by:
     blocked = _in_blocks(rows, by)
     carried = _carried_into_blocks(blocked, within, F.col(value), F.max, F.greatest)
     in_block = F.max(value).over(rows_before(by, within=(within, "_block")))
-    return blocked.join(carried, [within, "_block"]).select(
+    return blocked.join(carried.hint(_JOIN_BY_BLOCK), [within, "_block"]).select(
         *rows.columns, F.greatest("_carried", in_block).alias(name)
     )
 
 
+def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[tuple[int, int]]:
+    """Up to `count` first-to-last ranges that cover every id and hold about equally many rows."""
+    shares = [part / count for part in range(count)]
+    quantiles = rows.agg(F.percentile_approx(id_column, shares, 100)).first()[0] or []
+    starts = sorted({-(2**63), *quantiles[1:], 2**63})
+    return [(first, following - 1) for first, following in pairwise(starts)]
+
+
 def _in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.withColumn("_block", F.shiftright(F.col(id_column).cast("long"), _BLOCK_BITS))
+    # A nullable block would give each use of the block totals its own null filter and its own scan.
+    row_id = F.coalesce(F.col(id_column).cast("long"), F.lit(0))
+    return rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
 
 
 def _add(left: Column, right: Column) -> Column:

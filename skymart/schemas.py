@@ -33,6 +33,7 @@ CANONICAL_COLUMNS = tuple(CANONICAL.names)
 # A delivery is one source_year of flights with its two lookups. Ids rise in file order.
 DELIVERED_FLIGHT = layout(record_id=LONG, source_year=INT, **_CANONICAL_TYPES)
 STAGED_FLIGHT = layout(record_id=LONG, source_year=INT, flight_id=LONG, **_CANONICAL_TYPES)
+QUARANTINED_FLIGHT = layout(record_id=LONG, source_year=INT, reason=TEXT, **_CANONICAL_TYPES)
 AIRLINE = layout(row_id=LONG, source_year=INT, iata_code=TEXT, airline=TEXT)
 AIRPORT = layout(row_id=LONG, source_year=INT, iata_code=TEXT, airport=TEXT, city=TEXT, state=TEXT)
 
@@ -69,3 +70,11 @@ FACT_FLIGHT = layout(
     record_id=LONG,
 )
 ROUTE_KEYS = ("origin_airport_key", "dest_airport_key")
+FACT_VALUES = (
+    "distance",
+    "arrival_delay",
+    "departure_delay",
+    "cancelled_flag",
+    "departure_time",
+    "cancel_reason",
+)

@@ -1,10 +1,11 @@
 """Parquet tables addressed by path."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,12 +47,16 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored now. Files that arrive later are not part of the DataFrame."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_values(self, rows: Iterable[Sequence]) -> None:
+        """Add a few rows of bookkeeping as a single file, so that they appear all at once."""
+        self.append(literal_rows(self.spark, rows, self.schema).coalesce(1))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._overwrite(rows, "static")
@@ -60,13 +65,41 @@ class ParquetTable:
         """Replace the partitions that `rows` fall in and leave the others untouched."""
         self._overwrite(rows, "dynamic")
 
-    def replace_partition(self, value: int, rows: DataFrame | None = None) -> None:
-        """Make `rows` the content of one top-level partition, even if there are none."""
+    def replace_exactly(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
+        """Replace these top-level partitions with their share of `rows`, even if that is empty.
+
+        Returns the number of rows written to each.
+        """
+        written = self._write_counted(self.replace_partitions, values, rows)
+        unfilled = [value for value, count in written.items() if count == 0]
+        stored_files = self.read().inputFiles() if unfilled else []
+        for value in unfilled:
+            partition = f"{self.partition_by[0]}={value}"
+            if any(f"/{partition}/" in file for file in stored_files):
+                self._write_empty(partition)
+        return written
+
+    def append_counted(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
+        """Add their share of `rows` to these top-level partitions; return the number for each."""
+        return self._write_counted(self.append, values, rows)
+
+    def _write_counted(
+        self, write: Callable[[DataFrame], None], values: Collection[int], rows: DataFrame
+    ) -> dict[int, int]:
+        if not values:
+            return {}
+        partition = F.col(self.partition_by[0])
+        # Observed in the writing tasks themselves, whose metrics count once even after a retry.
+        counts = Observation()
+        tallies = (F.count_if(partition == value).alias(str(value)) for value in values)
+        write(rows.where(partition.isin(list(values))).observe(counts, *tallies))
+        return {int(value): count for value, count in counts.get.items()}
+
+    def _write_empty(self, partition: str) -> None:
         outer, *inner = self.partition_by
-        content = self._no_rows() if rows is None else rows
-        content = content.select(*(name for name in self.schema.names if name != outer))
-        writer = content.write.partitionBy(*inner).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.path}/{outer}={value}")
+        schema = StructType([field for field in self.schema if field.name != outer])
+        folder = ParquetTable(self.spark, f"{self.path}/{partition}", schema, tuple(inner))
+        folder.overwrite(self._no_rows())
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)

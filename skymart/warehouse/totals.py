@@ -35,9 +35,9 @@ def fact_totals(facts: DataFrame, *keys: str | Column) -> DataFrame:
     )
 
 
-def summed_measures() -> list[Column]:
+def summed_measures(names: tuple[str, ...] = MEASURES) -> list[Column]:
     """The aggregates that merge totals into coarser ones."""
-    return [F.sum(name).alias(name) for name in MEASURES]
+    return [F.sum(name).alias(name) for name in names]
 
 
 def totals_by(star: Star, totals: DataFrame, *attributes: str) -> DataFrame:
