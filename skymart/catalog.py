@@ -18,6 +18,11 @@ _PACKAGES = (
     "warehouse",
     "reports",
     "plans",
+    "quality",
+    "analytics",
+    "network",
+    "models",
+    "streaming",
 )
 
 

@@ -29,3 +29,9 @@ def parse_date(text: Column) -> Column:
 def date_key() -> Column:
     """A row's year, month and day as yyyymmdd. Impossible dates get a key like any other."""
     return F.col("year").cast("long") * 10_000 + F.col("month").cast("long") * 100 + F.col("day")
+
+
+def month_key() -> Column:
+    """A row's year and month as yyyymm, or 0 if they are not real: a safe partition value."""
+    year, month = F.col("year"), F.col("month")
+    return F.when(year.between(1, 9999) & month.between(1, 12), year * 100 + month).otherwise(0)

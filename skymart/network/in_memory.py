@@ -1,0 +1,61 @@
+"""The iterations of each graph algorithm on arrays, for one graph of a checked size in a task."""
+
+import numpy as np
+import pandas as pd
+
+_UNREACHED = np.iinfo(np.int64).max // 2
+
+
+def _indexed(links: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes in ascending order, and each link's ends as places in that order."""
+    nodes, places = np.unique(np.concatenate([links.source, links.target]), return_inverse=True)
+    return nodes, *np.split(places, 2)
+
+
+def page_rank(links: pd.DataFrame, iterations: int, damping: float) -> pd.DataFrame:
+    nodes, source, target = _indexed(links)
+    count, weight = len(nodes), links.weight.to_numpy(float)
+    outgoing = np.bincount(source, weight, count)
+    share = weight / outgoing[source]
+    score = np.full(count, 1 / count)
+    for _ in range(iterations):
+        stranded = score[outgoing == 0].sum()
+        received = np.bincount(target, score[source] * share, count) + stranded / count
+        score = (1 - damping) / count + damping * received
+    return pd.DataFrame({"node": nodes, "score": score})
+
+
+def components(links: pd.DataFrame) -> pd.DataFrame:
+    nodes, source, target = _indexed(links)
+    label = np.arange(len(nodes))
+    while (label[source] != label[target]).any():
+        lower = np.minimum(label[source], label[target])
+        for end in (label[source], label[target], source, target):
+            np.minimum.at(label, end, lower)
+        label = label[label]
+    size = np.bincount(label)[label]
+    return pd.DataFrame({"node": nodes, "component": nodes[label], "component_size": size})
+
+
+def shortest_paths(links: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Paths from the sources that belong to the links' `shard`, with one matrix column for each."""
+    links = links.sort_values("target")
+    nodes, source, target = _indexed(links)
+    weight = links.weight.to_numpy(np.int64)
+    starts = np.unique(source)[links.shard.iloc[0] :: shards]
+    length = np.full((len(nodes), len(starts)), _UNREACHED)
+    length[starts, np.arange(len(starts))] = 0
+    legs = np.zeros(length.shape, np.int32)
+    frontier, step = starts, 0
+    while (live := np.isin(source, frontier)).any():
+        step += 1
+        reached, first_link = np.unique(target[live], return_index=True)
+        offer = np.minimum.reduceat(length[source[live]] + weight[live, None], first_link)
+        shorter = offer < length[reached]
+        length[reached] = np.where(shorter, offer, length[reached])
+        legs[reached] = np.where(shorter, step, legs[reached])
+        frontier = reached[shorter.any(axis=1)]
+    end, start = found = np.nonzero(legs)
+    return pd.DataFrame(
+        {"start": nodes[starts[start]], "end": nodes[end], "length": length[found], "legs": legs[found]}
+    )

@@ -1,9 +1,8 @@
 """A stored summary of every route, kept current one loaded year at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType
 
-from skymart.schemas import INT, LONG, ROUTE_KEYS, layout
+from skymart.schemas import DOUBLE, INT, LONG, ROUTE_KEYS, layout
 from skymart.sources.tables import ParquetTable, table_path
 from skymart.warehouse.totals import (
     avg_arrival_delay,
@@ -21,7 +20,7 @@ _SUMMARY = layout(
     cancellations=LONG,
     total_distance=LONG,
     avg_arrival_delay=LONG,
-    cancellation_rate=DoubleType(),
+    cancellation_rate=DOUBLE,
 )
 
 

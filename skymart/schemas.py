@@ -1,8 +1,19 @@
 """The canonical flight record and the layouts of the staging and warehouse tables."""
 
-from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-INT, LONG, TEXT = IntegerType(), LongType(), StringType()
+INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
+TEXT, DATE, BOOLEAN = StringType(), DateType(), BooleanType()
 
 
 def layout(**columns: DataType) -> StructType:
@@ -10,6 +21,11 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with further columns at its end."""
+    return StructType([*schema, *layout(**columns)])
+
+
 _CANONICAL_TYPES = {
     "year": INT,
     "month": INT,
@@ -29,6 +45,7 @@ _CANONICAL_TYPES = {
 # What every cleaner produces and the staging load accepts.
 CANONICAL = layout(**_CANONICAL_TYPES)
 CANONICAL_COLUMNS = tuple(CANONICAL.names)
+CLEANED_FLIGHT = layout(row_id=LONG, **_CANONICAL_TYPES)
 
 # A delivery is one source_year of flights with its two lookups. Ids rise in file order.
 DELIVERED_FLIGHT = layout(record_id=LONG, source_year=INT, **_CANONICAL_TYPES)

@@ -49,6 +49,12 @@ class ParquetTable:
         """The rows stored now. Files that arrive later are not part of the DataFrame."""
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
+    def partitions_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those top-level partitions that `rows` fall in."""
+        column = self.partition_by[0]
+        touched = [value for (value,) in rows.select(column).distinct().collect()]
+        return self.read().where(F.col(column).isin(touched))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._writer(rows).mode("append").parquet(self.path)
@@ -65,6 +71,11 @@ class ParquetTable:
         """Replace the partitions that `rows` fall in and leave the others untouched."""
         self._overwrite(rows, "dynamic")
 
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows by their non-null keys, rewriting only the partitions concerned."""
+        unchanged = self.partitions_touched_by(changes).join(changes, list(keys), "left_anti")
+        self.replace_partitions(unchanged.unionByName(changes).hint("rebalance", *self.partition_by))
+
     def replace_exactly(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
         """Replace these top-level partitions with their share of `rows`, even if that is empty.
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skymart.operators.ordering import id_ranges
-from skymart.schemas import DELIVERED_FLIGHT, INT, LONG, layout
+from skymart.schemas import DELIVERED_FLIGHT, INT, LONG, extended, layout
 from skymart.session import run_together
 from skymart.sources.tables import ParquetTable, table_path
 from skymart.staging.deliveries import Deliveries
@@ -26,7 +25,7 @@ class ResumableLoad:
     def __init__(self, spark: SparkSession, folder: str, pieces: int = 3) -> None:
         self.spark = spark
         self.pieces = pieces
-        staged = StructType([*DELIVERED_FLIGHT, _PIECE["piece"]])
+        staged = extended(DELIVERED_FLIGHT, piece=INT)
         self.flights = ParquetTable(
             spark, table_path(folder, "flights"), staged, ("piece", "source_year")
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skymart import schemas
+from skymart.functions.dates import flight_date
 from skymart.sources.tables import ParquetTable, table_path
 
 # For each key of a fact: its dimension, that dimension's own key, and the attributes it leads to.
@@ -80,3 +81,8 @@ class Star:
                 members = getattr(self, dimension).select(F.col(own_key).alias(fact_key), *wanted)
                 rows = rows.join(members, fact_key)
         return rows
+
+    def on_real_dates(self, rows: DataFrame) -> DataFrame:
+        """The rows whose date_key stands for a date that exists, with it as `flight_date`."""
+        dates = self.dates.select("date_key", flight_date().alias("flight_date"))
+        return rows.join(dates.dropna(), "date_key")

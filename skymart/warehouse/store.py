@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from skymart import schemas
 from skymart.session import run_together
@@ -16,7 +16,7 @@ from skymart.warehouse.star import Star
 
 # A load logs each year twice: when it sets flight ids aside, and again once the facts are stored.
 LOAD_LOG = schemas.layout(
-    source_year=schemas.INT, last_flight_id=schemas.LONG, finished=BooleanType()
+    source_year=schemas.INT, last_flight_id=schemas.LONG, finished=schemas.BOOLEAN
 )
 
 
