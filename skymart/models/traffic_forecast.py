@@ -11,8 +11,9 @@ from skymart.operators.materialize import materialize
 HORIZON_DAYS = 28
 _HISTORY_WEEKS = 52
 
-# With this many weeks of history, half of the weekday pattern seen in them is believed.
+# Only half of a weekday pattern is believed if it rests on this few weeks, or on weeks this thin.
 _WEEKS_TO_HALF_TRUST = 4
+_WEEKLY_FLIGHTS_TO_HALF_TRUST = 100
 
 
 def forecast_departures(flights: DataFrame, cut_off: datetime.date) -> DataFrame:
@@ -57,9 +58,11 @@ def _weekday_factors(history: DataFrame) -> list[float]:
         (F.sum(F.when(F.pmod(offset, 7) == place, F.col("count"))) / F.sum("count")).alias(name)
         for place, name in enumerate(weekdays)
     )
-    by_week = history.groupBy(F.floor(offset / 7)).agg(*shares).fillna(0, weekdays)
-    weeks, *medians = by_week.agg(F.count("*"), *map(F.median, weekdays)).first()
+    by_week = history.groupBy(F.floor(offset / 7)).agg(F.sum("count").alias("flights"), *shares)
+    typical = by_week.fillna(0, weekdays).agg(F.count("*"), *map(F.median, ["flights", *weekdays]))
+    weeks, flights, *medians = typical.first()
     if not any(medians):
         return [1.0] * 7
     trust = weeks / (weeks + _WEEKS_TO_HALF_TRUST)
+    trust *= flights / (flights + _WEEKLY_FLIGHTS_TO_HALF_TRUST)
     return [1 + trust * (7 * median / sum(medians) - 1) for median in medians]

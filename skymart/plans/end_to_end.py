@@ -19,17 +19,13 @@ from skymart.sources.files import read_input
 from skymart.sources.tables import table_path
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
-from skymart.warehouse.load import load_deliveries
+from skymart.warehouse.load import load_deliveries, require_complete
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
 
 FEED_YEARS = (2015, 2022, 2023)
 
 
-class IncompleteLoadError(RuntimeError):
-    """A year failed to load, so reports on the warehouse would be incomplete."""
-
-
 @dataclass(frozen=True)
 class RawInputs:
     """Paths of the inputs, each Parquet or CSV. The two lookups have a source_year column."""
@@ -103,8 +99,5 @@ def _stage_and_load(
         Warehouse(spark, f"{folder}/warehouse").create,
     )
     area.stage_unchecked(deliveries, FEED_YEARS)
-    audit = load_deliveries(area.extract(), warehouse, FEED_YEARS, require_lookups=False)
-    failures = [f"{year.source_year}: {year.error}" for year in audit.collect() if year.error]
-    if failures:
-        raise IncompleteLoadError("; ".join(failures))
+    require_complete(load_deliveries(area.extract(), warehouse, FEED_YEARS, require_lookups=False))
     return warehouse.star()

@@ -15,7 +15,7 @@ from skymart.operators.ordering import rows_before
 MULTILINE_SETTING = "spark.skymart.csv.multiLine"
 
 # RFC 4180: a header line, and quotes inside a field doubled.
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -119,7 +119,10 @@ class IdBlock(NamedTuple):
     ) -> "IdBlock":
         """A block for that many flights, whose record ids run from `lowest` to `highest`."""
         spread = highest - lowest + 1
-        if spread > _WIDEST_ID_SPREAD:
+        free_ids = 2**63 - first_id
+        if flights > free_ids:
+            raise OverflowError(f"Only {free_ids} flight ids are left for {flights} flights.")
+        if spread > min(_WIDEST_ID_SPREAD, free_ids):
             return cls(source_year, first_id, flights, None)
         return cls(source_year, first_id, spread, lowest)
 

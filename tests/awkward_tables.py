@@ -236,7 +236,8 @@ class _Maker:
             )
             for _ in range(2000)
         ]
-        return self.numbered(rows + rows[:30])
+        # An incremental load needs free ids above the stored ones.
+        return [fact for fact in self.numbered(rows + rows[:30]) if fact[0] < 2**63 - 10_000]
 
 
 def _write(folder: Path, name: str, rows: list[tuple]) -> None:
