@@ -21,22 +21,15 @@ def flown_legs(flights: DataFrame) -> DataFrame:
 
 
 def inherited_delays(flights: DataFrame) -> DataFrame:
-    """For each leg, the departure delay that it took over from the aircraft's previous leg that day.
+    """The departure delay that each leg took over from its aircraft's previous leg that day.
 
     root_record_id is the leg on which that chain of delays began. Of records with the same
     aircraft, date and time only the latest is a leg, so a day has at most 86,400 of them.
     """
-    timed = flown_legs(flights).dropna(subset=_AIRCRAFT_DAY).select(
-        *_AIRCRAFT_DAY,
-        "departure_time",
-        "record_id",
-        "origin_airport",
-        "destination_airport",
-        "departure_delay",
-        "arrival_delay",
-    )
-    timed = timed.where(is_clock_time(F.col("departure_time")))
-    legs = last_per_key(timed, [*_AIRCRAFT_DAY, "departure_time"], ["record_id"])
+    leg = [*_AIRCRAFT_DAY, "departure_time"]
+    needed = ("origin_airport", "destination_airport", "departure_delay", "arrival_delay")
+    timed = flown_legs(flights).dropna(subset=leg).where(is_clock_time(F.col("departure_time")))
+    legs = last_per_key(timed.select(*leg, "record_id", *needed), leg, ["record_id"])
 
     day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("departure_time")
     arrived_late, left_late = F.lag("arrival_delay").over(day), F.col("departure_delay")

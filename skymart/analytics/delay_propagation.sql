@@ -5,7 +5,9 @@ WITH legs AS (
     WHERE coalesce(cancelled, 0) = 0 AND tail_number IS NOT NULL
         AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
         AND regexp_full_match(departure_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
-    QUALIFY record_id = max(record_id) OVER (PARTITION BY tail_number, year, month, day, departure_time)
+    QUALIFY record_id = max(record_id) OVER (
+        PARTITION BY tail_number, year, month, day, departure_time
+    )
 ),
 linked AS (
     SELECT

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import percentage, truncated_mean
+from skymart.functions.measures import mean, percentage
 from skymart.functions.numbers import quotient
 from skymart.functions.times import day_period, minute_of_day
 from skymart.schemas import ROUTE_KEYS
@@ -51,7 +51,7 @@ def by_day_period(star: Star, on_time_below: int = 15) -> DataFrame:
         star.describe(hours, "origin_code")
         .groupBy("origin_code", day_period(F.col("hour")).alias("period"))
         .agg(*summed_measures(("flights", "measured", "minutes", "on_time")))
-        .withColumn("avg_departure_delay", truncated_mean("minutes", "measured"))
+        .withColumn("avg_departure_delay", mean("minutes", "measured"))
         .withColumn("on_time_pct", percentage("on_time", "measured"))
         .drop("minutes", "on_time")
     )

@@ -24,12 +24,12 @@ def peak_departures(star: Star) -> DataFrame:
     own_month = F.trunc(date, "month")
     is_lent = (date == own_month) & (F.col("minute") < _HOUR - 1)
     months = F.when(is_lent, F.array(own_month, F.add_months(own_month, -1)))
-    next_hour = Window.partitionBy("origin_code", "period").orderBy(moment).rangeBetween(0, _HOUR - 1)
+    in_month = Window.partitionBy("origin_code", "period").orderBy(moment)
     peaks = (
         star.on_real_dates(star.describe(per_minute, "origin_code"))
         .withColumn("moment", F.unix_date(date).cast("long") * _DAY + F.col("minute"))
         .withColumn("period", F.explode(months.otherwise(F.array(own_month))))
-        .withColumn("load", F.sum("count").over(next_hour))
+        .withColumn("load", F.sum("count").over(in_month.rangeBetween(0, _HOUR - 1)))
         .where(moment.isNotNull() & (F.col("period") == own_month))
         .groupBy("origin_code", "period")
         .agg(F.max(F.struct("load", -moment, "flight_date", "minute")).alias("peak"))

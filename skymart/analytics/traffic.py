@@ -48,8 +48,8 @@ def by_airport(star: Star) -> DataFrame:
     services = star.flown.groupBy("airline_key", *ROUTE_KEYS).count()
     at_both_ends = services.selectExpr(
         "airline_key",
-        "stack(2, origin_airport_key, dest_airport_key, count, 0L, dest_airport_key, NULL, 0L, count)"
-        " AS (airport_key, flies_to, departures, arrivals)",
+        "stack(2, origin_airport_key, dest_airport_key, count, 0L,"
+        " dest_airport_key, NULL, 0L, count) AS (airport_key, flies_to, departures, arrivals)",
     )
     traffic = at_both_ends.groupBy("airport_key").agg(
         F.sum("departures").alias("departures"),

@@ -9,7 +9,8 @@ SELECT
     d.iata_code AS destination_code,
     count(*) AS late_flights,
     sum(arrival_delay)::BIGINT AS late_minutes,
-    100e0 * late_minutes / sum(sum(arrival_delay)) OVER (PARTITION BY a.iata_code, year) AS share_pct
+    100e0 * late_minutes
+        / sum(sum(arrival_delay)) OVER (PARTITION BY a.iata_code, year) AS share_pct
 FROM fact_flight
 JOIN dim_date USING (date_key)
 JOIN dim_airline a USING (airline_key)

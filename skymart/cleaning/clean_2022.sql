@@ -21,7 +21,8 @@ words AS (
         CASE
             WHEN delay IS NULL OR abs(delay) >= pow(2, 63) THEN 'Unknown'
             WHEN delay = 0 THEN 'On time'
-            ELSE TRY_CAST(trunc(abs(delay)) AS BIGINT) || if(delay < 0, ' minutes early', ' minutes late')
+            ELSE TRY_CAST(trunc(abs(delay)) AS BIGINT)
+                || if(delay < 0, ' minutes early', ' minutes late')
         END AS label
     FROM delays
 )

@@ -7,7 +7,8 @@ WITH of_2015 AS (
         count(*) FILTER (hhmm IS NULL) AS time_defaulted,
         count(*) FILTER (hhmm < 0 OR hhmm >= 2400 OR hhmm % 100 >= 60) AS time_wrapped,
         count(*) FILTER (
-            cancelled IS DISTINCT FROM 0 AND (cancellation_reason IN ('A', 'B', 'C', 'D')) IS NOT TRUE
+            cancelled IS DISTINCT FROM 0
+            AND (cancellation_reason IN ('A', 'B', 'C', 'D')) IS NOT TRUE
         ) AS reason_unknown
     FROM (SELECT *, TRY_CAST(trunc(departure_time) AS INTEGER) AS hhmm FROM feed_2015)
 ),

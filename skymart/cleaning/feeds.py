@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skymart.functions.dates import parse_date
 from skymart.functions.draws import (
     DEFAULT_SEED,
+    HAUL_DISTANCES,
     Draws,
     invent_cancellation_reason,
     invent_cancelled,
@@ -116,7 +117,10 @@ def label_delays(feed: DataFrame) -> DataFrame:
 
 
 def conform_2023(
-    feed: DataFrame, carriers: DataFrame | None = None, seed: int = DEFAULT_SEED
+    feed: DataFrame,
+    carriers: DataFrame | None = None,
+    seed: int = DEFAULT_SEED,
+    distances: dict[str, tuple[int, int]] = HAUL_DISTANCES,
 ) -> DataFrame:
     """The 2023 layout as row_id and the canonical columns.
 
@@ -137,7 +141,7 @@ def conform_2023(
         .alias("tail_number"),
         F.col("dep_airport").alias("origin_airport"),
         F.col("arr_airport").alias("destination_airport"),
-        invent_distance(F.col("distance_type"), draws).alias("distance"),
+        invent_distance(F.col("distance_type"), draws, distances).alias("distance"),
         F.col("arr_delay").alias("arrival_delay"),
         F.col("dep_delay").alias("departure_delay"),
         invent_departure_time(F.col("deptime_label"), draws).alias("departure_time"),

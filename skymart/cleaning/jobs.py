@@ -1,48 +1,47 @@
-"""The cleaning jobs: read a feed from a Parquet table or CSV, overwrite a cleaned CSV folder.
+"""The cleaning jobs: read a feed from a table or from CSV, and overwrite a cleaned CSV folder.
 
 Each returns the rows that it wrote. A feed without a row_id column is numbered in file order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.cleaning.feeds import conform_2015, conform_2022, conform_2023, label_delays
+from skymart.cleaning import feeds
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.schemas import CANONICAL_COLUMNS
-from skymart.sources.files import read_input, write_csv
+from skymart.sources.files import Source, read_input, read_records, write_csv
 
 
 def clean_2015_feed(
-    spark: SparkSession, feed_path: str, output_path: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, feed: Source, output: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Write a feed in the 2015 layout as canonical records."""
-    feed = read_input(spark, feed_path, id_column="row_id")
-    return _write_canonical(conform_2015(feed, seed), output_path)
+    needed = read_records(spark, feed, feeds.NEEDED_2015)
+    return _write_canonical(feeds.conform_2015(needed, seed), output)
 
 
-def clean_2022_feed(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
+def clean_2022_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
     """Write a feed in the 2022 layout as canonical records, with numeric delays."""
-    feed = read_input(spark, feed_path, keep_markers=True)
-    return _write_canonical(conform_2022(feed), output_path)
+    return _write_canonical(feeds.conform_2022(read_input(spark, feed, keep_markers=True)), output)
 
 
-def label_2022_feed(spark: SparkSession, feed_path: str, output_path: str) -> DataFrame:
+def label_2022_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
     """Write a feed in the 2022 layout with all its columns and its delays in words."""
-    labelled = label_delays(read_input(spark, feed_path, keep_markers=True))
-    write_csv(labelled, output_path)
+    labelled = feeds.label_delays(read_input(spark, feed, keep_markers=True))
+    write_csv(labelled, output)
     return labelled
 
 
 def clean_2023_feed(
     spark: SparkSession,
-    feed_path: str,
-    output_path: str,
-    carriers_path: str | None = None,
+    feed: Source,
+    output: str,
+    carriers: Source | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write a feed in the 2023 layout as canonical records, some of whose values are invented."""
-    feed = read_input(spark, feed_path, id_column="row_id")
-    carriers = read_input(spark, carriers_path) if carriers_path else None
-    return _write_canonical(conform_2023(feed, carriers, seed), output_path)
+    needed = read_records(spark, feed, feeds.NEEDED_2023)
+    names = None if carriers is None else read_input(spark, carriers)
+    return _write_canonical(feeds.conform_2023(needed, names, seed), output)
 
 
 def _write_canonical(records: DataFrame, path: str) -> DataFrame:

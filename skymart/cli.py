@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (MissingColumnsError, StagingError, IncompleteLoadError) as error:
+    except (FileExistsError, MissingColumnsError, StagingError, IncompleteLoadError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from skymart.functions.numbers import quotient
 
 
-def truncated_mean(total: str, count: str) -> Column:
-    """total / count in whole numbers, cut toward zero (-3.7 is -3); null for a count of 0."""
-    return quotient(F.col(total), F.nullif(F.col(count), F.lit(0)))
+def mean(total: str, count: str, exact: bool = False) -> Column:
+    """total / count, cut toward zero (-3.7 is -3) unless `exact`; null for a count of 0."""
+    divisor = F.nullif(F.col(count), F.lit(0))
+    return F.col(total) / divisor if exact else quotient(F.col(total), divisor)
 
 
 def percentage(part: str, whole: str) -> Column:

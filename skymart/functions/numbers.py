@@ -57,8 +57,16 @@ def parse_number(text: Column) -> Column:
     return F.when(is_decimal_text(text), text).cast("double")
 
 
+def parse_int(text: Column) -> Column:
+    """Decimal text cut toward zero; null for any other text and beyond the 32-bit range."""
+    return parse_number(text).try_cast("int")
+
+
 def truncate_to_int(number: Column) -> Column:
-    """The number cut toward zero; null for NaN and beyond the 32-bit range."""
+    """The number cut toward zero; null for NaN and beyond the 32-bit range.
+
+    NaN is common in numeric feeds, and `try_cast` would throw and catch an exception for each.
+    """
     return F.when((number > -(2**31) - 1) & (number < 2**31), number).cast("int")
 
 

@@ -1 +1 @@
-"""Statistical models of delays, cancellations and traffic, fitted from aggregates of the flights."""
+"""Statistical models of delays, cancellations and traffic, fitted from aggregates."""

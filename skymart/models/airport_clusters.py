@@ -38,8 +38,8 @@ def airport_clusters(
     if wanted < 2:
         return airports.withColumn("cluster", F.lit(0))
 
-    point = F.array(*(_standardised(x, *spread) for x, spread in zip(features, spreads, strict=True)))
-    points = airports.withColumn("features", array_to_vector(point))
+    point = [_standardised(x, *spread) for x, spread in zip(features, spreads, strict=True)]
+    points = airports.withColumn("features", array_to_vector(F.array(point)))
     laid_out = points.repartition(_PARTITIONS, _KEY).sortWithinPartitions(_KEY)
     for start in range(_MAX_STARTS):
         k_means = KMeans(k=wanted, seed=seed + start, maxIter=100, predictionCol="cluster")

@@ -13,7 +13,7 @@ from skymart.sources.tables import ParquetTable
 
 _VARIABLES = ("departure_delay", "distance", "arrival_delay")
 _PLANE = ("intercept", "per_departure_minute", "per_mile")
-_LINE = ("line_intercept", "line_slope")
+_FIT = (*_PLANE, "shortest", "longest", "line_intercept", "line_slope")
 
 # Predictors count as collinear if 1 - r^2 is below this, where only rounding keeps it from 0.
 _COLLINEAR = 1e-12
@@ -33,12 +33,13 @@ class ArrivalDelayModel:
     """A stored predictor of the arrival delay of a flight that has just departed.
 
     The model has a row for each large airline and one, with a null airline, for all flights. Each
-    holds a fit on departure delay and distance, and a line on departure delay alone. A flight gets
-    the most specific of those four that applies to it, or 0 from a model that has seen no flights.
+    holds a fit on departure delay and distance, valid for the distances that it has seen, and a
+    line on departure delay alone. A flight gets the most specific of those four that applies to
+    it, or 0 from a model that has seen no flights.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = layout(airline=TEXT, **dict.fromkeys((*_PLANE, *_LINE), DOUBLE))
+        schema = layout(airline=TEXT, **dict.fromkeys(_FIT, DOUBLE))
         self.table = ParquetTable(spark, path, schema)
 
     def train(self, flights: DataFrame, min_flights: int = 500) -> None:
@@ -52,6 +53,8 @@ class ArrivalDelayModel:
                 (F.grouping("airline") == 1).alias("overall"),
                 slope.alias("line_slope"),
                 (F.avg("arrival_delay") - slope * F.avg("departure_delay")).alias("line_intercept"),
+                F.min("distance").cast("double").alias("shortest"),
+                F.max("distance").cast("double").alias("longest"),
                 *_moments(),
             )
         )
@@ -61,7 +64,7 @@ class ArrivalDelayModel:
 
     def score(self, flights: DataFrame) -> DataFrame:
         """The departed flights with a `predicted_delay` from the stored model."""
-        fits = self.table.read().select("airline", F.struct(*_PLANE, *_LINE).alias("fit"))
+        fits = self.table.read().select("airline", F.struct(*_FIT).alias("fit"))
         overall = fits.where(F.col("airline").isNull()).select("fit").scalar()
         predicted = F.coalesce(_predict(F.col("fit")), _predict(F.col("overall")), F.lit(0.0))
         return (
@@ -78,23 +81,21 @@ def _departed(flights: DataFrame) -> DataFrame:
 
 def _predict(fit: Column) -> Column:
     delay, distance = F.col("departure_delay"), F.col("distance")
-    return F.coalesce(
-        fit["intercept"] + fit["per_departure_minute"] * delay + fit["per_mile"] * distance,
-        fit["line_intercept"] + fit["line_slope"] * delay,
-    )
+    plane = fit["intercept"] + fit["per_departure_minute"] * delay + fit["per_mile"] * distance
+    line = fit["line_intercept"] + fit["line_slope"] * delay
+    return F.coalesce(F.when(distance.between(fit["shortest"], fit["longest"]), plane), line)
 
 
 def _moments() -> list[Column]:
     """Of departure delay x, distance z and arrival delay y, over the rows that have all three."""
     complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _VARIABLES))
-    values = {
-        letter: F.when(complete, F.col(name)) for letter, name in zip("xzy", _VARIABLES, strict=True)
-    }
+    letters = zip("xzy", _VARIABLES, strict=True)
+    values = {letter: F.when(complete, F.col(name)) for letter, name in letters}
     pairs = ("xx", "zz", "yy", "xz", "xy", "zy")
     return [
         F.count_if(complete).alias("flights"),
         *(F.avg(value).alias(letter) for letter, value in values.items()),
-        *(F.covar_pop(values[first], values[second]).alias(first + second) for first, second in pairs),
+        *(F.covar_pop(values[a], values[b]).alias(a + b) for a, b in pairs),
     ]
 
 

@@ -27,7 +27,8 @@ def forecast_departures(flights: DataFrame, cut_off: datetime.date) -> DataFrame
         flights.where(F.col("year").between(cut_off.year - 1, cut_off.year + 1))
         .groupBy("origin_airport", "year", "month", "day")
         .count()
-        .select("origin_airport", F.datediff(flight_date(), F.lit(cut_off)).alias("offset"), "count")
+        .withColumn("offset", F.datediff(flight_date(), F.lit(cut_off)))
+        .select("origin_airport", "offset", "count")
         .where(offset.between(-7 * _HISTORY_WEEKS, HORIZON_DAYS - 1))
         .dropna()
     )

@@ -38,7 +38,8 @@ def connected_components(graphs: Graphs) -> DataFrame:
             .groupBy(*node)
             .agg(F.min("component").alias("component"))
         )
-        jumped = lowered.toDF(*node, "via").join(lowered.toDF(*by, "via", "component"), [*by, "via"])
+        via = [*by, "via"]
+        jumped = lowered.toDF(*node, "via").join(lowered.toDF(*via, "component"), via)
         labels = materialize(jumped.select(*node, "component"))
 
     sizes = labels.groupBy(*component).agg(F.count("*").alias("component_size"))

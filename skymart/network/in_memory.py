@@ -55,7 +55,12 @@ def shortest_paths(links: pd.DataFrame, shards: int) -> pd.DataFrame:
         length[reached] = np.where(shorter, offer, length[reached])
         legs[reached] = np.where(shorter, step, legs[reached])
         frontier = reached[shorter.any(axis=1)]
-    end, start = found = np.nonzero(legs)
+    row, column = np.nonzero(legs)
     return pd.DataFrame(
-        {"start": nodes[starts[start]], "end": nodes[end], "length": length[found], "legs": legs[found]}
+        {
+            "start": nodes[starts[column]],
+            "end": nodes[row],
+            "length": length[row, column],
+            "legs": legs[row, column],
+        }
     )

@@ -26,7 +26,8 @@ def shortest_paths(graphs: Graphs) -> DataFrame:
     by = graphs.by
     if graphs.fit_in_a_task:
         shards = max(1, math.ceil(graphs.most_links * graphs.most_sources / _CELLS_PER_TASK))
-        copies = graphs.links.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+        copies = graphs.links.withColumn("shard", every_shard)
         solve = partial(in_memory.shortest_paths, shards=shards)
         result = layout(start=LONG, end=LONG, length=LONG, legs=INT)
         return solve_each(copies, [*by, "shard"], solve, result).drop("shard")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, NumericType, StringType, StructType
 
-from skymart.functions.numbers import null_if_missing, parse_number, truncate_to_int
+from skymart.functions.numbers import null_if_missing, parse_int, truncate_to_int
 
 
 class MissingColumnsError(ValueError):
@@ -59,7 +59,7 @@ def conform(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
 
 def _convert(value: Column, given: DataType, wanted: DataType) -> Column:
     if isinstance(wanted, IntegerType) and isinstance(given, StringType):
-        return truncate_to_int(parse_number(value))
+        return parse_int(value)
     if isinstance(wanted, IntegerType) and isinstance(given, NumericType):
         return truncate_to_int(value)
     return value.cast(wanted)

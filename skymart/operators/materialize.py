@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skymart.session import scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.skymart.broadcast.maxBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
+DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skymart.cleaning import feeds, jobs
 from skymart.functions.draws import DEFAULT_SEED
-from skymart.operators.columns import conform
 from skymart.reports.publish import publish
 from skymart.reports.standard import Reports
-from skymart.schemas import CANONICAL, CANONICAL_COLUMNS
+from skymart.schemas import CANONICAL_COLUMNS, CLEANED_FLIGHT
 from skymart.session import run_together
-from skymart.sources.files import read_input
+from skymart.sources.files import read_input, read_records
 from skymart.sources.tables import table_path
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
@@ -47,17 +46,18 @@ def run_route_delays(
     spark: SparkSession, inputs: RawInputs, folder: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Clean the feeds straight into staging, load the warehouse and report delays per route."""
-
-    def numbered(path: str) -> DataFrame:
-        return read_input(spark, path, id_column="row_id")
-
-    carriers = read_input(spark, inputs.carrier_names) if inputs.carrier_names else None
-    cleaned = run_together(
+    feed_2015, feed_2022, feed_2023 = run_together(
         spark,
-        lambda: feeds.conform_2015(numbered(inputs.feed_2015), seed),
-        lambda: feeds.conform_2022(numbered(inputs.feed_2022), keep=("row_id",)),
-        lambda: feeds.conform_2023(numbered(inputs.feed_2023), carriers, seed),
+        partial(read_records, spark, inputs.feed_2015, feeds.NEEDED_2015),
+        partial(read_records, spark, inputs.feed_2022, CLEANED_FLIGHT),
+        partial(read_records, spark, inputs.feed_2023, feeds.NEEDED_2023),
     )
+    carriers = read_input(spark, inputs.carrier_names) if inputs.carrier_names else None
+    cleaned = [
+        feeds.conform_2015(feed_2015, seed),
+        feeds.conform_2022(feed_2022, keep=("row_id",)),
+        feeds.conform_2023(feed_2023, carriers, seed),
+    ]
     return Reports.of(_stage_and_load(spark, cleaned, inputs, folder)).route_avg_delay()
 
 
@@ -77,11 +77,8 @@ def run_all_reports(
             jobs.clean_2023_feed, spark, inputs.feed_2023, files[2023], inputs.carrier_names, seed
         ),
     )
-
-    def read_cleaned(path: str) -> DataFrame:
-        return conform(read_input(spark, path, id_column="row_id"), CANONICAL, keep=("row_id",))
-
-    cleaned = run_together(spark, *(partial(read_cleaned, path) for path in files.values()))
+    reads = (partial(read_records, spark, path, CLEANED_FLIGHT) for path in files.values())
+    cleaned = run_together(spark, *reads)
     return publish(_stage_and_load(spark, cleaned, inputs, folder), f"{folder}/reports")
 
 

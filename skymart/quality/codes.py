@@ -1,9 +1,10 @@
 """Airline and airport codes that the lookups lack, and airports whose details change."""
 
 import string
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.operators.versions import first_per_key
@@ -32,21 +33,36 @@ def unlisted_codes(deliveries: Deliveries) -> DataFrame:
     listed = reduce(DataFrame.union, per_role).distinct()
     ever_listed = listed.select("role", "code", F.lit(True).alias("listed_other_year")).distinct()
     repairs = listed.withColumnRenamed("code", "tidy").withColumn("suggested_code", F.col("tidy"))
-    tidy = F.translate(F.trim("code"), string.ascii_lowercase, string.ascii_uppercase)
     return (
         used.join(listed, keys, "left_anti")
         .join(ever_listed, ["role", "code"], "left")
-        .withColumn("tidy", tidy)
+        .withColumn("tidy", _tidy("code"))
         .join(repairs, ["source_year", "role", "tidy"], "left")
         .select(*keys, "flights", "listed_other_year", "suggested_code")
         .fillna({"listed_other_year": False})
     )
 
 
+def repaired_flights(deliveries: Deliveries) -> DataFrame:
+    """The flights that staging drops as they are, but accepts with their unlisted codes tidied.
+
+    They are returned with the tidied codes, ready to be staged. A listed code is never changed.
+    """
+    unlisted = {role.column: F.col(f"{role.name}_unlisted") for role in ROLES}
+    repairs = {name: F.coalesce(F.when(bad, _tidy(name)), name) for name, bad in unlisted.items()}
+    dropped = deliveries.flagged_flights().where(F.greatest(*unlisted.values()))
+    tidied = dropped.withColumns(repairs).select(*deliveries.flights.columns)
+    return replace(deliveries, flights=tidied).listed_flights()
+
+
+def _tidy(code: str) -> Column:
+    return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def airport_versions(airports: DataFrame, flights: DataFrame) -> DataFrame:
     """Each version of an airport's name, city and state, with the departures while it was valid.
 
-    The airport dimension keeps only the first version. valid_to is exclusive, and null for the last.
+    The airport dimension keeps only the first version. valid_to is exclusive; the last has none.
     """
     history = Window.partitionBy("iata_code").orderBy("source_year")
     details = F.struct(*_DETAILS)

@@ -39,8 +39,7 @@ class LatestFlights:
         """Apply a batch. The outcome is the same in any order of batches, repeats included."""
         incoming = batch.select(*DELIVERED_FLIGHT.names, month_key().alias("flight_month"))
         versions = self.table.partitions_touched_by(incoming).unionByName(incoming)
-        latest = last_per_key(versions, IDENTITY, ["record_id"])
-        self.table.replace_partitions(latest.hint("rebalance", "flight_month"))
+        self.table.replace_partitions(last_per_key(versions, IDENTITY, ["record_id"]))
 
     def read(self) -> DataFrame:
         """The stored flights."""

@@ -1,12 +1,13 @@
-"""Real distances for a feed that delivers none."""
+"""Real distances for a feed that delivers none, and delivered distances that cannot be real."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.operators.materialize import broadcast_if_small
-from skymart.operators.versions import last_per_key
+from skymart.operators.versions import first_per_key, last_per_key
 
 _ENDS = ["dep_airport", "arr_airport"]
+_EARTH_RADIUS_MILES = 3958.8
 
 
 def known_distances(flights: DataFrame) -> DataFrame:
@@ -40,3 +41,33 @@ def fill_distances(feed: DataFrame, flights: DataFrame) -> DataFrame:
         .select("row_id", *_ENDS, "distance", "basis")
         .fillna({"basis": "none"})
     )
+
+
+def too_short_flights(flights: DataFrame, airports: DataFrame, slack: float = 0.05) -> DataFrame:
+    """Flights whose distance is more than `slack` below the great circle between their airports.
+
+    No path is that short, so the distance is a placeholder or was invented. Positions come from a
+    code's first row in the flight's own year; flights with an end that has none are left out.
+    """
+    places = first_per_key(airports, ["source_year", "iata_code"], ["row_id"]).select(
+        "source_year", "iata_code", F.radians("latitude"), F.radians("longitude")
+    )
+    origins = places.toDF("source_year", "origin_airport", "lat1", "lon1")
+    destinations = places.toDF("source_year", "destination_airport", "lat2", "lon2")
+    haversine = F.expr(
+        "pow(sin((lat2 - lat1) / 2), 2) + cos(lat1) * cos(lat2) * pow(sin((lon2 - lon1) / 2), 2)"
+    )
+    direct_miles = 2 * _EARTH_RADIUS_MILES * F.asin(F.sqrt(haversine))
+    return (
+        flights.join(origins, ["source_year", "origin_airport"])
+        .join(destinations, ["source_year", "destination_airport"])
+        .select(
+            "record_id",
+            "source_year",
+            "origin_airport",
+            "destination_airport",
+            "distance",
+            F.nanvl(direct_miles, F.lit(None)).alias("direct_miles"),
+        )
+        .where(F.col("distance") < F.col("direct_miles") * (1 - slack))
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.ordering import id_ranges
-from skymart.quality.codes import airport_versions, unlisted_codes
+from skymart.quality.codes import airport_versions, repaired_flights, unlisted_codes
 from skymart.quality.corrections import LatestFlights
-from skymart.quality.distances import fill_distances
+from skymart.quality.distances import fill_distances, too_short_flights
 from skymart.quality.integrity import check_star
-from skymart.quality.records import late_arrivals, profile_columns, repeated_records
+from skymart.quality.records import late_arrivals, missing_days, profile_columns, repeated_records
 from skymart.session import scratch_folder
 from skymart.sources.tables import read_table
 from skymart.staging.deliveries import Deliveries
@@ -25,6 +25,11 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unlisted_codes(Deliveries.in_folder(spark, data_dir))
 
 
+def repair_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescue the flights that are dropped only for a padded or lower-case code."""
+    return repaired_flights(Deliveries.in_folder(spark, data_dir))
+
+
 def airport_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the changes to airports that the insert-only dimension ignores."""
     deliveries = Deliveries.in_folder(spark, data_dir)
@@ -52,10 +57,21 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str, more_than_days: int = 7) -> DataFrame:
-    """Find the records that arrive long after their date, to judge when a day is complete."""
+    """Find the records that arrive long after their date, to tell when a day is complete."""
     return late_arrivals(read_table(spark, data_dir, "flights"), more_than_days)
 
 
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days that a yearly delivery lacks, before a part of a year passes for all of it."""
+    return missing_days(read_table(spark, data_dir, "flights"))
+
+
+def impossible_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the flights whose distance is shorter than the direct line between their airports."""
+    flights = read_table(spark, data_dir, "flights")
+    return too_short_flights(flights, read_table(spark, data_dir, "airports"))
+
+
 def fill_2023_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the 2023 feed its routes' known distances, in place of the cleaner's random ones."""
     feed = read_table(spark, data_dir, "feed_2023")

@@ -1,11 +1,12 @@
-"""What the delivered records look like: their values, their repeats and their lateness."""
+"""What the delivered records look like: their values, repeats, lateness and gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.functions.dates import flight_date
+from skymart.functions.dates import flight_date, real_date
 from skymart.operators.ordering import with_earlier_max
 from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, TEXT
+from skymart.staging.deliveries import source_years
 
 
 def repeated_records(flights: DataFrame) -> DataFrame:
@@ -16,14 +17,26 @@ def repeated_records(flights: DataFrame) -> DataFrame:
             F.min("record_id").alias("first_record_id"),
             F.max("record_id").alias("last_record_id"),
             F.count("*").alias("copies"),
-            # A set of years stays tiny, and unlike a distinct count it needs no second shuffle.
-            F.size(F.collect_set("source_year")).cast("long").alias("source_years"),
+            _count_distinct_years(source_years(flights)).alias("source_years"),
         )
         .where(F.col("copies") > 1)
         .select("first_record_id", "last_record_id", "copies", "source_years", *CANONICAL_COLUMNS)
     )
 
 
+def _count_distinct_years(years: list[int]) -> Column:
+    """Count a group's years with one bit for each, 64 to a word.
+
+    `count_distinct` would shuffle every record a second time, and `collect_set` would sort them.
+    """
+    count = F.lit(0).cast("long")
+    for start in range(0, len(years), 64):
+        place = F.array_position(F.lit(years[start : start + 64]), F.col("source_year")) - 1
+        bit = F.when(place >= 0, F.call_function("shiftleft", F.lit(1).cast("long"), place))
+        count += F.bit_count(F.bit_or(bit.otherwise(0)))
+    return count
+
+
 def profile_columns(flights: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and range of each canonical column in each year.
 
@@ -65,3 +78,32 @@ def late_arrivals(flights: DataFrame, more_than_days: int = 7) -> DataFrame:
         .withColumn("days_late", F.datediff("newest_date", "flight_date"))
         .where(F.col("days_late") > more_than_days)
     )
+
+
+def missing_days(flights: DataFrame) -> DataFrame:
+    """The runs of days in each delivery's own year for which it has no record at all.
+
+    A file that was cut short, or loaded under a row cap, shows as a run up to the end of the year.
+    """
+    year = F.col("source_year")
+    dates = flights.select(year, "year", "month", "day").distinct()
+    new_year = real_date(year, F.lit(1), F.lit(1))
+    # The days just outside the year count as delivered, so that gaps at its ends are found too.
+    marks = F.array(
+        F.lit(0),
+        F.when(F.col("year") == year, F.dayofyear(flight_date())),
+        F.dayofyear(real_date(year, F.lit(12), F.lit(31))) + 1,
+    )
+    following = F.lead("mark").over(Window.partitionBy(year).orderBy("mark"))
+    return (
+        dates.select(year, F.explode(marks).alias("mark"))
+        .distinct()
+        .withColumn("days", following - F.col("mark") - 1)
+        .where(F.col("days") > 0)
+        .select(
+            year,
+            F.date_add(new_year, "mark").alias("first_date"),
+            F.date_add(new_year, F.col("mark") + F.col("days") - 1).alias("last_date"),
+            "days",
+        )
+    )

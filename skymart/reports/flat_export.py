@@ -24,10 +24,10 @@ _NAMES = (
 def export_flat(star: Star, folder: str) -> DataFrame:
     """Overwrite `folder` with one CSV folder per year and month, and read the export back.
 
-    The facts are rebalanced by month while they are still narrow. That merges the scattered rows of
-    a quiet month into one file and spreads a busy month over many tasks.
+    Nothing is shuffled, so a busy month is written by all the tasks that read it. Each task sorts
+    its facts by month while they are still narrow, which spares the writer sorting the wide rows.
     """
-    by_month = star.describe(star.facts, *_DATE).hint("rebalance", "year", "month")
+    by_month = star.describe(star.facts, *_DATE).sortWithinPartitions("year", "month")
     flat = star.describe(by_month, *_NAMES).select("flight_id", *_DATE, *_NAMES, *FACT_VALUES)
     write_csv(flat, folder, partition_by=("year", "month"))
     return read_written_csv(flat.sparkSession, folder, flat.schema)

@@ -7,6 +7,7 @@ from skymart.reports.publish import publish
 from skymart.reports.route_summary import RouteSummary
 from skymart.reports.standard import Reports
 from skymart.session import scratch_folder
+from skymart.staging.deliveries import source_years
 from skymart.warehouse.star import Star
 
 
@@ -65,7 +66,7 @@ def export_flat_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the years into a stored route summary one at a time, offering the last one twice."""
     facts = Star.read(spark, data_dir).facts
-    years = sorted(year for (year,) in facts.select("source_year").distinct().collect())
+    years = source_years(facts)
     summary = RouteSummary(spark, scratch_folder(spark, "route-summary")).create()
     for year in years + years[-1:]:
         summary.refresh(facts, year)

@@ -1,7 +1,8 @@
 """The eight standard reports.
 
 Every fact counts, cancelled and repeated ones too. Reports group by name, so codes that share a
-name merge and a missing name is a group of its own. Means are whole minutes, cut toward zero.
+name merge and a missing name is a group of its own. Means are whole minutes, cut toward zero,
+unless `exact` asks for fractions.
 """
 
 from dataclasses import dataclass
@@ -52,10 +53,10 @@ class Reports:
             by_airline_day=fact_totals(star.facts, "airline_key", "date_key"),
         )
 
-    def route_avg_delay(self, more_than: int = 50) -> DataFrame:
+    def route_avg_delay(self, more_than: int = 50, exact: bool = False) -> DataFrame:
         """Mean arrival delay of each route with more than `more_than` flights, worst first."""
-        routes = totals_by(self.star, self.by_route, *_ROUTE_WITH_STATES)
-        return _highest_first(_busy(routes, more_than), _ROUTE_WITH_STATES, avg_arrival_delay())
+        routes = _busy(totals_by(self.star, self.by_route, *_ROUTE_WITH_STATES), more_than)
+        return _highest_first(routes, _ROUTE_WITH_STATES, avg_arrival_delay(exact))
 
     def route_total_distance(self) -> DataFrame:
         """Scheduled miles of each route, highest first."""
@@ -67,9 +68,10 @@ class Reports:
         routes = totals_by(self.star, self.by_route, *_ROUTE)
         return _highest_first(_busy(routes, more_than), _ROUTE, cancellation_rate())
 
-    def airline_monthly_delay(self) -> DataFrame:
+    def airline_monthly_delay(self, exact: bool = False) -> DataFrame:
         """Mean arrival and departure delay of each airline and month, worst arrivals first."""
-        return _month_by_month(self._airline_months(), avg_arrival_delay(), avg_departure_delay())
+        means = (avg_arrival_delay(exact), avg_departure_delay(exact))
+        return _month_by_month(self._airline_months(), *means)
 
     def airline_monthly_flights(self) -> DataFrame:
         """Flights of each airline and month, most first."""

@@ -4,7 +4,8 @@ WITH split AS (
         *,
         line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header,
         CASE
-            WHEN line_text <> '' AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
+            WHEN line_text <> ''
+                AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),)+')
             THEN list_transform(
                 regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
                 lambda v: if(v LIKE '"%', replace(v[2:-2], '""', '"'), v)

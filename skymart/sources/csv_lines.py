@@ -28,16 +28,17 @@ _TYPES = ["empty", "integer", "double", "string"]
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line; null if it is empty or its quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    """The fields of a line, still in their quotes; null if it is empty or its quoting is broken."""
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return (
         F.when(line == "", None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(line.rlike(_LINE), F.transform(raw_fields, _unquote))
+        .when(line.rlike(_LINE), matched)
     )
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of one field. It is applied per field, as a lambda would stop code generation."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -77,7 +78,7 @@ class CsvLines:
     def records(self) -> DataFrame:
         """A typed canonical record for each line that `left_out` does not account for."""
         values = (
-            F.get("fields", F.col("places")[column]).alias(name)
+            unquote(F.get("fields", F.col("places")[column])).alias(name)
             for column, name in enumerate(CANONICAL_COLUMNS)
         )
         usable = self._data_lines().where(F.col("loadable") & _fault().isNull())
@@ -108,7 +109,8 @@ class CsvLines:
         seen = (
             self._data_lines()
             .where(_fault().isNull())
-            .select("file_name", F.posexplode("fields").alias("place", "value"))
+            .select("file_name", F.posexplode("fields").alias("place", "field"))
+            .withColumn("value", unquote(F.col("field")))
             .where(~is_missing(value))
             .groupBy("file_name", "place")
             .agg(F.max(type_rank).alias("type_rank"), F.count("*").alias("values_seen"))
@@ -133,12 +135,13 @@ class CsvLines:
             F.min_by("line_text", "line_no").alias("header_text"),
             F.count_if(F.col("line_text") != "").alias("filled_lines"),
         )
-        names = F.coalesce(split_fields(F.col("header_text")), F.array())
+        names = F.coalesce(F.transform(split_fields(F.col("header_text")), unquote), F.array())
         keys = F.transform("names", _comparable)
+        named = files.withColumn("names", names).withColumn("keys", keys)
         canonical = F.lit(list(CANONICAL_COLUMNS))
-        places = F.transform(canonical, lambda name: F.array_position(keys, name).cast("int") - 1)
-        missing = F.array_sort(F.array_except(canonical, keys))
-        return files.withColumn("names", names).withColumns(
+        places = F.transform(canonical, lambda name: F.array_position("keys", name).cast("int") - 1)
+        missing = F.array_sort(F.array_except(canonical, "keys"))
+        return named.withColumns(
             {
                 "width": F.size("names"),
                 "places": places,

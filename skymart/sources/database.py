@@ -47,6 +47,11 @@ class Database:
         with _reported(f"write to {table}"):
             writer.options(**self._settings(dbtable=table, batchsize=self.batch_size)).save()
 
+    def read_lookup(self, table: str) -> DataFrame:
+        """A code list or another small table, read over a single connection."""
+        with _reported(f"read {table}"):
+            return self._load(dbtable=table)
+
     def extract(self, table: str, id_column: str) -> DataFrame:
         """The whole table, read in parallel ranges of a whole-number column that is unique.
 

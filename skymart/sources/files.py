@@ -6,27 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skymart.operators.columns import find_column, null_missing_markers
+from skymart.operators.columns import conform, find_column, null_missing_markers
 from skymart.operators.materialize import broadcast_if_small, materialize
 from skymart.operators.ordering import rows_before
+from skymart.sources.tables import replace_output
+
+# A table, or the path of a Parquet or CSV file or folder.
+Source = DataFrame | str
 
 # A file whose quoted fields may hold line breaks has to be read by one task. Where deliveries have
 # none, set this to false and large files are split across the cluster.
 MULTILINE_SETTING = "spark.skymart.csv.multiLine"
 
+# For the same reason, written files are kept to a size that one task reads in a few seconds.
+_ROWS_PER_FILE = 500_000
+
 # RFC 4180: a header line, and quotes inside a field doubled.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files with headers. Spaces around a value are kept."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(
+    writer = rows.write.format("csv").partitionBy(*partition_by)
+    writer = writer.options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        partitionOverwriteMode="static",
-    ).csv(path)
+        maxRecordsPerFile=_ROWS_PER_FILE,
+    )
+    replace_output(rows, writer, path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,31 +43,46 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(path).to(schema)
 
 
-def read_input(
-    spark: SparkSession, path: str, *, id_column: str | None = None, keep_markers: bool = False
-) -> DataFrame:
-    """Read a Parquet table, or CSV files that share one header.
+def read_input(spark: SparkSession, source: Source, keep_markers: bool = False) -> DataFrame:
+    """A table as it is given, or read from Parquet or from CSV files that share one header.
 
     CSV columns are all text, with markers such as NA read as null unless `keep_markers` is set.
-    Files whose headers differ fail the job; `skymart.sources.csv_lines` reads those. If the input
-    has no `id_column`, its rows are numbered from 0 in file order under that name.
+    Files whose headers differ fail the job; `skymart.sources.csv_lines` reads those.
     """
-    is_parquet = _holds_parquet(spark, path)
-    rows = spark.read.parquet(path) if is_parquet else _scan_csv(spark, path)
-    if id_column and not find_column(rows, id_column):
-        rows = with_file_position(rows, id_column)
-    return rows if is_parquet or keep_markers else null_missing_markers(rows)
-
+    if isinstance(source, DataFrame):
+        return source
+    files = [source] if source.endswith(".parquet") else spark.read.text(source).inputFiles()
+    if any(file.endswith(".parquet") for file in files):
+        return spark.read.parquet(source)
+    # Spark's comparison of headers also trips over a nameless column, so one file is spared it.
+    reader = spark.read.options(
+        **_DIALECT,
+        multiLine=spark.conf.get(MULTILINE_SETTING, "true"),
+        enforceSchema=len(files) == 1,
+    )
+    rows = reader.csv(source)
+    return rows if keep_markers else null_missing_markers(rows)
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
 
+def read_records(
+    spark: SparkSession, source: Source, schema: StructType, **defaults: object
+) -> DataFrame:
+    """The columns of `schema` from an input, found by name and typed.
 
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    The first column is the id. If the input lacks it, ids are made that rise in file order.
+    `defaults` fill other columns that it may lack; any further absent one raises at once.
+    """
+    rows = read_input(spark, source)
+    for name, value in defaults.items():
+        if not find_column(rows, name):
+            rows = rows.withColumn(name, F.lit(value))
+    id_column = schema.names[0]
+    if find_column(rows, id_column):
+        return conform(rows, schema)
+    values = conform(rows, schema[1:])
+    if isinstance(source, DataFrame):
+        return materialize(values.withColumn(id_column, F.monotonically_increasing_id())).to(schema)
+    return with_file_position(values, id_column).to(schema)
 
 
 def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:

@@ -20,6 +20,11 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.records()
 
 
+def csv_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files and lines that `csv_scan` cannot use, to be sent back to their supplier."""
+    return CsvLines(read_table(spark, data_dir, "csv_lines")).left_out()
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each CSV file whether it has the canonical columns, and name the missing ones."""
     return CsvLines(read_table(spark, data_dir, "csv_lines")).check_headers()

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +28,24 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def replace_output(rows: DataFrame, writer: DataFrameWriter, path: str) -> None:
+    """Save `rows` with their writer, in place of the output of an earlier run if there is one.
+
+    Spark empties a folder before it overwrites it. So a folder that holds anything but Spark's own
+    part files, or holds the input of `rows`, is refused and left as it is.
+    """
+    try:
+        writer.mode("error").save(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        present = set(rows.sparkSession.read.text(path, recursiveFileLookup=True).inputFiles())
+        foreign = {file for file in present if not file.rpartition("/")[2].startswith("part-")}
+        if protected := foreign | present.intersection(rows.inputFiles()):
+            raise FileExistsError(f"Writing to {path} would remove {min(protected)}.") from None
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and one writer at a time.
@@ -65,16 +84,18 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(rows, "static")
+        replace_output(rows, self._writer(rows).format("parquet"), self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in and leave the others untouched."""
-        self._overwrite(rows, "dynamic")
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by their non-null keys, rewriting only the partitions concerned."""
+        """Insert or replace rows by their non-null keys, rewriting only their partitions."""
         unchanged = self.partitions_touched_by(changes).join(changes, list(keys), "left_anti")
-        self.replace_partitions(unchanged.unionByName(changes).hint("rebalance", *self.partition_by))
+        merged = unchanged.unionByName(changes)
+        self.replace_partitions(merged.hint("rebalance", *self.partition_by))
 
     def replace_exactly(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
         """Replace these top-level partitions with their share of `rows`, even if that is empty.
@@ -112,10 +133,6 @@ class ParquetTable:
         folder = ParquetTable(self.spark, f"{self.path}/{partition}", schema, tuple(inner))
         folder.overwrite(self._no_rows())
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
 

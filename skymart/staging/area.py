@@ -18,6 +18,7 @@ from skymart import schemas
 from skymart.operators.ordering import with_position
 from skymart.operators.tallies import tally
 from skymart.session import run_together
+from skymart.sources.files import Source
 from skymart.sources.tables import ParquetTable, table_path
 from skymart.staging.deliveries import ROLES, Deliveries
 from skymart.staging.row_window import RowWindow
@@ -102,7 +103,7 @@ class StagingArea:
             deliveries.years,
         )
         lookups = {check.source_year: check for check in checks}
-        refused |= {year: "no lookups were delivered" for year in years - lookups.keys()}
+        refused |= {year: "no lookups were delivered" for year in years if year not in lookups}
         refused |= {year: str(check) for year, check in lookups.items() if not check.airports_load}
         for year, reason in sorted(refused.items()):
             log.warning("No flights of %d were staged: %s.", year, reason)
@@ -110,7 +111,7 @@ class StagingArea:
         return refused
 
     def stage_unchecked(self, deliveries: Deliveries, years: Collection[int]) -> None:
-        """Stage the lookups and listed flights of `years` without the key, length and time rules."""
+        """Stage the lookups and listed flights of `years` without enforcing any rule."""
         self._write_lookups(deliveries, years, years)
         self._write_flights(deliveries.listed_flights(), years)
 
@@ -145,9 +146,8 @@ class StagingArea:
         )
 
     def _write_flights(self, flights: DataFrame, years: Collection[int]) -> None:
-        numbered = with_position(
-            in_staged_form(flights), "position", within="source_year", by="record_id"
-        )
+        accepted = in_staged_form(flights.where(F.col("source_year").isin(list(years))))
+        numbered = with_position(accepted, "position", within="source_year", by="record_id")
         self.flights.replace_exactly(years, numbered.withColumn("flight_id", F.col("position") + 1))
 
 
@@ -155,9 +155,9 @@ def stage_year(
     spark: SparkSession,
     folder: str,
     year: int,
-    flights: str | DataFrame,
-    airlines: str | DataFrame,
-    airports: str | DataFrame,
+    flights: Source,
+    airlines: Source,
+    airports: Source,
     window: RowWindow | None = None,
 ) -> None:
     """Stage one year from three tables, Parquet paths or CSV paths.

@@ -18,13 +18,13 @@ WITH judged AS (
     SELECT
         source_year,
         airline IS NOT NULL AND NOT EXISTS (
-            FROM airlines l WHERE l.source_year = f.source_year AND iata_code = f.airline
+            FROM airlines WHERE source_year = f.source_year AND iata_code = f.airline
         ) AS unknown_airline,
         origin_airport IS NOT NULL AND NOT EXISTS (
-            FROM airports l WHERE l.source_year = f.source_year AND iata_code = f.origin_airport
+            FROM airports WHERE source_year = f.source_year AND iata_code = origin_airport
         ) AS unknown_origin,
         destination_airport IS NOT NULL AND NOT EXISTS (
-            FROM airports l WHERE l.source_year = f.source_year AND iata_code = f.destination_airport
+            FROM airports WHERE source_year = f.source_year AND iata_code = destination_airport
         ) AS unknown_destination,
         greatest(length(airline), length(origin_airport), length(destination_airport)) > 10
             OR length(tail_number) > 20 OR length(cancellation_reason) > 50 AS flight_too_long,

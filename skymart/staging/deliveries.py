@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skymart import schemas
-from skymart.operators.columns import conform, find_column
 from skymart.session import run_together
-from skymart.sources.files import read_input
+from skymart.sources.files import Source, read_records
 from skymart.sources.tables import table_path
 
 
@@ -47,9 +46,9 @@ class Deliveries:
     def read(
         cls,
         spark: SparkSession,
-        flights: str | DataFrame,
-        airlines: str | DataFrame,
-        airports: str | DataFrame,
+        flights: Source,
+        airlines: Source,
+        airports: Source,
         year: int | None = None,
     ) -> "Deliveries":
         """Take three tables or paths to Parquet or CSV, and keep their known columns.
@@ -57,14 +56,14 @@ class Deliveries:
         Inputs without a source_year column are the delivery of `year`. Of inputs with one, `year`
         picks that year's rows. Raises `MissingColumnsError` if a needed column is absent.
         """
-        return cls(
-            *run_together(
-                spark,
-                lambda: read_delivered(spark, flights, schemas.DELIVERED_FLIGHT, year),
-                lambda: read_delivered(spark, airlines, schemas.AIRLINE, year),
-                lambda: read_delivered(spark, airports, schemas.AIRPORT, year),
-            )
+        read = partial(read_records, spark, **({} if year is None else {"source_year": year}))
+        tables = run_together(
+            spark,
+            partial(read, flights, schemas.DELIVERED_FLIGHT),
+            partial(read, airlines, schemas.AIRLINE),
+            partial(read, airports, schemas.AIRPORT),
         )
+        return cls(*tables) if year is None else cls(*tables).of_years([year])
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Deliveries":
@@ -72,12 +71,9 @@ class Deliveries:
         paths = (table_path(folder, name) for name in ("flights", "airlines", "airports"))
         return cls.read(spark, *paths)
 
-    def years(self) -> set[int]:
-        """The years that have rows in any of the three tables."""
-        flights, airlines, airports = (
-            rows.select("source_year") for rows in (self.flights, self.airlines, self.airports)
-        )
-        return {year for (year,) in flights.union(airlines).union(airports).distinct().collect()}
+    def years(self) -> list[int]:
+        """The years that have rows in any of the three tables, in ascending order."""
+        return source_years(self.flights, self.airlines, self.airports)
 
     def of_years(self, years: Iterable[int]) -> "Deliveries":
         """Only the deliveries of these years."""
@@ -107,14 +103,7 @@ class Deliveries:
         return flagged.fillna(True, [f"{role.name}_unlisted" for role in ROLES])
 
 
-def read_delivered(
-    spark: SparkSession, source: str | DataFrame, schema: StructType, year: int | None = None
-) -> DataFrame:
-    """One delivered table in `schema`, whose first column is the id that files may lack."""
-    is_path = isinstance(source, str)
-    rows = read_input(spark, source, id_column=schema.names[0]) if is_path else source
-    if year is None:
-        return conform(rows, schema)
-    if not find_column(rows, "source_year"):
-        rows = rows.withColumn("source_year", F.lit(year))
-    return conform(rows, schema).where(F.col("source_year") == year)
+def source_years(*tables: DataFrame) -> list[int]:
+    """The deliveries that the tables' rows came in, in ascending order."""
+    years = reduce(DataFrame.union, (rows.select("source_year") for rows in tables))
+    return sorted(year for (year,) in years.distinct().collect())

@@ -5,19 +5,19 @@ WITH judged AS (
         source_year,
         CASE
             WHEN NOT EXISTS (
-                FROM airlines l WHERE l.source_year = f.source_year AND iata_code = f.airline
+                FROM airlines WHERE source_year = f.source_year AND iata_code = f.airline
             ) THEN 'unknown_airline'
             WHEN NOT EXISTS (
-                FROM airports l WHERE l.source_year = f.source_year AND iata_code = f.origin_airport
+                FROM airports WHERE source_year = f.source_year AND iata_code = origin_airport
             ) THEN 'unknown_origin'
             WHEN NOT EXISTS (
-                FROM airports l WHERE l.source_year = f.source_year AND iata_code = f.destination_airport
+                FROM airports WHERE source_year = f.source_year AND iata_code = destination_airport
             ) THEN 'unknown_destination'
             WHEN greatest(length(airline), length(origin_airport), length(destination_airport)) > 10
                 OR length(tail_number) > 20 OR length(cancellation_reason) > 50
             THEN 'too_long'
             WHEN regexp_full_match(departure_time, '[0-9]{2}:[0-9]{2}:[0-9]{2}')
-                AND NOT regexp_full_match(departure_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+                AND NOT regexp_full_match(departure_time, '([01][0-9]|2[0-3])(:[0-5][0-9]){2}')
             THEN 'time_out_of_range'
         END AS reason,
         * EXCLUDE (record_id, source_year)

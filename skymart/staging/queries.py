@@ -1,4 +1,4 @@
-"""The staging jobs over a folder of tables. Each fills a fresh area in the shared scratch folder."""
+"""The staging jobs over a folder of tables. Each fills a fresh area in the scratch folder."""
 
 import uuid
 from dataclasses import replace

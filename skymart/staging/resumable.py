@@ -16,10 +16,10 @@ _PIECE = layout(piece=INT, first_id=LONG, last_id=LONG)
 class ResumableLoad:
     """The staged flights of one load, with its plan and its progress, in one folder.
 
-    Pieces are ranges of record_id of about equal size. Ids rise in file order, so Parquet statistics
-    let each piece skip most of the input. The ranges are stored before the first write, and a piece
-    is marked only after its own partitions are in place. One that was written but not marked is
-    replaced by the next run, never added twice.
+    Pieces are ranges of record_id of about equal size. Ids rise in file order, so Parquet
+    statistics let each piece skip most of the input. The ranges are stored before the first write,
+    and a piece is marked only after its own partitions are in place. One that was written but not
+    marked is replaced by the next run, never added twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pieces: int = 3) -> None:

@@ -54,12 +54,13 @@ def _faults(lookup: DataFrame, kind: str, lengths: Mapping[str, int]) -> DataFra
     )
     rows = F.col("rows")
     no_code = F.col("iata_code").isNull()
+    bad_rows = F.when(no_code | (rows > 1), rows).otherwise(F.col("too_long"))
     return codes.groupBy("source_year").agg(
         F.sum(rows).alias(f"{kind}_rows"),
         F.sum(F.when(no_code, rows)).alias(f"{kind}_code_null"),
         F.sum(F.when(~no_code & (rows > 1), rows)).alias(f"{kind}_code_repeated"),
         F.sum("too_long").alias(f"{kind}_too_long"),
-        F.sum(F.when(no_code | (rows > 1), rows).otherwise(F.col("too_long"))).alias(f"bad_{kind}s"),
+        F.sum(bad_rows).alias(f"bad_{kind}s"),
     )
 
 

@@ -65,11 +65,11 @@ class DistinctFlights:
     def add(self, flights: DataFrame) -> None:
         """Append those records of one batch that are not stored yet."""
         stored = self.table.partitions_touched_by(flights.withColumn("flight_month", month_key()))
-        # Structs compare their nulls as equal.
+        # Structs compare their nulls as equal, and the join can reuse the shuffle of the distinct.
         record = F.struct(*CANONICAL_COLUMNS).alias("record")
-        unseen = flights.select(record).distinct().join(stored.select(record), "record", "left_anti")
-        rows = unseen.select("record.*").withColumn("flight_month", month_key())
-        self.table.append(rows.hint("rebalance", "flight_month"))
+        distinct = flights.select(record).distinct()
+        unseen = distinct.join(stored.select(record), "record", "left_anti")
+        self.table.append(unseen.select("record.*").withColumn("flight_month", month_key()))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("flight_month")

@@ -19,7 +19,7 @@ from skymart.schemas import DATE, DOUBLE, INT, LONG, ROUTE_KEYS, TEXT, layout
 from skymart.sources.tables import ParquetTable
 from skymart.streaming.sinks import StreamRun
 from skymart.warehouse.star import Star
-from skymart.warehouse.totals import cancellation_rate, fact_totals
+from skymart.warehouse.totals import cancellation_rate, fact_measures
 
 
 class RouteDelayReport:
@@ -40,7 +40,9 @@ class RouteDelayReport:
 
     def start(self, facts: DataFrame, run: StreamRun) -> StreamingQuery:
         self.table.create()
-        return run.each_batch(fact_totals(facts, *ROUTE_KEYS), self._store, "complete")
+        measures = ("flights", "arrival_minutes", "arrivals_measured")
+        by_route = facts.groupBy(*ROUTE_KEYS).agg(*fact_measures(measures))
+        return run.each_batch(by_route, self._store, "complete")
 
     def _store(self, by_route: DataFrame, _batch_id: int) -> None:
         reports = replace(self.reports, by_route=by_route)

@@ -70,14 +70,15 @@ def stream_route_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the route delay report current while facts arrive."""
     star = Star.read(spark, data_dir)
     report = RouteDelayReport(scratch_folder(spark, "route-delays"), star)
-    replay(star.facts, "flight_id", report.start)
+    replay(star.facts.select("flight_id", *ROUTE_KEYS, "arrival_delay"), "flight_id", report.start)
     return report.read()
 
 
 def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each airport's cancellations per date current, correcting past days."""
     days = DailyCancellations(spark, scratch_folder(spark, "daily-cancellations"))
-    replay(read_table(spark, data_dir, "flights"), "record_id", days.start)
+    needed = ("record_id", "year", "month", "day", "origin_airport", "cancelled")
+    replay(read_table(spark, data_dir, "flights").select(*needed), "record_id", days.start)
     return days.read()
 
 

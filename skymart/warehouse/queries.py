@@ -73,7 +73,9 @@ def reload_year(spark: SparkSession, data_dir: str) -> DataFrame:
     last_run = (
         warehouse.facts.read()
         .groupBy("source_year")
-        .agg(F.count("*").alias("facts_appended"), F.count_distinct("flight_id").alias("flight_ids"))
+        .agg(
+            F.count("*").alias("facts_appended"), F.count_distinct("flight_id").alias("flight_ids")
+        )
     )
     return earlier_runs.join(last_run, "source_year")
 

@@ -5,54 +5,54 @@ large airline is thereby one row per task before any shuffle, and no text is has
 prunes the measures that a report does not use, down to the scan.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.functions.measures import percentage, truncated_mean
+from skymart.functions.measures import mean, percentage
 from skymart.warehouse.star import Star
 
-MEASURES = (
-    "flights",
-    "cancellations",
-    "total_distance",
-    "arrival_minutes",
-    "arrivals_measured",
-    "departure_minutes",
-    "departures_measured",
-)
-
-
-def fact_totals(facts: DataFrame, *keys: str | Column) -> DataFrame:
-    """The additive measures of the facts, per combination of `keys`."""
-    return facts.groupBy(*keys).agg(
-        F.count("*").alias("flights"),
-        F.count_if(F.col("cancelled_flag") != 0).alias("cancellations"),
-        F.sum("distance").alias("total_distance"),
-        F.sum("arrival_delay").alias("arrival_minutes"),
-        F.count("arrival_delay").alias("arrivals_measured"),
-        F.sum("departure_delay").alias("departure_minutes"),
-        F.count("departure_delay").alias("departures_measured"),
-    )
-
-
-def summed_measures(names: tuple[str, ...] = MEASURES) -> list[Column]:
+MEASURES = {
+    "flights": "count(*)",
+    "cancellations": "count_if(cancelled_flag != 0)",
+    "total_distance": "sum(distance)",
+    "arrival_minutes": "sum(arrival_delay)",
+    "arrivals_measured": "count(arrival_delay)",
+    "departure_minutes": "sum(departure_delay)",
+    "departures_measured": "count(departure_delay)",
+}
+
+
+def fact_measures(names: Iterable[str] = MEASURES) -> list[Column]:
+    """The aggregates that turn facts into totals."""
+    return [F.expr(f"{MEASURES[name]} AS {name}") for name in names]
+
+
+def fact_totals(facts: DataFrame, *keys: str) -> DataFrame:
+    """All measures of the facts, per combination of `keys`."""
+    return facts.groupBy(*keys).agg(*fact_measures())
+
+
+def summed_measures(names: Iterable[str] = MEASURES) -> list[Column]:
     """The aggregates that merge totals into coarser ones."""
     return [F.sum(name).alias(name) for name in names]
 
 
 def totals_by(star: Star, totals: DataFrame, *attributes: str) -> DataFrame:
     """Merge totals by dimension attributes. Keys with equal attributes become one group."""
-    return star.describe(totals, *attributes).groupBy(*attributes).agg(*summed_measures())
+    sums = summed_measures(name for name in MEASURES if name in totals.columns)
+    return star.describe(totals, *attributes).groupBy(*attributes).agg(*sums)
 
 
-def avg_arrival_delay() -> Column:
-    """The mean known arrival delay of a row of totals, in whole minutes."""
-    return truncated_mean("arrival_minutes", "arrivals_measured").alias("avg_arrival_delay")
+def avg_arrival_delay(exact: bool = False) -> Column:
+    """The mean known arrival delay of a row of totals, in whole minutes unless `exact`."""
+    return mean("arrival_minutes", "arrivals_measured", exact).alias("avg_arrival_delay")
 
 
-def avg_departure_delay() -> Column:
-    """The mean known departure delay of a row of totals, in whole minutes."""
-    return truncated_mean("departure_minutes", "departures_measured").alias("avg_departure_delay")
+def avg_departure_delay(exact: bool = False) -> Column:
+    """The mean known departure delay of a row of totals, in whole minutes unless `exact`."""
+    return mean("departure_minutes", "departures_measured", exact).alias("avg_departure_delay")
 
 
 def cancellation_rate() -> Column:

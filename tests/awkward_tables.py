@@ -45,14 +45,15 @@ _LAYOUTS = {
 }
 
 _INTS = [None, None, 0, -1, 2**31 - 1, -(2**31)]
-_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.5, 2**31 - 0.1, 2.0**31, -(2.0**31) - 0.9, 1e300]
+_DOUBLES = [None, math.nan, math.inf, -math.inf, -0.5]
+_DOUBLES += [2**31 - 0.1, 2.0**31, -(2.0**31) - 0.9, 1e300]
 _CODES = [None, "", " ", "aa", " AAA", "aaa ", "NA", "ZZ", "É", "𝔸", "ＡＡ", "ELEVENCHARS", "AA\n"]
 _TEXTS = [None, "", " pad ", "NA", 'say "hi", \\', "two\nlines", "cr\rlf\r\n", "#1", "遅延𝔸", '"']
 _TIMES = [None, "", "9:30", "null", "09:30:00\n", " 09:30:00", "09:30:00.1239", "09:30:00.5"]
 _TIMES += ["09:30:00.12345678", "09:30:00.", "٠٩:٣٠:٠٠"]
-_NUMBERS = [None, "", " ", "NA", " NA", "#N/A N/A", "12.0", " 7.0 ", "1e2", "-0.5", "+6", ".5", "5."]
-_NUMBERS += ["inf", "1,204", "1d", "0x1F", "\t3", "3\n", "٣", "1e400", "1e-400", "-0", "9.3e18"]
-_NUMBERS += ["9.2e18", "2147483648", "-2147483648.9", ".", "e5", "--1"]
+_NUMBERS = [None, "", " ", "NA", " NA", "#N/A N/A", "12.0", " 7.0 ", "1e2", "-0.5", "+6", ".5"]
+_NUMBERS += ["5.", "inf", "1,204", "1d", "0x1F", "\t3", "3\n", "٣", "1e400", "1e-400", "-0"]
+_NUMBERS += ["9.3e18", "9.2e18", "2147483648", "-2147483648.9", ".", "e5", "--1"]
 _DATES = [None, "", "2023-1-5", "2023-02-29", "2024-02-29", "0000-01-01", "0001-01-01", "23-01-05"]
 _DATES += ["2023-01-05 ", "2023-01-05\n", "2023-13-01", "2023-01-00", "+2023-01-05", "1582-10-10"]
 _AIRLINES, _AIRPORTS = ["AA", "BB"], ["AAA", "BBB", "CCC"]
@@ -113,31 +114,33 @@ class _Maker:
         return self.numbered(rows)
 
     def airports(self) -> list[tuple]:
-        codes = [(year, code) for year in (2015, 2016, 2018, 2021, 2022, 2023) for code in _AIRPORTS]
+        def row(year: int, code: str | None) -> tuple:
+            name, state = self.pick([code], _TEXTS, 0.3), self.pick(["X"], [None], 0.3)
+            latitude = self.pick([40.0, 41.5, 43.0], [None, math.nan, -90.0], 0.2)
+            return (year, code, name, None, state, latitude, self.pick([179.0, -179.5]))
+
+        years = (2015, 2016, 2018, 2021, 2022, 2023)
+        codes = [(year, code) for year in years for code in _AIRPORTS]
         codes += [(2020, "AAA"), (2020, "ZZ"), (2022, "DDD"), (2023, "𝔸"), (2023, "")]
         codes += [(2021, code) for code in (None, "AAA", "AAA", "ELEVENCHARS")]
-        rows = [
-            (year, code, self.pick([code], _TEXTS, 0.3), None, self.pick(["X"], [None], 0.3), 1.0, None)
-            for year, code in codes
-        ]
-        return self.numbered(rows + [(2015, "NUL", None, None, None, None, None)])
+        return self.numbered([row(*code) for code in codes] + [(2015, "NUL", *[None] * 5)])
 
     def feed_2015(self) -> list[tuple]:
         def row() -> tuple:
-            year, month, day, airline, tail, origin, to, miles, arrival, departure = self.record(2015)[:10]
+            *date, airline, tail, origin, destination, miles = self.record(2015)[:8]
             hhmm = self.pick([5.0, 930.0, 2359.9], [*_DOUBLES, 1275.0, 2400.0, -130.0, -5.0], 0.4)
             arrival, departure = (self.pick([-3.7, 12.9, 40.0], _DOUBLES) for _ in range(2))
             flag, letter = self.pick([0, 1, None, 2]), self.pick([*"ABCDXa", None, "A "])
-            return (year, month, day, airline, 1, self.pick([tail, None]), origin, to, 900, hhmm) + (
-                departure, miles, arrival, flag, letter, self.pick(_TEXTS)
-            )
+            planned = (*date, airline, 1, self.pick([tail, None]), origin, destination, 900)
+            return (*planned, hhmm, departure, miles, arrival, flag, letter, self.pick(_TEXTS))
 
         return self.numbered([row() for _ in range(500)])
 
     def text_record(self) -> list:
+        texts = [None if value is None else str(value) for value in self.record(2022)]
         return [
-            self.pick([None if value is None else str(value)], _NUMBERS, 0.3 if at in (8, 9) else 0.05)
-            for at, value in enumerate(self.record(2022))
+            self.pick([text], _NUMBERS, 0.3 if name.endswith("delay") else 0.05)
+            for name, text in zip(CANONICAL_COLUMNS, texts, strict=True)
         ]
 
     def feed_2022(self) -> list[tuple]:

@@ -31,14 +31,15 @@ GOOD_FLIGHT = {
 
 
 def frame(spark, schema: str | StructType, rows) -> DataFrame:
-    return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return literal_rows(spark, rows, parsed)
 
 
 def flights_of(spark, changes: list[dict]) -> DataFrame:
     """One good flight per entry, with the entry's values in place of its own."""
     records = ({"record_id": place, **GOOD_FLIGHT, **own} for place, own in enumerate(changes, 1))
-    names = schemas.DELIVERED_FLIGHT.names
-    return frame(spark, schemas.DELIVERED_FLIGHT, [[row[name] for name in names] for row in records])
+    schema = schemas.DELIVERED_FLIGHT
+    return frame(spark, schema, [[row[name] for name in schema.names] for row in records])
 
 
 def deliveries_of(spark, changes: list[dict], airlines=None, airports=None) -> Deliveries:

@@ -37,7 +37,7 @@ def assert_invented_tail(tail, airline):
 
 
 def by_row_id(result):
-    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in CLEANED_FLIGHT]
+    assert result.schema.simpleString() == CLEANED_FLIGHT.simpleString()
     rows = result.collect()
     assert len(rows) == len({row.row_id for row in rows})
     return {row.row_id: row for row in rows}

@@ -123,7 +123,7 @@ def test_parsed_dates(check):
 
 def test_means_are_cut_toward_zero(check):
     cases = {(-37, 10): -3, (19, 10): 1, (None, 0): None, (2**62 + 1, 1): 2**62 + 1}
-    check(lambda *_: measures.truncated_mean("c0", "c1"), "long long", cases)
+    check(lambda *_: measures.mean("c0", "c1"), "long long", cases)
 
 
 @pytest.fixture(scope="module")
@@ -156,7 +156,8 @@ def test_distances_cover_their_ranges_evenly(invented):
 
 
 def test_departure_times_cover_their_periods_evenly(invented):
-    hours = {name: [int(time[:2]) for time in invented[name]] for name in (*times.DAYTIME_HOURS, "Night")}
+    periods = ("Morning", "Afternoon", "Evening", "Night")
+    hours = {name: [int(time[:2]) for time in invented[name]] for name in periods}
     assert_uniform(hours["Morning"], range(5, 12))
     assert_uniform(hours["Afternoon"], range(12, 17))
     assert_uniform(hours["Evening"], range(17, 21))

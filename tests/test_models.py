@@ -5,7 +5,6 @@ import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from skymart.models import queries
 from skymart.models.airport_clusters import airport_clusters
@@ -54,7 +53,8 @@ def test_delay_recovery_is_null_unless_unique(spark):
     distances = {1: lambda x: 700, 2: lambda x: 3 * x + 11, 3: lambda x: x * x}
     rows = [(key, x, miles(x), 5 + 2 * x) for key, miles in distances.items() for x in range(51)]
     rows += [(4, x, x * x, x) for x in range(50)]
-    facts = frame(spark, "airline_key long, departure_delay int, distance int, arrival_delay int", rows)
+    columns = "airline_key long, departure_delay int, distance int, arrival_delay int"
+    facts = frame(spark, columns, rows)
     expected = [(1, 51, *[None] * 4), (2, 51, *[None] * 4), (3, 51, 5.0, 2.0, 0.0, 0.0)]
     assert_same_rows(delay_recovery(facts).collect(), expected, 1e-6)
 
@@ -70,8 +70,9 @@ def test_every_departed_flight_gets_a_finite_prediction(spark, data_dir):
 
 @pytest.mark.parametrize("size", ["small", "medium"])
 def test_arrival_delay_model_beats_a_line_on_later_years(spark, folders, size):
-    flights = duck(folders[size]).sql(f"FROM flights WHERE {DEPARTED} AND arrival_delay IS NOT NULL")
-    flights = flights.df().astype({"arrival_delay": float, "departure_delay": float})
+    measured = f"FROM flights WHERE {DEPARTED} AND arrival_delay IS NOT NULL"
+    flights = duck(folders[size]).sql(measured).df()
+    flights = flights.astype({"arrival_delay": float, "departure_delay": float})
     earlier = flights[flights.source_year < 2023]
     line = np.polyfit(earlier.departure_delay, earlier.arrival_delay, 1)
     scored = queries.predict_arrival_delay(spark, folders[size]).drop("arrival_delay").toPandas()
@@ -119,7 +120,9 @@ def test_cancellation_model_uses_only_what_is_known_in_advance(spark, folders, t
     assert 0 < CancellationModel(spark, str(tmp_path)).score(planned).first().probability < 0.1
 
 
-@pytest.mark.parametrize(("model_type", "neutral"), [(ArrivalDelayModel, 0), (CancellationModel, 0.5)])
+@pytest.mark.parametrize(
+    ("model_type", "neutral"), [(ArrivalDelayModel, 0), (CancellationModel, 0.5)]
+)
 def test_models_without_training_rows_are_neutral(spark, tmp_path, model_type, neutral):
     model = model_type(spark, str(tmp_path))
     model.train(flights_of(spark, []))
@@ -129,7 +132,9 @@ def test_models_without_training_rows_are_neutral(spark, tmp_path, model_type, n
 def test_clusters_are_a_fixed_point_of_k_means(spark, data_dir):
     expected = duck(data_dir).sql(
         """
-        SELECT origin_airport_key, count(*), avg(departure_delay), avg(100 * (cancelled_flag <> 0)::INT)
+        SELECT
+            origin_airport_key, count(*), avg(departure_delay),
+            avg(100 * (cancelled_flag <> 0)::INT)
         FROM fact_flight GROUP BY 1 HAVING count(*) > 50 AND count(departure_delay) > 0
         """
     )

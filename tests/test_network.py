@@ -67,8 +67,9 @@ def dijkstra(links):
 def test_algorithm_on_odd_graphs(spark, set_conf, monkeypatch, task_limit, algorithm, by_hand):
     set_conf(TASK_LIMIT_SETTING, task_limit)
     monkeypatch.setattr(paths, "_CELLS_PER_TASK", 30)
-    links = [(name, *link, weight) for name, graph in GRAPHS.items() for link, weight in graph.items()]
-    graphs = Graphs.of(frame(spark, "name string, source long, target long, weight int", links), ["name"])
+    rows = [(name, *link, graph[link]) for name, graph in GRAPHS.items() for link in graph]
+    links = frame(spark, "name string, source long, target long, weight int", rows)
+    graphs = Graphs.of(links, ["name"])
     expected = [(name, *row) for name, graph in GRAPHS.items() for row in by_hand(graph)]
     assert_same_rows(algorithm(graphs).collect(), expected)
 
@@ -89,7 +90,8 @@ def test_airport_rank(spark, data_dir, flown):
 
 
 def test_network_components(spark, data_dir, flown):
-    months = {row["date_key"]: (row["year"], row["month"]) for row in table_rows(data_dir, "dim_date")}
+    dates = table_rows(data_dir, "dim_date")
+    months = {row["date_key"]: (row["year"], row["month"]) for row in dates}
     networks = defaultdict(set)
     for fact, link in flown:
         if fact["date_key"] in months:

@@ -4,12 +4,18 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from skymart.schemas import CANONICAL_COLUMNS, INT, TEXT, layout
+from skymart.schemas import CANONICAL_COLUMNS, INT, LONG, TEXT, layout
 from skymart.session import SPARK_ERRORS
 from skymart.sources import queries
-from skymart.sources.csv_lines import CsvLines, split_fields
+from skymart.sources.csv_lines import CsvLines, split_fields, unquote
 from skymart.sources.database import URL_SETTING, Database, DatabaseError
-from skymart.sources.files import MULTILINE_SETTING, read_input, read_written_csv, write_csv
+from skymart.sources.files import (
+    MULTILINE_SETTING,
+    read_input,
+    read_records,
+    read_written_csv,
+    write_csv,
+)
 from skymart.sources.tables import ParquetTable, read_table
 from tests.support import data_files, frame, rows_of, table_rows
 
@@ -18,20 +24,32 @@ HEADER = ",".join(CANONICAL_COLUMNS)
 
 def test_written_csv_keeps_any_text(spark, tmp_path):
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "NA", "遅𝔸", "\0", "\ufeff"]
-    texts = ["".join(parts) for size in (1, 2, 3) for parts in itertools.product(pieces, repeat=size)]
-    rows = frame(spark, "first string, id int, last string", [(t, n, t) for n, t in enumerate(texts)])
+    texts = ["".join(parts) for n in (1, 2, 3) for parts in itertools.product(pieces, repeat=n)]
+    values = [(text, place, text) for place, text in enumerate(texts)]
+    rows = frame(spark, "first string, id int, last string", values)
     write_csv(rows, str(tmp_path))
     assert rows_of(read_written_csv(spark, str(tmp_path), rows.schema)) == rows_of(rows)
 
 
+def test_only_earlier_output_is_ever_overwritten(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path))
+    with pytest.raises(FileExistsError, match="part-"):
+        write_csv(read_input(spark, str(tmp_path)), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep me")
+    before = set(tmp_path.iterdir())
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(3), str(tmp_path))
+    assert set(tmp_path.iterdir()) == before
+
+
 def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, set_conf):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000, 5100)))
     set_conf(MULTILINE_SETTING, "false")
     set_conf("spark.sql.files.maxPartitionBytes", "4000")
     assert read_input(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 4
-    numbered = read_input(spark, str(tmp_path), id_column="row_id")
-    assert rows_of(numbered, "row_id", "n") == [(n, str(n)) for n in range(5100)]
+    numbered = read_records(spark, str(tmp_path), layout(row_id=LONG, n=INT))
+    assert rows_of(numbered) == [(n, n) for n in range(5100)]
 
 
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
@@ -43,7 +61,14 @@ def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
 
 def test_a_parquet_folder_is_recognised_by_its_files(spark, tmp_path):
     frame(spark, "note string", [("NA",)]).write.parquet(str(tmp_path / "table"))
-    assert rows_of(read_input(spark, str(tmp_path / "table"), id_column="row_id")) == [("NA", 0)]
+    records = read_records(spark, str(tmp_path / "table"), layout(row_id=LONG, note=TEXT))
+    assert rows_of(records) == [(0, "NA")]
+
+
+def test_a_nameless_index_column_is_ignored(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeff,Note\n7,NA\n8,x\n", encoding="utf-8")
+    records = read_records(spark, str(tmp_path), layout(row_id=LONG, note=TEXT))
+    assert rows_of(records) == [(0, None), (1, "x")]
 
 
 def test_a_folder_of_files_reads_like_its_lines(spark, folders, tmp_path, set_conf):
@@ -52,7 +77,8 @@ def test_a_folder_of_files_reads_like_its_lines(spark, folders, tmp_path, set_co
         text = "".join(f"{line_text}\r\n" for _, _, line_text in file)
         (tmp_path / name.rpartition("/")[2]).write_text("\ufeff" + text, encoding="utf-8")
     short_name = F.substring_index("file_name", "/", -1)
-    expected = rows_of(queries.csv_scan(spark, folders["small"]).withColumn("file_name", short_name))
+    from_table = queries.csv_scan(spark, folders["small"])
+    expected = rows_of(from_table.withColumn("file_name", short_name))
     set_conf("spark.sql.files.maxPartitionBytes", "2000")
     records = CsvLines.from_folder(spark, str(tmp_path)).records()
     assert rows_of(records.withColumn("file_name", short_name)) == expected
@@ -82,7 +108,8 @@ def test_everything_left_out_is_reported(spark):
 
 def test_very_long_lines_are_split_whole(spark):
     line = ",".join(['"' + 'x""' * 100_000 + '"', *['"y"'] * 20_000])
-    (fields,) = frame(spark, "line string", [(line,)]).select(split_fields(F.col("line"))).first()
+    values = F.transform(split_fields(F.col("line")), unquote)
+    (fields,) = frame(spark, "line string", [(line,)]).select(values).first()
     assert fields == ['x"' * 100_000, *["y"] * 20_000]
 
 
@@ -130,7 +157,8 @@ def url():
 @pytest.mark.parametrize(("batch_size", "connections"), [(1, 1), (3, 4)])
 def test_database_keeps_values_exactly(spark, url, batch_size, connections):
     texts = [None, "", " pad ", "Case", "遅延𝔸", "x" * 40_000]
-    rows = frame(spark, "id long, year int, note string", [(n, None, t) for n, t in enumerate(texts)])
+    values = [(place, None, text) for place, text in enumerate(texts)]
+    rows = frame(spark, "id long, year int, note string", values)
     database = Database(spark, url, batch_size=batch_size, connections=connections)
     database.append(rows, "notes")
     assert rows_of(database.extract("notes", "id")) == rows_of(rows)

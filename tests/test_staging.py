@@ -4,6 +4,7 @@ import pytest
 
 from skymart.operators.columns import MissingColumnsError
 from skymart.schemas import CANONICAL_COLUMNS
+from skymart.sources.database import Database
 from skymart.sources.tables import ParquetTable
 from skymart.staging.area import StagingArea, StagingError, stage_year
 from skymart.staging.deliveries import Deliveries
@@ -45,6 +46,18 @@ def test_a_year_is_staged_from_csv_files(spark, area, csv_delivery):
     assert rows_of(staged.airports, "airport", "city") == [("A, Intl", "C"), ("B", None)]
 
 
+def test_a_year_is_staged_from_database_tables_without_our_ids(spark, area):
+    given = deliveries_of(spark, [{"day": 1}, {"day": 2}, {"airline": "ZZ"}])
+    database = Database(spark, "jdbc:derby:memory:staging_source;create=true")
+    database.append(given.flights.withColumnRenamed("record_id", "FLIGHT_ID"), "flight")
+    database.append(given.airlines.drop("row_id", "source_year"), "airline")
+    database.append(given.airports.drop("row_id", "source_year"), "airport")
+    lookups = (database.read_lookup("airline"), database.read_lookup("airport"))
+    stage_year(spark, area.folder, 2015, database.extract("flight", "FLIGHT_ID"), *lookups)
+    assert rows_of(area.flights.read(), "day") == [(1,), (2,)]
+    assert rows_of(area.flights.read(), "flight_id") == [(1,), (2,)]
+
+
 def test_a_row_window_counts_positions_before_any_filter(spark, area, csv_delivery):
     stage_year(spark, area.folder, 2015, *csv_delivery, RowWindow(max_rows=8, excluded=(2, 3)))
     assert rows_of(area.flights.read(), "day") == [(2,), (5,), (6,), (7,), (8,)]
@@ -98,8 +111,9 @@ def test_every_flight_is_staged_or_quarantined_once(spark, area, folders):
     deliveries = Deliveries.in_folder(spark, folders["awkward"])
     for _ in range(2):
         area.stage_or_quarantine(deliveries)
-    stored = rows_of(area.flights.read(), "record_id") + rows_of(area.quarantine.read(), "record_id")
-    assert sorted(stored) == rows_of(deliveries.flights, "record_id")
+    staged = rows_of(area.flights.read(), "record_id")
+    quarantined = rows_of(area.quarantine.read(), "record_id")
+    assert sorted(staged + quarantined) == rows_of(deliveries.flights, "record_id")
 
 
 def test_a_resumed_load_keeps_its_committed_pieces(spark, tmp_path):

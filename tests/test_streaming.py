@@ -38,7 +38,8 @@ def deliver(job, rows, folder, run_type=StreamRun):
 
 def streamed_facts(spark, path, data_dir):
     given = Star.read(spark, data_dir)
-    return StreamedFacts(Warehouse(spark, path).copy_from(replace(given, facts=given.facts.limit(0))))
+    dimensions_only = replace(given, facts=given.facts.limit(0))
+    return StreamedFacts(Warehouse(spark, path).copy_from(dimensions_only))
 
 
 def staged_flights(spark, path, data_dir):

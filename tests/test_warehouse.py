@@ -13,6 +13,8 @@ from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
 from tests.support import data_files, deliveries_of, rows_of, table_rows
 
+TIME = re.compile(r"(\d\d:\d\d:\d\d)(?:\.(\d{1,7}))?", re.ASCII)
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -39,7 +41,7 @@ def expected_facts(flights, year, airlines, airports):
         airline, *ends = codes.values()
         complete = None not in (row["year"], row["month"], row["day"], *codes.values())
         if row["source_year"] == year and complete and airline in airlines and airports >= {*ends}:
-            time = re.fullmatch(r"(\d\d:\d\d:\d\d)(?:\.(\d{1,7}))?", row["departure_time"] or "", re.A)
+            time = TIME.fullmatch(row["departure_time"] or "")
             facts[row["record_id"]] = codes | {
                 "date_key": row["year"] * 10_000 + row["month"] * 100 + row["day"],
                 **{name: row[name] for name in ("distance", "arrival_delay", "departure_delay")},
@@ -112,7 +114,8 @@ def test_the_first_year_to_list_a_code_names_it(warehouse, two_years):
 
 def test_reloading_touches_one_year_and_no_dimension(warehouse, two_years):
     def dimensions():
-        return [rows_of(t.read()) for t in (warehouse.dates, warehouse.airlines, warehouse.airports)]
+        star = warehouse.star()
+        return [rows_of(members) for members in (star.dates, star.airlines, star.airports)]
 
     load_deliveries(two_years, warehouse)
     members, other_year = dimensions(), data_files(f"{warehouse.facts.path}/source_year=2016")
