@@ -48,7 +48,7 @@ def repaired_flights(deliveries: Deliveries) -> DataFrame:
 
     They are returned with the tidied codes, ready to be staged. A listed code is never changed.
     """
-    unlisted = {role.column: F.col(f"{role.name}_unlisted") for role in ROLES}
+    unlisted = {role.column: F.col(role.unlisted) for role in ROLES}
     repairs = {name: F.coalesce(F.when(bad, _tidy(name)), name) for name, bad in unlisted.items()}
     dropped = deliveries.flagged_flights().where(F.greatest(*unlisted.values()))
     tidied = dropped.withColumns(repairs).select(*deliveries.flights.columns)

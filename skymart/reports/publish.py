@@ -15,7 +15,7 @@ from skymart.warehouse.star import Star
 def publish(star: Star, folder: str) -> DataFrame:
     """Replace the eight report tables in `folder`; return each one's name and stored row count.
 
-    The facts are summed once, so all reports describe the same state of the warehouse.
+    Two stored tables of totals, taken from the same files, stand in for eight scans of the facts.
     """
     spark = star.facts.sparkSession
     live = Reports.of(star)

@@ -14,11 +14,11 @@ from skymart.sources.tables import replace_output
 # A table, or the path of a Parquet or CSV file or folder.
 Source = DataFrame | str
 
-# A file whose quoted fields may hold line breaks has to be read by one task. Where deliveries have
-# none, set this to false and large files are split across the cluster.
+# A file with line breaks inside quoted fields has to be read by one task; any other is split across
+# the cluster. Setting this to true or false saves the pass over the text that tells them apart.
 MULTILINE_SETTING = "spark.skymart.csv.multiLine"
 
-# For the same reason, written files are kept to a size that one task reads in a few seconds.
+# Written files are kept to a size that one task reads in a few seconds, should it have to.
 _ROWS_PER_FILE = 500_000
 
 # RFC 4180: a header line, and quotes inside a field doubled.
@@ -55,15 +55,20 @@ def read_input(spark: SparkSession, source: Source, keep_markers: bool = False)
     if any(file.endswith(".parquet") for file in files):
         return spark.read.parquet(source)
     # Spark's comparison of headers also trips over a nameless column, so one file is spared it.
-    reader = spark.read.options(
-        **_DIALECT,
-        multiLine=spark.conf.get(MULTILINE_SETTING, "true"),
-        enforceSchema=len(files) == 1,
-    )
-    rows = reader.csv(source)
+    reader = spark.read.options(**_DIALECT, enforceSchema=len(files) == 1)
+    rows = reader.csv(source, multiLine=_has_quoted_line_breaks(spark, source))
     return rows if keep_markers else null_missing_markers(rows)
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    declared = spark.conf.get(MULTILINE_SETTING, None)
+    if declared:
+        return declared.lower() == "true"
+    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    lines = spark.read.text(path)
+    return not lines.where(F.col("value").contains('"') & ends_inside_quotes).isEmpty()
+
+
 def read_records(
     spark: SparkSession, source: Source, schema: StructType, **defaults: object
 ) -> DataFrame:
@@ -102,7 +107,7 @@ def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) ->
         )
     )
     earlier = rows_before(*split, within=("_file",) if per_file else ())
-    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")
+    shift = F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first")
     shifts = (
         tagged.groupBy(*split)
         .agg(F.count("*").alias("_rows"), F.min("_sequence").alias("_first"))

@@ -1,5 +1,6 @@
 """Parquet tables addressed by path."""
 
+import secrets
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -75,8 +76,13 @@ class ParquetTable:
         return self.read().where(F.col(column).isin(touched))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows.
+
+        Each append gets a pending folder of its own. In the shared default one, Hadoop would also
+        publish the finished tasks of an earlier append whose application was killed.
+        """
+        pending = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
+        self._writer(rows).options(**pending).mode("append").parquet(self.path)
 
     def append_values(self, rows: Iterable[Sequence]) -> None:
         """Add a few rows of bookkeeping as a single file, so that they appear all at once."""

@@ -5,7 +5,6 @@ Staging a year again replaces it, and a table that is refused keeps what it held
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import replace
 from typing import NamedTuple
@@ -16,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from skymart import schemas
 from skymart.operators.ordering import with_position
-from skymart.operators.tallies import tally
 from skymart.session import run_together
 from skymart.sources.files import Source
 from skymart.sources.tables import ParquetTable, table_path
@@ -96,14 +94,14 @@ class StagingArea:
 
         Returns the years whose flights were refused, each with the reason.
         """
-        checks, refused, years = run_together(
+        checks, violations = run_together(
             self.spark,
             lambda: self.stage_lookups(deliveries),
-            lambda: _flight_violations(deliveries.listed_flights()),
-            deliveries.years,
+            lambda: _flight_violations(deliveries),
         )
         lookups = {check.source_year: check for check in checks}
-        refused |= {year: "no lookups were delivered" for year in years if year not in lookups}
+        refused = {year: ", ".join(broken) for year, broken in violations.items() if broken}
+        refused |= {year: "no lookups were delivered" for year in violations if year not in lookups}
         refused |= {year: str(check) for year, check in lookups.items() if not check.airports_load}
         for year, reason in sorted(refused.items()):
             log.warning("No flights of %d were staged: %s.", year, reason)
@@ -122,7 +120,7 @@ class StagingArea:
         """
         rules = flight_rules()
         reason = F.coalesce(
-            *(F.when(F.col(f"{role.name}_unlisted"), f"unknown_{role.name}") for role in ROLES),
+            *(F.when(F.col(role.unlisted), f"unknown_{role.name}") for role in ROLES),
             F.when(rules["flight_too_long"], "too_long"),
             F.when(rules["time_out_of_range"], "time_out_of_range"),
         )
@@ -173,10 +171,13 @@ def stage_year(
         raise StagingError(f"No flights of {year} were staged: {refused[year]}.")
 
 
-def _flight_violations(flights: DataFrame) -> dict[int, str]:
-    """The years in which some flight breaks a rule, with the count for each broken rule."""
-    broken = tally(flights, flight_rules(), "rule", by=["source_year"]).where("row_count > 0")
-    counts = defaultdict(list)
-    for year, rule, rows in sorted(broken.collect()):
-        counts[year].append(f"{rows} break {rule}")
-    return {year: ", ".join(parts) for year, parts in counts.items()}
+def _flight_violations(deliveries: Deliveries) -> dict[int, list[str]]:
+    """For every year with flights, the rules that its listed flights break and how often."""
+    listed = ~F.greatest(*(role.unlisted for role in ROLES))
+    rules = flight_rules()
+    counts = (F.count_if(listed & broken).alias(rule) for rule, broken in rules.items())
+    years = deliveries.flagged_flights().groupBy("source_year").agg(*counts).collect()
+    return {
+        year.source_year: [f"{year[rule]} break {rule}" for rule in rules if year[rule]]
+        for year in years
+    }

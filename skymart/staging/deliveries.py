@@ -22,6 +22,11 @@ class Role:
     lookup: str
     fact_key: str
 
+    @property
+    def unlisted(self) -> str:
+        """The name of this code's flag in `Deliveries.flagged_flights`."""
+        return f"{self.name}_unlisted"
+
 
 ROLES = (
     Role("airline", "airline", "airlines", "airline_key"),
@@ -98,9 +103,9 @@ class Deliveries:
         """All flights, with airline_unlisted, origin_unlisted and destination_unlisted."""
         flagged = self.flights
         for role in ROLES:
-            codes = self.codes(role).distinct().withColumn(f"{role.name}_unlisted", F.lit(False))
+            codes = self.codes(role).distinct().withColumn(role.unlisted, F.lit(False))
             flagged = flagged.join(codes, ["source_year", role.column], "left")
-        return flagged.fillna(True, [f"{role.name}_unlisted" for role in ROLES])
+        return flagged.fillna(True, [role.unlisted for role in ROLES])
 
 
 def source_years(*tables: DataFrame) -> list[int]:

@@ -70,7 +70,7 @@ def count_violations(deliveries: Deliveries) -> DataFrame:
     As with a foreign key, a null code on a flight breaks no rule.
     """
     unknown = {
-        f"unknown_{role.name}": F.col(role.column).isNotNull() & F.col(f"{role.name}_unlisted")
+        f"unknown_{role.name}": F.col(role.column).isNotNull() & F.col(role.unlisted)
         for role in ROLES
     }
     counts = (F.count_if(broken).alias(rule) for rule, broken in (unknown | flight_rules()).items())

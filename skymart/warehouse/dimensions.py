@@ -20,7 +20,7 @@ def merge_dates(dimension: ParquetTable, flights: DataFrame) -> None:
         .withColumn("date_key", date_key())
     )
     unseen = days.join(dimension.read(), "date_key", "left_anti")
-    dimension.append(first_per_key(unseen, ["date_key"], ["source_year", "record_id"]))
+    _add(dimension, first_per_key(unseen, ["date_key"], ["source_year", "record_id"]))
 
 
 def merge_members(dimension: ParquetTable, lookup: DataFrame) -> None:
@@ -36,4 +36,14 @@ def merge_members(dimension: ParquetTable, lookup: DataFrame) -> None:
     highest_key = F.zeroifnull(stored.select(F.max(key)).scalar())
     # This window holds one row per new code. Code lists do not grow with the number of flights.
     new_key = highest_key + F.row_number().over(Window.orderBy("source_year", "row_id"))
-    dimension.append(members.withColumns({key: new_key, "added_year": F.col("source_year")}))
+    _add(dimension, members.withColumns({key: new_key, "added_year": F.col("source_year")}))
+
+
+def _add(dimension: ParquetTable, members: DataFrame) -> None:
+    """Append new members as one file, so that they appear together; write nothing for none."""
+    members = members.repartition(1).persist()
+    try:
+        if not members.isEmpty():
+            dimension.append(members)
+    finally:
+        members.unpersist()

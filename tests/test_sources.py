@@ -45,13 +45,22 @@ def test_only_earlier_output_is_ever_overwritten(spark, tmp_path):
 def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, set_conf):
     (tmp_path / "a.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000)))
     (tmp_path / "b.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(5000, 5100)))
-    set_conf(MULTILINE_SETTING, "false")
     set_conf("spark.sql.files.maxPartitionBytes", "4000")
     assert read_input(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 4
     numbered = read_records(spark, str(tmp_path), layout(row_id=LONG, n=INT))
     assert rows_of(numbered) == [(n, n) for n in range(5100)]
 
 
+@pytest.mark.parametrize("declared", [None, "true"])
+def test_a_file_with_quoted_line_breaks_is_not_cut_at_them(spark, tmp_path, set_conf, declared):
+    (tmp_path / "a.csv").write_text("note\n" + "plain\n" * 2000 + '"two\nlines"\n' * 1000)
+    set_conf("spark.sql.files.maxPartitionBytes", "4000")
+    if declared:
+        set_conf(MULTILINE_SETTING, declared)
+    notes = read_input(spark, str(tmp_path)).groupBy("note").count()
+    assert rows_of(notes) == [("plain", 2000), ("two\nlines", 1000)]
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
@@ -149,6 +158,13 @@ def test_a_failed_write_changes_nothing(spark, table):
         assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, table):
+    leftover = f"{table.path}/_temporary/0/task_0_m_000000/year=1"
+    frame(spark, "note string", [("half done",)]).write.parquet(leftover)
+    table.append_values([(4, "d")])
+    assert rows_of(table.read(), "note") == [("a",), ("b",), ("c",), ("d",)]
+
+
 @pytest.fixture
 def url():
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

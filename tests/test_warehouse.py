@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
 from skymart.warehouse import queries
+from skymart.warehouse.dimensions import merge_dates, merge_members
 from skymart.warehouse.load import Load, Mode, ReconciliationError, load_deliveries, load_years
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
@@ -112,6 +113,16 @@ def test_the_first_year_to_list_a_code_names_it(warehouse, two_years):
     assert warehouse.facts_per_year() == {2015: 1, 2016: 1}
 
 
+def test_a_second_merge_writes_nothing(warehouse, two_years):
+    def merge():
+        merge_dates(warehouse.dates, two_years.flights)
+        merge_members(warehouse.airports, two_years.airports)
+        return data_files(warehouse.folder)
+
+    assert merge() == merge()
+    assert rows_of(warehouse.dates.read(), "date_key") == [(20150102,), (20160102,)]
+
+
 def test_reloading_touches_one_year_and_no_dimension(warehouse, two_years):
     def dimensions():
         star = warehouse.star()
