@@ -5,6 +5,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import skymart
@@ -15,6 +16,8 @@ from skymart.operators.columns import MissingColumnsError
 from skymart.plans.end_to_end import RawInputs, run_all_reports
 from skymart.reports.publish import publish
 from skymart.session import build_session
+from skymart.sources.csv_lines import CsvLines
+from skymart.sources.tables import table_path
 from skymart.staging.area import StagingError, stage_year
 from skymart.staging.row_window import RowWindow
 from skymart.warehouse.load import IncompleteLoadError, Mode, load_years, require_complete
@@ -25,6 +28,15 @@ log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
 
+# Errors that lie in the arguments or the data, and so need a message rather than a traceback.
+_REFUSALS = (
+    AnalysisException,
+    FileExistsError,
+    IncompleteLoadError,
+    MissingColumnsError,
+    StagingError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand. The exit status is 1 if an input was refused or a year failed."""
@@ -33,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     try:
         options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (FileExistsError, MissingColumnsError, StagingError, IncompleteLoadError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     return 0
@@ -55,6 +67,13 @@ def _label(spark: SparkSession, options: Namespace) -> None:
     jobs.label_2022_feed(spark, options.feed, options.output)
 
 
+def _scan(spark: SparkSession, options: Namespace) -> None:
+    """Turn canonical CSV files with differing headers into the tables records and left_out."""
+    delivery = CsvLines.from_folder(spark, options.folder)
+    delivery.records().write.parquet(table_path(options.output, "records"))
+    delivery.left_out().write.parquet(table_path(options.output, "left_out"))
+
+
 def _stage(spark: SparkSession, options: Namespace) -> None:
     """Validate one year's cleaned flights and lookups, and put them into staging."""
     inputs = (options.flights, options.airlines, options.airports)
@@ -115,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     clean = command("clean", _clean, "feed", "output")
     clean.add_argument("--layout", type=int, choices=(2015, 2022, 2023), required=True)
     command("label", _label, "feed", "output")
+    command("scan", _scan, "folder", "output")
 
     stage = command("stage", _stage, "flights", "airlines", "airports", "staging")
     stage.add_argument("--year", type=int, required=True)

@@ -1,4 +1,7 @@
-"""Intermediate results kept in the shared folder, where the loss of an executor cannot reach."""
+"""Computing an intermediate result once, in ways that survive the loss of an executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +12,17 @@ BROADCAST_LIMIT_SETTING = "spark.skymart.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a block. They keep their lineage and leave no files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, write them as Parquet and read them back with no lineage."""
+    """Write the rows to the shared folder as Parquet, and read them back with no lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)

@@ -42,7 +42,7 @@ class RouteDelayReport:
         self.table.create()
         measures = ("flights", "arrival_minutes", "arrivals_measured")
         by_route = facts.groupBy(*ROUTE_KEYS).agg(*fact_measures(measures))
-        return run.each_batch(by_route, self._store, "complete")
+        return run.aggregate(by_route, self._store, "complete")
 
     def _store(self, by_route: DataFrame, _batch_id: int) -> None:
         reports = replace(self.reports, by_route=by_route)

@@ -6,19 +6,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skymart.operators.materialize import cached
 from skymart.sources.tables import ParquetTable
 
+StoreBatch = Callable[[DataFrame, int], None]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a stream keeps its progress, and when it runs.
 
     With an `interval` such as '1 minute' it keeps running. Without one it handles what has arrived
-    and stops, which suits a scheduler.
+    and stops, which suits a scheduler. `state_partitions` is fixed when an aggregate first starts,
+    and defaults to the number of cores at that time.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def append(self, rows: DataFrame, table: ParquetTable) -> StreamingQuery:
         """Append to a table, whose commit log hides the files of an unfinished batch."""
@@ -26,11 +33,26 @@ class StreamRun:
         return self._start(writer.option("path", table.path).partitionBy(*table.partition_by))
 
     def each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, store: StoreBatch, mode: str = "append"
     ) -> StreamingQuery:
         """Call `store` with every batch and its id. A batch may come again after a restart."""
         return self._start(rows.writeStream.outputMode(mode).foreachBatch(store))
 
+    def aggregate(self, totals: DataFrame, store: StoreBatch, mode: str) -> StreamingQuery:
+        """Like `each_batch`, for a streaming aggregate.
+
+        Its state would otherwise get as many partitions as a shuffle of all flights, and each of
+        them is saved in every batch. The stream copies the session's settings as it starts.
+        """
+        spark = totals.sparkSession
+        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            return self.each_batch(totals, store, mode)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def upsert(self, totals: DataFrame, table: ParquetTable, keys: Sequence[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate.
 
@@ -40,14 +62,11 @@ class StreamRun:
 
         def store(batch: DataFrame, _batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that comes straight from a sorted aggregate.
-            changes = batch.repartition(*keys).persist()
-            try:
+            with cached(batch.repartition(*keys)) as changes:
                 table.upsert(changes, keys)
-            finally:
-                changes.unpersist()
 
         table.create()
-        return self.each_batch(totals, store, "update")
+        return self.aggregate(totals, store, "update")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -1,9 +1,14 @@
-"""Insert-only dimensions: a member is added once and never changed, so the first delivery wins."""
+"""Insert-only dimensions: a member is added once and never changed, so the first delivery wins.
+
+The new members of a merge number no more than the days of the calendar or the codes of the lookups.
+They are written as a single file, so that they appear together, and no file is written for none.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import date_key
+from skymart.operators.materialize import cached
 from skymart.operators.versions import first_per_key
 from skymart.sources.tables import ParquetTable
 
@@ -20,30 +25,29 @@ def merge_dates(dimension: ParquetTable, flights: DataFrame) -> None:
         .withColumn("date_key", date_key())
     )
     unseen = days.join(dimension.read(), "date_key", "left_anti")
-    _add(dimension, first_per_key(unseen, ["date_key"], ["source_year", "record_id"]))
+    earliest = first_per_key(unseen, ["date_key"], ["source_year", "record_id"])
+    with cached(earliest.coalesce(1)) as members:
+        if members.count():
+            dimension.append(members)
 
 
 def merge_members(dimension: ParquetTable, lookup: DataFrame) -> None:
     """Add a lookup's unseen codes to the airline or airport dimension.
 
     Each takes the values of its first row by year and file order. The surrogate key, which is the
-    dimension's first column, runs on from the highest stored one without gaps.
+    dimension's first column, runs on from the highest stored one in that order and without gaps.
     """
-    key = dimension.schema.names[0]
+    key, year = dimension.schema.names[0], F.col("source_year")
     stored = dimension.read()
     unseen = lookup.dropna(subset="iata_code").join(stored, "iata_code", "left_anti")
-    members = first_per_key(unseen, ["iata_code"], ["source_year", "row_id"])
-    highest_key = F.zeroifnull(stored.select(F.max(key)).scalar())
-    # This window holds one row per new code. Code lists do not grow with the number of flights.
-    new_key = highest_key + F.row_number().over(Window.orderBy("source_year", "row_id"))
-    _add(dimension, members.withColumns({key: new_key, "added_year": F.col("source_year")}))
-
-
-def _add(dimension: ParquetTable, members: DataFrame) -> None:
-    """Append new members as one file, so that they appear together; write nothing for none."""
-    members = members.repartition(1).persist()
-    try:
-        if not members.isEmpty():
-            dimension.append(members)
-    finally:
-        members.unpersist()
+    earliest = first_per_key(unseen, ["iata_code"], ["source_year", "row_id"])
+    with cached(earliest.coalesce(1)) as members:
+        added_per_year = members.groupBy(year).count().collect()
+        if not added_per_year:
+            return
+        new_key = (
+            F.zeroifnull(stored.select(F.max(key)).scalar())
+            + sum(F.when(year > earlier, added).otherwise(0) for earlier, added in added_per_year)
+            + F.row_number().over(Window.partitionBy(year).orderBy("row_id"))
+        )
+        dimension.append(members.withColumns({key: new_key, "added_year": year}))

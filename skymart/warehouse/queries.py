@@ -14,7 +14,7 @@ from skymart.sources.tables import ParquetTable, literal_rows, read_table
 from skymart.staging.deliveries import Deliveries
 from skymart.warehouse.dimensions import merge_dates, merge_members
 from skymart.warehouse.facts import FACT_KEYS, unresolved_flights
-from skymart.warehouse.load import Load, Mode, load_deliveries
+from skymart.warehouse.load import Load, Mode, ReconciliationError, load_deliveries
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
 from skymart.warehouse.totals import fact_totals
@@ -87,6 +87,8 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, stop_in: int = 202
     years = staged.years()
     load_deliveries(staged, warehouse, [year for year in years if year < stop_in])
     Load(staged, warehouse, warehouse.progress(), [stop_in]).store_dimensions()
+    if stop_in in warehouse.facts_per_year():
+        raise ReconciliationError(f"Facts of the unfinished year {stop_in} are visible.")
     load_deliveries(staged, warehouse, years, Mode.RESUME)
 
     star = warehouse.star()

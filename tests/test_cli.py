@@ -5,9 +5,10 @@ import pytest
 from skymart.cli import main
 from skymart.plans.queries import feeds_to_route_delays
 from skymart.reports.standard import REPORT_NAMES
+from skymart.schemas import CANONICAL_COLUMNS
 from skymart.sources.files import write_csv
 from skymart.sources.tables import read_table
-from tests.support import rows_of
+from tests.support import GOOD_FLIGHT, rows_of
 
 YEARS = (2015, 2022, 2023)
 INPUTS = ("feed_2015", "feed_2022", "feed_2023", "airlines", "airports")
@@ -54,6 +55,23 @@ def test_the_single_steps_give_the_same_reports(spark, raw, whole_run, tmp_path)
         assert rows_of(read_table(spark, str(reports), name)) == expected
 
 
+def test_scanned_files_can_be_staged(spark, tmp_path):
+    values = [str(GOOD_FLIGHT[name]) for name in CANONICAL_COLUMNS]
+    (tmp_path / "drop").mkdir()
+    for name, step in (("forward.csv", 1), ("backward.csv", -1)):
+        lines = (",".join(CANONICAL_COLUMNS[::step]), ",".join(values[::step]), "", "")
+        (tmp_path / "drop" / name).write_text("\n".join(lines))
+    (tmp_path / "airlines.csv").write_text("iata_code,airline\nAA,Acme\n")
+    (tmp_path / "airports.csv").write_text("iata_code,airport,city,state\nAAA,,,\nBBB,,,\n")
+
+    assert skymart("scan", tmp_path / "drop", tmp_path) == 0
+    assert rows_of(read_table(spark, str(tmp_path), "left_out"), "reason") == [("empty_line",)] * 2
+    inputs = (tmp_path / name for name in ("records.parquet", "airlines.csv", "airports.csv"))
+    assert skymart("stage", *inputs, tmp_path / "staging", "--year", 2015) == 0
+    staged = rows_of(read_table(spark, f"{tmp_path}/staging", "flights"), *GOOD_FLIGHT)
+    assert staged == [tuple(GOOD_FLIGHT.values())] * 2
+
+
 def test_queries_and_sql_run_on_the_loaded_warehouse(spark, whole_run, tmp_path, capsys):
     warehouse, output = whole_run / "warehouse", tmp_path / "checks"
     assert skymart("query", warehouse, "check_warehouse", "--output", output) == 0
@@ -68,3 +86,5 @@ def test_refused_input_and_failed_years_set_the_exit_status(raw, whole_run, tmp_
     assert "lacks required columns: year, month, day" in caplog.text
     assert skymart("load", whole_run / "staging", tmp_path / "warehouse", "--years", 1999) == 1
     assert "1999: no airlines are staged" in caplog.text
+    assert skymart("report", tmp_path / "nowhere", tmp_path / "reports") == 1
+    assert "Path does not exist" in caplog.text
