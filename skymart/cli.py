@@ -154,8 +154,11 @@ def _parser() -> argparse.ArgumentParser:
         cleans.add_argument("--carriers", help="table of airline_name and iata_code for 2023")
         cleans.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for invented values")
 
+    queries = named_queries()
     query = command("query", _query, "tables")
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=queries, metavar="name", help="one of those below")
+    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     for answers in (query, command("sql", _sql, "warehouse", "statement")):
         answers.add_argument("--output", help="a new Parquet folder; default: show the first rows")
     return parser

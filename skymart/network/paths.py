@@ -13,8 +13,8 @@ from skymart.operators.materialize import materialize
 from skymart.operators.versions import first_per_key
 from skymart.schemas import INT, LONG, layout
 
-# A task works on a matrix of its graph's links by its own share of the sources.
-_CELLS_PER_TASK = 2**22
+# Even a small graph has many paths, so its sources are dealt out to shards that each get its links.
+_SOURCES_PER_SHARD = 32
 
 
 def shortest_paths(graphs: Graphs) -> DataFrame:
@@ -25,7 +25,7 @@ def shortest_paths(graphs: Graphs) -> DataFrame:
     """
     by = graphs.by
     if graphs.fit_in_a_task:
-        shards = max(1, math.ceil(graphs.most_links * graphs.most_sources / _CELLS_PER_TASK))
+        shards = max(1, math.ceil(graphs.most_sources / _SOURCES_PER_SHARD))
         every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         copies = graphs.links.withColumn("shard", every_shard)
         solve = partial(in_memory.shortest_paths, shards=shards)

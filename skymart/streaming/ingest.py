@@ -49,9 +49,9 @@ class DistinctFlights:
     """Each distinct canonical record once, however often and however late it is delivered again.
 
     A state store would have to keep a second copy of every record for ever, and would send all
-    copies of one record to a single task. The output serves as the memory instead: each batch is
-    reduced to its distinct records, which are compared with the stored months that they fall in.
-    A batch that comes again finds all its records stored.
+    copies of one record to a single task. The output serves as the memory instead: a batch is
+    grouped together with the stored months that it falls in, which reduces copies before the one
+    shuffle. A batch that comes again finds all its records stored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -64,12 +64,15 @@ class DistinctFlights:
 
     def add(self, flights: DataFrame) -> None:
         """Append those records of one batch that are not stored yet."""
-        stored = self.table.partitions_touched_by(flights.withColumn("flight_month", month_key()))
-        # Structs compare their nulls as equal, and the join can reuse the shuffle of the distinct.
-        record = F.struct(*CANONICAL_COLUMNS).alias("record")
-        distinct = flights.select(record).distinct()
-        unseen = distinct.join(stored.select(record), "record", "left_anti")
-        self.table.append(unseen.select("record.*").withColumn("flight_month", month_key()))
+        arrived = flights.select(*CANONICAL_COLUMNS, month_key().alias("flight_month"))
+        stored = self.table.partitions_touched_by(arrived)
+        self.table.append(
+            arrived.withColumn("is_stored", F.lit(False))
+            .unionByName(stored.withColumn("is_stored", F.lit(True)))
+            .groupBy(*arrived.columns)
+            .agg(F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().drop("flight_month")

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),

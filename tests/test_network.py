@@ -66,7 +66,7 @@ def dijkstra(links):
 )
 def test_algorithm_on_odd_graphs(spark, set_conf, monkeypatch, task_limit, algorithm, by_hand):
     set_conf(TASK_LIMIT_SETTING, task_limit)
-    monkeypatch.setattr(paths, "_CELLS_PER_TASK", 30)
+    monkeypatch.setattr(paths, "_SOURCES_PER_SHARD", 3)
     rows = [(name, *link, graph[link]) for name, graph in GRAPHS.items() for link in graph]
     links = frame(spark, "name string, source long, target long, weight int", rows)
     graphs = Graphs.of(links, ["name"])
