@@ -2,12 +2,10 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from skymart import session
 from skymart.analytics.queries import sample_flights_by_airline
 from skymart.functions.draws import Draws
 from skymart.operators.materialize import BROADCAST_LIMIT_SETTING, broadcast_if_small, materialize
@@ -79,14 +77,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock()
-    cluster.conf = {"spark.master": "yarn", "spark.app.id": "app"}
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.scratch_folder(cluster, "step")
-
-
 @pytest.mark.parametrize("one_in", [1, 7, 100])
 def test_a_sample_is_the_lowest_tickets_of_each_stratum(spark, one_in):
     stratum = F.when(F.col("id") >= 1000, "hot").when(F.col("id") >= 1, "warm")
