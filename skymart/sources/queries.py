@@ -11,10 +11,10 @@ from skymart.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """Read CSV files with differing headers as canonical records, and store what is left out."""
     delivery = CsvLines(read_table(spark, data_dir, "csv_lines"))
-    report = scratch_folder(spark, "csv-left-out")
+    report = report or scratch_folder(spark, "csv-left-out")
     delivery.left_out().write.parquet(report)
     log.info("The files and lines that were left out are listed in %s.", report)
     return delivery.records()

@@ -14,7 +14,7 @@ from skymart.sources.tables import ParquetTable, literal_rows, read_table
 from skymart.staging.deliveries import Deliveries
 from skymart.warehouse.dimensions import merge_dates, merge_members
 from skymart.warehouse.facts import FACT_KEYS, unresolved_flights
-from skymart.warehouse.load import Load, Mode, ReconciliationError, load_deliveries
+from skymart.warehouse.load import Load, Mode, ReconciliationError, load_deliveries, load_years
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
 from skymart.warehouse.totals import fact_totals
@@ -28,17 +28,16 @@ _CODES = {
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from all years, and return its facts with their codes read back."""
-    warehouse = _scratch_warehouse(spark).create()
-    load_deliveries(Deliveries.in_folder(spark, data_dir), warehouse)
-    return _facts_with_codes(warehouse.star()).select(
+    folder = scratch_folder(spark, "warehouse")
+    load_years(spark, data_dir, folder)
+    return _facts_with_codes(Star.read(spark, folder)).select(
         "record_id", "flight_id", "source_year", "date_key", *_CODES.values(), *FACT_VALUES
     )
 
 
 def load_warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from all years, and account for the rows of each."""
-    warehouse = _scratch_warehouse(spark).create()
-    return load_deliveries(Deliveries.in_folder(spark, data_dir), warehouse)
+    return load_years(spark, data_dir, scratch_folder(spark, "warehouse"))
 
 
 def load_year_incremental(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
