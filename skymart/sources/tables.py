@@ -97,12 +97,6 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by their non-null keys, rewriting only their partitions."""
-        unchanged = self.partitions_touched_by(changes).join(changes, list(keys), "left_anti")
-        merged = unchanged.unionByName(changes)
-        self.replace_partitions(merged.hint("rebalance", *self.partition_by))
-
     def replace_exactly(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
         """Replace these top-level partitions with their share of `rows`, even if that is empty.
 

@@ -1,17 +1,22 @@
 """Starting a stream so that each row takes effect exactly once, however often it is restarted."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skymart.operators.materialize import cached
+from skymart.schemas import INT, LONG, extended
+from skymart.session import run_together
 from skymart.sources.tables import ParquetTable
 
 StoreBatch = Callable[[DataFrame, int], None]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_SETTINGS = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,26 +51,40 @@ class StreamRun:
         """
         spark = totals.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-        try:
-            return self.each_batch(totals, store, mode)
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        with _CHANGING_SETTINGS:
+            usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+            try:
+                return self.each_batch(totals, store, mode)
+            finally:
+                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
     def upsert(self, totals: DataFrame, table: ParquetTable, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate.
+        """Keep a table equal to a streaming aggregate, rewriting only the partitions that change.
 
-        A batch holds the new totals of the keys that changed, not increments, so applying it twice
-        does no harm.
+        Replacing a partition removes the old one first. So a batch's merged partitions are saved
+        beside the stream's progress beforehand, and a batch that comes again publishes those.
         """
+        schema = extended(table.schema, batch_id=LONG, slot=INT)
+        # With all its rows in one partition, this table appears whole or not at all.
+        prepared = ParquetTable(table.spark, f"{self.checkpoint}/prepared", schema, ("slot",))
+        run_together(table.spark, table.create, prepared.create)
 
-        def store(batch: DataFrame, _batch_id: int) -> None:
+        def prepare(batch: DataFrame, batch_id: int) -> None:
             # Spark 4.1 fails to cache a batch that comes straight from a sorted aggregate.
             with cached(batch.repartition(*keys)) as changes:
-                table.upsert(changes, keys)
+                kept = table.partitions_touched_by(changes).join(changes, list(keys), "left_anti")
+                tags = {"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(0)}
+                prepared.replace_partitions(kept.unionByName(changes).withColumns(tags))
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            if prepared.read().where(F.col("batch_id") == batch_id).isEmpty():
+                prepare(batch, batch_id)
+            else:
+                # The state only moves on if the batch is computed.
+                batch.count()
+            table.replace_partitions(prepared.read().hint("rebalance", *table.partition_by))
 
-        table.create()
         return self.aggregate(totals, store, "update")
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

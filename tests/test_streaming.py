@@ -1,6 +1,7 @@
 """Restarts and replays. What the streams finally hold is compared with SQL elsewhere."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -99,6 +100,26 @@ def test_a_late_record_rewrites_only_its_own_month(spark, tmp_path):
     assert june and data_files(tmp_path / "days" / "flight_month=201506") == june
 
 
+def test_a_partition_lost_in_the_middle_of_an_upsert_comes_back(spark, tmp_path):
+    days = DailyCancellations(spark, f"{tmp_path}/days")
+    deliver(days, flights_of(spark, [{"day": 1}, {"day": 2}]), tmp_path)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        deliver(days, flights_of(spark, [{"day": 2}]), tmp_path, CrashingRun)
+    days.table.replace_exactly([201501], days.table.read().limit(0))
+    assert days.read().isEmpty()
+
+    deliver(days, flights_of(spark, [{"day": 3}]), tmp_path)
+    assert [row[2] for row in rows_of(days.read())] == [1, 2, 1]
+
+
+def test_starting_an_aggregate_leaves_the_session_settings_alone(spark, tmp_path, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "77")
+    aircraft = AircraftPositions(spark, f"{tmp_path}/aircraft")
+    deliver(aircraft, flights_of(spark, [{}]), tmp_path, partial(StreamRun, state_partitions=2))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "77"
+    assert {path.name for path in tmp_path.glob("progress/state/0/[0-9]*")} == {"0", "1"}
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     inbox, job = f"{tmp_path}/inbox", DistinctFlights(spark, f"{tmp_path}/distinct")
     first, second = flights_of(spark, [{}, {}]), flights_of(spark, [{}, {"day": None}])
