@@ -2,8 +2,8 @@
 
 A plain window sends a whole group to one task. Here the 64-bit id that orders a group is cut into
 three digits instead. Rows that share the upper two form a block, and blocks that share the top one
-form a span. Ids are unique within a group, so whatever their spread, a window sees at most 2^18
-rows, 2^23 block totals or 2^23 span totals. The rows are shuffled once and nothing is sampled, so a
+form a span. Ids are unique within a group, so whatever their spread, a window sees at most 2^16
+rows, 2^24 block totals or 2^24 span totals. The rows are shuffled once and nothing is sampled, so a
 retried task always produces the same numbers.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from skymart.operators.materialize import broadcast_if_small
 
-_BLOCK_BITS = 18
-_SPAN_BITS = 23
+_BLOCK_BITS = 16
+_SPAN_BITS = 24
 
 # The window needs the rows shuffled by block anyway, so the join shares that shuffle.
 _JOIN_BY_BLOCK = "shuffle_hash"

@@ -18,7 +18,7 @@ from tests.support import frame, rows_of, table_rows
 def ordered_rows():
     """(group, id, value) in order, with ids on both sides of every block and span boundary."""
     chance = random.Random(1)
-    ids = {edge + step for edge in (0, 2**18, -(2**18), 2**41, -(2**41)) for step in range(-3, 3)}
+    ids = {edge + step for edge in (0, 2**16, -(2**16), 2**40, -(2**40)) for step in range(-3, 3)}
     ids |= {-(2**63), 2**63 - 1, *(chance.randrange(-(2**bits), 2**bits) for bits in range(63))}
     values = [None, *range(500)]
     return [(group, row_id, chance.choice(values)) for group in (1, 2) for row_id in sorted(ids)]
