@@ -1,27 +1,40 @@
 """The cleaning jobs: read a feed from a table or from CSV, and overwrite a cleaned CSV folder.
 
 Each returns the rows that it wrote. A feed without a row_id column is numbered in file order.
+
+Staging can pick rows by their position, so by default the cleaned files keep the feed's order. That
+takes a sort. Where no row window follows, turn `keep_order` off and nothing is shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.cleaning import feeds
 from skymart.functions.draws import DEFAULT_SEED
-from skymart.schemas import CANONICAL_COLUMNS
+from skymart.schemas import CANONICAL_COLUMNS, CLEANED_FLIGHT
 from skymart.sources.files import Source, read_input, read_records, write_csv
 
 
 def clean_2015_feed(
-    spark: SparkSession, feed: Source, output: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    feed: Source,
+    output: str,
+    seed: int = DEFAULT_SEED,
+    keep_order: bool = True,
 ) -> DataFrame:
     """Write a feed in the 2015 layout as canonical records."""
     needed = read_records(spark, feed, feeds.NEEDED_2015)
-    return _write_canonical(feeds.conform_2015(needed, seed), output)
+    return _write_canonical(feeds.conform_2015(needed, seed), output, keep_order)
 
 
-def clean_2022_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
+def clean_2022_feed(
+    spark: SparkSession, feed: Source, output: str, keep_order: bool = True
+) -> DataFrame:
     """Write a feed in the 2022 layout as canonical records, with numeric delays."""
-    return _write_canonical(feeds.conform_2022(read_input(spark, feed, keep_markers=True)), output)
+    if keep_order:
+        records = feeds.conform_2022(read_records(spark, feed, CLEANED_FLIGHT), keep=("row_id",))
+    else:
+        records = feeds.conform_2022(read_input(spark, feed, keep_markers=True))
+    return _write_canonical(records, output, keep_order)
 
 
 def label_2022_feed(spark: SparkSession, feed: Source, output: str) -> DataFrame:
@@ -37,13 +50,15 @@ def clean_2023_feed(
     output: str,
     carriers: Source | None = None,
     seed: int = DEFAULT_SEED,
+    keep_order: bool = True,
 ) -> DataFrame:
     """Write a feed in the 2023 layout as canonical records, some of whose values are invented."""
     needed = read_records(spark, feed, feeds.NEEDED_2023)
     names = None if carriers is None else read_input(spark, carriers)
-    return _write_canonical(feeds.conform_2023(needed, names, seed), output)
+    return _write_canonical(feeds.conform_2023(needed, names, seed), output, keep_order)
 
 
-def _write_canonical(records: DataFrame, path: str) -> DataFrame:
-    write_csv(records.select(*CANONICAL_COLUMNS), path)
+def _write_canonical(records: DataFrame, path: str, keep_order: bool) -> DataFrame:
+    ordered = records.orderBy("row_id") if keep_order else records
+    write_csv(ordered.select(*CANONICAL_COLUMNS), path)
     return records

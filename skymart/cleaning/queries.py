@@ -10,7 +10,7 @@ from skymart.sources.tables import read_table, table_path
 def clean_2015(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the 2015 feed into canonical records and write them as CSV."""
     output = scratch_folder(spark, "cleaned-2015")
-    return jobs.clean_2015_feed(spark, table_path(data_dir, "feed_2015"), output)
+    return jobs.clean_2015_feed(spark, table_path(data_dir, "feed_2015"), output, keep_order=False)
 
 
 def clean_2022(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def clean_2022(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_2023(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the 2023 feed, drawing the values that it lacks, and write it as CSV."""
     feed, carriers = table_path(data_dir, "feed_2023"), table_path(data_dir, "carrier_names")
-    return jobs.clean_2023_feed(spark, feed, scratch_folder(spark, "cleaned-2023"), carriers)
+    output = scratch_folder(spark, "cleaned-2023")
+    return jobs.clean_2023_feed(spark, feed, output, carriers, keep_order=False)
 
 
 def conform_2022(spark: SparkSession, data_dir: str) -> DataFrame:

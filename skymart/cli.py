@@ -55,11 +55,11 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
     """Write a raw feed as CSV in the canonical layout."""
     paths = (spark, options.feed, options.output)
     if options.layout == 2015:
-        jobs.clean_2015_feed(*paths, options.seed)
+        jobs.clean_2015_feed(*paths, options.seed, options.keep_order)
     elif options.layout == 2022:
-        jobs.clean_2022_feed(*paths)
+        jobs.clean_2022_feed(*paths, options.keep_order)
     else:
-        jobs.clean_2023_feed(*paths, options.carriers, options.seed)
+        jobs.clean_2023_feed(*paths, options.carriers, options.seed, options.keep_order)
 
 
 def _label(spark: SparkSession, options: Namespace) -> None:
@@ -133,6 +133,12 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean, "feed", "output")
     clean.add_argument("--layout", type=int, choices=(2015, 2022, 2023), required=True)
+    clean.add_argument(
+        "--keep-order",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="sort the output as the feed, which staging by row position needs (default: yes)",
+    )
     command("label", _label, "feed", "output")
     command("scan", _scan, "folder", "output")
 

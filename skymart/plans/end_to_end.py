@@ -69,14 +69,13 @@ def run_all_reports(
     Returns the name and row count of each stored report.
     """
     files = {year: f"{folder}/cleaned/{year}" for year in FEED_YEARS}
-    run_together(
-        spark,
+    carriers = inputs.carrier_names
+    cleaners = (
         partial(jobs.clean_2015_feed, spark, inputs.feed_2015, files[2015], seed),
         partial(jobs.clean_2022_feed, spark, inputs.feed_2022, files[2022]),
-        partial(
-            jobs.clean_2023_feed, spark, inputs.feed_2023, files[2023], inputs.carrier_names, seed
-        ),
+        partial(jobs.clean_2023_feed, spark, inputs.feed_2023, files[2023], carriers, seed),
     )
+    run_together(spark, *(partial(clean, keep_order=False) for clean in cleaners))
     reads = (partial(read_records, spark, path, CLEANED_FLIGHT) for path in files.values())
     cleaned = run_together(spark, *reads)
     return publish(_stage_and_load(spark, cleaned, inputs, folder), f"{folder}/reports")

@@ -142,6 +142,17 @@ def test_2015_from_csv_overwrites_the_cleaned_folder(spark, tmp_path):
     assert rows_of(cleaned, "row_id", "day") == [(0, 2), (1, 3)]
 
 
+@pytest.mark.parametrize("clean", [jobs.clean_2015_feed, jobs.clean_2022_feed])
+def test_cleaned_files_keep_the_order_of_the_feed(spark, tmp_path, set_conf, clean):
+    (tmp_path / "raw").mkdir()
+    for name, numbers in (("a.csv", range(100)), ("b.csv", range(100, 3000))):
+        lines = [f"2015,1,2,AA,N{n},AAA,BBB,{n},0,0,930,0," for n in numbers]
+        (tmp_path / "raw" / name).write_text("\n".join([",".join(CANONICAL_COLUMNS), *lines]))
+    set_conf("spark.sql.files.maxPartitionBytes", "20000")
+    clean(spark, str(tmp_path / "raw"), str(tmp_path / "cleaned"))
+    assert [int(row[7]) for row in csv_rows(tmp_path / "cleaned")[1:]] == list(range(3000))
+
+
 def test_2023_from_csv_uses_the_us_carriers_by_default(spark, tmp_path):
     raw = tmp_path / "raw.csv"
     raw.write_text(
