@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.session import scratch_folder
@@ -29,6 +29,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a derived table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store the derived side of a join, measure it, and broadcast it only if it is small.
 
@@ -38,5 +43,4 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     stored = materialize(rows)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if size <= broadcast_limit(rows.sparkSession) else stored

@@ -1,6 +1,7 @@
 """The whole flow: clean three feeds, stage them, load the warehouse and report.
 
-A run keeps its work in one folder, under cleaned, staging, warehouse and reports.
+A run keeps its work in one folder, under cleaned, staging, warehouse and reports. Flights keep their
+feed's row ids on the way, so no step shuffles them; only counts and totals cross the network.
 """
 
 from dataclasses import dataclass, fields
@@ -91,7 +92,7 @@ def _stage_and_load(
     deliveries, area, warehouse = run_together(
         spark,
         partial(Deliveries.read, spark, flights, inputs.airlines, inputs.airports),
-        StagingArea(spark, f"{folder}/staging").create,
+        StagingArea(spark, f"{folder}/staging", renumber=False).create,
         Warehouse(spark, f"{folder}/warehouse").create,
     )
     area.stage_unchecked(deliveries, FEED_YEARS)

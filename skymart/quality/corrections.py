@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skymart.functions.dates import month_key
+from skymart.operators.overlap import split_by_overlap
 from skymart.operators.versions import last_per_key
 from skymart.schemas import DELIVERED_FLIGHT, INT, extended
 from skymart.sources.tables import ParquetTable
@@ -23,7 +24,8 @@ class LatestFlights:
     """One row per `IDENTITY`: the record with the highest id that was merged in so far.
 
     All versions of a flight share their month, so the table is partitioned by it and a batch
-    rewrites only the months that it touches.
+    rewrites only the months that it touches. Of those, a small batch shuffles just the flights that
+    it sends again; the others are copied by the tasks that read them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,8 +40,10 @@ class LatestFlights:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. The outcome is the same in any order of batches, repeats included."""
         incoming = batch.select(*DELIVERED_FLIGHT.names, month_key().alias("flight_month"))
-        versions = self.table.partitions_touched_by(incoming).unionByName(incoming)
-        self.table.replace_partitions(last_per_key(versions, IDENTITY, ["record_id"]))
+        months = self.table.partitions_touched_by(incoming)
+        sent_again, others = split_by_overlap(months, incoming, IDENTITY)
+        latest = last_per_key(sent_again.unionByName(incoming), IDENTITY, ["record_id"])
+        self.table.replace_partitions(latest.unionByName(others))
 
     def read(self) -> DataFrame:
         """The stored flights."""

@@ -18,7 +18,7 @@ from skymart.operators.ordering import with_position
 from skymart.session import run_together
 from skymart.sources.files import Source
 from skymart.sources.tables import ParquetTable, table_path
-from skymart.staging.deliveries import ROLES, Deliveries
+from skymart.staging.deliveries import ROLES, Deliveries, first_unlisted
 from skymart.staging.row_window import RowWindow
 from skymart.staging.rules import flight_rules, in_staged_form, lookup_faults
 
@@ -56,11 +56,16 @@ class LookupCheck(NamedTuple):
 
 
 class StagingArea:
-    """Airline, airport and flight tables in one folder. A year's area is its partition of each."""
+    """Airline, airport and flight tables in one folder. A year's area is its partition of each.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    flight_id is unique within a year and rises in file order. With `renumber` it counts from 1
+    without gaps, which shuffles every flight once. Otherwise it is the record_id.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, renumber: bool = True) -> None:
         self.spark = spark
         self.folder = folder
+        self.renumber = renumber
         self.airlines = self._table("airlines", schemas.AIRLINE)
         self.airports = self._table("airports", schemas.AIRPORT)
         self.flights = self._table("flights", schemas.STAGED_FLIGHT)
@@ -120,7 +125,7 @@ class StagingArea:
         """
         rules = flight_rules()
         reason = F.coalesce(
-            *(F.when(F.col(role.unlisted), f"unknown_{role.name}") for role in ROLES),
+            first_unlisted(),
             F.when(rules["flight_too_long"], "too_long"),
             F.when(rules["time_out_of_range"], "time_out_of_range"),
         )
@@ -145,8 +150,11 @@ class StagingArea:
 
     def _write_flights(self, flights: DataFrame, years: Collection[int]) -> None:
         accepted = in_staged_form(flights.where(F.col("source_year").isin(list(years))))
-        numbered = with_position(accepted, "position", within="source_year", by="record_id")
-        self.flights.replace_exactly(years, numbered.withColumn("flight_id", F.col("position") + 1))
+        flight_id = F.col("record_id")
+        if self.renumber:
+            accepted = with_position(accepted, "position", within="source_year", by="record_id")
+            flight_id = F.col("position") + 1
+        self.flights.replace_exactly(years, accepted.withColumn("flight_id", flight_id))
 
 
 def stage_year(
@@ -157,17 +165,21 @@ def stage_year(
     airlines: Source,
     airports: Source,
     window: RowWindow | None = None,
+    quarantine: bool = False,
+    renumber: bool = True,
 ) -> None:
     """Stage one year from three tables, Parquet paths or CSV paths.
 
     `window` restricts the load to some positions of the flight file. Raises `StagingError` if the
-    year is refused.
+    year is refused. With `quarantine` it never is, and its bad flights are set aside instead.
     """
     delivery = Deliveries.read(spark, flights, airlines, airports, year)
     if window:
         delivery = replace(delivery, flights=window.apply(delivery.flights))
-    refused = StagingArea(spark, folder).create().stage(delivery)
-    if refused:
+    area = StagingArea(spark, folder, renumber).create()
+    if quarantine:
+        area.stage_or_quarantine(delivery)
+    elif refused := area.stage(delivery):
         raise StagingError(f"No flights of {year} were staged: {refused[year]}.")
 
 

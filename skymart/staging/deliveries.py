@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart import schemas
@@ -108,6 +108,11 @@ class Deliveries:
         return flagged.fillna(True, [role.unlisted for role in ROLES])
 
 
+def first_unlisted() -> Column:
+    """For a flagged flight: unknown_airline, unknown_origin or unknown_destination, else null."""
+    return F.coalesce(*(F.when(F.col(role.unlisted), f"unknown_{role.name}") for role in ROLES))
+
+
 def source_years(*tables: DataFrame) -> list[int]:
     """The deliveries that the tables' rows came in, in ascending order."""
     years = reduce(DataFrame.union, (rows.select("source_year") for rows in tables))

@@ -22,8 +22,8 @@ _LOOKUP_CHECK = layout(
 )
 
 
-def _new_area(spark: SparkSession) -> StagingArea:
-    return StagingArea(spark, scratch_folder(spark, "staging")).create()
+def _new_area(spark: SparkSession, renumber: bool = True) -> StagingArea:
+    return StagingArea(spark, scratch_folder(spark, "staging"), renumber).create()
 
 
 def stage_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def resume_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the good flights, and return the bad ones from quarantine with their reasons."""
-    area = _new_area(spark)
+    area = _new_area(spark, renumber=False)
     area.stage_or_quarantine(Deliveries.in_folder(spark, data_dir))
     return area.quarantine.read()
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skymart.cleaning.feeds import conform_2015
 from skymart.functions.dates import month_key
 from skymart.functions.draws import DEFAULT_SEED
+from skymart.operators.overlap import split_by_overlap
 from skymart.schemas import (
     CANONICAL,
     CANONICAL_COLUMNS,
@@ -50,8 +51,8 @@ class DistinctFlights:
 
     A state store would have to keep a second copy of every record for ever, and would send all
     copies of one record to a single task. The output serves as the memory instead: a batch is
-    grouped together with the stored months that it falls in, which reduces copies before the one
-    shuffle. A batch that comes again finds all its records stored.
+    grouped together with the stored records of its months that it may repeat, which reduces copies
+    before the one shuffle. A batch that comes again finds all its records stored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -65,7 +66,8 @@ class DistinctFlights:
     def add(self, flights: DataFrame) -> None:
         """Append those records of one batch that are not stored yet."""
         arrived = flights.select(*CANONICAL_COLUMNS, month_key().alias("flight_month"))
-        stored = self.table.partitions_touched_by(arrived)
+        months = self.table.partitions_touched_by(arrived)
+        stored, _ = split_by_overlap(months, arrived, CANONICAL_COLUMNS)
         self.table.append(
             arrived.withColumn("is_stored", F.lit(False))
             .unionByName(stored.withColumn("is_stored", F.lit(True)))

@@ -106,7 +106,7 @@ def resume_warehouse_load(spark: SparkSession, data_dir: str, stop_in: int = 202
 
 def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the flights' dates into a copy of the date dimension, and mark those that are new."""
-    stored = Star.read(spark, data_dir).dates
+    stored = Warehouse(spark, data_dir).dates.read()
     flights = read_table(spark, data_dir, "flights")
     merged = _merged_copy(_scratch_warehouse(spark).dates, stored, merge_dates, flights)
     was_stored = stored.select("date_key", F.lit(False).alias("is_new"))
@@ -115,14 +115,14 @@ def merge_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_dim_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all years' airlines into a copy of the airline dimension."""
-    stored = Star.read(spark, data_dir).airlines
+    stored = Warehouse(spark, data_dir).airlines.read()
     lookup = read_table(spark, data_dir, "airlines")
     return _merged_copy(_scratch_warehouse(spark).airlines, stored, merge_members, lookup)
 
 
 def merge_dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all years' airports into a copy of the airport dimension."""
-    stored = Star.read(spark, data_dir).airports
+    stored = Warehouse(spark, data_dir).airports.read()
     lookup = read_table(spark, data_dir, "airports")
     return _merged_copy(_scratch_warehouse(spark).airports, stored, merge_members, lookup)
 

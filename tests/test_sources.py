@@ -1,6 +1,8 @@
 import itertools
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def test_rows_are_numbered_in_file_order_across_splits(spark, tmp_path, set_conf
     assert rows_of(numbered) == [(n, n) for n in range(5100)]
 
 
+def test_parquet_rows_are_numbered_where_they_lie(spark, tmp_path, set_conf):
+    for name, numbers in (("a", range(5000)), ("b", range(5000, 5100))):
+        pq.write_table(pa.table({"n": numbers}), tmp_path / f"{name}.parquet", row_group_size=500)
+    set_conf("spark.sql.files.maxPartitionBytes", "4000")
+    numbered = read_records(spark, str(tmp_path), layout(row_id=LONG, n=INT))
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 4
+    assert rows_of(numbered) == [(n, n) for n in range(5100)]
+    assert rows_of(numbered.where("n = 4321")) == [(4321, 4321)]
+    assert any(file.endswith("/a.parquet") for file in numbered.inputFiles())
+
+
 @pytest.mark.parametrize("declared", [None, "true"])
 def test_a_file_with_quoted_line_breaks_is_not_cut_at_them(spark, tmp_path, set_conf, declared):
     (tmp_path / "a.csv").write_text("note\n" + "plain\n" * 2000 + '"two\nlines"\n' * 1000)

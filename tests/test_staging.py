@@ -58,6 +58,15 @@ def test_a_year_is_staged_from_database_tables_without_our_ids(spark, area):
     assert rows_of(area.flights.read(), "flight_id") == [(1,), (2,)]
 
 
+def test_without_renumbering_a_flight_keeps_its_record_id(spark, area, csv_delivery):
+    stage_year(spark, area.folder, 2015, *csv_delivery, renumber=False)
+    assert rows_of(area.flights.read(), "record_id", "flight_id") == [(n, n) for n in range(1, 10)]
+    gap = RowWindow(excluded=(2, 8))
+    stage_year(spark, area.folder, 2015, *csv_delivery, gap, quarantine=True, renumber=False)
+    assert rows_of(area.flights.read(), "flight_id") == [(1,), (9,)]
+    assert rows_of(area.quarantine.read(), "record_id", "reason") == [(0, "unknown_airline")]
+
+
 def test_a_row_window_counts_positions_before_any_filter(spark, area, csv_delivery):
     stage_year(spark, area.folder, 2015, *csv_delivery, RowWindow(max_rows=8, excluded=(2, 3)))
     assert rows_of(area.flights.read(), "day") == [(2,), (5,), (6,), (7,), (8,)]
