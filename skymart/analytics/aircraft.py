@@ -4,7 +4,7 @@ A placeholder tail such as UNKNOWN may carry a large share of all rows. Every wi
 runs on aggregates whose size the clock or the calendar bounds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import flight_date
@@ -20,18 +20,28 @@ def flown_legs(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("tail_number").isNotNull() & ~is_set(F.col("cancelled")))
 
 
-def inherited_delays(flights: DataFrame) -> DataFrame:
-    """The departure delay that each leg took over from its aircraft's previous leg that day.
+def _timed_legs(flights: DataFrame, *columns: str) -> DataFrame:
+    """The flown legs with a date and a clock time, with both airports and these further columns.
 
-    root_record_id is the leg on which that chain of delays began. Of records with the same
-    aircraft, date and time only the latest is a leg, so a day has at most 86,400 of them.
+    Of records with the same aircraft, date and time only the latest is a leg, so an aircraft's day
+    has at most 86,400 of them.
     """
     leg = [*_AIRCRAFT_DAY, "departure_time"]
-    needed = ("origin_airport", "destination_airport", "departure_delay", "arrival_delay")
+    needed = ("record_id", "origin_airport", "destination_airport", *columns)
     timed = flown_legs(flights).dropna(subset=leg).where(is_clock_time(F.col("departure_time")))
-    legs = last_per_key(timed.select(*leg, "record_id", *needed), leg, ["record_id"])
+    return last_per_key(timed.select(*leg, *needed), leg, ["record_id"])
+
+
+def _through_the_day() -> WindowSpec:
+    return Window.partitionBy(*_AIRCRAFT_DAY).orderBy("departure_time")
+
 
-    day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("departure_time")
+def inherited_delays(flights: DataFrame) -> DataFrame:
+    """The departure delay that each leg took over from its aircraft's previous leg that day.
+
+    root_record_id is the leg on which that chain of delays began.
+    """
+    legs, day = _timed_legs(flights, "departure_delay", "arrival_delay"), _through_the_day()
     arrived_late, left_late = F.lag("arrival_delay").over(day), F.col("departure_delay")
     connects = F.lag("destination_airport").over(day) == F.col("origin_airport")
     inherited = F.when(
@@ -52,6 +62,26 @@ def inherited_delays(flights: DataFrame) -> DataFrame:
     )
 
 
+def broken_rotations(flights: DataFrame) -> DataFrame:
+    """The legs that leave from another airport than their aircraft last landed at that day.
+
+    The aircraft must have got there somehow, so either the delivery lacks a flight or one of the
+    two records has a wrong code or tail number. A null airport proves nothing.
+    """
+    day = _through_the_day()
+    return (
+        _timed_legs(flights)
+        .select(
+            "record_id",
+            F.lag("record_id").over(day).alias("previous_record_id"),
+            *_AIRCRAFT_DAY,
+            F.lag("destination_airport").over(day).alias("landed_at"),
+            F.col("origin_airport").alias("left_from"),
+        )
+        .where(F.col("landed_at") != F.col("left_from"))
+    )
+
+
 def utilisation(flights: DataFrame) -> DataFrame:
     """Legs, distance, active days, busiest day and longest idle gap of each aircraft and year."""
     days = (

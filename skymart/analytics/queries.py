@@ -80,6 +80,11 @@ def delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return aircraft.inherited_delays(read_table(spark, data_dir, "flights"))
 
 
+def rotation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs that start where their aircraft did not land, which points to a missing flight."""
+    return aircraft.broken_rotations(read_table(spark, data_dir, "flights"))
+
+
 def aircraft_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs, distance, active days and longest idle gap of each aircraft per year."""
     return aircraft.utilisation(read_table(spark, data_dir, "flights"))

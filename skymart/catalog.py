@@ -3,8 +3,10 @@
 Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 """
 
+import datetime
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,19 @@ _PACKAGES = (
     "streaming",
 )
 
+# How text becomes a parameter, by the parameter's declared type.
+_READERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    str | None: str,
+    datetime.date: datetime.date.fromisoformat,
+}
+
+
+class ParameterError(ValueError):
+    """A query has no such parameter, or the value does not suit it."""
+
 
 def named_queries() -> dict[str, Query]:
     """Every query under its name, in the order of the data flow."""
@@ -37,3 +52,27 @@ def named_queries() -> dict[str, Query]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parameters_of(query: Query) -> dict[str, object]:
+    """The parameters that can be set from text, with their defaults."""
+    return {
+        name: parameter.default
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.annotation in _READERS
+    }
+
+
+def with_parameters(query: Query, settings: Iterable[str]) -> Query:
+    """The query with parameters changed by texts such as 'more_than=10'."""
+    known, values = parameters_of(query), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in known:
+            offered = ", ".join(known) or "no parameters"
+            raise ParameterError(f"{query.__name__} takes {offered}, not {name}.")
+        try:
+            values[name] = _READERS[query.__annotations__[name]](text)
+        except ValueError as error:
+            raise ParameterError(f"Bad value for {name}: {error}") from None
+    return partial(query, **values)

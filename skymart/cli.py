@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import skymart
-from skymart.catalog import named_queries
+from skymart.catalog import ParameterError, Query, named_queries, parameters_of, with_parameters
 from skymart.cleaning import jobs
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.operators.columns import MissingColumnsError
@@ -17,11 +17,16 @@ from skymart.plans.end_to_end import RawInputs, run_all_reports
 from skymart.reports.publish import publish
 from skymart.session import build_session
 from skymart.sources.csv_lines import CsvLines
-from skymart.sources.tables import table_path
+from skymart.sources.database import URL_SETTING, Database, DatabaseError
+from skymart.sources.tables import LayoutError, table_path
 from skymart.staging.area import StagingError, stage_year
 from skymart.staging.row_window import RowWindow
+from skymart.streaming.sinks import StreamRun
+from skymart.streaming.watch import RECIPES, MissingTablesError, watch
+from skymart.warehouse.from_databases import load_databases
 from skymart.warehouse.load import IncompleteLoadError, Mode, load_years, require_complete
 from skymart.warehouse.star import Star
+from skymart.warehouse.store import Warehouse
 from skymart.warehouse.views import create_views
 
 log = logging.getLogger(__name__)
@@ -31,9 +36,13 @@ _SHOWN_ROWS = 50
 # Errors that lie in the arguments or the data, and so need a message rather than a traceback.
 _REFUSALS = (
     AnalysisException,
+    DatabaseError,
     FileExistsError,
     IncompleteLoadError,
+    LayoutError,
     MissingColumnsError,
+    MissingTablesError,
+    ParameterError,
     StagingError,
 )
 
@@ -80,12 +89,22 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
     window = None
     if options.max_rows is not None or options.exclude:
         window = RowWindow(options.max_rows, options.exclude and tuple(options.exclude))
-    stage_year(spark, options.staging, options.year, *inputs, window)
+    handling = {"quarantine": options.quarantine, "renumber": options.renumber}
+    stage_year(spark, options.staging, options.year, *inputs, window, **handling)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load staged years into the warehouse and account for their rows."""
-    audit = load_years(spark, options.staging, options.warehouse, options.years, options.mode)
+    _account(load_years(spark, options.staging, options.warehouse, options.years, options.mode))
+
+
+def _load_db(spark: SparkSession, options: Namespace) -> None:
+    """Load years from their staging databases into the warehouse and account for their rows."""
+    databases = {year: Database.of_year(spark, year) for year in options.years}
+    _account(load_databases(databases, Warehouse(spark, options.warehouse).create(), options.mode))
+
+
+def _account(audit: DataFrame) -> None:
     audit.show(_SHOWN_ROWS, truncate=False)
     require_complete(audit)
 
@@ -102,9 +121,17 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     run_all_reports(spark, inputs, options.output, options.seed).show(truncate=False)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    run = StreamRun(options.progress, options.interval)
+    job = (options.job, options.inbox, options.output)
+    watch(spark, *job, run, options.tables, options.files_per_batch).awaitTermination()
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    _deliver(named_queries()[options.name](spark, options.tables), options.output)
+    query = with_parameters(named_queries()[options.name], options.set)
+    _deliver(query(spark, options.tables), options.output)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -120,6 +147,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _summary(query: Query) -> str:
+    defaults = "".join(f" [{name}={value}]" for name, value in parameters_of(query).items())
+    return f"{query.__name__}{defaults}: {query.__doc__}"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skymart", description=skymart.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -148,10 +180,24 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument(
         "--exclude", type=int, nargs=2, metavar=("FIRST", "LAST"), help="0-based rows to skip"
     )
+    stage.add_argument(
+        "--quarantine", action="store_true", help="set bad flights aside instead of refusing"
+    )
+    stage.add_argument(
+        "--renumber",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="count flight ids from 1 without gaps, which takes a shuffle (default: yes)",
+    )
 
     load = command("load", _load, "staging", "warehouse")
     load.add_argument("--years", type=int, nargs="+", help="default: all that are staged")
-    load.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
+    load_db = command("load-db", _load_db, "warehouse")
+    load_db.add_argument(
+        "--years", type=int, nargs="+", required=True, help=f"each fills {{year}} in {URL_SETTING}"
+    )
+    for loads in (load, load_db):
+        loads.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
     command("report", _report, "warehouse", "output")
 
     feeds = ("feed_2015", "feed_2022", "feed_2023")
@@ -160,10 +206,21 @@ def _parser() -> argparse.ArgumentParser:
         cleans.add_argument("--carriers", help="table of airline_name and iata_code for 2023")
         cleans.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for invented values")
 
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=RECIPES)
+    for positional in ("inbox", "output", "progress"):
+        stream.add_argument(positional)
+    stream.add_argument("--tables", help="folder of the lookups or the warehouse that it reads")
+    stream.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+
     queries = named_queries()
     query = command("query", _query, "tables")
     query.add_argument("name", choices=queries, metavar="name", help="one of those below")
-    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.items())
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="change a parameter"
+    )
+    query.epilog = "\n".join(map(_summary, queries.values()))
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     for answers in (query, command("sql", _sql, "warehouse", "statement")):
         answers.add_argument("--output", help="a new Parquet folder; default: show the first rows")

@@ -17,9 +17,14 @@ class MissingColumnsError(ValueError):
         self.missing = tuple(missing)
 
 
+def quoted(name: str) -> str:
+    """The name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import flight_date
+from skymart.functions.measures import percentage
 from skymart.operators.tallies import as_rows
-from skymart.schemas import FACT_VALUES
+from skymart.schemas import FACT_VALUES, ROUTE_KEYS
 from skymart.warehouse.facts import FACT_KEYS
 from skymart.warehouse.star import Star
 
@@ -17,6 +18,35 @@ def check_star(star: Star) -> DataFrame:
     return as_rows(_key_checks(star), "check_name").union(as_rows(_repeats(star), "check_name"))
 
 
+def namesakes(star: Star) -> DataFrame:
+    """The airlines and airports that the reports merge with another, as they group by name.
+
+    These are the members with facts whose name, or lack of one, another such member shares. `facts`
+    counts an airport in both its roles, and share_pct is the member's part of all under that name.
+    """
+    services = star.facts.groupBy("airline_key", *ROUTE_KEYS).count()
+    roles = (
+        "stack(3, 'airline', airline_key, 'airport', origin_airport_key,"
+        " 'airport', dest_airport_key) AS (dimension, key)"
+    )
+    used = (
+        services.selectExpr(roles, "count")
+        .groupBy("dimension", "key")
+        .agg(F.sum("count").alias("facts"))
+    )
+    airlines = star.airlines.select(F.lit("airline"), "airline_key", "airline", "iata_code")
+    airports = star.airports.select(F.lit("airport"), "airport_key", "airport", "iata_code")
+    members = airlines.union(airports).toDF("dimension", "key", "name", "iata_code")
+    same_name = Window.partitionBy("dimension", "name")
+    return (
+        used.join(members, ["dimension", "key"])
+        .withColumns({"codes": F.count("*").over(same_name), "all": F.sum("facts").over(same_name)})
+        .where(F.col("codes") > 1)
+        .withColumn("share_pct", percentage("facts", "all"))
+        .select("dimension", "name", "iata_code", "facts", "share_pct")
+    )
+
+
 def _key_checks(star: Star) -> DataFrame:
     """Count the facts per key in one pass, then match those counts with all members at once."""
     role = F.col("role")

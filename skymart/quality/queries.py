@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skymart.cleaning.queries import union_feeds
 from skymart.operators.ordering import id_ranges
 from skymart.quality.codes import airport_versions, repaired_flights, unlisted_codes
 from skymart.quality.corrections import LatestFlights
 from skymart.quality.distances import fill_distances, too_short_flights
-from skymart.quality.integrity import check_star
+from skymart.quality.integrity import check_star, namesakes
+from skymart.quality.losses import count_outcomes
 from skymart.quality.records import late_arrivals, missing_days, profile_columns, repeated_records
 from skymart.session import scratch_folder
 from skymart.sources.tables import read_table
@@ -20,6 +22,17 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_star(Star.read(spark, data_dir))
 
 
+def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the airlines and airports that the reports merge because they have the same name."""
+    return namesakes(Star.read(spark, data_dir))
+
+
+def feed_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the raw feeds' rows that would not reach the warehouse, by reason, before a run."""
+    lookups = (read_table(spark, data_dir, name) for name in ("airlines", "airports"))
+    return count_outcomes(Deliveries(union_feeds(spark, data_dir), *lookups))
+
+
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which codes make staging drop flights, and how each could be repaired."""
     return unlisted_codes(Deliveries.in_folder(spark, data_dir))

@@ -47,6 +47,13 @@ CANONICAL = layout(**_CANONICAL_TYPES)
 CANONICAL_COLUMNS = tuple(CANONICAL.names)
 CLEANED_FLIGHT = layout(row_id=LONG, **_CANONICAL_TYPES)
 
+# The columns that the cleaner needs of Parquet files in the 2015 layout. Times are HHMM numbers.
+RAW_2015 = layout(
+    row_id=LONG,
+    **_CANONICAL_TYPES
+    | dict.fromkeys(("arrival_delay", "departure_delay", "departure_time"), DOUBLE),
+)
+
 # A delivery is one source_year of flights with its two lookups. Ids rise in file order.
 DELIVERED_FLIGHT = layout(record_id=LONG, source_year=INT, **_CANONICAL_TYPES)
 STAGED_FLIGHT = layout(record_id=LONG, source_year=INT, flight_id=LONG, **_CANONICAL_TYPES)

@@ -33,6 +33,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def headline(error: BaseException) -> str:
+    """The first line of an error's message, without any JVM stack trace."""
+    return str(getattr(error, "java_exception", error)).partition("\n")[0]
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     master = spark.conf.get("spark.master")

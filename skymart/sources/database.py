@@ -6,7 +6,9 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skymart.operators.columns import MissingColumnsError, column_named, find_column, quoted
 from skymart.session import SPARK_ERRORS, is_single_process, scratch_folder
 
 URL_SETTING = "spark.skymart.jdbc.url"
@@ -41,36 +43,58 @@ class Database:
         folder = urlparse(scratch_folder(spark, "derby")).path
         return cls(spark, f"jdbc:derby:{folder};create=true")
 
+    @classmethod
+    def of_year(cls, spark: SparkSession, year: int) -> "Database":
+        """One year's database: the address in `URL_SETTING`, with the year in place of {year}."""
+        template = spark.conf.get(URL_SETTING, "")
+        if "{year}" not in template:
+            raise DatabaseError(f"Set {URL_SETTING} to an address with {{year}} in it.")
+        return cls(spark, template.replace("{year}", str(year)))
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, one transaction per connection. Creates the table if absent."""
         writer = rows.repartition(self.connections).write.format("jdbc").mode("append")
         with _reported(f"write to {table}"):
             writer.options(**self._settings(dbtable=table, batchsize=self.batch_size)).save()
 
-    def read_lookup(self, table: str) -> DataFrame:
-        """A code list or another small table, read over a single connection."""
+    def read(self, table: str, id_column: str | None = None) -> DataFrame:
+        """The whole table: in parallel ranges of a whole-number column, or over one connection.
+
+        TIME columns come as the database's own text, less a fraction of zero. Spark would make
+        timestamps of them and shift those by the machine's time zone.
+        """
         with _reported(f"read {table}"):
-            return self._load(dbtable=table)
+            described = self._load(dbtable=table)
+            options = self._ranges(table, described, id_column) if id_column else {}
+            times = [own.name for own in described.schema if own.metadata.get("logical_time_type")]
+            if times:
+                options["customSchema"] = ", ".join(f"{quoted(name)} STRING" for name in times)
+            rows = self._load(dbtable=table, fetchsize=self.batch_size, **options)
+        return rows.withColumns(
+            {name: F.regexp_replace(column_named(name), r"\.0+\z", "") for name in times}
+        )
 
     def extract(self, table: str, id_column: str) -> DataFrame:
-        """The whole table, read in parallel ranges of a whole-number column that is unique.
+        """The whole of a table that `append` filled, and whose `id_column` is unique.
 
         A writing task that commits and is then lost runs again and inserts its rows twice. Rows
         differ in their id, so such copies are the only repeats, and they are dropped here.
         """
-        column = self._quoted(id_column)
+        return self.read(table, id_column).distinct()
+
+    def _ranges(self, table: str, described: DataFrame, id_column: str) -> dict[str, object]:
+        name = find_column(described, id_column)
+        if name is None:
+            raise MissingColumnsError([id_column])
+        column = self._quoted(name)
         bounds = f"SELECT MIN({column}) AS low_id, MAX({column}) AS high_id FROM {table}"
-        with _reported(f"read {table}"):
-            low, high = self._load(query=bounds).first()
-            rows = self._load(
-                dbtable=table,
-                partitionColumn=id_column,
-                lowerBound=low or 0,
-                upperBound=high or 0,
-                numPartitions=self.connections,
-                fetchsize=self.batch_size,
-            )
-        return rows.distinct()
+        low, high = self._load(query=bounds).first()
+        return {
+            "partitionColumn": name,
+            "lowerBound": int(low or 0),
+            "upperBound": int(high or 0),
+            "numPartitions": self.connections,
+        }
 
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._settings(**options)).load()

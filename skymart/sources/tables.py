@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+class LayoutError(ValueError):
+    """A table's files are not in the folders in which a write would put its own."""
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the one called `name`."""
     return f"{folder}/{name}.parquet"
@@ -69,6 +73,19 @@ class ParquetTable:
         """The rows stored now. Files that arrive later are not part of the DataFrame."""
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
+    def require_layout(self) -> None:
+        """Raise `LayoutError` if the stored rows are partitioned in another way than this table.
+
+        Where layouts are mixed, Spark either fails to read a table or overlooks some of its files.
+        """
+        values = [field for field in self.schema if field.name not in self.partition_by]
+        stored = self.spark.read.schema(StructType(values[:1])).parquet(self.path)
+        folders = tuple(stored.columns[1:])
+        if folders != self.partition_by and (folders or stored.inputFiles()):
+            raise LayoutError(
+                f"{self.path} is partitioned by {list(folders)}, not by {list(self.partition_by)}."
+            )
+
     def partitions_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those top-level partitions that `rows` fall in."""
         column = self.partition_by[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skymart import schemas
 from skymart.session import run_together
 from skymart.sources.files import Source, read_records
-from skymart.sources.tables import table_path
+from skymart.sources.tables import literal_rows, table_path
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,20 @@ class Deliveries:
         paths = (table_path(folder, name) for name in ("flights", "airlines", "airports"))
         return cls.read(spark, *paths)
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Deliveries":
+        """No delivery at all."""
+        layouts = (schemas.DELIVERED_FLIGHT, schemas.AIRLINE, schemas.AIRPORT)
+        return cls(*(literal_rows(spark, [], schema) for schema in layouts))
+
+    def union(self, other: "Deliveries") -> "Deliveries":
+        """These deliveries together with those of other years."""
+        return Deliveries(
+            self.flights.unionByName(other.flights),
+            self.airlines.unionByName(other.airlines),
+            self.airports.unionByName(other.airports),
+        )
+
     def years(self) -> list[int]:
         """The years that have rows in any of the three tables, in ascending order."""
         return source_years(self.flights, self.airlines, self.airports)

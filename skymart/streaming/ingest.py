@@ -100,7 +100,7 @@ class StreamedFacts:
     """The facts of a warehouse that one stream fills. Its airlines and airports stand still.
 
     Each batch owns a partition below every source_year, so one that comes again replaces itself.
-    The reports read this layout like any other, but batch loads cannot be mixed into it.
+    The reports read this layout like any other, but batch loads refuse it.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -112,6 +112,7 @@ class StreamedFacts:
         )
 
     def start(self, flights: DataFrame, run: StreamRun) -> StreamingQuery:
+        self.table.require_layout()
         return run.each_batch(flights, self.load_batch)
 
     def load_batch(self, flights: DataFrame, batch_id: int) -> None:

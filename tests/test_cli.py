@@ -1,14 +1,19 @@
 """The flow from raw CSV files to reports, step by step and in one go."""
 
+import datetime
+
 import pytest
 
+from skymart.catalog import named_queries, with_parameters
+from skymart.cleaning.queries import clean_2015
 from skymart.cli import main
 from skymart.plans.queries import feeds_to_route_delays
 from skymart.reports.standard import REPORT_NAMES
 from skymart.schemas import CANONICAL_COLUMNS
 from skymart.sources.files import write_csv
 from skymart.sources.tables import read_table
-from tests.support import GOOD_FLIGHT, rows_of
+from skymart.warehouse.store import Warehouse
+from tests.support import GOOD_FLIGHT, deliveries_of, rows_of
 
 YEARS = (2015, 2022, 2023)
 INPUTS = ("feed_2015", "feed_2022", "feed_2023", "airlines", "airports")
@@ -88,3 +93,40 @@ def test_refused_input_and_failed_years_set_the_exit_status(raw, whole_run, tmp_
     assert "1999: no airlines are staged" in caplog.text
     assert skymart("report", tmp_path / "nowhere", tmp_path / "reports") == 1
     assert "Path does not exist" in caplog.text
+
+
+def test_query_parameters_can_be_set(spark, folders, tmp_path, caplog):
+    command = ("query", folders["small"], "limit_scan", "--output", tmp_path / "some")
+    assert skymart(*command, "--set", "rows=7") == skymart(*command, "--set", "limit=few") == 1
+    assert "takes limit, not rows" in caplog.text and "Bad value for limit" in caplog.text
+    assert skymart(*command, "--set", "limit=7") == 0
+    assert spark.read.parquet(str(tmp_path / "some")).count() == 7
+    forecast = with_parameters(named_queries()["forecast_airport_traffic"], ["cut_off=2015-06-01"])
+    assert forecast.keywords == {"cut_off": datetime.date(2015, 6, 1)}
+
+
+def test_a_watched_folder_is_cleaned_like_the_batch_job(spark, folders, tmp_path):
+    inbox, output, progress = (tmp_path / name for name in ("inbox", "output", "progress"))
+    read_table(spark, folders["awkward"], "feed_2015").repartition(2).write.parquet(str(inbox))
+    assert skymart("stream", "clean_2015", inbox, output, progress, "--files-per-batch", 1) == 0
+    assert {path.name for path in progress.glob("commits/[0-9]*")} == {"0", "1"}
+    expected = rows_of(clean_2015(spark, folders["awkward"]))
+    assert rows_of(spark.read.parquet(str(output))) == expected
+
+
+def test_a_watched_folder_fills_a_warehouse_across_starts(spark, tmp_path, caplog):
+    given = deliveries_of(spark, [{"day": 1}, {"day": 2}, {"airline": "ZZ"}])
+    for name in ("flights", "airlines", "airports"):
+        getattr(given, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    inbox, output, progress = (tmp_path / name for name in ("inbox", "output", "progress"))
+    command = ("stream", "load_warehouse", inbox, output, progress)
+    assert skymart(*command) == 1
+    assert "needs a folder of tables with airlines and airports" in caplog.text
+    for arrivals in ("record_id = 1", "record_id > 1"):
+        given.flights.where(arrivals).write.mode("append").parquet(str(inbox))
+        assert skymart(*command, "--tables", tmp_path) == 0
+
+    assert skymart("load", tmp_path, output) == 1
+    star = Warehouse(spark, str(output)).star()
+    facts = star.describe(star.facts, "day", "airline_code")
+    assert rows_of(facts, "record_id", "day", "airline_code") == [(1, 1, "AA"), (2, 2, "AA")]

@@ -52,7 +52,7 @@ def test_a_year_is_staged_from_database_tables_without_our_ids(spark, area):
     database.append(given.flights.withColumnRenamed("record_id", "FLIGHT_ID"), "flight")
     database.append(given.airlines.drop("row_id", "source_year"), "airline")
     database.append(given.airports.drop("row_id", "source_year"), "airport")
-    lookups = (database.read_lookup("airline"), database.read_lookup("airport"))
+    lookups = (database.read("airline"), database.read("airport"))
     stage_year(spark, area.folder, 2015, database.extract("flight", "FLIGHT_ID"), *lookups)
     assert rows_of(area.flights.read(), "day") == [(1,), (2,)]
     assert rows_of(area.flights.read(), "flight_id") == [(1,), (2,)]

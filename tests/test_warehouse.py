@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from skymart.sources.tables import LayoutError
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
 from skymart.warehouse import queries
@@ -180,6 +181,15 @@ def test_an_unreadable_or_absent_year_does_not_stop_the_others(spark, tmp_path):
     ]
 
 
+def test_facts_in_another_layout_are_not_loaded_over(spark, folders, tmp_path, two_years):
+    foreign = Warehouse(spark, str(tmp_path))
+    Star.read(spark, folders["small"]).facts.write.parquet(foreign.facts.path)
+    before = data_files(foreign.create().folder)
+    with pytest.raises(LayoutError, match=r"partitioned by \[\], not by .*source_year"):
+        load_deliveries(two_years, foreign)
+    assert data_files(tmp_path) == before
+
+
 def test_running_out_of_flight_ids_is_an_error(warehouse, two_years):
     warehouse.load_log.append_values([(2014, 2**63 - 2, True)])
     with pytest.raises(OverflowError, match="Only 1 flight ids are left for 2 flights"):
