@@ -16,7 +16,7 @@ from skymart.functions.numbers import is_decimal_text, is_integer_text, is_missi
 from skymart.operators.columns import conform, null_missing_markers
 from skymart.operators.materialize import broadcast_if_small
 from skymart.schemas import CANONICAL, CANONICAL_COLUMNS
-from skymart.sources.files import with_file_position
+from skymart.sources.positions import with_file_position
 
 # A field is wholly quoted, with inner quotes doubled, or has no quote at all. Possessive
 # quantifiers keep matching linear and off the stack on long lines.

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skymart.operators.columns import conform, find_column, null_missing_markers
-from skymart.operators.materialize import broadcast_if_small, materialize
-from skymart.operators.ordering import rows_before
+from skymart.operators.materialize import materialize
+from skymart.sources.csv_pieces import cut_into_pieces, has_large_file
+from skymart.sources.positions import with_file_position
 from skymart.sources.tables import replace_output
 
 # A table, or the path of a Parquet or CSV file or folder.
 Source = DataFrame | str
 
-# A file with line breaks inside quoted fields has to be read by one task; any other is split across
-# the cluster. Setting this to true or false saves the pass over the text that tells them apart.
+# Spark splits a CSV file across tasks only if it has no line breaks inside quoted fields. Setting
+# this to true or false saves the pass over the text that looks for them.
 MULTILINE_SETTING = "spark.skymart.csv.multiLine"
 
 # Written files are kept to a size that one task reads in a few seconds, should it have to.
@@ -56,7 +57,12 @@ def read_input(spark: SparkSession, source: Source, keep_markers: bool = False)
         return spark.read.parquet(source)
     # Spark's comparison of headers also trips over a nameless column, so one file is spared it.
     reader = spark.read.options(**_DIALECT, enforceSchema=len(files) == 1)
-    rows = reader.csv(source, multiLine=_has_quoted_line_breaks(spark, source))
+    multiline = _has_quoted_line_breaks(spark, source)
+    rows = reader.csv(source, multiLine=multiline)
+    one_header_line = not any("\n" in name for name in rows.columns)
+    if multiline and one_header_line and has_large_file(spark, source):
+        pieces = cut_into_pieces(spark, source)
+        rows = reader.csv(pieces, rows.schema, multiLine=True, recursiveFileLookup=True)
     return rows if keep_markers else null_missing_markers(rows)
 
 
@@ -88,40 +94,3 @@ def read_records(
     if isinstance(source, DataFrame):
         return materialize(values.withColumn(id_column, F.monotonically_increasing_id())).to(schema)
     return with_file_position(values, id_column).to(schema)
-
-
-def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) -> DataFrame:
-    """Number the rows of a file scan from 0, by file name and then by place in the file.
-
-    Each split of a file is read in order, so its rows only need the count of the rows before the
-    split. The rows are not shuffled, and the one window runs over a row per split.
-    """
-    split = ["_file", "_split_start"]
-    tagged = _in_splits(scan)
-    earlier = rows_before(*split, within=("_file",) if per_file else ())
-    shift = F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first")
-    shifts = (
-        tagged.groupBy(*split)
-        .agg(F.count("*").alias("_rows"), F.min("_sequence").alias("_first"))
-        .select(*split, shift.alias("_shift"))
-    )
-    return (
-        tagged.join(broadcast_if_small(shifts), split)
-        .withColumn(name, F.col("_sequence") + F.col("_shift"))
-        .drop(*split, "_sequence", "_shift")
-    )
-
-
-def _in_splits(scan: DataFrame) -> DataFrame:
-    """Add each row's _file and _split_start, and a _sequence that rises by 1 along the split.
-
-    Parquet knows each row's place, so a whole file counts as one split. Text is stored first, which
-    parses it once and fixes where the splits fall.
-    """
-    file = F.col("_metadata")
-    if "row_index" in scan.select(file).schema[0].dataType.names:
-        places = {"_split_start": F.lit(0), "_sequence": file["row_index"]}
-        return scan.withColumns({"_file": file["file_path"], **places})
-    sequence = F.monotonically_increasing_id()
-    places = {"_split_start": file["file_block_start"], "_sequence": sequence}
-    return materialize(scan.withColumns({"_file": file["file_path"], **places}))

@@ -1,4 +1,5 @@
 import itertools
+import random
 import uuid
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from skymart.schemas import CANONICAL_COLUMNS, INT, LONG, TEXT, layout
 from skymart.session import SPARK_ERRORS
 from skymart.sources import queries
 from skymart.sources.csv_lines import CsvLines, split_fields, unquote
+from skymart.sources.csv_pieces import FILE_LIMIT_SETTING
 from skymart.sources.database import URL_SETTING, Database, DatabaseError
 from skymart.sources.files import (
     MULTILINE_SETTING,
@@ -74,6 +76,28 @@ def test_a_file_with_quoted_line_breaks_is_not_cut_at_them(spark, tmp_path, set_
     assert rows_of(notes) == [("plain", 2000), ("two\nlines", 1000)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path, set_conf, ending):
+    # The notes are made up for this test, to look like the ends of fields and records.
+    chance, parts = random.Random(3), ["a", " ", ",", '"', '"', "\n", "\n", "\r\n", "\\", "遅"]
+
+    def note() -> str:
+        text = "".join(chance.choices(parts, k=chance.randrange(8)))
+        return chance.choice(['"' + text.replace('"', '""') + '"'] * 5 + ["plain", 'stray 5"'])
+
+    for name, numbers in (("a", range(3000)), ("b", range(3000, 4000))):
+        records = ["first,n,last", *(f"{note()},{n},{note()}" for n in numbers)]
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(records).encode())
+    schema = layout(row_id=LONG, n=INT, first=TEXT, last=TEXT)
+    whole = rows_of(read_records(spark, str(tmp_path), schema))
+    assert [row[:2] for row in whole] == [(n, n) for n in range(4000)]
+
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    set_conf(FILE_LIMIT_SETTING, "1000")
+    assert len(read_input(spark, str(tmp_path)).inputFiles()) > 15
+    assert rows_of(read_records(spark, str(tmp_path), schema)) == whole
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
