@@ -20,6 +20,8 @@ from skymart.sources.csv_lines import CsvLines
 from skymart.sources.database import URL_SETTING, Database, DatabaseError
 from skymart.sources.tables import LayoutError, table_path
 from skymart.staging.area import StagingError, stage_year
+from skymart.staging.deliveries import Deliveries
+from skymart.staging.resumable import ResumableLoad
 from skymart.staging.row_window import RowWindow
 from skymart.streaming.sinks import StreamRun
 from skymart.streaming.watch import RECIPES, MissingTablesError, watch
@@ -93,6 +95,11 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
     stage_year(spark, options.staging, options.year, *inputs, window, **handling)
 
 
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Stage the listed flights of many years in pieces. Run it again to resume after a stop."""
+    ResumableLoad(spark, options.staging).run(Deliveries.in_folder(spark, options.tables))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load staged years into the warehouse and account for their rows."""
     _account(load_years(spark, options.staging, options.warehouse, options.years, options.mode))
@@ -189,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         default=True,
         help="count flight ids from 1 without gaps, which takes a shuffle (default: yes)",
     )
+    command("backfill", _backfill, "tables", "staging")
 
     load = command("load", _load, "staging", "warehouse")
     load.add_argument("--years", type=int, nargs="+", help="default: all that are staged")

@@ -60,7 +60,7 @@ def with_earlier_max(rows: DataFrame, name: str, value: str, *, within: str, by:
 def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[tuple[int, int]]:
     """Up to `count` first-to-last ranges that cover every id and hold about equally many rows."""
     shares = [part / count for part in range(count)]
-    quantiles = rows.agg(F.percentile_approx(id_column, shares, 100)).first()[0] or []
+    quantiles = rows.agg(F.percentile_approx(id_column, shares, 50 * count)).first()[0] or []
     starts = sorted({-(2**63), *quantiles[1:], 2**63})
     return [(first, following - 1) for first, following in pairwise(starts)]
 

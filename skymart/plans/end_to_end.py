@@ -1,7 +1,7 @@
 """The whole flow: clean three feeds, stage them, load the warehouse and report.
 
-A run keeps its work in one folder, under cleaned, staging, warehouse and reports. Flights keep their
-feed's row ids on the way, so no step shuffles them; only counts and totals cross the network.
+A run keeps its work in one folder, under cleaned, staging, warehouse and reports. Flights are not
+renumbered in staging, so neither that nor the load has to shuffle them.
 """
 
 from dataclasses import dataclass, fields
@@ -13,9 +13,10 @@ from skymart.cleaning import feeds, jobs
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.reports.publish import publish
 from skymart.reports.standard import Reports
-from skymart.schemas import CANONICAL_COLUMNS, CLEANED_FLIGHT
+from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, CLEANED_FLIGHT
 from skymart.session import run_together
-from skymart.sources.files import read_input, read_records
+from skymart.sources.files import read_input, read_records, read_written_csv
+from skymart.sources.positions import with_file_position
 from skymart.sources.tables import table_path
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
@@ -77,8 +78,8 @@ def run_all_reports(
         partial(jobs.clean_2023_feed, spark, inputs.feed_2023, files[2023], carriers, seed),
     )
     run_together(spark, *(partial(clean, keep_order=False) for clean in cleaners))
-    reads = (partial(read_records, spark, path, CLEANED_FLIGHT) for path in files.values())
-    cleaned = run_together(spark, *reads)
+    scans = (read_written_csv(spark, path, CANONICAL) for path in files.values())
+    cleaned = run_together(spark, *(partial(with_file_position, scan, "row_id") for scan in scans))
     return publish(_stage_and_load(spark, cleaned, inputs, folder), f"{folder}/reports")
 
 

@@ -30,7 +30,21 @@ def build_session(
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("skymart")
     builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Unless told otherwise, size shuffles by the cores and spread even small files over them."""
+    fitting = {
+        "spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    for name, value in fitting.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def headline(error: BaseException) -> str:

@@ -1,12 +1,15 @@
 """A staging load that commits in pieces, so that a restart repeats at most one of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.ordering import id_ranges
 from skymart.schemas import DELIVERED_FLIGHT, INT, LONG, extended, layout
 from skymart.session import run_together
 from skymart.sources.tables import ParquetTable, table_path
+from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
 from skymart.staging.rules import in_staged_form
 
@@ -14,17 +17,22 @@ _PIECE = layout(piece=INT, first_id=LONG, last_id=LONG)
 
 
 class ResumableLoad:
-    """The staged flights of one load, with its plan and its progress, in one folder.
+    """The lookups and listed flights of one load, with its plan and its progress, in one folder.
 
-    Pieces are ranges of record_id of about equal size. Ids rise in file order, so Parquet
-    statistics let each piece skip most of the input. The ranges are stored before the first write,
-    and a piece is marked only after its own partitions are in place. One that was written but not
-    marked is replaced by the next run, never added twice.
+    Pieces are ranges of record_id of about equal size: `pieces` of them, or more if they would
+    exceed `rows_per_piece`. Ids rise in file order, so Parquet statistics let each piece skip most
+    of the input. The lookups and then the ranges are stored before the first flight, and a piece is
+    marked only after its own partitions are in place. One that was written but not marked is
+    replaced by the next run, never added twice. The warehouse can load the finished folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pieces: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, pieces: int = 3, rows_per_piece: int = 10**10
+    ) -> None:
         self.spark = spark
         self.pieces = pieces
+        self.rows_per_piece = rows_per_piece
+        self.area = StagingArea(spark, folder)
         staged = extended(DELIVERED_FLIGHT, piece=INT)
         self.flights = ParquetTable(
             spark, table_path(folder, "flights"), staged, ("piece", "source_year")
@@ -36,11 +44,11 @@ class ResumableLoad:
         """Commit the outstanding pieces, or at most `max_commits` of them; return how many."""
         _, planned, committed = run_together(
             self.spark,
-            self.flights.create,
+            lambda: self.flights.create().require_layout(),
             lambda: self.planned.create().read().collect(),
             lambda: self.committed.create().read().collect(),
         )
-        outstanding = set(planned or self._plan(deliveries.flights)) - set(committed)
+        outstanding = set(planned or self._plan(deliveries)) - set(committed)
         chosen = sorted(outstanding)[:max_commits]
         for piece, first_id, last_id in chosen:
             rows = deliveries.listed_flights().where(F.col("record_id").between(first_id, last_id))
@@ -48,8 +56,14 @@ class ResumableLoad:
             self.committed.append_values([(piece, first_id, last_id)])
         return len(chosen)
 
-    def _plan(self, flights: DataFrame) -> list[tuple[int, int, int]]:
-        ranges = id_ranges(flights, "record_id", self.pieces)
+    def _plan(self, deliveries: Deliveries) -> list[tuple[int, int, int]]:
+        pieces = max(self.pieces, math.ceil(deliveries.flights.count() / self.rows_per_piece))
+        ranges, *_ = run_together(
+            self.spark,
+            lambda: id_ranges(deliveries.flights, "record_id", pieces),
+            lambda: self.area.airlines.replace_partitions(deliveries.airlines),
+            lambda: self.area.airports.replace_partitions(deliveries.airports),
+        )
         plan = [(piece, *ids) for piece, ids in enumerate(ranges)]
         self.planned.append_values(plan)
         return plan

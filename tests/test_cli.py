@@ -114,10 +114,24 @@ def test_a_watched_folder_is_cleaned_like_the_batch_job(spark, folders, tmp_path
     assert rows_of(spark.read.parquet(str(output))) == expected
 
 
-def test_a_watched_folder_fills_a_warehouse_across_starts(spark, tmp_path, caplog):
-    given = deliveries_of(spark, [{"day": 1}, {"day": 2}, {"airline": "ZZ"}])
+@pytest.fixture
+def given(spark, tmp_path):
+    """Two listed flights and an unlisted one with their lookups, also as tables in `tmp_path`."""
+    deliveries = deliveries_of(spark, [{"day": 1}, {"day": 2}, {"airline": "ZZ"}])
     for name in ("flights", "airlines", "airports"):
-        getattr(given, name).write.parquet(f"{tmp_path}/{name}.parquet")
+        getattr(deliveries, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    return deliveries
+
+
+@pytest.mark.usefixtures("given")
+def test_a_backfilled_area_can_be_loaded(spark, tmp_path):
+    assert skymart("backfill", tmp_path, tmp_path) == 1
+    assert skymart("backfill", tmp_path, tmp_path / "staging") == 0
+    assert skymart("load", tmp_path / "staging", tmp_path / "warehouse") == 0
+    assert Warehouse(spark, str(tmp_path / "warehouse")).facts_per_year() == {2015: 2}
+
+
+def test_a_watched_folder_fills_a_warehouse_across_starts(spark, given, tmp_path, caplog):
     inbox, output, progress = (tmp_path / name for name in ("inbox", "output", "progress"))
     command = ("stream", "load_warehouse", inbox, output, progress)
     assert skymart(*command) == 1

@@ -149,3 +149,9 @@ def test_a_piece_that_was_written_but_not_marked_is_not_doubled(spark, tmp_path)
         load.run(deliveries)
     assert load.run(deliveries) == 2
     assert rows_of(load.flights.read().drop("piece")) == rows_of(deliveries.flights)
+
+
+def test_a_larger_load_gets_more_pieces(spark, tmp_path):
+    load = ResumableLoad(spark, str(tmp_path), rows_per_piece=10)
+    load.run(deliveries_of(spark, [{}] * 61), max_commits=0)
+    assert load.planned.read().count() == 7
