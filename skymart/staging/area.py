@@ -177,6 +177,7 @@ def stage_year(
     if window:
         delivery = replace(delivery, flights=window.apply(delivery.flights))
     area = StagingArea(spark, folder, renumber).create()
+    area.flights.require_layout()
     if quarantine:
         area.stage_or_quarantine(delivery)
     elif refused := area.stage(delivery):

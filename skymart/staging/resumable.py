@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.ordering import id_ranges
@@ -21,9 +21,9 @@ class ResumableLoad:
 
     Pieces are ranges of record_id of about equal size: `pieces` of them, or more if they would
     exceed `rows_per_piece`. Ids rise in file order, so Parquet statistics let each piece skip most
-    of the input. The lookups and then the ranges are stored before the first flight, and a piece is
-    marked only after its own partitions are in place. One that was written but not marked is
-    replaced by the next run, never added twice. The warehouse can load the finished folder.
+    of the input. The ranges are stored before the first write, and a piece is marked only after its
+    own partitions are in place. One that was written but not marked is replaced by the next run,
+    never added twice. The lookups follow the last flights, so the warehouse cannot load a part.
     """
 
     def __init__(
@@ -48,22 +48,25 @@ class ResumableLoad:
             lambda: self.planned.create().read().collect(),
             lambda: self.committed.create().read().collect(),
         )
-        outstanding = set(planned or self._plan(deliveries)) - set(committed)
-        chosen = sorted(outstanding)[:max_commits]
+        plan = planned or self._plan(deliveries.flights)
+        chosen = sorted(set(plan) - set(committed))[:max_commits]
         for piece, first_id, last_id in chosen:
             rows = deliveries.listed_flights().where(F.col("record_id").between(first_id, last_id))
             self.flights.replace_partitions(in_staged_form(rows).withColumn("piece", F.lit(piece)))
+            if piece == len(plan) - 1:
+                self._store_lookups(deliveries)
             self.committed.append_values([(piece, first_id, last_id)])
         return len(chosen)
 
-    def _plan(self, deliveries: Deliveries) -> list[tuple[int, int, int]]:
-        pieces = max(self.pieces, math.ceil(deliveries.flights.count() / self.rows_per_piece))
-        ranges, *_ = run_together(
+    def _plan(self, flights: DataFrame) -> list[tuple[int, int, int]]:
+        pieces = max(self.pieces, math.ceil(flights.count() / self.rows_per_piece))
+        plan = [(piece, *ids) for piece, ids in enumerate(id_ranges(flights, "record_id", pieces))]
+        self.planned.append_values(plan)
+        return plan
+
+    def _store_lookups(self, deliveries: Deliveries) -> None:
+        run_together(
             self.spark,
-            lambda: id_ranges(deliveries.flights, "record_id", pieces),
             lambda: self.area.airlines.replace_partitions(deliveries.airlines),
             lambda: self.area.airports.replace_partitions(deliveries.airports),
         )
-        plan = [(piece, *ids) for piece, ids in enumerate(ranges)]
-        self.planned.append_values(plan)
-        return plan

@@ -12,6 +12,7 @@ from skymart.reports.standard import REPORT_NAMES
 from skymart.schemas import CANONICAL_COLUMNS
 from skymart.sources.files import write_csv
 from skymart.sources.tables import read_table
+from skymart.staging.resumable import ResumableLoad
 from skymart.warehouse.store import Warehouse
 from tests.support import GOOD_FLIGHT, deliveries_of, rows_of
 
@@ -123,12 +124,15 @@ def given(spark, tmp_path):
     return deliveries
 
 
-@pytest.mark.usefixtures("given")
-def test_a_backfilled_area_can_be_loaded(spark, tmp_path):
+def test_a_backfill_can_be_loaded_once_it_is_finished(spark, given, tmp_path):
     assert skymart("backfill", tmp_path, tmp_path) == 1
+    ResumableLoad(spark, str(tmp_path / "staging")).run(given, max_commits=1)
+    assert skymart("load", tmp_path / "staging", tmp_path / "warehouse") == 1
     assert skymart("backfill", tmp_path, tmp_path / "staging") == 0
     assert skymart("load", tmp_path / "staging", tmp_path / "warehouse") == 0
     assert Warehouse(spark, str(tmp_path / "warehouse")).facts_per_year() == {2015: 2}
+    inputs = (tmp_path / f"{name}.parquet" for name in ("flights", "airlines", "airports"))
+    assert skymart("stage", *inputs, tmp_path / "staging", "--year", 2015) == 1
 
 
 def test_a_watched_folder_fills_a_warehouse_across_starts(spark, given, tmp_path, caplog):

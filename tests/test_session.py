@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from skymart.session import run_together, scratch_folder
+from skymart.session import build_session, run_together, scratch_folder
 from skymart.sources.database import Database, DatabaseError
 
 
@@ -16,6 +16,14 @@ def session_on(master: str, **settings: str) -> Mock:
     return session
 
 
+def test_a_local_session_is_fitted_to_its_cores_unless_told_otherwise(spark, set_conf):
+    partitions = "spark.sql.shuffle.partitions"
+    set_conf(partitions, "77")
+    assert build_session().conf.get(partitions) == "77"
+    spark.conf.unset(partitions)
+    assert build_session().conf.get(partitions) == str(2 * spark.sparkContext.defaultParallelism)
+
+
 def test_scratch_folders_are_fresh_and_lie_in_the_shared_folder():
     cluster = session_on("yarn", **{"spark.checkpoint.dir": "hdfs:///scratch/"})
     first, second = (scratch_folder(cluster, "step") for _ in range(2))
