@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import flight_date, real_date
+from skymart.operators.materialize import broadcast_if_small, materialize
 from skymart.operators.ordering import with_earlier_max
 from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, TEXT
 from skymart.staging.deliveries import source_years
@@ -73,13 +74,35 @@ def late_arrivals(flights: DataFrame, more_than_days: int = 7) -> DataFrame:
     dated = flights.where(F.col("year") <= F.col("source_year")).select(
         "record_id", "source_year", flight_date().alias("flight_date")
     )
+    few = materialize(_late_or_first_of_their_date(dated, more_than_days))
     return (
-        with_earlier_max(dated, "newest_date", "flight_date", within="source_year", by="record_id")
+        with_earlier_max(few, "newest_date", "flight_date", within="source_year", by="record_id")
         .withColumn("days_late", F.datediff("newest_date", "flight_date"))
         .where(F.col("days_late") > more_than_days)
     )
 
 
+def _late_or_first_of_their_date(dated: DataFrame, more_than_days: int) -> DataFrame:
+    """The records that are late or may raise the newest date. No others need to be put in order.
+
+    A date's deadline is the first record of any date that is too far ahead of it. That takes one
+    row per delivery and date, which the records are filtered against.
+    """
+    day, record_id = ["source_year", "flight_date"], F.col("record_id")
+    newest_first = Window.partitionBy("source_year").orderBy(F.unix_date("flight_date").desc())
+    far_ahead = newest_first.rangeBetween(Window.unboundedPreceding, -more_than_days - 1)
+    deadlines = (
+        dated.groupBy(*day)
+        .agg(F.min(record_id).alias("first_id"))
+        .withColumn("deadline", F.min("first_id").over(far_ahead))
+    )
+    return (
+        dated.join(broadcast_if_small(deadlines), day)
+        .where((record_id == F.col("first_id")) | (record_id > F.col("deadline")))
+        .select(*dated.columns)
+    )
+
+
 def missing_days(flights: DataFrame) -> DataFrame:
     """The runs of days in each delivery's own year for which it has no record at all.
 

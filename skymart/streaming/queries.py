@@ -85,5 +85,7 @@ def stream_daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_aircraft_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each aircraft's last known airport and running totals."""
     positions = AircraftPositions(spark, scratch_folder(spark, "aircraft-positions"))
-    replay(read_table(spark, data_dir, "flights"), "record_id", positions.start)
+    departure = ("record_id", "tail_number", "year", "month", "day", "departure_time")
+    needed = (*departure, "destination_airport", "distance", "cancelled")
+    replay(read_table(spark, data_dir, "flights").select(*needed), "record_id", positions.start)
     return positions.read()
