@@ -6,6 +6,8 @@ it cannot have opened one. Files are cut only at those splits, so a record is ne
 other quote, the splits stay with the piece before them until a later one settles it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,14 @@ DEFAULT_FILE_LIMIT = 512 * 1024**2
 _LAST_QUOTE_CLOSES = r'[^,"\r]"(?:,[^"]*+|\r)?\z'
 
 
-def has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large to leave to one task. No content is read."""
+def should_cut(spark: SparkSession, path: str, header: Sequence[str]) -> bool:
+    """Whether a file is too large to leave to one task. No content is read.
+
+    Pieces can neither repeat a header of several lines nor keep columns that come from folder
+    names, so such input stays whole.
+    """
+    if "\n" in "".join(header) or spark.read.text(path).columns != ["value"]:
+        return False
     limit = int(spark.conf.get(FILE_LIMIT_SETTING, str(DEFAULT_FILE_LIMIT)))
     return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
@@ -31,7 +39,7 @@ def cut_into_pieces(spark: SparkSession, path: str) -> str:
 
     Returns their folder. In the order of their paths, the pieces hold the records in file order.
     """
-    lines = in_splits(spark.read.text(path, lineSep="\n").select("value"))
+    lines = in_splits(spark.read.text(path, lineSep="\n"))
     splits = broadcast_if_small(_assign_pieces(lines))
     headers = splits.where("needs_header").select(
         *SPLIT, "piece", F.lit(-1).alias("_sequence"), F.col("header").alias("value")

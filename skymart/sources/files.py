@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skymart.operators.columns import conform, find_column, null_missing_markers
 from skymart.operators.materialize import materialize
-from skymart.sources.csv_pieces import cut_into_pieces, has_large_file
+from skymart.sources.csv_pieces import cut_into_pieces, should_cut
 from skymart.sources.positions import with_file_position
 from skymart.sources.tables import replace_output
 
@@ -59,8 +59,7 @@ def read_input(spark: SparkSession, source: Source, keep_markers: bool = False)
     reader = spark.read.options(**_DIALECT, enforceSchema=len(files) == 1)
     multiline = _has_quoted_line_breaks(spark, source)
     rows = reader.csv(source, multiLine=multiline)
-    one_header_line = not any("\n" in name for name in rows.columns)
-    if multiline and one_header_line and has_large_file(spark, source):
+    if multiline and should_cut(spark, source, rows.columns):
         pieces = cut_into_pieces(spark, source)
         rows = reader.csv(pieces, rows.schema, multiLine=True, recursiveFileLookup=True)
     return rows if keep_markers else null_missing_markers(rows)

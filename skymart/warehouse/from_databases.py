@@ -37,11 +37,13 @@ def load_databases(
 
     A year that cannot be extracted fails and keeps its stored facts. The others still load.
     """
+    finished = warehouse.progress().finished_years if mode == Mode.RESUME else set()
+    years = sorted(databases.keys() - finished)
     staged, error = Deliveries.empty(warehouse.spark), F.col("error")
-    for year, database in databases.items():
+    for year in years:
         try:
-            staged = staged.union(extract_year(database, year))
+            staged = staged.union(extract_year(databases[year], year))
         except (DatabaseError, MissingColumnsError, *SPARK_ERRORS) as failure:
             log.warning("Extracting %d failed: %s", year, headline(failure.__cause__ or failure))
             error = F.when(F.col("source_year") == year, headline(failure)).otherwise(error)
-    return load_deliveries(staged, warehouse, list(databases), mode).withColumn("error", error)
+    return load_deliveries(staged, warehouse, years, mode).withColumn("error", error)

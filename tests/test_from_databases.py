@@ -1,6 +1,7 @@
 """Loading from staging databases that were filled by other tools, with native SQL types."""
 
 import uuid
+from unittest.mock import patch
 
 import pytest
 
@@ -63,4 +64,6 @@ def test_the_command_finds_each_database_by_its_year(spark, address, tmp_path, s
     assert URL_SETTING in caplog.text
     set_conf(URL_SETTING, address)
     assert main(command) == 0
+    with patch.object(Database, "read", side_effect=AssertionError):
+        assert main([*command, "--mode", "resume"]) == 0
     assert Warehouse(spark, str(tmp_path)).facts_per_year() == {2015: 2}

@@ -98,6 +98,16 @@ def test_a_large_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path,
     assert rows_of(read_records(spark, str(tmp_path), schema)) == whole
 
 
+@pytest.mark.parametrize(("folder", "header"), [("year=2015", "note"), (".", '"long\nnote"')])
+def test_input_that_pieces_would_change_stays_whole(spark, tmp_path, set_conf, folder, header):
+    (tmp_path / folder).mkdir(exist_ok=True)
+    (tmp_path / folder / "a.csv").write_text(f"{header}\n" + '"two\nlines"\n' * 500)
+    whole = rows_of(read_input(spark, str(tmp_path)))
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    set_conf(FILE_LIMIT_SETTING, "1000")
+    assert rows_of(read_input(spark, str(tmp_path))) == whole
+
+
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
