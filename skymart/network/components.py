@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.network import in_memory
-from skymart.network.graphs import Graphs, solve_each
-from skymart.operators.materialize import materialize
-from skymart.schemas import LONG, layout
+from skymart.network.graphs import Graphs
+from skymart.operators.materialize import materialize, materialize_counted
 
 
-def connected_components(graphs: Graphs) -> DataFrame:
-    """For every `node`, the lowest node that it can reach as `component`, and `component_size`.
+def component_labels(graphs: Graphs) -> DataFrame:
+    """For every `node`, the lowest node that it can reach as `component`.
 
     Both ends of a link, and the nodes that label them, take the lower of the two labels. Then every
     node takes its label's label, so a long chain closes in few iterations rather than one per link.
+    The joins in which one node may be hot are between stored tables, which lets Spark split them.
     """
-    if graphs.fit_in_a_task:
-        result = layout(node=LONG, component=LONG, component_size=LONG)
-        return solve_each(graphs.links, graphs.by, in_memory.components, result)
-
     by, node, component = graphs.by, [*graphs.by, "node"], [*graphs.by, "component"]
     ends = graphs.both_ways()
-    labels = materialize(ends.select(*node).distinct().withColumn("component", F.col("node")))
+    nearest = F.min(F.least("node", "neighbour")).alias("component")
+    labels = materialize(ends.groupBy(*node).agg(nearest))
     while True:
-        offers = materialize(
+        offers, count = materialize_counted(
             ends.join(labels.toDF(*by, "neighbour", "offer"), [*by, "neighbour"])
             .groupBy(*node)
             .agg(F.min("offer").alias("offer"))
             .join(labels, node)
             .where(F.col("offer") < F.col("component"))
         )
-        if offers.isEmpty():
-            break
-        lowered = (
+        if not count:
+            return labels
+        lowered = materialize(
             labels.union(offers.select(*node, "offer"))
             .union(offers.select(*component, "offer"))
             .groupBy(*node)
@@ -42,5 +38,9 @@ def connected_components(graphs: Graphs) -> DataFrame:
         jumped = lowered.toDF(*node, "via").join(lowered.toDF(*via, "component"), via)
         labels = materialize(jumped.select(*node, "component"))
 
+
+def connected_components(graphs: Graphs) -> DataFrame:
+    """The `component_labels`, each with its `component_size`."""
+    labels, component = component_labels(graphs), [*graphs.by, "component"]
     sizes = labels.groupBy(*component).agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, component).select(*node, "component", "component_size")
+    return labels.join(sizes, component).select(*graphs.by, "node", "component", "component_size")

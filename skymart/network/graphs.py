@@ -1,55 +1,28 @@
-"""Many graphs in one table of links, measured so that each algorithm can pick its plan.
+"""Many graphs in one table of links.
 
-The work that grows with the facts is their reduction to distinct links. What remains is bounded by
-the airports, but takes dozens of iterations. While every graph is small, tasks run those iterations
-in memory. Otherwise each iteration is a Spark join whose result is stored.
+The work that grows with the facts is their reduction to distinct links. The algorithms then iterate
+on those with joins, and store each step in the shared folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skymart.network import in_memory
 from skymart.operators.materialize import materialize
 
-TASK_LIMIT_SETTING = "spark.skymart.graph.maxLinksPerTask"
-DEFAULT_TASK_LIMIT = 100_000
-
-# The code travels with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(in_memory)
-
 
 @dataclass(frozen=True)
 class Graphs:
     """Distinct directed links from `source` to `target`. The columns `by` name a link's graph."""
 
     links: DataFrame
-    by: tuple[str, ...]
-    most_links: int
-    most_sources: int
+    by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, links: DataFrame, by: Sequence[str] = ()) -> "Graphs":
-        """Store the links and measure the largest graph."""
-        links = materialize(links)
-        most_links, most_sources = (
-            links.groupBy(*by)
-            .agg(F.count("*").alias("links"), F.approx_count_distinct("source").alias("sources"))
-            .agg(F.max("links"), F.max("sources"))
-            .first()
-        )
-        return cls(links, tuple(by), most_links or 0, most_sources or 0)
-
-    @property
-    def fit_in_a_task(self) -> bool:
-        """Whether no graph has more links than a task may hold."""
-        limit = self.links.sparkSession.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT))
-        return self.most_links <= int(limit)
+        """Store the links, which every step reads again."""
+        return cls(materialize(links), tuple(by))
 
     def both_ways(self) -> DataFrame:
         """Every link as `node` and `neighbour`, once `forward` and once not."""
@@ -57,18 +30,3 @@ class Graphs:
             *self.by,
             "stack(2, source, target, true, target, source, false) AS (node, neighbour, forward)",
         )
-
-
-def solve_each(
-    links: DataFrame,
-    by: Sequence[str],
-    solve: Callable[[pd.DataFrame], pd.DataFrame],
-    result: StructType,
-) -> DataFrame:
-    """Run `solve` on each group of links, and put the group's columns before its `result`."""
-
-    def labelled(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return solve(group).assign(**dict(zip(by, key, strict=True)))
-
-    schema = StructType([*(links.schema[name] for name in by), *result])
-    return links.groupBy(*by).applyInPandas(labelled, schema)

@@ -1,51 +1,45 @@
 """Shortest paths from every node to all that it can reach."""
 
-import math
-from functools import partial
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.network import in_memory
-from skymart.network.graphs import Graphs, solve_each
-from skymart.operators.materialize import materialize
-from skymart.operators.versions import first_per_key
-from skymart.schemas import INT, LONG, layout
-
-# Even a small graph has many paths, so its sources are dealt out to shards that each get its links.
-_SOURCES_PER_SHARD = 32
+from skymart.network.graphs import Graphs
+from skymart.operators.materialize import cached
+from skymart.session import scratch_folder
+from skymart.sources.tables import ParquetTable
 
 
 def shortest_paths(graphs: Graphs) -> DataFrame:
     """The least `length` from `start` to each other reachable `end`, over positive link weights.
 
     `legs` is the fewest links among paths of that length. This is Bellman-Ford: each step extends
-    only the paths that the step before improved, until none improves.
+    the paths that the step before improved, and stores only those that improve on all earlier ones.
     """
-    by = graphs.by
-    if graphs.fit_in_a_task:
-        shards = max(1, math.ceil(graphs.most_sources / _SOURCES_PER_SHARD))
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-        copies = graphs.links.withColumn("shard", every_shard)
-        solve = partial(in_memory.shortest_paths, shards=shards)
-        result = layout(start=LONG, end=LONG, length=LONG, legs=INT)
-        return solve_each(copies, [*by, "shard"], solve, result).drop("shard")
-
-    onward = graphs.links.withColumnRenamed("source", "end")
-    best = graphs.links.where("source != target").selectExpr(
+    spark, by, pair = graphs.links.sparkSession, graphs.by, [*graphs.by, "start", "end"]
+    improved = graphs.links.where("source != target").selectExpr(
         *by, "source AS start", "target AS end", "bigint(weight) AS length", "1 AS legs"
     )
-    for legs in count(1):
-        frontier = best.where(F.col("legs") == legs)
-        if frontier.isEmpty():
-            break
-        extended = (
-            frontier.join(onward, [*by, "end"])
-            .where("start != target")
-            .selectExpr(*by, "start", "target", "length + weight", "legs + 1")
-        )
-        best = materialize(
-            first_per_key(best.union(extended), [*by, "start", "end"], ["length", "legs"])
-        )
-    return best
+    folder = scratch_folder(spark, "paths")
+    steps = ParquetTable(spark, folder, improved.schema.toNullable(), ("legs",))
+    with cached(graphs.links.withColumnRenamed("source", "end").repartition(*by, "end")) as onward:
+        legs = 1
+        while steps.append_counted([legs], improved)[legs]:
+            known = steps.read()
+            extended = (
+                known.where(F.col("legs") == legs)
+                .join(onward, [*by, "end"])
+                .where("start != target")
+                .groupBy(*by, "start", F.col("target").alias("end"))
+                .agg(F.min(F.col("length") + F.col("weight")).alias("length"))
+            )
+            as_short = [F.expr(f"new.`{name}` = old.`{name}`") for name in pair]
+            as_short.append(F.col("old.length") <= F.col("new.length"))
+            legs += 1
+            improved = (
+                extended.alias("new")
+                .join(known.alias("old"), as_short, "left_anti")
+                .withColumn("legs", F.lit(legs))
+            )
+    # Each later path of a pair is shorter, so the last one is the best.
+    best = F.min("length").alias("length"), F.max("legs").alias("legs")
+    return steps.read().groupBy(*pair).agg(*best)

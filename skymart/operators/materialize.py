@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.session import scratch_folder
@@ -29,6 +29,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and their number, which is taken while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    return stored, written.get["rows"]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a derived table may have to be broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))

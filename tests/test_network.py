@@ -1,13 +1,14 @@
-"""Both plans of each graph algorithm against plain Python."""
+"""The graph algorithms against plain Python."""
 
 import heapq
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from skymart.network import paths, queries
 from skymart.network.components import connected_components
-from skymart.network.graphs import TASK_LIMIT_SETTING, Graphs
+from skymart.network.graphs import Graphs
 from skymart.network.page_rank import page_rank
 from tests.support import assert_same_rows, frame, table_rows
 
@@ -59,19 +60,19 @@ def dijkstra(links):
                     heapq.heappush(queue, (length + weight, legs + 1, target))
 
 
-@pytest.mark.parametrize("task_limit", ["1000", "0"], ids=["in_tasks", "by_joins"])
 @pytest.mark.parametrize(
     ("algorithm", "by_hand"),
     [(page_rank, ranks), (connected_components, components), (paths.shortest_paths, dijkstra)],
 )
-def test_algorithm_on_odd_graphs(spark, set_conf, monkeypatch, task_limit, algorithm, by_hand):
-    set_conf(TASK_LIMIT_SETTING, task_limit)
-    monkeypatch.setattr(paths, "_SOURCES_PER_SHARD", 3)
+def test_algorithm_on_odd_graphs(spark, capsys, algorithm, by_hand):
     rows = [(name, *link, graph[link]) for name, graph in GRAPHS.items() for link in graph]
     links = frame(spark, "name string, source long, target long, weight int", rows)
     graphs = Graphs.of(links, ["name"])
     expected = [(name, *row) for name, graph in GRAPHS.items() for row in by_hand(graph)]
-    assert_same_rows(algorithm(graphs).collect(), expected)
+    result = algorithm(graphs)
+    assert_same_rows(result.collect(), expected)
+    result.explain()
+    assert not re.search("Pandas|Python|Arrow", capsys.readouterr().out)
 
 
 @pytest.fixture
