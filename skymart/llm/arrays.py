@@ -1,0 +1,39 @@
+"""Building blocks for expressions over arrays."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BLOCK = 128
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of the value, which is computed once however often it is used there."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def fold_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, those before it combined, starting from 0.
+
+    Appending copies an array, so a plain scan would be quadratic. This one works in blocks.
+    """
+
+    def step(done: Column, item: Column) -> Column:
+        return F.concat(done, F.array(combine(F.element_at(done, -1), item)))
+
+    def scan(items: Column, start: Column) -> Column:
+        return F.slice(F.aggregate(items, F.array(start), step), 1, F.size(items))
+
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda so_far, item: combine(so_far, item))
+
+    def scan_blocks(blocks: Column) -> Column:
+        carries = let(F.transform(blocks, total), lambda totals: scan(totals, F.lit(0)))
+        return F.flatten(F.zip_with(blocks, carries, scan))
+
+    def in_blocks(items: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(items), F.lit(_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first + 1, _BLOCK))
+
+    return let(let(values, in_blocks), scan_blocks)
