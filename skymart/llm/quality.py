@@ -24,10 +24,10 @@ _KIND_COUNT = _OTHER + 1
 _FEATURE_COUNT = _KIND_COUNT + 6
 
 _HIDDEN_UNITS = 16
-_STEPS = 1500
+_STEPS = 800
 _BATCH = 256
 _LEARNING_RATE = 0.01
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 3e-4
 
 
 def _kind(character: str) -> int:
@@ -63,7 +63,7 @@ def text_features(texts: Sequence[str]) -> np.ndarray:
     echoes = (words.hashes[1:] == words.hashes[:-1]) & (words.owners[1:] == words.owners[:-1])
     return np.column_stack(
         [
-            characters / np.maximum(sizes, 1)[:, None],
+            np.sqrt(characters / np.maximum(sizes, 1)[:, None]),
             np.log1p(counts),
             np.log1p(per_word(words.owners, lengths)),
             per_word(words.owners[lengths <= 3]),
@@ -127,12 +127,15 @@ def _telling_apart(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _non_negative_risk(prior: float) -> Slopes:
-    """The slopes of the logistic risk. While its bad-text part is negative, they raise that part."""
+    """The slopes of prior * missed good + max(0, accepted mixed - prior * accepted good).
+
+    Each share is a mean sigmoid loss. The second part estimates the bad rows that are accepted.
+    """
 
     def slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if np.logaddexp(0, mixed).mean() < prior * np.logaddexp(0, good).mean():
-            return prior * _sigmoid(good), -_sigmoid(mixed)
-        return np.full_like(good, -prior), _sigmoid(mixed)
+        good, mixed = _sigmoid(good), _sigmoid(mixed)
+        accepts_bad = mixed.mean() > prior * good.mean()
+        return -(1 + accepts_bad) * prior * good * (1 - good), accepts_bad * mixed * (1 - mixed)
 
     return slopes
 
