@@ -13,6 +13,7 @@ hashes have no such bound.
 
 import json
 from collections.abc import Sequence
+from random import Random
 
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,11 +51,17 @@ def _shingles(words: Column) -> Column:
 
 
 def _with_band(rows: DataFrame, bands: int) -> DataFrame:
-    return rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    """A band is named by the odd multiplier that permutes the shingles' 32-bit hashes for it."""
+    multipliers = Random(0).sample(range(2**30 + 1, 2**31, 2), bands)
+    return rows.withColumn("band", F.explode(F.lit(multipliers).cast("array<long>")))
 
 
 def _permuted(shingle: Column) -> Column:
-    return F.xxhash64(shingle.bitwiseXOR(F.col("band")))
+    return (shingle.bitwiseAND(2**32 - 1) * F.col("band")).bitwiseAND(2**32 - 1)
+
+
+def _band_key(minimum: Column) -> Column:
+    return F.shiftleft("band", 32).bitwiseOR(minimum)
 
 
 def _index(spark: SparkSession, templates: Sequence[Template], bands: int) -> DataFrame:
@@ -70,7 +77,7 @@ def _index(spark: SparkSession, templates: Sequence[Template], bands: int) -> Da
     )
     worded = spark.sql("SELECT 1").select(F.inline(listed)).withColumn("words", _words(F.col("text")))
     shingled = worded.withColumns({"shingles": _shingles(F.col("words")), "length": F.size("words")})
-    minhash = F.array_min(F.transform("shingles", _permuted))
+    minhash = _band_key(F.array_min(F.transform("shingles", _permuted)))
     return _with_band(shingled, bands).withColumn("minhash", minhash).drop("text", "words", "band")
 
 
@@ -82,7 +89,7 @@ def _window_bands(worded: DataFrame, bands: int) -> DataFrame:
         f"shingle_{offset}": _shingle(F.col("words"), F.col("first") + offset)
         for offset in range(WINDOW_SHINGLES)
     }
-    minhash = F.least(*(_permuted(F.col(name)) for name in shingles))
+    minhash = _band_key(F.least(*(_permuted(F.col(name)) for name in shingles)))
     return _with_band(windows.withColumns(shingles), bands).withColumn("minhash", minhash)
 
 
