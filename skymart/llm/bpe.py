@@ -26,9 +26,9 @@ from skymart.llm.batches import map_values, whole_text
 # How the public byte-level vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LEAF_BYTES = 6
+_LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
-_MEMO_BYTES = 2**25
+_MEMO_BYTES = 2**26
 _BYTES_PER_ENTRY = 150
 
 Tokens = tuple[bytes, ...]
