@@ -134,7 +134,7 @@ def _text_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     keys = map_values(F.col("vector"), partial(band_keys, bands=bands, rows=rows), "array<long>")
     # An overlap weighs `shared` at most, which bounds the similarity and the weight of a partner.
     vectors = materialize(
-        vectors.where(F.col("shared") >= threshold * F.col("weight"))
+        vectors.where(F.col("shared") > threshold * F.col("weight"))
         .withColumn("reach", F.col("shared") * (1 + 1 / threshold) - F.col("weight"))
         .withColumn("size", F.size("vector.features"))
         .withColumn("bands", keys)
