@@ -35,6 +35,7 @@ _STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 # Signs that commonly stand in for letters.
 _LOOKALIKES = str.maketrans("@4310$5!7", "aaeiossit")
+_SEPARATORS = ("_", "-", ".", " ")
 
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", r"(?:0[1-9]|1[0-2])", r"(?:0[1-9]|[12]\d|3[01])"
 _IN_ANY_ORDER = r"{y}([-/._]?){m}\1{d}|{d}([-/._]?){m}\2{y}|{m}([-/._]?){d}\3{y}"
@@ -119,6 +120,9 @@ class GuessCost:
                 swaps = sum(not character.isalpha() for character in word)
                 guesses = rank * _capitalisations(word) * 2**swaps
                 yield Segment("word", start, start + length, log10(guesses))
+                if value.startswith(_SEPARATORS, start + length):
+                    guesses *= len(_SEPARATORS)
+                    yield Segment("word", start, start + length + 1, log10(guesses))
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for length in range(1, min(_LONGEST_UNIT, len(value) // 2) + 1):
