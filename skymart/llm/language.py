@@ -150,7 +150,7 @@ def _calibrate(
         # The floor keeps a few passages quoted from other languages from dulling every score.
         return -np.log(chances(scaling)[np.arange(len(truth)), truth] + 1e-3).mean()
 
-    scaling = min(product(np.geomspace(1 / 64, 4, 17), (0.25, 0.5, 0.75)), key=loss)
+    scaling = min(product(np.geomspace(1 / 64, 8, 28), (0.0, 0.25, 0.5, 0.75)), key=loss)
     scores = chances(scaling).max(axis=1)
     surest_first = np.argsort(-scores, kind="stable")
     right = np.cumsum((logits.argmax(axis=1) == truth)[surest_first])
@@ -175,17 +175,13 @@ def _sample_passages(labelled: DataFrame, most: int, seed: int) -> list:
         F.lit([language for language, _ in counts]),
         F.lit([most / len(counts) / count for _, count in counts]),
     )
-    starts = F.explode(F.sequence(F.lit(1), F.length("text"), F.lit(_PASSAGE_CHARS)))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
+    draw = F.pmod(F.xxhash64("passage", F.lit(seed)), 2**53) / 2**53
     return (
-        labelled.withColumns({"rate": rates[F.col("language")], "key": F.xxhash64("text")})
-        .withColumn("start", starts)
-        .withColumn("draw", F.pmod(F.xxhash64("key", "start", F.lit(seed)), 2**53) / 2**53)
-        .where(F.col("draw") < F.col("rate"))
-        .select(
-            (F.col("draw") / F.col("rate")).alias("turn"),
-            "language",
-            F.substring("text", F.col("start"), _PASSAGE_CHARS).alias("passage"),
-        )
+        labelled.withColumn("rate", rates[F.col("language")])
+        .withColumn("passage", F.explode(cut))
+        .select((draw / F.col("rate")).alias("turn"), "language", "passage")
+        .where(F.col("turn") < 1)
         .distinct()
         .orderBy("turn", "language", "passage")
         .limit(most)
