@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.llm.batches import whole_text
-from skymart.llm.bpe import Tokenizer, round_trip
+from skymart.llm.bpe import Tokenizer, read_ranks, round_trip
 from skymart.llm.decontamination import drop_contaminated
 from skymart.llm.near_duplicates import drop_near_duplicates
 from skymart.llm.personal_data import fit_span_model, redact_personal_data
@@ -48,7 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns of those names are replaced.
     """
     tokens = F.col("token_ids")
-    return round_trip(docs, Tokenizer.from_file(VOCABULARY), output="token_ids").withColumns(
+    return round_trip(docs, Tokenizer(read_ranks(VOCABULARY)), output="token_ids").withColumns(
         {
             "token_ids": tokens["packed"],
             "n_tokens": tokens["count"],

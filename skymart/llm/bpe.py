@@ -34,6 +34,13 @@ _BYTES_PER_ENTRY = 150
 Tokens = tuple[bytes, ...]
 
 
+def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
+    """Read a file with a base64 token and its rank per line. `folder` defaults to $TOKENIZER_DIR."""
+    lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    pairs = (line.split() for line in lines if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 class _Memo(dict):
     """The results of a function by argument, all forgotten when they take too much memory."""
 
@@ -63,15 +70,6 @@ class Tokenizer:
     def __reduce__(self):
         return type(self), (self._ranks, self._pattern.pattern)
 
-    @classmethod
-    def from_file(
-        cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN
-    ) -> "Tokenizer":
-        """Read lines of a base64 token and its rank. The folder defaults to $TOKENIZER_DIR."""
-        lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
-        pairs = (line.split() for line in lines if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
-
     def ids_of(self, text: str) -> np.ndarray:
         """The ids of a text. No token is special."""
         pieces = self._pattern.findall(text, concurrent=False)

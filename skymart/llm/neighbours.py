@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_slices, map_values
 from skymart.llm.hashing import runs, spans_of
-from skymart.operators.materialize import materialize
+from skymart.operators.materialize import materialize, materialize_counted
 
 _LLOYD_STEPS = 10
 _SMALLEST_SPLIT = 8
@@ -153,6 +153,7 @@ class TreeIndex:
     rows: DataFrame
     bounds: np.ndarray
     dimensions: int
+    columns: tuple[str, str]
 
     @classmethod
     def build(
@@ -184,36 +185,29 @@ class TreeIndex:
         rows = materialize(rows.withColumn("leaf", map_slices(rows.vector, tree.leaves_of, "int")))
         sizes = dict(rows.groupBy("leaf").count().collect())
         bounds = np.cumsum([0, *(sizes.get(node, 0) for node in range(tree.size))])
-        return cls(tree, rows, bounds, dimensions)
+        return cls(tree, rows, bounds, dimensions, (vec_id, vector))
 
-    def search(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        recall: float = 0.95,
-        vec_id: str = "vec_id",
-        vector: str = "embedding",
-        calibration_queries: int = 200,
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, visits: int | None = None) -> DataFrame:
         """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the exact Euclidean distance, and ties go to the lower id. The row with the
         query's own id is no candidate; if there are fewer than `k` others, all are returned. Queries
-        take part by the rules of `build`. No rows or no queries give an empty result.
+        have the columns of the indexed rows and take part by the same rules. No rows or no queries
+        give an empty result. Unless the number of leaf `visits` is given, it is calibrated.
         """
-        queries = _usable(queries, vec_id, vector).where(F.size("vector") == self.dimensions)
-        queries = materialize(queries)
-        count = queries.count()
-        sample = materialize(_sample(queries, count, calibration_queries, seed=0))
-        return self._visit(queries, count, k, self._calibrate(sample, k, recall)).drop("leaf")
-
-    def _calibrate(self, sample: DataFrame, k: int, recall: float) -> int:
-        """The visits at which the sample's recall, less two standard errors, reaches the target."""
-        queries = dict(sample.collect())
-        exact = self._visit(sample, len(queries), k, self.tree.size)
+        visits = visits or self.calibrate(queries, k)
+        return self._visit(*materialize_counted(self._fitting(queries)), k, visits).drop("leaf")
+
+    def calibrate(
+        self, queries: DataFrame, k: int = 10, recall: float = 0.95, max_queries: int = 200
+    ) -> int:
+        """The visits at which a sample of the queries reaches the recall with two standard errors."""
+        sample = materialize(_sample(self._fitting(queries), queries.count(), max_queries, seed=0))
+        vectors = dict(sample.collect())
+        exact = self._visit(sample, len(vectors), k, self.tree.size)
         turns = []
         for query_id, leaves in exact.groupBy("query_id").agg(F.collect_list("leaf")).collect():
-            order = self.tree.best_bins_first(np.array(queries[query_id]))
+            order = self.tree.best_bins_first(np.array(vectors[query_id]))
             turn_of = {leaf: turn for turn, leaf in enumerate(order)}
             turns.append(np.array([turn_of[leaf] for leaf in leaves]))
         visits = 1
@@ -224,6 +218,9 @@ class TreeIndex:
             visits = math.ceil(visits * _WIDENING)
         return visits
 
+    def _fitting(self, queries: DataFrame) -> DataFrame:
+        return _usable(queries, *self.columns).where(F.size("vector") == self.dimensions)
+
     def _visit(self, queries: DataFrame, count: int, k: int, visits: int) -> DataFrame:
         dimensions, shard_rows = self.dimensions, max(_TASK_VALUES // self.dimensions, 1)
         blocks = max(math.ceil(count / shard_rows), 1)

@@ -5,6 +5,7 @@ found. Looser shapes propose further, overlapping spans. Boosted trees score eac
 its context, and a calibrated threshold for its kind decides whether it is redacted too.
 """
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -105,7 +106,7 @@ def personal_spans(text: Column, model: SpanModel) -> Column:
 def _redacted(text: Column, spans: Column) -> Column:
     # Cutting UTF-8 at a code point scans from its start, so the text is cut as UTF-32 instead. The
     # byte order mark keeps the decoder from swallowing one that belongs to the text.
-    mark = F.lit("﻿".encode("utf-32-be"))
+    mark = F.lit(codecs.BOM_UTF32_BE)
 
     def rebuilt(units: Column) -> Column:
         def cut(start: Column, end: Column) -> Column:

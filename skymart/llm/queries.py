@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.llm import personal_spans, secret_scan
-from skymart.llm.bpe import Tokenizer, round_trip
+from skymart.llm.bpe import Tokenizer, read_ranks, round_trip
 from skymart.llm.chats import format_chats
 from skymart.llm.decontamination import find_leaks
 from skymart.llm.language import fit_language_model, identify_languages
@@ -63,7 +63,7 @@ def quality_model_from_labels(
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
-    tokenizer = Tokenizer.from_file(VOCABULARY, tokenizer_dir)
+    tokenizer = Tokenizer(read_ranks(VOCABULARY, tokenizer_dir))
     return round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.col("tokens.count").alias("n_tokens"),
