@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_values, whole_text
 from skymart.llm.hashing import CharacterTable
+from skymart.llm.sampling import draw
 
 UNDETERMINED = "und"
 
@@ -176,11 +177,10 @@ def _sample_passages(labelled: DataFrame, most: int, seed: int) -> list:
         F.lit([most / len(counts) / count for _, count in counts]),
     )
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
-    draw = F.pmod(F.xxhash64("passage", F.lit(seed)), 2**53) / 2**53
     return (
         labelled.withColumn("rate", rates[F.col("language")])
         .withColumn("passage", F.explode(cut))
-        .select((draw / F.col("rate")).alias("turn"), "language", "passage")
+        .select((draw("passage", seed) / F.col("rate")).alias("turn"), "language", "passage")
         .where(F.col("turn") < 1)
         .distinct()
         .orderBy("turn", "language", "passage")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_slices, map_values
 from skymart.llm.hashing import runs, spans_of
+from skymart.llm.sampling import bounded_sample
 from skymart.operators.materialize import materialize, materialize_counted
 
 _LLOYD_STEPS = 10
@@ -140,11 +141,6 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return rows.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, count: int, most: int, seed: int) -> DataFrame:
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), 2**53) / 2**53
-    return rows.where(draw < 1.2 * most / max(count, 1)).orderBy(draw, "id").limit(most)
-
-
 @dataclass(frozen=True)
 class TreeIndex:
     """The stored `rows` with their `leaf`. Leaf `n` has `bounds[n + 1] - bounds[n]` of them."""
@@ -177,7 +173,8 @@ class TreeIndex:
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("vector") == dimensions)
 
-        drawn = _sample(rows, count, max(max_sample_values // dimensions, 1), seed).toArrow()
+        most = max(max_sample_values // dimensions, 1)
+        drawn = bounded_sample(rows, "id", count, most, seed).toArrow()
         leaf_points = max(leaf_rows * len(drawn) // max(count, 1), _SMALLEST_SPLIT)
         distinct = np.unique(_matrix(drawn["vector"], dimensions), axis=0)
         tree = KMeansTree.fit(distinct, branching, leaf_points, seed)
@@ -202,7 +199,8 @@ class TreeIndex:
         self, queries: DataFrame, k: int = 10, recall: float = 0.95, max_queries: int = 200
     ) -> int:
         """The visits at which a sample of the queries reaches the recall with two standard errors."""
-        sample = materialize(_sample(self._fitting(queries), queries.count(), max_queries, seed=0))
+        queries = self._fitting(queries)
+        sample = materialize(bounded_sample(queries, "id", queries.count(), max_queries))
         vectors = dict(sample.collect())
         exact = self._visit(sample, len(vectors), k, self.tree.size)
         turns = []

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_slices, whole_text
 from skymart.llm.hashing import CharacterTable, Words, mix, runs
+from skymart.llm.sampling import draw
 
 _LOWER, _UPPER, _DIGIT, _SPACE, _NEWLINE, _STOP, _COMMA, _EXCLAMATION, _OTHER = range(9)
 _SIGNS = {"\n": _NEWLINE, ".": _STOP, "。": _STOP, ",": _COMMA, "，": _COMMA, "!": _EXCLAMATION}
@@ -191,11 +192,10 @@ class QualityModel:
 def _sample_features(docs: DataFrame, text: str, most: int, seed: int) -> np.ndarray:
     """The features of up to `most` distinct texts. Only the sampled texts are shuffled or analysed."""
     share = min(1.0, 1.1 * most / max(docs.count(), 1))
-    texts = docs.select(whole_text(text).alias("text"))
-    drawn = texts.withColumn("draw", F.pmod(F.xxhash64("text", F.lit(seed)), 2**53))
+    drawn = docs.select(whole_text(text).alias("text")).withColumn("draw", draw("text", seed))
     features = map_slices(F.col("text"), lambda part: list(text_features(part)), "array<double>")
     rows = (
-        drawn.where(F.col("draw") < share * 2**53)
+        drawn.where(F.col("draw") < share)
         .select("draw", features.alias("features"))
         .distinct()
         .orderBy("draw")

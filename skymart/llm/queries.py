@@ -20,6 +20,8 @@ from skymart.llm.neighbours import TreeIndex
 from skymart.llm.personal_data import find_personal_data, fit_span_model
 from skymart.llm.personal_examples import invented_examples
 from skymart.llm.quality import QualityModel, fit_quality_model, score_quality
+from skymart.llm.sampling import bounded_sample
+from skymart.operators.materialize import materialize_counted
 from skymart.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -56,7 +58,8 @@ def quality_model_from_labels(
     """
     known = docs.where(~_in_fold(0, 5))
     good = labels.where("quality = 1").join(known.select("doc_id"), "doc_id", "left_semi")
-    drawn = good.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    good, count = materialize_counted(good.select("doc_id").distinct())
+    drawn = bounded_sample(good, "doc_id", count, max_examples)
     trusted = known.join(F.broadcast(drawn), "doc_id", "left_semi")
     return fit_quality_model(trusted, known, max_examples=max_examples)
 
