@@ -130,11 +130,16 @@ class CsvLines:
 
     def _headers(self) -> DataFrame:
         """One row per file; `places` holds the field index of each canonical column."""
-        files = self.lines.groupBy("file_name").agg(
-            F.min("line_no").alias("header_no"),
-            F.min_by("line_text", "line_no").alias("header_text"),
+        # Picking the header's text in this aggregate would make Spark sort all lines for it.
+        firsts = self.lines.groupBy("file_name").agg(
+            F.min("line_no").alias("line_no"),
             F.count_if(F.col("line_text") != "").alias("filled_lines"),
         )
+        files = (
+            self.lines.join(broadcast_if_small(firsts), ["file_name", "line_no"])
+            .groupBy("file_name", F.col("line_no").alias("header_no"), "filled_lines")
+            .agg(F.min("line_text").alias("header_text"))
+        )
         names = F.coalesce(F.transform(split_fields(F.col("header_text")), unquote), F.array())
         keys = F.transform("names", _comparable)
         named = files.withColumn("names", names).withColumn("keys", keys)

@@ -1,14 +1,11 @@
-"""Cutting large CSV files with line breaks inside quotes, so that many tasks can read them.
+"""Cutting CSV files with line breaks inside quotes into pieces, so that many tasks can read them.
 
-Spark gives such a file to a single task, as it cannot tell whether a split begins inside a field.
-The last unpaired quote before the split usually settles that: if it follows text and ends a field,
-it cannot have opened one. Files are cut only at those splits, so a record is never torn. After any
-other quote, the splits stay with the piece before them until a later one settles it.
+Spark gives such a file to a single task, as it cannot tell whether a split begins inside a field, and
+it lets a quote that is never closed swallow the rows after it. Here each split is followed from both
+states, and the results are chained. That tells where records begin, and where the quoting is broken.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from skymart.operators.materialize import broadcast_if_small
@@ -16,64 +13,110 @@ from skymart.operators.ordering import rows_before
 from skymart.session import scratch_folder
 from skymart.sources.positions import SPLIT, in_splits
 
-FILE_LIMIT_SETTING = "spark.skymart.csv.maxWholeFileBytes"
-DEFAULT_FILE_LIMIT = 512 * 1024**2
+PIECE = "_piece"
 
-_LAST_QUOTE_CLOSES = r'[^,"\r]"(?:,[^"]*+|\r)?\z'
+# A quote opens a field only as its first character; elsewhere outside quotes it is text.
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+_ENDS_INSIDE = rf"^(?:{_FIELD},)*+{_OPENED}\z"
+_ENDS_OUTSIDE = rf"^(?:{_FIELD},)*+{_FIELD}\r?\z"
 
 
-def should_cut(spark: SparkSession, path: str, header: Sequence[str]) -> bool:
-    """Whether a file is too large to leave to one task. No content is read.
+class BrokenCsvError(ValueError):
+    """A quoted field is never closed, or its closing quote is followed by other text."""
 
-    Pieces can neither repeat a header of several lines nor keep columns that come from folder
-    names, so such input stays whole.
-    """
-    if "\n" in "".join(header) or spark.read.text(path).columns != ["value"]:
-        return False
-    limit = int(spark.conf.get(FILE_LIMIT_SETTING, str(DEFAULT_FILE_LIMIT)))
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > limit).isEmpty()
 
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether some line is not a whole record, because it ends inside a field or is broken."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(_ENDS_OUTSIDE)).isEmpty()
 
-def cut_into_pieces(spark: SparkSession, path: str) -> str:
-    """Copy CSV files to the shared folder as pieces of about one split, each with its header.
 
-    Returns their folder. In the order of their paths, the pieces hold the records in file order.
+def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
+    """Copy CSV files to the shared folder as one piece per split, each with the header's names.
+
+    Returns their folder, which has the input's partition folders and below them `PIECE`. In the
+    order of their paths, the pieces hold the records in file order. Raises `BrokenCsvError`.
     """
-    lines = in_splits(spark.read.text(path, lineSep="\n"))
-    splits = broadcast_if_small(_assign_pieces(lines))
-    headers = splits.where("needs_header").select(
-        *SPLIT, "piece", F.lit(-1).alias("_sequence"), F.col("header").alias("value")
-    )
-    folder = scratch_folder(spark, "csv-pieces")
+    scan = spark.read.text(path, lineSep="\n")
+    folders, lines = scan.columns[1:], in_splits(scan)
+    splits = broadcast_if_small(_chain(_follow_splits(lines, folders)))
+    if bad := splits.dropna(subset="bad_line").orderBy(*SPLIT).first():
+        place = f"line {bad.bad_line} of {bad['_file']}"
+        raise BrokenCsvError(f"The quoted field that reaches {place} does not end properly.")
+
+    names = ",".join('"' + name.replace('"', '""') + '"' for name in header if name not in folders)
+    headers = splits.where("needs_header").withColumns({"_sequence": F.lit(-1), "value": F.lit(names)})
+    piece = F.when(F.col("_sequence") <= F.col("lent_until"), F.col("lent_to")).otherwise(F.col(PIECE))
+    columns, folder = [*folders, PIECE, "_split_start", "_sequence", "value"], scratch_folder(spark, "csv")
     (
-        lines.join(splits.select(*SPLIT, "piece"), SPLIT)
-        .unionByName(headers)
-        .repartition("piece")
-        .sortWithinPartitions("piece", "_split_start", "_sequence")
-        .select("piece", "value")
-        .write.partitionBy("piece")
+        lines.join(splits.drop(*folders), SPLIT)
+        .withColumns({PIECE: piece, "value": F.regexp_replace("value", r"\r\z", "")})
+        .select(columns)
+        .union(headers.select(columns))
+        .repartition(PIECE)
+        .sortWithinPartitions(columns[:-1])
+        .drop("_split_start", "_sequence")
+        .write.partitionBy(*folders, PIECE)
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
     return folder
 
 
-def _assign_pieces(lines: DataFrame) -> DataFrame:
-    """One row per split: its `piece`, and whether that starts here and so `needs_header`."""
+def _inside_before(steps: DataFrame, earlier: WindowSpec) -> tuple[DataFrame, list[Column]]:
+    """Whether each step starts inside quotes, if the first one does not and if it does.
+
+    `ends[0]` and `ends[1]` say where a step ends from those two starts. If they are equal, the step
+    settles the state. Otherwise it keeps or flips the state, so only the number of flips matters.
+    """
+    ends, flipped = F.col("ends"), F.col("flipped")
+    settled = F.last(F.when(ends[0] == ends[1], ends[0] != flipped), ignorenulls=True)
+    steps = steps.withColumn("flipped", F.count_if(ends[0] & ~ends[1]).over(earlier) % 2 == 1)
+    starts = [F.coalesce("settled", F.lit(start)) != flipped for start in (False, True)]
+    return steps.withColumn("settled", settled.over(earlier)), starts
+
+
+def _follow_splits(lines: DataFrame, folders: list[str]) -> DataFrame:
+    """One row per split. Its arrays have an entry for a start outside quotes, and one for inside."""
     line, place = F.col("value"), F.col("_sequence")
-    unpaired = F.replace(line, F.lit('""'))
-    closes = unpaired.rlike(_LAST_QUOTE_CLOSES)
-    splits = lines.groupBy(*SPLIT).agg(
-        F.max_by(closes, F.when(unpaired.contains('"'), place)).alias("ends_closed"),
-        F.min_by(line, F.when(line.rlike(r"\S"), place)).alias("first_line"),
+    readings = line, F.concat(F.lit('"'), line)
+    quoting = lines.where(line.contains('"')).select(
+        *SPLIT,
+        place,
+        F.array(*(text.rlike(_ENDS_INSIDE) for text in readings)).alias("ends"),
+        F.array(*(text.rlike(_ENDS_OUTSIDE) for text in readings)).alias("closes"),
+    )
+    quoting, starts = _inside_before(quoting, rows_before("_sequence", within=tuple(SPLIT)))
+    opens, closes = ([F.col(name)[at.cast("int")] for at in starts] for name in ("ends", "closes"))
+    breaks = [~(is_open | is_closed) for is_open, is_closed in zip(opens, closes, strict=True)]
+    followed = quoting.groupBy(*SPLIT).agg(
+        F.array(*(F.max_by(is_open, place) for is_open in opens)).alias("ends"),
+        F.array(*(F.min(F.when(is_broken, place)) for is_broken in breaks)).alias("broken_at"),
+        F.min(F.when(closes[1], place)).alias("closed_at"),
+        F.max(place).alias("last_quote_at"),
+    )
+    sizes = lines.groupBy(*SPLIT, *folders).agg(
+        F.min(place).alias("first"), F.count("*").alias("lines"), F.max(line.rlike(r"\S")).alias("filled")
     )
+    kept = F.coalesce("ends", F.lit([False, True]))
+    return sizes.join(followed, SPLIT, "left").withColumn("ends", kept)
+
+
+def _chain(splits: DataFrame) -> DataFrame:
+    """Each split's piece, the lines that it lends to an earlier piece, and its first `bad_line`."""
     earlier = rows_before("_split_start", within=("_file",))
-    header = F.first("first_line", ignorenulls=True).over(earlier)
-    is_cut = F.coalesce(F.last("ends_closed", ignorenulls=True).over(earlier), F.lit(True))
-    cuts_so_far = F.count_if("is_cut").over(Window.orderBy(*SPLIT))
-    return splits.withColumns({"header": header, "is_cut": is_cut}).select(
-        *SPLIT,
-        F.format_string("%012d", cuts_so_far).alias("piece"),
-        "header",
-        (F.col("is_cut") & F.col("header").isNotNull()).alias("needs_header"),
+    splits, (inside, _) = _inside_before(splits, earlier)
+    state, has_start = inside.cast("int"), ~inside | F.col("closed_at").isNotNull()
+    later_quotes = F.count("last_quote_at").over(earlier.orderBy(F.desc("_split_start")))
+    stays_open = F.col("ends")[state] & (later_quotes == 0)
+    bad_at = F.coalesce(F.col("broken_at")[state], F.when(stays_open, F.col("last_quote_at")))
+    piece = F.format_string("%012d", F.count("*").over(rows_before(*SPLIT)))
+    return splits.withColumn(PIECE, piece).withColumns(
+        {
+            "lent_until": F.when(inside, F.coalesce("closed_at", F.col("first") + F.col("lines"))),
+            "lent_to": F.max(F.when(has_start, F.col(PIECE))).over(earlier),
+            "needs_header": has_start & F.max("filled").over(earlier),
+            "bad_line": F.zeroifnull(F.sum("lines").over(earlier)) + bad_at - F.col("first") + 1,
+        }
     )

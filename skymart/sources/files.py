@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from skymart.operators.columns import conform, find_column, null_missing_markers
 from skymart.operators.materialize import materialize
-from skymart.sources.csv_pieces import cut_into_pieces, should_cut
+from skymart.sources.csv_pieces import PIECE, cut_into_pieces, has_open_quotes
 from skymart.sources.positions import with_file_position
-from skymart.sources.tables import replace_output
+from skymart.sources.tables import replace_output, some_files
 
 # A table, or the path of a Parquet or CSV file or folder.
 Source = DataFrame | str
@@ -48,38 +48,31 @@ def read_input(spark: SparkSession, source: Source, keep_markers: bool = False)
     """A table as it is given, or read from Parquet or from CSV files that share one header.
 
     CSV columns are all text, with markers such as NA read as null unless `keep_markers` is set.
-    Files whose headers differ fail the job; `skymart.sources.csv_lines` reads those.
+    Files whose headers differ fail the job, and broken quoting raises `BrokenCsvError` with its
+    file and line. `skymart.sources.csv_lines` reads such files and sets the bad lines aside.
     """
     if isinstance(source, DataFrame):
         return source
-    files = [source] if source.endswith(".parquet") else spark.read.text(source).inputFiles()
+    files = [source] if source.endswith(".parquet") else some_files(spark, source, 2)
     if any(file.endswith(".parquet") for file in files):
         return spark.read.parquet(source)
     # Spark's comparison of headers also trips over a nameless column, so one file is spared it.
     reader = spark.read.options(**_DIALECT, enforceSchema=len(files) == 1)
-    multiline = _has_quoted_line_breaks(spark, source)
+    declared = spark.conf.get(MULTILINE_SETTING, None)
+    multiline = declared.lower() == "true" if declared else has_open_quotes(spark, source)
     rows = reader.csv(source, multiLine=multiline)
-    if multiline and should_cut(spark, source, rows.columns):
-        pieces = cut_into_pieces(spark, source)
-        rows = reader.csv(pieces, rows.schema, multiLine=True, recursiveFileLookup=True)
+    if multiline:
+        pieces = cut_into_pieces(spark, source, rows.columns)
+        rows = reader.csv(pieces, rows.schema, lineSep="\n").drop(PIECE)
     return rows if keep_markers else null_missing_markers(rows)
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    declared = spark.conf.get(MULTILINE_SETTING, None)
-    if declared:
-        return declared.lower() == "true"
-    ends_inside_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
-    lines = spark.read.text(path)
-    return not lines.where(F.col("value").contains('"') & ends_inside_quotes).isEmpty()
-
-
 def read_records(
-    spark: SparkSession, source: Source, schema: StructType, **defaults: object
+    spark: SparkSession, source: Source, schema: StructType, first_id: int = 0, **defaults: object
 ) -> DataFrame:
     """The columns of `schema` from an input, found by name and typed.
 
-    The first column is the id. If the input lacks it, ids are made that rise in file order.
+    The first column is the id. If the input lacks it, ids rise in file order from `first_id`.
     `defaults` fill other columns that it may lack; any further absent one raises at once.
     """
     rows = read_input(spark, source)
@@ -91,5 +84,7 @@ def read_records(
         return conform(rows, schema)
     values = conform(rows, schema[1:])
     if isinstance(source, DataFrame):
-        return materialize(values.withColumn(id_column, F.monotonically_increasing_id())).to(schema)
-    return with_file_position(values, id_column).to(schema)
+        numbered = materialize(values.withColumn(id_column, F.monotonically_increasing_id()))
+    else:
+        numbered = with_file_position(values, id_column)
+    return numbered.withColumn(id_column, F.col(id_column) + first_id).to(schema)

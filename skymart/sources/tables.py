@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Matches every file name that does not begin as those of Spark's own data files do.
+_NOT_A_PART = "{p,pa,par,part,[!p]*,p[!a]*,pa[!r]*,par[!t]*,part[!-]*}"
+
 
 class LayoutError(ValueError):
     """A table's files are not in the folders in which a write would put its own."""
@@ -26,6 +29,12 @@ def read_table(spark: SparkSession, folder: str, name: str, limit: int | None =
     return rows if limit is None else rows.limit(limit)
 
 
+def some_files(spark: SparkSession, path: str, count: int) -> list[str]:
+    """The paths of any `count` non-empty data files. The whole list may run into the millions."""
+    files = spark.read.format("binaryFile").load(path)
+    return [file.path for file in files.select("path").head(count)]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Going through Arrow starts no Python workers."""
     rows = list(rows)
@@ -44,13 +53,20 @@ def replace_output(rows: DataFrame, writer: DataFrameWriter, path: str) -> None:
     except AnalysisException as error:
         if error.getCondition() != "PATH_ALREADY_EXISTS":
             raise
-        present = set(rows.sparkSession.read.text(path, recursiveFileLookup=True).inputFiles())
-        foreign = {file for file in present if not file.rpartition("/")[2].startswith("part-")}
-        if protected := foreign | present.intersection(rows.inputFiles()):
-            raise FileExistsError(f"Writing to {path} would remove {min(protected)}.") from None
+        below = rows.sparkSession.read.option("recursiveFileLookup", True)
+        if _share_a_file(below.text(path), rows):
+            raise FileExistsError(f"Writing to {path} would remove the input's part- files.") from None
+        if foreign := below.text(path, pathGlobFilter=_NOT_A_PART).inputFiles():
+            raise FileExistsError(f"Writing to {path} would remove {min(foreign)}.") from None
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
 
 
+def _share_a_file(left: DataFrame, right: DataFrame) -> bool:
+    """The two lists of files are compared in the JVM, which holds them anyway."""
+    as_list = left.sparkSession._jvm.scala.Predef.genericWrapArray
+    return as_list(left._jdf.inputFiles()).intersect(as_list(right._jdf.inputFiles())).nonEmpty()
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files with a fixed schema and one writer at a time.
@@ -66,13 +82,17 @@ class ParquetTable:
 
     def create(self) -> "ParquetTable":
         """Create the table, empty, unless it exists."""
-        self._writer(self._no_rows()).mode("ignore").parquet(self.path)
+        self._writer(self.no_rows()).mode("ignore").parquet(self.path)
         return self
 
     def read(self) -> DataFrame:
         """The rows stored now. Files that arrive later are not part of the DataFrame."""
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema)
 
+    def no_rows(self) -> DataFrame:
+        """An empty DataFrame of the table's schema."""
+        return literal_rows(self.spark, [], self.schema)
+
     def require_layout(self) -> None:
         """Raise `LayoutError` if the stored rows are partitioned in another way than this table.
 
@@ -81,16 +101,17 @@ class ParquetTable:
         values = [field for field in self.schema if field.name not in self.partition_by]
         stored = self.spark.read.schema(StructType(values[:1])).parquet(self.path)
         folders = tuple(stored.columns[1:])
-        if folders != self.partition_by and (folders or stored.inputFiles()):
+        if folders != self.partition_by and (folders or some_files(self.spark, self.path, 1)):
             raise LayoutError(
                 f"{self.path} is partitioned by {list(folders)}, not by {list(self.partition_by)}."
             )
 
     def partitions_touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those top-level partitions that `rows` fall in."""
-        column = self.partition_by[0]
-        touched = [value for (value,) in rows.select(column).distinct().collect()]
-        return self.read().where(F.col(column).isin(touched))
+        """The stored rows of those partitions that `rows` fall in. No others are read."""
+        folder = F.concat_ws("/", *self.partition_by)
+        touched = rows.select(folder).distinct().collect()
+        names = F.split(F.lit(",".join(name for (name,) in touched)), ",")
+        return self.read().where(F.array_contains(names, folder))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows.
@@ -120,12 +141,10 @@ class ParquetTable:
         Returns the number of rows written to each.
         """
         written = self._write_counted(self.replace_partitions, values, rows)
-        unfilled = [value for value, count in written.items() if count == 0]
-        stored_files = self.read().inputFiles() if unfilled else []
-        for value in unfilled:
-            partition = f"{self.partition_by[0]}={value}"
-            if any(f"/{partition}/" in file for file in stored_files):
-                self._write_empty(partition)
+        column = self.partition_by[0]
+        for value, count in written.items():
+            if not count and not self.read().where(F.col(column) == value).isEmpty():
+                self._write_empty(f"{column}={value}")
         return written
 
     def append_counted(self, values: Collection[int], rows: DataFrame) -> dict[int, int]:
@@ -148,10 +167,7 @@ class ParquetTable:
         outer, *inner = self.partition_by
         schema = StructType([field for field in self.schema if field.name != outer])
         folder = ParquetTable(self.spark, f"{self.path}/{partition}", schema, tuple(inner))
-        folder.overwrite(self._no_rows())
+        folder.overwrite(self.no_rows())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
-
-    def _no_rows(self) -> DataFrame:
-        return literal_rows(self.spark, [], self.schema)

@@ -1,3 +1,4 @@
+import csv
 import itertools
 import random
 import uuid
@@ -7,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from skymart.cleaning import jobs
 from skymart.schemas import CANONICAL_COLUMNS, INT, LONG, TEXT, layout
 from skymart.session import SPARK_ERRORS
 from skymart.sources import queries
 from skymart.sources.csv_lines import CsvLines, split_fields, unquote
-from skymart.sources.csv_pieces import FILE_LIMIT_SETTING
+from skymart.sources.csv_pieces import BrokenCsvError
 from skymart.sources.database import URL_SETTING, Database, DatabaseError
 from skymart.sources.files import (
     MULTILINE_SETTING,
@@ -21,7 +23,8 @@ from skymart.sources.files import (
     write_csv,
 )
 from skymart.sources.tables import ParquetTable, read_table
-from tests.support import data_files, frame, rows_of, table_rows
+from skymart.staging.area import stage_year
+from tests.support import data_files, deliveries_of, frame, rows_of, table_rows
 
 HEADER = ",".join(CANONICAL_COLUMNS)
 
@@ -77,7 +80,7 @@ def test_a_file_with_quoted_line_breaks_is_not_cut_at_them(spark, tmp_path, set_
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_large_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path, set_conf, ending):
+def test_files_with_quoted_line_breaks_are_read_in_pieces(spark, tmp_path, set_conf, ending):
     # The notes are made up for this test, to look like the ends of fields and records.
     chance, parts = random.Random(3), ["a", " ", ",", '"', '"', "\n", "\n", "\r\n", "\\", "遅"]
 
@@ -85,27 +88,63 @@ def test_a_large_file_with_quoted_line_breaks_is_read_in_pieces(spark, tmp_path,
         text = "".join(chance.choices(parts, k=chance.randrange(8)))
         return chance.choice(['"' + text.replace('"', '""') + '"'] * 5 + ["plain", 'stray 5"'])
 
+    expected = []
     for name, numbers in (("a", range(3000)), ("b", range(3000, 4000))):
         records = ["first,n,last", *(f"{note()},{n},{note()}" for n in numbers)]
         (tmp_path / f"{name}.csv").write_bytes(ending.join(records).encode())
+        parsed = csv.reader(record.replace("\r\n", "\n") for record in records[1:])
+        expected += [(int(n), int(n), first or None, last or None) for first, n, last in parsed]
     schema = layout(row_id=LONG, n=INT, first=TEXT, last=TEXT)
-    whole = rows_of(read_records(spark, str(tmp_path), schema))
-    assert [row[:2] for row in whole] == [(n, n) for n in range(4000)]
+    assert rows_of(read_records(spark, str(tmp_path), schema)) == expected
 
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
-    set_conf(FILE_LIMIT_SETTING, "1000")
-    assert len(read_input(spark, str(tmp_path)).inputFiles()) > 15
-    assert rows_of(read_records(spark, str(tmp_path), schema)) == whole
+    assert len(read_input(spark, str(tmp_path)).inputFiles()) > 60
+    assert rows_of(read_records(spark, str(tmp_path), schema)) == expected
 
 
-@pytest.mark.parametrize(("folder", "header"), [("year=2015", "note"), (".", '"long\nnote"')])
-def test_input_that_pieces_would_change_stays_whole(spark, tmp_path, set_conf, folder, header):
+def test_fields_that_end_in_a_line_break_or_span_splits_leave_many_pieces(spark, tmp_path, set_conf):
+    notes = ["ends here\n", *["plain"] * 3000, "long\n" * 900, "last"]
+    (tmp_path / "a.csv").write_text("note\n" + "".join(f'"{n}"\n' if "\n" in n else f"{n}\n" for n in notes))
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    assert read_input(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 15
+    records = read_records(spark, str(tmp_path), layout(row_id=LONG, note=TEXT))
+    assert rows_of(records) == list(enumerate(notes))
+
+
+@pytest.mark.parametrize(
+    ("folder", "name", "extra"), [("year=2015", "note", {"year": 2015}), (".", "long\nnote", {})]
+)
+def test_pieces_keep_partition_columns_and_long_headers(spark, tmp_path, set_conf, folder, name, extra):
     (tmp_path / folder).mkdir(exist_ok=True)
-    (tmp_path / folder / "a.csv").write_text(f"{header}\n" + '"two\nlines"\n' * 500)
-    whole = rows_of(read_input(spark, str(tmp_path)))
+    (tmp_path / folder / "a.csv").write_text(f'"{name}"\n' + '"two\nlines"\n' * 500)
+    set_conf("spark.sql.files.maxPartitionBytes", "1000")
+    rows = read_input(spark, str(tmp_path))
+    assert len(rows.inputFiles()) > 5
+    assert [row.asDict() for row in rows.collect()] == [{name: "two\nlines", **extra}] * 500
+
+
+@pytest.mark.parametrize(
+    ("later", "line"), [("plain", 12), ('"cut off too', 802), ('"fine, thanks"', 802)]
+)
+def test_a_cut_off_quote_is_refused_with_its_place(spark, tmp_path, set_conf, later, line):
+    # The damage to this file is made up for the test.
+    remarks = {10: '"cut off', 800: later}
+    (tmp_path / "a.csv").write_text("n,remarks\n" + "".join(f"{n},{remarks.get(n, '')}\n" for n in range(1000)))
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
-    set_conf(FILE_LIMIT_SETTING, "1000")
-    assert rows_of(read_input(spark, str(tmp_path))) == whole
+    with pytest.raises(BrokenCsvError, match=f"line {line} of .*a.csv"):
+        read_input(spark, str(tmp_path))
+
+
+def test_no_job_writes_anything_after_a_cut_off_quote(spark, tmp_path):
+    # The damage to this file is made up for the test.
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n2015,"cut off\n2015,1\n')
+    feed, output, given = str(tmp_path / "a.csv"), str(tmp_path / "output"), deliveries_of(spark, [{}])
+    for job in (jobs.clean_2015_feed, jobs.clean_2022_feed, jobs.label_2022_feed, jobs.clean_2023_feed):
+        with pytest.raises(BrokenCsvError, match="line 2 of"):
+            job(spark, feed, output)
+    with pytest.raises(BrokenCsvError, match="line 2 of"):
+        stage_year(spark, output, 2015, feed, given.airlines, given.airports)
+    assert not (tmp_path / "output").exists()
 
 
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
