@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _YEAR_MONTH_DAY = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+DAY_FOLDERS = ("flight_month", "flight_day")
+
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts; null unless it exists in the years 1 to 9999."""
@@ -35,3 +37,9 @@ def month_key() -> Column:
     """A row's year and month as yyyymm, or 0 if they are not real: a safe partition value."""
     year, month = F.col("year"), F.col("month")
     return F.when(year.between(1, 9999) & month.between(1, 12), year * 100 + month).otherwise(0)
+
+
+def day_folders() -> dict[str, Column]:
+    """A row's `DAY_FOLDERS`: its `month_key`, and its day or 0 if no month has such a day."""
+    day = F.when(F.col("day").between(1, 31), F.col("day")).otherwise(0)
+    return dict(zip(DAY_FOLDERS, (month_key(), day), strict=True))

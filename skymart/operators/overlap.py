@@ -1,14 +1,16 @@
-"""Keeping most of a large table out of the shuffle that merges a small batch into it."""
+"""Keeping most of a large table out of the shuffle that merges a batch into it."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymart.operators.materialize import broadcast_limit
 
-# A 64-bit hash with its share of the hash table that Spark builds for a broadcast join.
-_BYTES_PER_HASH = 64
+# A 64-bit word with its share of the hash table that Spark builds for a broadcast join.
+_BYTES_PER_WORD = 32
+_BITS_PER_KEY = 4
 
 
 def split_by_overlap(
@@ -16,15 +18,23 @@ def split_by_overlap(
 ) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose keys may occur in the batch, and those whose keys certainly do not.
 
-    The batch's keys are broadcast as hashes, where a collision only puts a row in the first part
-    needlessly. If the batch is over the broadcast limit or no smaller than the stored rows, nothing
-    is broadcast and all of them are in the first part. Null keys are equal.
+    The batch's keys are broadcast as a Bloom filter, a table of words in one of which each key sets
+    four bits. The broadcast limit bounds the number of words, whatever the size of the batch. At the
+    default, about 1% of the other rows are in the first part needlessly for ten million keys, and
+    15% for thirty million. Null keys are equal.
     """
-    most_rows = min(stored.count(), broadcast_limit(stored.sparkSession) // _BYTES_PER_HASH)
-    if not most_rows or batch.count() >= most_rows:
-        return stored, stored.limit(0)
+    words = max(broadcast_limit(stored.sparkSession) // _BYTES_PER_WORD, 1)
     # Equal values hash alike only in the same type.
-    typed = batch.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
-    hashes = F.broadcast(typed.select(F.xxhash64(*keys).alias("_hash")))
-    in_batch = F.xxhash64(*keys) == F.col("_hash")
-    return stored.join(hashes, in_batch, "left_semi"), stored.join(hashes, in_batch, "left_anti")
+    hashed = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)
+    places = (F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = reduce(_either, (F.call_function("shiftleft", one, place) for place in places))
+
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")).hint("broadcast")
+    in_batch = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(bloom, in_batch, "left_semi"), stored.join(bloom, in_batch, "left_anti")
+
+
+def _either(left: Column, right: Column) -> Column:
+    return left.bitwiseOR(right)

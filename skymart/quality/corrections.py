@@ -1,10 +1,11 @@
 """A stored table with only the latest version of every flight."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skymart.functions.dates import month_key
+from skymart.functions.dates import DAY_FOLDERS, day_folders
+from skymart.operators.materialize import materialize_counted
 from skymart.operators.overlap import split_by_overlap
-from skymart.operators.versions import last_per_key
 from skymart.schemas import DELIVERED_FLIGHT, INT, extended
 from skymart.sources.tables import ParquetTable
 
@@ -23,28 +24,65 @@ IDENTITY = (
 class LatestFlights:
     """One row per `IDENTITY`: the record with the highest id that was merged in so far.
 
-    All versions of a flight share their month, so the table is partitioned by it and a batch
-    rewrites only the months that it touches. Of those, a small batch shuffles just the flights that
-    it sends again; the others are copied by the tasks that read them.
+    All versions of a flight share their day, so the table is partitioned by it. A batch reads only
+    its own days, and shuffles only those of their flights that it may send again. New flights are
+    appended, and a day is rewritten only if one of its stored flights is superseded.
+
+    Replacing a partition removes the old one first. So the rewritten days are saved in a hidden
+    folder beforehand, from which `create` and `merge` finish a replacement that was cut off.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = extended(DELIVERED_FLIGHT, flight_month=INT)
-        self.table = ParquetTable(spark, path, schema, ("flight_month",))
+        schema = extended(DELIVERED_FLIGHT, **dict.fromkeys(DAY_FOLDERS, INT))
+        self.table = ParquetTable(spark, path, schema, DAY_FOLDERS)
+        # With all its rows in one partition, this table appears whole or not at all.
+        self.prepared = ParquetTable(spark, f"{path}/_prepared", extended(schema, slot=INT), ("slot",))
 
     def create(self) -> "LatestFlights":
         """Start with an empty table unless one is stored."""
         self.table.create()
+        self.prepared.create()
+        self._publish()
         return self
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. The outcome is the same in any order of batches, repeats included."""
-        incoming = batch.select(*DELIVERED_FLIGHT.names, month_key().alias("flight_month"))
-        months = self.table.partitions_touched_by(incoming)
-        sent_again, others = split_by_overlap(months, incoming, IDENTITY)
-        latest = last_per_key(sent_again.unionByName(incoming), IDENTITY, ["record_id"])
-        self.table.replace_partitions(latest.unionByName(others))
+        self._publish()
+        winners, count = materialize_counted(self._new_winners(batch))
+        if not count:
+            return
+        superseded = winners.where("stored_id IS NOT NULL").withColumn("record_id", F.col("stored_id"))
+        days = superseded.select(*DAY_FOLDERS).distinct()
+        if not superseded.isEmpty():
+            stored = self.table.partitions_touched_by(days)
+            doubtful, kept = split_by_overlap(stored, superseded, ["record_id"])
+            kept = kept.unionByName(doubtful.join(superseded, "record_id", "left_anti"))
+            new = winners.drop("stored_id").join(days, list(DAY_FOLDERS), "left_semi")
+            self.prepared.replace_partitions(kept.unionByName(new).withColumn("slot", F.lit(0)))
+            self._publish()
+        others = winners.join(days, list(DAY_FOLDERS), "left_anti")
+        self.table.append(others.hint("rebalance", *DAY_FOLDERS))
+
+    def _new_winners(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows that become the latest version, with the `stored_id` that they replace."""
+        incoming = batch.select(*DELIVERED_FLIGHT.names).withColumns(day_folders())
+        sent_again, _ = split_by_overlap(self.table.partitions_touched_by(incoming), incoming, IDENTITY)
+        values = [name for name in incoming.columns if name not in IDENTITY]
+        return (
+            sent_again.withColumn("stored_id", F.col("record_id"))
+            .unionByName(incoming, allowMissingColumns=True)
+            .groupBy(*IDENTITY)
+            .agg(F.max(F.struct(*values)).alias("latest"), F.max("stored_id").alias("stored_id"))
+            .select(*IDENTITY, "latest.*", "stored_id")
+            .where(~F.col("record_id").eqNullSafe(F.col("stored_id")))
+        )
+
+    def _publish(self) -> None:
+        days = self.prepared.read()
+        if not days.isEmpty():
+            self.table.replace_partitions(days.hint("rebalance", *DAY_FOLDERS))
+            self.prepared.overwrite(self.prepared.no_rows())
 
     def read(self) -> DataFrame:
         """The stored flights."""
-        return self.table.read().drop("flight_month")
+        return self.table.read().drop(*DAY_FOLDERS)

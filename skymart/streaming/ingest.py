@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skymart.cleaning.feeds import conform_2015
-from skymart.functions.dates import month_key
+from skymart.functions.dates import DAY_FOLDERS, day_folders
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.operators.overlap import split_by_overlap
 from skymart.schemas import (
@@ -51,13 +51,13 @@ class DistinctFlights:
 
     A state store would have to keep a second copy of every record for ever, and would send all
     copies of one record to a single task. The output serves as the memory instead: a batch is
-    grouped together with the stored records of its months that it may repeat, which reduces copies
+    grouped together with the stored records of its days that it may repeat, which reduces copies
     before the one shuffle. A batch that comes again finds all its records stored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = extended(CANONICAL, flight_month=INT)
-        self.table = ParquetTable(spark, path, schema, ("flight_month",))
+        schema = extended(CANONICAL, **dict.fromkeys(DAY_FOLDERS, INT))
+        self.table = ParquetTable(spark, path, schema, DAY_FOLDERS)
 
     def start(self, flights: DataFrame, run: StreamRun) -> StreamingQuery:
         self.table.create()
@@ -65,19 +65,20 @@ class DistinctFlights:
 
     def add(self, flights: DataFrame) -> None:
         """Append those records of one batch that are not stored yet."""
-        arrived = flights.select(*CANONICAL_COLUMNS, month_key().alias("flight_month"))
-        months = self.table.partitions_touched_by(arrived)
-        stored, _ = split_by_overlap(months, arrived, CANONICAL_COLUMNS)
+        arrived = flights.select(*CANONICAL_COLUMNS).withColumns(day_folders())
+        days = self.table.partitions_touched_by(arrived)
+        stored, _ = split_by_overlap(days, arrived, CANONICAL_COLUMNS)
         self.table.append(
             arrived.withColumn("is_stored", F.lit(False))
             .unionByName(stored.withColumn("is_stored", F.lit(True)))
             .groupBy(*arrived.columns)
             .agg(F.bool_or("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
+            .hint("rebalance", *DAY_FOLDERS)
         )
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("flight_month")
+        return self.table.read().drop(*DAY_FOLDERS)
 
 
 class StagedFlights:

@@ -17,6 +17,7 @@ from skymart.functions.times import is_clock_time
 from skymart.reports.standard import Reports
 from skymart.schemas import DATE, DOUBLE, INT, LONG, ROUTE_KEYS, TEXT, layout
 from skymart.sources.tables import ParquetTable
+from skymart.streaming.change_log import ChangeLog
 from skymart.streaming.sinks import StreamRun
 from skymart.warehouse.star import Star
 from skymart.warehouse.totals import cancellation_rate, fact_measures
@@ -87,7 +88,7 @@ class DailyCancellations:
 class AircraftPositions:
     """Each aircraft's totals and its last leg by departure, in whatever order the legs arrive.
 
-    The table is split into `buckets` by tail number. That number must not change between runs.
+    Any batch may change any aircraft, so no partitioning keeps a rewrite small. Changes are logged.
     """
 
     _SCHEMA = layout(
@@ -98,12 +99,10 @@ class AircraftPositions:
         last_date=DATE,
         last_departure_time=TEXT,
         last_airport=TEXT,
-        bucket=INT,
     )
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self.table = ParquetTable(spark, path, self._SCHEMA, ("bucket",))
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.log = ChangeLog(spark, path, self._SCHEMA, ["tail_number"])
 
     def start(self, flights: DataFrame, run: StreamRun) -> StreamingQuery:
         leg = F.struct(
@@ -123,9 +122,9 @@ class AircraftPositions:
                 F.max(leg).alias("last"),
             )
             .select("tail_number", "legs", "total_distance", "last.*")
-            .withColumn("bucket", F.pmod(F.hash("tail_number"), self.buckets))
         )
-        return run.upsert(aircraft, self.table, ["tail_number"])
+        self.log.table.create()
+        return run.aggregate(aircraft, self.log.upsert, "update")
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.log.read()

@@ -1,6 +1,6 @@
 """Starting a stream so that each row takes effect exactly once, however often it is restarted."""
 
-import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,8 +15,7 @@ from skymart.sources.tables import ParquetTable
 
 StoreBatch = Callable[[DataFrame, int], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_CHANGING_SETTINGS = threading.Lock()
+DEFAULT_STATE_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -24,13 +23,13 @@ class StreamRun:
     """Where a stream keeps its progress, and when it runs.
 
     With an `interval` such as '1 minute' it keeps running. Without one it handles what has arrived
-    and stops, which suits a scheduler. `state_partitions` is fixed when an aggregate first starts,
-    and defaults to the number of cores at that time.
+    and stops, which suits a scheduler. `state_partitions` is fixed for good when an aggregate first
+    starts, so choose it for the number of routes, airport days or aircraft that are to come.
     """
 
     checkpoint: str
     interval: str | None = None
-    state_partitions: int | None = None
+    state_partitions: int = DEFAULT_STATE_PARTITIONS
 
     def append(self, rows: DataFrame, table: ParquetTable) -> StreamingQuery:
         """Append to a table, whose commit log hides the files of an unfinished batch."""
@@ -47,17 +46,21 @@ class StreamRun:
         """Like `each_batch`, for a streaming aggregate.
 
         Its state would otherwise get as many partitions as a shuffle of all flights, and each of
-        them is saved in every batch. The stream copies the session's settings as it starts.
+        them is saved in every batch. So it runs in a session of its own, with the caller's settings
+        but for that number.
         """
         spark = totals.sparkSession
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _CHANGING_SETTINGS:
-            usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
-            try:
-                return self.each_batch(totals, store, mode)
-            finally:
-                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        own = spark.newSession()
+        for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
+        own.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        view = f"totals_{uuid.uuid4().hex}"
+        totals.createGlobalTempView(view)
+        try:
+            database = spark.conf.get("spark.sql.globalTempDatabase")
+            return self.each_batch(own.readStream.table(f"{database}.{view}"), store, mode)
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
     def upsert(self, totals: DataFrame, table: ParquetTable, keys: Sequence[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate, rewriting only the partitions that change.

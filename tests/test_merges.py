@@ -1,5 +1,7 @@
 """Merging small batches into larger stored tables."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from skymart.operators.materialize import BROADCAST_LIMIT_SETTING
 from skymart.operators.overlap import split_by_overlap
 from skymart.quality.corrections import IDENTITY, LatestFlights
 from skymart.schemas import CANONICAL_COLUMNS
-from skymart.sources.tables import read_table
+from skymart.sources.tables import ParquetTable, read_table
 from skymart.streaming.ingest import DistinctFlights
-from tests.support import assert_same_rows, frame, rows_of, table_rows
+from tests.support import assert_same_rows, data_files, flights_of, frame, rows_of, table_rows
 
 
 @pytest.fixture
@@ -28,10 +30,12 @@ def test_only_rows_that_a_small_batch_repeats_overlap_it(stored, batch):
     assert rows_of(others) == [(3, "c"), (None, None)]
 
 
-def test_a_batch_over_the_limit_is_not_broadcast(stored, batch, set_conf):
-    set_conf(BROADCAST_LIMIT_SETTING, "128")
-    overlapping, others = split_by_overlap(stored, batch, ["day", "code"])
-    assert overlapping is stored and others.isEmpty()
+@pytest.mark.parametrize(("limit", "most_needless"), [("32000", 2000), ("0", 90_000)])
+def test_a_large_batch_fills_a_bounded_filter_and_misses_nothing(spark, set_conf, limit, most_needless):
+    set_conf(BROADCAST_LIMIT_SETTING, limit)
+    overlapping, others = split_by_overlap(spark.range(95_000), spark.range(5000), ["id"])
+    assert overlapping.where("id < 5000").count() == 5000
+    assert overlapping.count() == 95_000 - others.count() <= 5000 + most_needless
 
 
 @pytest.fixture
@@ -59,3 +63,55 @@ def test_small_batches_add_only_unseen_records(spark, folders, batches, tmp_path
     flights = table_rows(folders["awkward"], "flights")
     expected = {tuple(row[name] for name in CANONICAL_COLUMNS) for row in flights}
     assert_same_rows(distinct.read().collect(), expected)
+
+
+@pytest.fixture
+def versions(spark, tmp_path):
+    """A table with three flights on two days, and a later version of the first."""
+    changes = [{}, {"tail_number": "N2"}, {"day": 3}, {"arrival_delay": 99}]
+    flights, latest = flights_of(spark, changes), LatestFlights(spark, str(tmp_path / "latest")).create()
+    latest.merge(flights.where("record_id < 4"))
+    return flights, latest
+
+
+def test_a_correction_rewrites_only_its_day_and_a_repeat_nothing(versions):
+    flights, latest = versions
+    other_day = data_files(f"{latest.table.path}/flight_month=201501/flight_day=3")
+    latest.merge(flights)
+    corrected = data_files(latest.table.path)
+    assert other_day and other_day.items() <= corrected.items()
+    latest.merge(flights)
+    assert data_files(latest.table.path) == corrected
+    assert rows_of(latest.read(), "record_id") == [(2,), (3,), (4,)]
+
+
+def test_a_day_lost_in_the_middle_of_its_rewrite_comes_back(spark, versions):
+    flights, latest = versions
+    replace_partitions = ParquetTable.replace_partitions
+
+    def lose_the_day(table, rows):
+        if table is not latest.table:
+            return replace_partitions(table, rows)
+        flights.limit(0).write.parquet(f"{table.path}/flight_month=201501/flight_day=2", "overwrite")
+        raise OSError("made-up crash")
+
+    with patch.object(ParquetTable, "replace_partitions", lose_the_day), pytest.raises(OSError):
+        latest.merge(flights.where("record_id = 4"))
+    assert rows_of(latest.read(), "record_id") == [(3,)]
+    restarted = LatestFlights(spark, latest.table.path).create()
+    assert rows_of(restarted.read(), "record_id") == [(2,), (3,), (4,)]
+
+
+def test_a_late_record_reads_only_its_day_and_a_repeat_writes_nothing(spark, tmp_path):
+    distinct = DistinctFlights(spark, str(tmp_path / "distinct"))
+    distinct.table.create()
+    distinct.add(flights_of(spark, [{"day": 2}, {"day": 3}]))
+    # The damage to these files is made up for the test. Reading them would fail.
+    for path in data_files(tmp_path / "distinct" / "flight_month=201501" / "flight_day=3"):
+        path.write_bytes(b"not a Parquet file")
+    before, late = data_files(tmp_path), flights_of(spark, [{}, {"tail_number": "N2"}])
+    distinct.add(late)
+    after = data_files(tmp_path)
+    assert [path.parent.name for path in after.keys() - before.keys()] == ["flight_day=2"]
+    distinct.add(late)
+    assert data_files(tmp_path) == after

@@ -2,21 +2,24 @@
 
 from dataclasses import dataclass, replace
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from skymart.cleaning.queries import clean_2015
+from skymart.schemas import INT, layout
 from skymart.sources.tables import read_table
 from skymart.staging.deliveries import Deliveries
+from skymart.streaming.change_log import ChangeLog
 from skymart.streaming.ingest import CleanedFeed2015, DistinctFlights, StagedFlights, StreamedFacts
 from skymart.streaming.live_tables import AircraftPositions, DailyCancellations, RouteDelayReport
 from skymart.streaming.queries import stream_clean_2015
 from skymart.streaming.sinks import StreamRun
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
-from tests.support import data_files, flights_of, rows_of
+from tests.support import data_files, flights_of, frame, rows_of
 
 
 @dataclass(frozen=True)
@@ -112,10 +115,25 @@ def test_a_partition_lost_in_the_middle_of_an_upsert_comes_back(spark, tmp_path)
     assert [row[2] for row in rows_of(days.read())] == [1, 2, 1]
 
 
+def test_a_change_log_writes_only_changes_between_its_compactions(spark, tmp_path):
+    schema, expected = layout(key=INT, value=INT), {}
+    log = ChangeLog(spark, f"{tmp_path}/log", schema, ["key"], compact_every=3)
+    log.table.create()
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7):
+        changes = dict.fromkeys(range(50) if batch_id == 0 else [batch_id], batch_id)
+        log.upsert(frame(spark, schema, changes.items()), batch_id)
+        expected |= changes
+        assert dict(log.read().collect()) == expected
+    assert dict(log.table.read().groupBy("slot").count().collect()) == {-2: 50, -1: 50, 1: 1, 2: 1}
+    log.table.replace_exactly([-2, 2], log.table.no_rows())
+    assert dict(log.read().collect()) == expected
+
+
 def test_starting_an_aggregate_leaves_the_session_settings_alone(spark, tmp_path, set_conf):
     set_conf("spark.sql.shuffle.partitions", "77")
     aircraft = AircraftPositions(spark, f"{tmp_path}/aircraft")
-    deliver(aircraft, flights_of(spark, [{}]), tmp_path, partial(StreamRun, state_partitions=2))
+    with patch.object(spark.conf, "set", side_effect=AssertionError):
+        deliver(aircraft, flights_of(spark, [{}]), tmp_path, partial(StreamRun, state_partitions=2))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "77"
     assert {path.name for path in tmp_path.glob("progress/state/0/[0-9]*")} == {"0", "1"}
 
