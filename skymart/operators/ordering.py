@@ -27,15 +27,30 @@ def rows_before(*order: str, within: tuple[str, ...] = ()) -> WindowSpec:
     return Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def block_of(id_column: str) -> Column:
+    """The block of ids that a row lies in."""
+    # A nullable block would give each use of the block totals its own null filter and its own scan.
+    row_id = F.coalesce(F.col(id_column).cast("long"), F.lit(0))
+    return F.shiftright(row_id, _BLOCK_BITS).alias("_block")
+
+
 def with_position(
-    rows: DataFrame, name: str, *, within: str, by: str, below: int | None = None
+    rows: DataFrame,
+    name: str,
+    *,
+    within: str,
+    by: str,
+    below: int | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's 0-based rank by the unique id `by` in its non-null group `within`.
 
-    With `below`, only lower positions are kept, and later blocks are dropped before the shuffle.
+    With `below`, only lower positions are kept, and later blocks are dropped before the shuffle. A
+    pass over the rows is saved if an earlier one has `counted` their `rows` per group and `block_of`.
     """
     blocked = _in_blocks(rows, by)
-    starts = _carried_into_blocks(blocked, within, F.lit(1), F.sum, _add)
+    sizes = blocked.withColumn("rows", F.lit(1)) if counted is None else counted
+    starts = _carried_into_blocks(sizes, within, F.col("rows"), F.sum, _add)
     if below is None:
         starts = starts.hint(_JOIN_BY_BLOCK)
     else:
@@ -66,9 +81,7 @@ def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[tuple[int, in
 
 
 def _in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
-    # A nullable block would give each use of the block totals its own null filter and its own scan.
-    row_id = F.coalesce(F.col(id_column).cast("long"), F.lit(0))
-    return rows.withColumn("_block", F.shiftright(row_id, _BLOCK_BITS))
+    return rows.select("*", block_of(id_column))
 
 
 def _add(left: Column, right: Column) -> Column:

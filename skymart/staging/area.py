@@ -1,11 +1,11 @@
 """The staging area and the loads that fill it.
 
 All years of a load share the same few Spark jobs, yet each is accepted or refused on its own.
-Staging a year again replaces it, and a table that is refused keeps what it held before.
+Staging a year again replaces it. If that is refused, its flights and their lookups stay as they are.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skymart import schemas
-from skymart.operators.ordering import with_position
+from skymart.operators.materialize import materialize
+from skymart.operators.ordering import block_of, with_position
+from skymart.operators.overlap import split_by_overlap
 from skymart.session import run_together
-from skymart.sources.files import Source
+from skymart.sources.files import Source, read_records
 from skymart.sources.tables import ParquetTable, table_path
-from skymart.staging.deliveries import ROLES, Deliveries, first_unlisted
+from skymart.staging.deliveries import ROLES, Deliveries, first_unlisted, source_years
 from skymart.staging.row_window import RowWindow
 from skymart.staging.rules import flight_rules, in_staged_form, lookup_faults
 
@@ -55,6 +57,31 @@ class LookupCheck(NamedTuple):
         )
 
 
+class FlightCheck(NamedTuple):
+    """What one pass over delivered flights finds.
+
+    `violations` has every year with flights, and tells which rules its listed flights break and how
+    often. `blocks` counts the listed flights per block of ids, which is all that numbering needs.
+    """
+
+    violations: dict[int, str]
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, deliveries: Deliveries) -> "FlightCheck":
+        """Check the flights against the rules and their own year's lookups."""
+        listed, rules = ~F.greatest(*(role.unlisted for role in ROLES)), flight_rules()
+        counts = (F.count_if(listed & broken).alias(rule) for rule, broken in rules.items())
+        blocks = deliveries.flagged_flights().groupBy("source_year", block_of("record_id"))
+        blocks = materialize(blocks.agg(F.count_if(listed).alias("rows"), *counts))
+        years = blocks.groupBy("source_year").agg(*(F.sum(rule).alias(rule) for rule in rules))
+        violations = {
+            year.source_year: ", ".join(f"{year[rule]} break {rule}" for rule in rules if year[rule])
+            for year in years.collect()
+        }
+        return cls(violations, blocks)
+
+
 class StagingArea:
     """Airline, airport and flight tables in one folder. A year's area is its partition of each.
 
@@ -84,39 +111,73 @@ class StagingArea:
         return Deliveries(self.flights.read(), self.airlines.read(), self.airports.read())
 
     def stage_lookups(self, deliveries: Deliveries) -> list[LookupCheck]:
-        """Check the keys and lengths of every lookup file, then stage it whole or not at all."""
-        faults = lookup_faults(deliveries).select(*LookupCheck._fields)
-        checks = [LookupCheck(*year) for year in sorted(faults.collect())]
-        self._write_lookups(
-            deliveries,
-            airline_years=[check.source_year for check in checks if check.airlines_load],
-            airport_years=[check.source_year for check in checks if check.airports_load],
-        )
+        """Check the keys and lengths of every lookup file, then stage it whole or not at all.
+
+        A year that has staged flights keeps the lookups that they were checked against.
+        """
+        checks = _check_lookups(deliveries)
+        self._write_checked_lookups(deliveries, checks, [check.source_year for check in checks])
         return checks
 
     def stage(self, deliveries: Deliveries) -> dict[int, str]:
-        """Stage the lookups, then the listed flights of every year that breaks no rule.
+        """Check everything, then stage the lookups and the listed flights of the years that pass.
 
         Returns the years whose flights were refused, each with the reason.
         """
-        checks, violations = run_together(
-            self.spark,
-            lambda: self.stage_lookups(deliveries),
-            lambda: _flight_violations(deliveries),
+        checks, (violations, blocks) = run_together(
+            self.spark, lambda: _check_lookups(deliveries), lambda: FlightCheck.of(deliveries)
         )
         lookups = {check.source_year: check for check in checks}
-        refused = {year: ", ".join(broken) for year, broken in violations.items() if broken}
+        refused = {year: broken for year, broken in violations.items() if broken}
         refused |= {year: "no lookups were delivered" for year in violations if year not in lookups}
         refused |= {year: str(check) for year, check in lookups.items() if not check.airports_load}
-        for year, reason in sorted(refused.items()):
-            log.warning("No flights of %d were staged: %s.", year, reason)
-        self._write_flights(deliveries.listed_flights(), lookups.keys() - refused.keys())
+        _warn_of(refused)
+        self._write_checked_lookups(deliveries, checks, refused)
+        self._write_flights(deliveries.listed_flights(), lookups.keys() - refused.keys(), blocks)
+        return refused
+
+    def append(self, flights: DataFrame) -> dict[int, str]:
+        """Add one further file to each of its years, with flight ids after the year's highest.
+
+        A file is checked against the staged lookups, and is refused whole if a listed flight breaks
+        a rule or if one of its record ids is staged already. Returns the refused years with reasons.
+        """
+        delivery = replace(self.extract(), flights=flights)
+        (violations, blocks), airline_years, airport_years = run_together(
+            self.spark,
+            lambda: FlightCheck.of(delivery),
+            lambda: source_years(delivery.airlines),
+            lambda: source_years(delivery.airports),
+        )
+        stored = self.flights.read().where(F.col("source_year").isin(list(violations)))
+        last_ids, repeating = run_together(
+            self.spark,
+            lambda: dict(stored.groupBy("source_year").max("flight_id").collect()),
+            lambda: source_years(_with_ids_of(stored, flights)),
+        )
+        with_lookups = set(airline_years) & set(airport_years)
+        refused = {year: broken for year, broken in violations.items() if broken}
+        refused |= dict.fromkeys(repeating, "some record ids are staged already")
+        refused |= dict.fromkeys(violations.keys() - with_lookups, "the year's lookups are not staged")
+        _warn_of(refused)
+
+        years = violations.keys() - refused.keys()
+        numbered = _numbered(_accepted(delivery.listed_flights(), years), blocks)
+        last = (F.when(F.col("source_year") == year, last_id) for year, last_id in last_ids.items())
+        flight_id = F.col("flight_id") + F.coalesce(*last, F.lit(0))
+        self.flights.append_counted(years, numbered.withColumn("flight_id", flight_id))
         return refused
 
     def stage_unchecked(self, deliveries: Deliveries, years: Collection[int]) -> None:
-        """Stage the lookups and listed flights of `years` without enforcing any rule."""
-        self._write_lookups(deliveries, years, years)
-        self._write_flights(deliveries.listed_flights(), years)
+        """Stage the lookups and listed flights of `years` without enforcing any rule.
+
+        The flights need no record ids. They get new ones from the tasks that write them, so a task
+        that is run again replaces its ids together with its files.
+        """
+        self.write_lookups(deliveries, years, years)
+        flights = _accepted(deliveries.listed_flights(), years)
+        flights = flights.withColumn("record_id", F.monotonically_increasing_id())
+        self.flights.replace_exactly(years, flights.withColumn("flight_id", F.col("record_id")))
 
     def stage_or_quarantine(self, deliveries: Deliveries) -> None:
         """Stage each good flight and quarantine each bad one with the first reason that applies.
@@ -134,27 +195,38 @@ class StagingArea:
         years = deliveries.years()
         run_together(
             self.spark,
-            lambda: self._write_lookups(deliveries, years, years),
+            lambda: self.write_lookups(deliveries, years, years),
             lambda: self._write_flights(judged.where(~rejected), years),
             lambda: self.quarantine.create().replace_exactly(years, judged.where(rejected)),
         )
 
-    def _write_lookups(
+    def write_lookups(
         self, deliveries: Deliveries, airline_years: Collection[int], airport_years: Collection[int]
     ) -> None:
+        """Stage the airlines and airports of these years as they are."""
         run_together(
             self.spark,
             lambda: self.airlines.replace_exactly(airline_years, deliveries.airlines),
             lambda: self.airports.replace_exactly(airport_years, deliveries.airports),
         )
 
-    def _write_flights(self, flights: DataFrame, years: Collection[int]) -> None:
-        accepted = in_staged_form(flights.where(F.col("source_year").isin(list(years))))
-        flight_id = F.col("record_id")
-        if self.renumber:
-            accepted = with_position(accepted, "position", within="source_year", by="record_id")
-            flight_id = F.col("position") + 1
-        self.flights.replace_exactly(years, accepted.withColumn("flight_id", flight_id))
+    def _write_checked_lookups(
+        self, deliveries: Deliveries, checks: list[LookupCheck], keeping_flights: Collection[int]
+    ) -> None:
+        kept = self.flights.read().where(F.col("source_year").isin(list(keeping_flights)))
+        in_use = source_years(kept) if keeping_flights else ()
+        free = [check for check in checks if check.source_year not in in_use]
+        self.write_lookups(
+            deliveries,
+            airline_years=[check.source_year for check in free if check.airlines_load],
+            airport_years=[check.source_year for check in free if check.airports_load],
+        )
+
+    def _write_flights(
+        self, flights: DataFrame, years: Collection[int], blocks: DataFrame | None = None
+    ) -> None:
+        accepted = _accepted(flights, years).withColumn("flight_id", F.col("record_id"))
+        self.flights.replace_exactly(years, _numbered(accepted, blocks) if self.renumber else accepted)
 
 
 def stage_year(
@@ -184,13 +256,38 @@ def stage_year(
         raise StagingError(f"No flights of {year} were staged: {refused[year]}.")
 
 
-def _flight_violations(deliveries: Deliveries) -> dict[int, list[str]]:
-    """For every year with flights, the rules that its listed flights break and how often."""
-    listed = ~F.greatest(*(role.unlisted for role in ROLES))
-    rules = flight_rules()
-    counts = (F.count_if(listed & broken).alias(rule) for rule, broken in rules.items())
-    years = deliveries.flagged_flights().groupBy("source_year").agg(*counts).collect()
-    return {
-        year.source_year: [f"{year[rule]} break {rule}" for rule in rules if year[rule]]
-        for year in years
-    }
+def append_to_year(spark: SparkSession, folder: str, year: int, flights: Source) -> None:
+    """Add a further table, Parquet path or CSV path to a staged year, or raise `StagingError`.
+
+    A file without record ids is numbered on from the year's highest.
+    """
+    area, of_year = StagingArea(spark, folder), F.col("source_year") == year
+    area.flights.require_layout()
+    next_id = area.flights.read().where(of_year).agg(F.max("record_id") + 1).first()[0] or 0
+    file = read_records(spark, flights, schemas.DELIVERED_FLIGHT, next_id, source_year=year)
+    if refused := area.append(file.where(of_year)):
+        raise StagingError(f"No flights were added to {year}: {refused[year]}.")
+
+
+def _check_lookups(deliveries: Deliveries) -> list[LookupCheck]:
+    faults = lookup_faults(deliveries).select(*LookupCheck._fields)
+    return [LookupCheck(*year) for year in sorted(faults.collect())]
+
+
+def _warn_of(refused: Mapping[int, str]) -> None:
+    for year, reason in sorted(refused.items()):
+        log.warning("No flights of %d were staged: %s.", year, reason)
+
+
+def _with_ids_of(stored: DataFrame, flights: DataFrame) -> DataFrame:
+    ids = ["source_year", "record_id"]
+    return split_by_overlap(stored, flights, ids)[0].join(flights, ids)
+
+
+def _accepted(flights: DataFrame, years: Collection[int]) -> DataFrame:
+    return in_staged_form(flights.where(F.col("source_year").isin(list(years))))
+
+
+def _numbered(flights: DataFrame, blocks: DataFrame | None) -> DataFrame:
+    placed = with_position(flights, "place", within="source_year", by="record_id", counted=blocks)
+    return placed.withColumn("flight_id", F.col("place") + 1)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.times import shaped_time
-from skymart.schemas import INT, LONG, layout
+from skymart.schemas import CANONICAL_COLUMNS, INT, LONG, layout
 from skymart.session import scratch_folder
 from skymart.sources.database import Database
 from skymart.sources.tables import literal_rows
 from skymart.staging.area import StagingArea
-from skymart.staging.deliveries import Deliveries
+from skymart.staging.deliveries import Deliveries, source_years
 from skymart.staging.resumable import ResumableLoad
 from skymart.staging.row_window import PARTIAL_LOAD, RowWindow
 from skymart.staging.rules import count_violations
@@ -44,6 +44,20 @@ def stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return area.flights.read()
 
 
+def append_staged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each year in three files with ids that run on: late rows, the first half, the rest."""
+    given, area = Deliveries.in_folder(spark, data_dir), _new_area(spark)
+    years = source_years(given.airlines, given.airports)
+    area.write_lookups(given, years, years)
+    is_late, in_first_half = F.col("year") < F.col("source_year"), F.col("month").between(1, 6)
+    file_no = F.when(is_late, 1).when(in_first_half, 2).otherwise(3)
+    for number in (1, 2, 3):
+        area.append(given.flights.where(file_no == number))
+    return area.flights.read().select(
+        "record_id", "source_year", file_no.alias("file_no"), "flight_id", *CANONICAL_COLUMNS
+    )
+
+
 def stage_row_window(
     spark: SparkSession, data_dir: str, window: RowWindow = PARTIAL_LOAD
 ) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.operators.ordering import id_ranges
-from skymart.schemas import DELIVERED_FLIGHT, INT, LONG, extended, layout
+from skymart.schemas import DELIVERED_FLIGHT, INT, LONG, TEXT, extended, layout
 from skymart.session import run_together
 from skymart.sources.tables import ParquetTable, table_path
-from skymart.staging.area import StagingArea
+from skymart.staging.area import StagingArea, StagingError
 from skymart.staging.deliveries import Deliveries
 from skymart.staging.rules import in_staged_form
 
-_PIECE = layout(piece=INT, first_id=LONG, last_id=LONG)
+_PIECE = layout(piece=INT, first_id=LONG, last_id=LONG, input=TEXT)
 
 
 class ResumableLoad:
@@ -24,6 +24,8 @@ class ResumableLoad:
     of the input. The ranges are stored before the first write, and a piece is marked only after its
     own partitions are in place. One that was written but not marked is replaced by the next run,
     never added twice. The lookups follow the last flights, so the warehouse cannot load a part.
+
+    The plan belongs to its input. If that has changed since, a run refuses rather than skip rows.
     """
 
     def __init__(
@@ -42,25 +44,32 @@ class ResumableLoad:
 
     def run(self, deliveries: Deliveries, max_commits: int | None = None) -> int:
         """Commit the outstanding pieces, or at most `max_commits` of them; return how many."""
-        _, planned, committed = run_together(
+        (flights, summary), _, planned, committed = run_together(
             self.spark,
+            lambda: _measure(deliveries),
             lambda: self.flights.create().require_layout(),
             lambda: self.planned.create().read().collect(),
             lambda: self.committed.create().read().collect(),
         )
-        plan = planned or self._plan(deliveries.flights)
+        if planned and planned[0].input != summary:
+            raise StagingError(
+                f"This load was planned for {planned[0].input}, but its input now has {summary}. "
+                "Stage the changed input into a new folder."
+            )
+        plan = planned or self._plan(deliveries.flights, flights, summary)
         chosen = sorted(set(plan) - set(committed))[:max_commits]
-        for piece, first_id, last_id in chosen:
+        for piece, first_id, last_id, _ in chosen:
             rows = deliveries.listed_flights().where(F.col("record_id").between(first_id, last_id))
             self.flights.replace_partitions(in_staged_form(rows).withColumn("piece", F.lit(piece)))
             if piece == len(plan) - 1:
                 self._store_lookups(deliveries)
-            self.committed.append_values([(piece, first_id, last_id)])
+            self.committed.append_values([(piece, first_id, last_id, summary)])
         return len(chosen)
 
-    def _plan(self, flights: DataFrame) -> list[tuple[int, int, int]]:
-        pieces = max(self.pieces, math.ceil(flights.count() / self.rows_per_piece))
-        plan = [(piece, *ids) for piece, ids in enumerate(id_ranges(flights, "record_id", pieces))]
+    def _plan(self, flights: DataFrame, count: int, summary: str) -> list[tuple]:
+        pieces = max(self.pieces, math.ceil(count / self.rows_per_piece))
+        ranges = id_ranges(flights, "record_id", pieces)
+        plan = [(piece, *ids, summary) for piece, ids in enumerate(ranges)]
         self.planned.append_values(plan)
         return plan
 
@@ -70,3 +79,16 @@ class ResumableLoad:
             lambda: self.area.airlines.replace_partitions(deliveries.airlines),
             lambda: self.area.airports.replace_partitions(deliveries.airports),
         )
+
+
+def _measure(deliveries: Deliveries) -> tuple[int, str]:
+    """The number of flights, and a text that changes with their ids or the listed codes."""
+    ids = deliveries.flights.agg(
+        F.count("*"), F.min("record_id"), F.max("record_id"), F.bit_xor(F.xxhash64("record_id"))
+    )
+    codes = deliveries.airlines.unionByName(deliveries.airports, allowMissingColumns=True).agg(
+        F.count("*"), F.sum(F.hash("source_year", "iata_code"))
+    )
+    (flights, lowest, highest, of_ids), (lookups, of_codes) = ids.first(), codes.first()
+    checksum = ((of_ids or 0) ^ (of_codes or 0)) % 2**64
+    return flights, f"{flights} flights ({lowest} to {highest}) and {lookups} codes ({checksum:x})"

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +11,7 @@ from skymart.staging.area import StagingArea, StagingError, stage_year
 from skymart.staging.deliveries import Deliveries
 from skymart.staging.resumable import ResumableLoad
 from skymart.staging.row_window import RowWindow
+from skymart.warehouse.load import load_years
 from tests.support import data_files, deliveries_of, flights_of, rows_of
 
 
@@ -116,6 +118,31 @@ def test_staging_again_replaces_a_year_unless_it_is_refused(spark, area):
     assert rows_of(area.flights.read(), "flight_id", "day") == [(1, 3)]
 
 
+@pytest.mark.parametrize(
+    ("flight", "airports"),
+    [({"tail_number": "x" * 21}, None), ({}, [(2015, "AAA", "Twice")] * 2)],
+    ids=["bad_flight", "bad_airports"],
+)
+def test_a_refused_year_keeps_the_lookups_of_its_flights(spark, area, tmp_path, flight, airports):
+    area.stage(deliveries_of(spark, [{}] * 3))
+    other = deliveries_of(spark, [{"airline": "BB", **flight}], [(2015, "BB", "Bee")], airports)
+    assert 2015 in area.stage(other)
+    area.stage_lookups(other)
+    audit = load_years(spark, area.folder, str(tmp_path / "warehouse"))
+    assert rows_of(audit, "status", "inserted", "skipped") == [("loaded", 3, 0)]
+
+
+def test_appending_changes_no_stored_file_and_refuses_staged_ids(spark, area):
+    given = deliveries_of(spark, [{}] * 4)
+    area.stage(replace(given, flights=given.flights.where("record_id IN (2, 4)")))
+    before = data_files(area.folder)
+    assert area.append(given.flights) == {2015: "some record ids are staged already"}
+    assert data_files(area.folder) == before
+    assert area.append(given.flights.where("record_id IN (1, 3)")) == {}
+    assert before.items() < data_files(area.folder).items()
+    assert rows_of(area.flights.read(), "flight_id", "record_id") == [(1, 2), (2, 4), (3, 1), (4, 3)]
+
+
 def test_every_flight_is_staged_or_quarantined_once(spark, area, folders):
     deliveries = Deliveries.in_folder(spark, folders["awkward"])
     for _ in range(2):
@@ -155,3 +182,13 @@ def test_a_larger_load_gets_more_pieces(spark, tmp_path):
     load = ResumableLoad(spark, str(tmp_path), rows_per_piece=10)
     load.run(deliveries_of(spark, [{}] * 61), max_commits=0)
     assert load.planned.read().count() == 7
+
+
+def test_a_backfill_refuses_input_that_has_changed(spark, tmp_path):
+    load, first = ResumableLoad(spark, str(tmp_path), pieces=1), deliveries_of(spark, [{}] * 9)
+    load.run(first)
+    with pytest.raises(StagingError, match="planned for 9 flights .* now has 18 flights"):
+        load.run(deliveries_of(spark, [{}] * 9 + [{"source_year": 2016}] * 9))
+    with pytest.raises(StagingError, match="new folder"):
+        load.run(deliveries_of(spark, [{}] * 9, [(2015, "BB", "Bee")]))
+    assert load.run(first) == 0
