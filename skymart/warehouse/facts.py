@@ -1,6 +1,6 @@
 """From staged flights to facts: resolving their codes and giving them ids."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skymart.functions.dates import date_key
 from skymart.functions.labels import is_set
 from skymart.functions.times import time_to_millis
+from skymart.operators.materialize import broadcast_if_small
 from skymart.operators.ordering import with_position
 from skymart.staging.deliveries import ROLES, Deliveries
 
@@ -16,8 +17,8 @@ FACT_KEYS = ["date_key", *(role.fact_key for role in ROLES)]
 
 _ALWAYS = -(2**31)
 
-# Record ids that spread wider than this within one year would use up the flight ids too fast.
-_WIDEST_ID_SPREAD = 2**48
+# Record ids that differ only in this many low bits lie in one block.
+BLOCK_BITS = 24
 
 
 def known_members(
@@ -100,54 +101,42 @@ def unresolved_flights(staged: Deliveries) -> DataFrame:
     )
 
 
-class IdBlock(NamedTuple):
-    """The flight ids set aside for one year: `size` of them, starting at `first_id`.
+def record_block() -> Column:
+    """The block of record ids that a flight lies in."""
+    return F.shiftright("record_id", BLOCK_BITS).alias("block")
 
-    A flight's id is normally its record_id moved into the block, which keeps file order, is the
-    same on every retry and needs no shuffle. `lowest_record_id` is None for a year whose record ids
-    are too widely spread for that; its flights are ranked instead.
-    """
+
+class IdRange(NamedTuple):
+    """The flight ids set aside for one load of one year."""
 
     source_year: int
     first_id: int
-    size: int
-    lowest_record_id: int | None
+    last_id: int
 
     @classmethod
-    def covering(
-        cls, source_year: int, first_id: int, flights: int, lowest: int, highest: int
-    ) -> "IdBlock":
-        """A block for that many flights, whose record ids run from `lowest` to `highest`."""
-        spread = highest - lowest + 1
-        free_ids = 2**63 - first_id
-        if flights > free_ids:
+    def after(cls, last_id: int, source_year: int, flights: int, blocks: int) -> "IdRange":
+        """The next free ids, for that many flights in that many blocks of record ids."""
+        size, free_ids = max(blocks, 1) << BLOCK_BITS, 2**63 - 1 - last_id
+        if size > free_ids:
             raise OverflowError(f"Only {free_ids} flight ids are left for {flights} flights.")
-        if spread > min(_WIDEST_ID_SPREAD, free_ids):
-            return cls(source_year, first_id, flights, None)
-        return cls(source_year, first_id, spread, lowest)
+        return cls(source_year, last_id + 1, last_id + size)
 
-    @property
-    def last_id(self) -> int:
-        """The highest id in the block."""
-        return self.first_id + self.size - 1
 
+def first_ids(blocks: DataFrame, ranges: Collection[IdRange]) -> DataFrame:
+    """Lay each year's occupied blocks side by side in its range, and give each its `first_id`."""
+    year = F.col("source_year")
+    start = F.coalesce(*(F.when(year == own.source_year, own.first_id) for own in ranges), F.lit(0))
+    occupied = blocks.select(year, "block").distinct()
+    placed = with_position(occupied, "place", within="source_year", by="block")
+    first_id = (start + F.shiftleft("place", BLOCK_BITS)).alias("first_id")
+    return broadcast_if_small(placed.select(year, "block", first_id))
 
-def with_flight_ids(flights: DataFrame, blocks: Sequence[IdBlock]) -> DataFrame:
-    """The flights of the blocks' years, each with a flight_id from its year's block."""
 
-    def per_year(field: str) -> Column:
-        year = F.col("source_year")
-        values = (F.when(year == block.source_year, getattr(block, field)) for block in blocks)
-        return F.coalesce(*values).cast("long")
+def with_flight_ids(flights: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each flight the `first_id` of its block plus the low bits of its record_id.
 
-    ranked_years = [block.source_year for block in blocks if block.lowest_record_id is None]
-    is_ranked = F.col("source_year").isin(ranked_years)
-    placed = flights.where(~is_ranked).withColumn(
-        "place", F.col("record_id") - per_year("lowest_record_id")
-    )
-    if ranked_years:
-        ranked = with_position(
-            flights.where(is_ranked), "place", within="source_year", by="record_id"
-        )
-        placed = placed.unionByName(ranked)
-    return placed.withColumn("flight_id", per_year("first_id") + F.col("place")).drop("place")
+    That keeps file order and is the same on every retry, however widely the record ids are spread.
+    """
+    flight_id = F.col("first_id") + F.col("record_id").bitwiseAND(2**BLOCK_BITS - 1)
+    placed = flights.select("*", record_block()).join(blocks, ["source_year", "block"])
+    return placed.withColumn("flight_id", flight_id).drop("block", "first_id")

@@ -1,6 +1,6 @@
 """The tables of a warehouse folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -11,19 +11,29 @@ from pyspark.sql.types import StructType
 from skymart import schemas
 from skymart.session import run_together
 from skymart.sources.tables import ParquetTable, table_path
-from skymart.warehouse.facts import IdBlock
+from skymart.warehouse.facts import IdRange
 from skymart.warehouse.star import Star
 
 # A load logs each year twice: when it sets flight ids aside, and again once the facts are stored.
+# If the load is an append, `appends_from` is the first id that any attempt at it has set aside.
 LOAD_LOG = schemas.layout(
-    source_year=schemas.INT, last_flight_id=schemas.LONG, finished=schemas.BOOLEAN
+    source_year=schemas.INT,
+    last_flight_id=schemas.LONG,
+    finished=schemas.BOOLEAN,
+    appends_from=schemas.LONG,
 )
 
 
 class Progress(NamedTuple):
-    """The years whose load has finished, and the highest flight id used or set aside."""
+    """What earlier loads have done.
+
+    A year is finished if its latest load has finished, and settled if any has. `open_appends` has
+    the years whose latest load is an unfinished append, with the first id of that.
+    """
 
     finished_years: set[int]
+    settled_years: set[int]
+    open_appends: dict[int, int]
     last_flight_id: int
 
 
@@ -68,9 +78,11 @@ class Warehouse:
         """How many facts each source_year has. This reads file footers only."""
         return dict(self.facts.read().groupBy("source_year").count().collect())
 
-    def log_load(self, blocks: Iterable[IdBlock], finished: bool) -> None:
-        """Record that the load of the blocks' years has begun, or that it has finished."""
-        entries = ((block.source_year, block.last_id, finished) for block in blocks)
+    def log_load(
+        self, ranges: Iterable[IdRange], appends: Mapping[int, int], finished: bool
+    ) -> None:
+        """Record that the load of the ranges' years has begun, or that it has finished."""
+        entries = ((year, last_id, finished, appends.get(year)) for year, _, last_id in ranges)
         self.load_log.append_values(entries)
 
     def progress(self) -> Progress:
@@ -78,6 +90,14 @@ class Warehouse:
         entries = self.load_log.read().collect()
         if not entries:
             highest = self.facts.read().agg(F.greatest(F.max("flight_id"), F.lit(0))).first()[0]
-            return Progress(set(), highest)
-        finished = {entry.source_year for entry in entries if entry.finished}
-        return Progress(finished, max(entry.last_flight_id for entry in entries))
+            return Progress(set(), set(), {}, highest)
+        # Every attempt sets new ids aside, so the ids put the entries in order.
+        entries.sort(key=lambda entry: (entry.last_flight_id, entry.finished))
+        latest = {entry.source_year: entry for entry in entries}
+        unfinished = {year: entry for year, entry in latest.items() if not entry.finished}
+        return Progress(
+            finished_years=latest.keys() - unfinished.keys(),
+            settled_years={entry.source_year for entry in entries if entry.finished},
+            open_appends={y: own.appends_from for y, own in unfinished.items() if own.appends_from},
+            last_flight_id=entries[-1].last_flight_id,
+        )

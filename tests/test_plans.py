@@ -3,12 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skymart.catalog import named_queries
 from skymart.operators.materialize import BROADCAST_LIMIT_SETTING
 from skymart.quality.records import repeated_records
+from skymart.sources.csv_lines import CsvLines
+from skymart.sources.tables import read_table
 from skymart.staging.deliveries import Deliveries
-from skymart.warehouse.facts import IdBlock, known_members, to_facts, with_flight_ids
+from skymart.warehouse.facts import (
+    IdRange,
+    first_ids,
+    known_members,
+    record_block,
+    to_facts,
+    with_flight_ids,
+)
 from skymart.warehouse.star import Star
 from tests.support import assert_same_rows, flights_of, rows_of
 
@@ -47,11 +57,29 @@ def test_cleaning_and_parsing_shuffle_no_rows(spark, folders, plan_of, name):
 def test_facts_are_keyed_and_numbered_without_a_shuffle(spark, folders, plan_of):
     star = Star.read(spark, folders["small"])
     flights = Deliveries.in_folder(spark, folders["small"]).flights
-    numbered = with_flight_ids(flights, [IdBlock(2015, 1, 2**40, 0)])
+    blocks = first_ids(flights.select("source_year", record_block()), [IdRange(2015, 1, 2**40)])
+    numbered = with_flight_ids(flights, blocks)
     facts = to_facts(numbered, known_members(star.airlines), known_members(star.airports))
     assert "ShuffleQueryStage" not in plan_of(facts)
 
 
+def test_staging_scans_its_flights_twice(spark, folders, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, *arguments):
+        written.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    QUERIES["stage_flights"](spark, folders["small"])
+    assert "".join(written).count("Relation [record_id") == 2
+
+
+def test_the_search_for_headers_sorts_no_data_lines(spark, folders, plan_of):
+    plan = plan_of(CsvLines(read_table(spark, folders["small"], "csv_lines")).check_headers())
+    assert "Sort" not in plan[plan.index("BroadcastHashJoin") :]
+
+
 def test_a_running_maximum_has_no_window_over_a_whole_year(spark, folders, plan_of):
     plan = plan_of(QUERIES["late_records"](spark, folders["medium"]))
     over_rows = re.findall(r"windowspecdefinition\(([^(]*), record_id", plan)

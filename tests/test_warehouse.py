@@ -157,6 +157,40 @@ def test_a_resumed_load_skips_finished_years_and_reuses_keys(warehouse, two_year
     assert rows_of(warehouse.airlines.read()) == airlines
 
 
+def test_an_interrupted_reload_is_resumed(spark, warehouse):
+    load_deliveries(deliveries_of(spark, [{}] * 3), warehouse)
+    again = deliveries_of(spark, [{}] * 5)
+    Load(again, warehouse, warehouse.progress()).store_dimensions()
+    audit = load_deliveries(again, warehouse, mode=Mode.RESUME)
+    assert rows_of(audit, "inserted", "total_facts") == [(5, 5)]
+    assert load_deliveries(again, warehouse, mode=Mode.RESUME).isEmpty()
+
+
+@pytest.mark.parametrize("committed", [0, 2, 5])
+def test_an_interrupted_append_is_resumed_as_an_append(spark, warehouse, committed):
+    load_deliveries(deliveries_of(spark, [{"day": 1}] * 3), warehouse)
+    more = deliveries_of(spark, [{"day": 2}] * 5)
+    stopped = Load(more, warehouse, warehouse.progress(), mode=Mode.APPEND)
+    stopped.store_dimensions()
+    stopped.staged = replace(more, flights=more.flights.where(F.col("record_id") <= committed))
+    stopped.store_facts()
+    Load(more, warehouse, warehouse.progress(), mode=Mode.RESUME).store_dimensions()
+
+    audit = load_deliveries(more, warehouse, mode=Mode.RESUME)
+    assert rows_of(audit, "inserted", "skipped", "total_facts") == [(5, 0, 8)]
+    facts = rows_of(warehouse.facts.read(), "flight_id", "date_key", "record_id")
+    expected = [(20150101, n) for n in (1, 2, 3)] + [(20150102, n) for n in range(1, 6)]
+    assert [fact[1:] for fact in facts] == expected and len({fact[0] for fact in facts}) == 8
+
+
+def test_flight_ids_follow_one_rule_however_record_ids_are_spread(spark, warehouse):
+    given, ids = deliveries_of(spark, [{}] * 5), [-(2**63), -1, 0, 7, 2**63 - 1]
+    record_id = F.lit(ids)[F.col("record_id").cast("int") - 1]
+    load_deliveries(replace(given, flights=given.flights.withColumn("record_id", record_id)), warehouse)
+    flight_ids = [1, 2 * 2**24, 2 * 2**24 + 1, 2 * 2**24 + 8, 4 * 2**24]
+    assert rows_of(warehouse.facts.read(), "record_id", "flight_id") == [*zip(ids, flight_ids, strict=True)]
+
+
 def test_members_of_an_unfinished_later_year_stay_unknown_on_resuming(warehouse, two_years):
     with patch.object(Load, "store_facts", side_effect=OSError), pytest.raises(OSError):
         load_deliveries(two_years, warehouse)
@@ -191,7 +225,7 @@ def test_facts_in_another_layout_are_not_loaded_over(spark, folders, tmp_path, t
 
 
 def test_running_out_of_flight_ids_is_an_error(warehouse, two_years):
-    warehouse.load_log.append_values([(2014, 2**63 - 2, True)])
+    warehouse.load_log.append_values([(2014, 2**63 - 2, True, None)])
     with pytest.raises(OverflowError, match="Only 1 flight ids are left for 2 flights"):
         load_deliveries(two_years, warehouse)
 
