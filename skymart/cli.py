@@ -13,17 +13,18 @@ from skymart.catalog import ParameterError, Query, named_queries, parameters_of,
 from skymart.cleaning import jobs
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.operators.columns import MissingColumnsError
-from skymart.plans.end_to_end import RawInputs, run_all_reports
+from skymart.plans.end_to_end import LAYOUTS, Run, YearInputs
 from skymart.reports.publish import publish
 from skymart.session import build_session
 from skymart.sources.csv_lines import CsvLines
+from skymart.sources.csv_pieces import BrokenCsvError
 from skymart.sources.database import URL_SETTING, Database, DatabaseError
 from skymart.sources.tables import LayoutError, table_path
-from skymart.staging.area import StagingError, stage_year
+from skymart.staging.area import StagingError, append_to_year, stage_year
 from skymart.staging.deliveries import Deliveries
 from skymart.staging.resumable import ResumableLoad
 from skymart.staging.row_window import RowWindow
-from skymart.streaming.sinks import StreamRun
+from skymart.streaming.sinks import DEFAULT_STATE_PARTITIONS, StreamRun
 from skymart.streaming.watch import RECIPES, MissingTablesError, watch
 from skymart.warehouse.from_databases import load_databases
 from skymart.warehouse.load import IncompleteLoadError, Mode, load_years, require_complete
@@ -38,6 +39,7 @@ _SHOWN_ROWS = 50
 # Errors that lie in the arguments or the data, and so need a message rather than a traceback.
 _REFUSALS = (
     AnalysisException,
+    BrokenCsvError,
     DatabaseError,
     FileExistsError,
     IncompleteLoadError,
@@ -95,6 +97,11 @@ def _stage(spark: SparkSession, options: Namespace) -> None:
     stage_year(spark, options.staging, options.year, *inputs, window, **handling)
 
 
+def _append(spark: SparkSession, options: Namespace) -> None:
+    """Add a further flight file to a staged year, with flight ids that run on."""
+    append_to_year(spark, options.staging, options.year, options.flights)
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Stage the listed flights of many years in pieces. Run it again to resume after a stop."""
     ResumableLoad(spark, options.staging).run(Deliveries.in_folder(spark, options.tables))
@@ -122,15 +129,20 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Clean, stage, load and report on three feeds in one go."""
-    feeds = (options.feed_2015, options.feed_2022, options.feed_2023)
-    inputs = RawInputs(*feeds, options.airlines, options.airports, options.carriers)
-    run_all_reports(spark, inputs, options.output, options.seed).show(truncate=False)
+    """Clean, stage, load and report on any list of years in one go."""
+    if not all(year.isdecimal() for year, *_ in options.year):
+        raise ParameterError("Each --year must begin with the number of the year.")
+    layouts = dict(options.layout)
+    if not set(layouts.values()) <= set(LAYOUTS):
+        raise ParameterError(f"A layout is one of {LAYOUTS}.")
+    years = [YearInputs(int(year), *files, layouts.get(int(year))) for year, *files in options.year]
+    run = Run(spark, options.output, options.carriers, options.seed)
+    run.all_reports(years).show(truncate=False)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    run = StreamRun(options.progress, options.interval)
+    run = StreamRun(options.progress, options.interval, options.state_partitions)
     job = (options.job, options.inbox, options.output)
     watch(spark, *job, run, options.tables, options.files_per_batch).awaitTermination()
 
@@ -171,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     clean = command("clean", _clean, "feed", "output")
-    clean.add_argument("--layout", type=int, choices=(2015, 2022, 2023), required=True)
+    clean.add_argument("--layout", type=int, choices=LAYOUTS, required=True)
     clean.add_argument(
         "--keep-order",
         action=argparse.BooleanOptionalAction,
@@ -182,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     command("scan", _scan, "folder", "output")
 
     stage = command("stage", _stage, "flights", "airlines", "airports", "staging")
-    stage.add_argument("--year", type=int, required=True)
+    for stages in (stage, command("append", _append, "flights", "staging")):
+        stages.add_argument("--year", type=int, required=True)
     stage.add_argument("--max-rows", type=int, help="read only this many rows of the flight file")
     stage.add_argument(
         "--exclude", type=int, nargs=2, metavar=("FIRST", "LAST"), help="0-based rows to skip"
@@ -208,8 +221,24 @@ def _parser() -> argparse.ArgumentParser:
         loads.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.REPLACE)
     command("report", _report, "warehouse", "output")
 
-    feeds = ("feed_2015", "feed_2022", "feed_2023")
-    run = command("run", _run, *feeds, "airlines", "airports", "output")
+    run = command("run", _run, "output")
+    run.add_argument(
+        "--year",
+        nargs=4,
+        action="append",
+        required=True,
+        metavar=("YEAR", "FEED", "AIRLINES", "AIRPORTS"),
+        help="a year with its files; give one for each year, in the order to load them",
+    )
+    run.add_argument(
+        "--layout",
+        type=int,
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("YEAR", "LAYOUT"),
+        help="default: the year's own layout if it has one, else that of 2022",
+    )
     for cleans in (clean, run):
         cleans.add_argument("--carriers", help="table of airline_name and iata_code for 2023")
         cleans.add_argument("--seed", type=int, default=DEFAULT_SEED, help="for invented values")
@@ -221,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help="folder of the lookups or the warehouse that it reads")
     stream.add_argument("--interval", help="such as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    stream.add_argument("--state-partitions", type=int, default=DEFAULT_STATE_PARTITIONS)
 
     queries = named_queries()
     query = command("query", _query, "tables")

@@ -1,101 +1,196 @@
-"""The whole flow: clean three feeds, stage them, load the warehouse and report.
+"""The whole flow for any list of years: clean the feeds, stage them, load the warehouse and report.
 
-A run keeps its work in one folder, under cleaned, staging, warehouse and reports. Flights are not
-renumbered in staging, so neither that nor the load has to shuffle them.
+A run keeps its work in one folder, under cleaned, staging, warehouse and reports, and accounts for
+every year in the table audit. Flights get their ids as they are staged, so none is shuffled.
 """
 
-from dataclasses import dataclass, fields
-from functools import partial
+import logging
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skymart.cleaning import feeds, jobs
+from skymart.cleaning import feeds
 from skymart.functions.draws import DEFAULT_SEED
+from skymart.operators.columns import MissingColumnsError
 from skymart.reports.publish import publish
 from skymart.reports.standard import Reports
-from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, CLEANED_FLIGHT
-from skymart.session import run_together
-from skymart.sources.files import read_input, read_records, read_written_csv
-from skymart.sources.positions import with_file_position
-from skymart.sources.tables import table_path
+from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, INT, LONG, TEXT, layout
+from skymart.session import SPARK_ERRORS, headline, run_together
+from skymart.sources.csv_pieces import BrokenCsvError
+from skymart.sources.files import Source, read_input, read_records, read_written_csv, write_csv
+from skymart.sources.tables import ParquetTable, literal_rows, table_path
 from skymart.staging.area import StagingArea
 from skymart.staging.deliveries import Deliveries
+from skymart.warehouse.dimensions import merge_members
 from skymart.warehouse.load import load_deliveries, require_complete
 from skymart.warehouse.star import Star
 from skymart.warehouse.store import Warehouse
 
-FEED_YEARS = (2015, 2022, 2023)
+log = logging.getLogger(__name__)
+
+LAYOUTS = (2015, 2022, 2023)
+
+_COUNTS = ("cleaned", "staged", "facts", "new_dates", "new_airlines", "new_airports")
+RUN_AUDIT = layout(source_year=INT, status=TEXT, **dict.fromkeys(_COUNTS, LONG), error=TEXT)
 
 
 @dataclass(frozen=True)
-class RawInputs:
-    """Paths of the inputs, each Parquet or CSV. The two lookups have a source_year column."""
+class YearInputs:
+    """A year's feed and lookups. Of a lookup with a source_year column, that year's rows are used.
 
-    feed_2015: str
-    feed_2022: str
-    feed_2023: str
-    airlines: str
-    airports: str
-    carrier_names: str | None = None
+    The feed has the `layout` of its year if there is one, and else that of 2022, which is canonical.
+    """
+
+    year: int
+    feed: Source
+    airlines: Source
+    airports: Source
+    layout: int | None = None
 
     @classmethod
-    def in_folder(cls, folder: str) -> "RawInputs":
-        """The tables of these names in one folder."""
-        return cls(*(table_path(folder, field.name) for field in fields(cls)))
-
-
-def run_route_delays(
-    spark: SparkSession, inputs: RawInputs, folder: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Clean the feeds straight into staging, load the warehouse and report delays per route."""
-    feed_2015, feed_2022, feed_2023 = run_together(
-        spark,
-        partial(read_records, spark, inputs.feed_2015, feeds.NEEDED_2015),
-        partial(read_records, spark, inputs.feed_2022, CLEANED_FLIGHT),
-        partial(read_records, spark, inputs.feed_2023, feeds.NEEDED_2023),
-    )
-    carriers = read_input(spark, inputs.carrier_names) if inputs.carrier_names else None
-    cleaned = [
-        feeds.conform_2015(feed_2015, seed),
-        feeds.conform_2022(feed_2022, keep=("row_id",)),
-        feeds.conform_2023(feed_2023, carriers, seed),
-    ]
-    return Reports.of(_stage_and_load(spark, cleaned, inputs, folder)).route_avg_delay()
-
-
-def run_all_reports(
-    spark: SparkSession, inputs: RawInputs, folder: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Write cleaned CSV files, stage those, load the warehouse and publish all eight reports.
-
-    Returns the name and row count of each stored report.
-    """
-    files = {year: f"{folder}/cleaned/{year}" for year in FEED_YEARS}
-    carriers = inputs.carrier_names
-    cleaners = (
-        partial(jobs.clean_2015_feed, spark, inputs.feed_2015, files[2015], seed),
-        partial(jobs.clean_2022_feed, spark, inputs.feed_2022, files[2022]),
-        partial(jobs.clean_2023_feed, spark, inputs.feed_2023, files[2023], carriers, seed),
-    )
-    run_together(spark, *(partial(clean, keep_order=False) for clean in cleaners))
-    scans = (read_written_csv(spark, path, CANONICAL) for path in files.values())
-    cleaned = run_together(spark, *(partial(with_file_position, scan, "row_id") for scan in scans))
-    return publish(_stage_and_load(spark, cleaned, inputs, folder), f"{folder}/reports")
-
-
-def _stage_and_load(
-    spark: SparkSession, cleaned: list[DataFrame], inputs: RawInputs, folder: str
-) -> Star:
-    """Only the codes are checked here, so one over-long value does not cost a whole year."""
-    by_year = dict(zip(FEED_YEARS, cleaned, strict=True))
-    flights = feeds.union_years(by_year, ("row_id", *CANONICAL_COLUMNS))
-    flights = flights.withColumnRenamed("row_id", "record_id")
-    deliveries, area, warehouse = run_together(
-        spark,
-        partial(Deliveries.read, spark, flights, inputs.airlines, inputs.airports),
-        StagingArea(spark, f"{folder}/staging", renumber=False).create,
-        Warehouse(spark, f"{folder}/warehouse").create,
-    )
-    area.stage_unchecked(deliveries, FEED_YEARS)
-    require_complete(load_deliveries(area.extract(), warehouse, FEED_YEARS, require_lookups=False))
-    return warehouse.star()
+    def in_folder(cls, folder: str, year: int) -> "YearInputs":
+        """The tables feed_YEAR, airlines and airports of a folder."""
+        names = (f"feed_{year}", "airlines", "airports")
+        return cls(year, *(table_path(folder, name) for name in names))
+
+
+class Run:
+    """The steps of the flow in one folder. With `keep_cleaned`, staging reads the cleaned CSV files."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        carriers: Source | None = None,
+        seed: int = DEFAULT_SEED,
+        keep_cleaned: bool = True,
+    ) -> None:
+        self.spark = spark
+        self.folder = folder
+        self.carriers = carriers
+        self.seed = seed
+        self.keep_cleaned = keep_cleaned
+        self.area = StagingArea(spark, f"{folder}/staging", renumber=False)
+        self.warehouse = Warehouse(spark, f"{folder}/warehouse")
+        self.audit = ParquetTable(spark, table_path(folder, "audit"), RUN_AUDIT)
+
+    def load(self, years: Sequence[YearInputs]) -> DataFrame:
+        """Clean, stage and load the years in the order given, and return a `RUN_AUDIT` row for each.
+
+        A year whose inputs cannot be read, or that has no feed rows, airlines or airports, fails
+        and adds nothing; the others still load. Only the codes of a flight are checked, so one
+        over-long value does not cost a whole year.
+        """
+        return self._load(years, *self._stage(years))
+
+    def all_reports(self, years: Sequence[YearInputs]) -> DataFrame:
+        """Load the years and publish all eight reports; return the name and row count of each.
+
+        Raises `IncompleteLoadError` instead of publishing if a year failed.
+        """
+        require_complete(self.load(years))
+        return publish(self.warehouse.star(), f"{self.folder}/reports")
+
+    def route_delays(self, years: Sequence[YearInputs]) -> DataFrame:
+        """Load the years and report delays per route over those that did not fail.
+
+        An airport is named by the earliest year that lists it, even if that year fails.
+        """
+        cleaned, errors = self._stage(years)
+        merge_members(self.warehouse.airports, self.area.airports.read())
+        self._load(years, cleaned, errors)
+        return Reports.of(self.warehouse.star()).route_avg_delay()
+
+    def _clean(self, inputs: YearInputs) -> DataFrame:
+        spark, feed_layout = self.spark, inputs.layout or inputs.year
+        if feed_layout == 2015:
+            feed = read_records(spark, inputs.feed, feeds.NEEDED_2015)
+            records = feeds.conform_2015(feed, self.seed)
+        elif feed_layout == 2023:
+            feed = read_records(spark, inputs.feed, feeds.NEEDED_2023)
+            carriers = None if self.carriers is None else read_input(spark, self.carriers)
+            records = feeds.conform_2023(feed, carriers, self.seed)
+        else:
+            records = feeds.conform_2022(read_input(spark, inputs.feed, keep_markers=True))
+        records = records.select(*CANONICAL_COLUMNS)
+        if not self.keep_cleaned:
+            return records
+        path = f"{self.folder}/cleaned/{inputs.year}"
+        write_csv(records, path)
+        return read_written_csv(spark, path, CANONICAL)
+
+    def _stage(self, years: Sequence[YearInputs]) -> tuple[dict[int, int], dict[int, str]]:
+        """Returns the number of cleaned rows of each year that was read, and the others' errors."""
+        if len({inputs.year for inputs in years}) < len(years):
+            raise ValueError("A run takes each year only once.")
+        cleaned, errors = {}, {}
+
+        def deliver(inputs: YearInputs) -> Deliveries:
+            try:
+                flights = self._clean(inputs).withColumn("record_id", F.lit(None))
+                lookups = (inputs.airlines, inputs.airports)
+                delivery = Deliveries.read(self.spark, flights, *lookups, inputs.year)
+                cleaned[inputs.year] = flights.count()
+                return delivery
+            except (BrokenCsvError, MissingColumnsError, *SPARK_ERRORS) as error:
+                errors[inputs.year] = headline(error)
+                return Deliveries.empty(self.spark)
+
+        steps = (self.area.create, self.warehouse.create, *(partial(deliver, own) for own in years))
+        delivered = run_together(self.spark, *steps)[2:]
+        together = reduce(Deliveries.union, delivered, Deliveries.empty(self.spark))
+        self.area.stage_unchecked(together, cleaned)
+        errors |= {year: "the feed has no rows" for year, rows in cleaned.items() if not rows}
+        for year, error in errors.items():
+            log.warning("The run leaves out %d: %s", year, error)
+        return cleaned, errors
+
+    def _load(
+        self, years: Sequence[YearInputs], cleaned: dict[int, int], errors: dict[int, str]
+    ) -> DataFrame:
+        before, loads = self.warehouse.star(), {}
+        for stretch in _ascending([own.year for own in years if own.year not in errors]):
+            audit = load_deliveries(self.area.extract(), self.warehouse, stretch)
+            loads |= {row.source_year: row for row in audit.collect()}
+        errors = errors | {year: load.error for year, load in loads.items() if load.error}
+        added = _members_added(before, self.warehouse.star(), [y for y in loads if y not in errors])
+
+        def account(year: int) -> tuple:
+            if year in errors:
+                return year, "failed", *[0] * len(_COUNTS), errors[year]
+            members = (added[year, name] for name in ("dates", "airlines", "airports"))
+            rows = cleaned[year], loads[year].staged, loads[year].inserted
+            return year, "loaded", *rows, *members, None
+
+        accounts = literal_rows(self.spark, (account(own.year) for own in years), RUN_AUDIT)
+        self.audit.overwrite(accounts.coalesce(1))
+        return accounts
+
+
+def _ascending(years: Sequence[int]) -> Iterator[Sequence[int]]:
+    """The list cut wherever it descends, as years that load together do so in ascending order."""
+    first = 0
+    for end in range(1, len(years) + 1):
+        if end == len(years) or years[end] < years[end - 1]:
+            yield years[first:end]
+            first = end
+
+
+def _members_added(before: Star, after: Star, loaded: list[int]) -> Counter:
+    """By year and dimension, the members that are new. A date belongs to its first loaded year."""
+    order = F.lit(loaded).cast("array<int>")
+    turn = F.array_position(order, F.col("source_year"))
+    dates = after.facts.where(F.col("source_year").isin(loaded)).groupBy("date_key")
+    dates = dates.agg(F.min_by("source_year", turn).alias("added_year"))
+    new = {
+        "dates": dates.join(before.dates, "date_key", "left_anti"),
+        "airlines": after.airlines.join(before.airlines, "iata_code", "left_anti"),
+        "airports": after.airports.join(before.airports, "iata_code", "left_anti"),
+    }
+    tagged = (rows.select("added_year", F.lit(name).alias("kind")) for name, rows in new.items())
+    counts = reduce(DataFrame.union, tagged).groupBy("added_year", "kind").count()
+    return Counter({(year, name): count for year, name, count in counts.collect()})

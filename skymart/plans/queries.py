@@ -1,11 +1,27 @@
-"""The end-to-end run over a folder of tables. Its work is kept in the shared scratch folder."""
+"""The end-to-end runs over a folder of tables. Their work is kept in the shared scratch folder."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.plans.end_to_end import RawInputs, run_route_delays
+from skymart.plans.end_to_end import LAYOUTS, Run, YearInputs
 from skymart.session import scratch_folder
+from skymart.sources.tables import table_path
+
+
+def _new_run(spark: SparkSession, data_dir: str) -> Run:
+    carriers = table_path(data_dir, "carrier_names")
+    return Run(spark, scratch_folder(spark, "run"), carriers, keep_cleaned=False)
 
 
 def feeds_to_route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take three raw feeds through staging and the star schema to the route delay report."""
-    return run_route_delays(spark, RawInputs.in_folder(data_dir), scratch_folder(spark, "run"))
+    inputs = [YearInputs.in_folder(data_dir, year) for year in LAYOUTS]
+    return _new_run(spark, data_dir).route_delays(inputs)
+
+
+def run_listed_years(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = (2015, 2019, 2022, 2023)
+) -> DataFrame:
+    """Clean, stage and load a list of years, and account for each, also if it has no inputs."""
+    return _new_run(spark, data_dir).load([YearInputs.in_folder(data_dir, year) for year in years])

@@ -35,14 +35,15 @@ def raw(spark, folders, tmp_path_factory):
 @pytest.fixture(scope="module")
 def whole_run(raw, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
-    inputs = (raw / name for name in INPUTS)
-    assert skymart("run", *inputs, folder, "--carriers", raw / "carrier_names") == 0
+    lookups = raw / "airlines", raw / "airports"
+    years = (part for year in YEARS for part in ("--year", year, raw / f"feed_{year}", *lookups))
+    assert skymart("run", folder, *years, "--carriers", raw / "carrier_names") == 0
     return folder
 
 
 def test_a_run_from_csv_equals_one_from_tables(spark, folders, whole_run):
     steps = {path.name for path in whole_run.iterdir()}
-    assert steps == {"cleaned", "staging", "warehouse", "reports"}
+    assert steps == {"cleaned", "staging", "warehouse", "reports", "audit.parquet"}
     stored = rows_of(read_table(spark, f"{whole_run}/reports", "route_avg_delay"))
     assert stored and stored == rows_of(feeds_to_route_delays(spark, folders["medium"]))
 
