@@ -9,7 +9,6 @@ from skymart.functions.dates import flight_date
 from skymart.operators.materialize import materialize
 
 HORIZON_DAYS = 28
-_HISTORY_WEEKS = 52
 
 # Only half of a weekday pattern is believed if it rests on this few weeks, or on weeks this thin.
 _WEEKS_TO_HALF_TRUST = 4
@@ -20,16 +19,16 @@ def forecast_departures(flights: DataFrame, cut_off: datetime.date) -> DataFrame
     """The `forecast` and `actual` departures from `cut_off` on, for each recently active origin.
 
     The forecast is the airport's daily mean over the four weeks before, times the whole network's
-    factor for that weekday. Nothing dated from the cut-off on goes into it.
+    factor for that weekday, which every earlier week goes into. Nothing from the cut-off on does.
     """
     offset = F.col("offset")
     days = materialize(
-        flights.where(F.col("year").between(cut_off.year - 1, cut_off.year + 1))
+        flights.where(F.col("year") <= cut_off.year + 1)
         .groupBy("origin_airport", "year", "month", "day")
         .count()
         .withColumn("offset", F.datediff(flight_date(), F.lit(cut_off)))
         .select("origin_airport", "offset", "count")
-        .where(offset.between(-7 * _HISTORY_WEEKS, HORIZON_DAYS - 1))
+        .where(offset < HORIZON_DAYS)
         .dropna()
     )
     factor = F.get(F.lit(_weekday_factors(days.where(offset < 0))), offset % 7)
@@ -51,7 +50,8 @@ def forecast_departures(flights: DataFrame, cut_off: datetime.date) -> DataFrame
 def _weekday_factors(history: DataFrame) -> list[float]:
     """Seven factors with a mean of 1, starting at the cut-off's weekday.
 
-    Each comes from the weekday's median share of its week, which one freak day cannot move.
+    Each comes from the weekday's median share of its week, which one freak day cannot move. A week
+    counts by its flights, so that stray dates do not outvote the delivered years.
     """
     offset = F.col("offset")
     weekdays = [f"weekday_{place}" for place in range(7)]
@@ -60,8 +60,8 @@ def _weekday_factors(history: DataFrame) -> list[float]:
         for place, name in enumerate(weekdays)
     )
     by_week = history.groupBy(F.floor(offset / 7)).agg(F.sum("count").alias("flights"), *shares)
-    typical = by_week.fillna(0, weekdays).agg(F.count("*"), *map(F.median, ["flights", *weekdays]))
-    weeks, flights, *medians = typical.first()
+    typical = (F.percentile(name, 0.5, F.col("flights")) for name in ("flights", *weekdays))
+    weeks, flights, *medians = by_week.fillna(0, weekdays).agg(F.count("*"), *typical).first()
     if not any(medians):
         return [1.0] * 7
     trust = weeks / (weeks + _WEEKS_TO_HALF_TRUST)
