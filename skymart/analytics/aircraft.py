@@ -14,6 +14,9 @@ from skymart.operators.versions import last_per_key
 
 _AIRCRAFT_DAY = ["tail_number", "year", "month", "day"]
 
+# What deliveries put in place of a tail number that they do not know.
+PLACEHOLDER_TAILS = ("", "0", "NAN", "UNKNOWN")
+
 
 def flown_legs(flights: DataFrame) -> DataFrame:
     """The flights that name an aircraft and are not marked as cancelled."""
@@ -66,11 +69,12 @@ def broken_rotations(flights: DataFrame) -> DataFrame:
     """The legs that leave from another airport than their aircraft last landed at that day.
 
     The aircraft must have got there somehow, so either the delivery lacks a flight or one of the
-    two records has a wrong code or tail number. A null airport proves nothing.
+    two records has a wrong code or tail number. A null airport proves nothing, and neither does a
+    placeholder tail, which many aircraft share.
     """
     day = _through_the_day()
     return (
-        _timed_legs(flights)
+        _timed_legs(flights.where(~F.upper(F.trim("tail_number")).isin(*PLACEHOLDER_TAILS)))
         .select(
             "record_id",
             F.lag("record_id").over(day).alias("previous_record_id"),

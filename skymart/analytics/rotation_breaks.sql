@@ -2,7 +2,7 @@
 WITH legs AS (
     SELECT *
     FROM flights
-    WHERE coalesce(cancelled, 0) = 0 AND tail_number IS NOT NULL
+    WHERE coalesce(cancelled, 0) = 0 AND upper(trim(tail_number)) NOT IN ('', '0', 'NAN', 'UNKNOWN')
         AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
         AND regexp_full_match(departure_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
     QUALIFY record_id = max(record_id) OVER (
