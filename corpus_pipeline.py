@@ -43,7 +43,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` as little-endian 32-bit integers, `n_tokens`, and whether they are `lossless`.
+    """Add `token_ids` as little-endian 32-bit integers, `n_tokens` and `lossless`.
 
     Columns of those names are replaced.
     """

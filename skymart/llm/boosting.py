@@ -24,7 +24,7 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Tree `t` asks at level `d` whether the integer feature `features[t, d]` is over `cuts[t, d]`."""
+    """Level `d` of tree `t` asks if the integer feature `features[t, d]` is over `cuts[t, d]`."""
 
     features: np.ndarray
     cuts: np.ndarray
@@ -32,7 +32,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Add trees one by one, each a shortened Newton step on the logistic loss."""
         questions = np.array([(at, cut) for at, own in enumerate(rows.T) for cut in np.unique(own)])
@@ -102,6 +107,7 @@ def best_threshold(chances: np.ndarray, labels: np.ndarray, recall_weight: float
     """The probability at which to accept rows for the best F-score; the middle one of several."""
     cuts = np.linspace(0.05, 0.95, 19)
     accepted = chances >= cuts[:, None]
-    scores = accepted @ labels / np.maximum(recall_weight**2 * labels.sum() + accepted.sum(axis=1), 1)
+    weighed = recall_weight**2 * labels.sum() + accepted.sum(axis=1)
+    scores = accepted @ labels / np.maximum(weighed, 1)
     best = cuts[scores == scores.max()]
     return float(best[len(best) // 2])

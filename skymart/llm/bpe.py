@@ -35,7 +35,7 @@ Tokens = tuple[bytes, ...]
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
-    """Read a file with a base64 token and its rank per line. `folder` defaults to $TOKENIZER_DIR."""
+    """Read lines of a base64 token and its rank. `folder` defaults to $TOKENIZER_DIR."""
     lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
     pairs = (line.split() for line in lines if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in pairs}

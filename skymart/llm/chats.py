@@ -26,7 +26,7 @@ _HASH = ["hash_a", "hash_b"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What surrounds a turn's role and text, and whose turns a model is to learn. ChatML by default."""
+    """What surrounds a turn's role and text, ChatML by default, and whose turns are replies."""
 
     before_role: str = "<|im_start|>"
     before_text: str = "\n"
@@ -43,7 +43,7 @@ class ChatTemplate:
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each distinct turn, 128 bits that stand for the turns up to it, and whether it `is_last`."""
+    """For each distinct turn, a 128-bit hash of the turns up to it, and whether it `is_last`."""
     turns = turns.select(*_PART, *_ORDER).distinct()
     earlier_parts = rows_before("part", within=("conv_id",))
     so_far = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
@@ -84,14 +84,14 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations among turns of `conv_id`, `turn`, `role` and `text`.
 
-    There is a row for each `conv_id` and `part`, which is `turn` // `turns_per_part`, so an ordinary
-    conversation is one row. It has `n_turns`, the rendered `text`, the `replies` as spans of code
-    points that include the end marker, and the number of equal logs as `copies`. Of equal logs, the
-    one with the lowest id stays.
+    There is a row for each `conv_id` and `part`, which is `turn` // `turns_per_part`, so an
+    ordinary conversation is one row. It has `n_turns`, the rendered `text`, the `replies` as spans
+    of code points that include the end marker, and the number of equal logs as `copies`. Of equal
+    logs, the one with the lowest id stays.
 
     A repeated row counts once. Turns without a number come first, and turns that share one are
-    ordered by role and then by the SHA-256 of their text. A null role is `unknown` and a null text is
-    empty. Rows without a `conv_id` belong to no conversation. Other columns are not read.
+    ordered by role and then by the SHA-256 of their text. A null role is `unknown` and a null text
+    is empty. Rows without a `conv_id` belong to no conversation. Other columns are not read.
     """
     turn = F.col("turn").cast("long")
     turns = turns.where(F.col("conv_id").isNotNull()).select(

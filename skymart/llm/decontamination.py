@@ -2,8 +2,8 @@
 
 An item that may have k edits is cut into k + 1 pieces, so any occurrence leaves one piece whole.
 Exact hits of the pieces say where to look, and Myers's bit-parallel algorithm (1999) then gives the
-edit distance there. No occurrence within the budget is missed. Edits insert, delete or replace whole
-words; case, punctuation and spacing cost nothing.
+edit distance there. No occurrence within the budget is missed. Edits insert, delete or replace
+whole words; case, punctuation and spacing cost nothing.
 """
 
 from collections import defaultdict
@@ -25,8 +25,8 @@ _LEAK = "struct<item_id: bigint, edits: int, item_words: int, start: int, end: i
 def distances(pattern: Sequence[int], text: Sequence[int], anchored: bool = False) -> Iterator[int]:
     """For each symbol of `text`, the fewest edits that turn `pattern` into a stretch ending there.
 
-    If `anchored`, the stretch has to start at the first symbol. The bits of `rises` and `falls` mark
-    where the current column of the edit table goes up or down by one.
+    If `anchored`, the stretch has to start at the first symbol. The bits of `rises` and `falls`
+    mark where the current column of the edit table goes up or down by one.
     """
     places = defaultdict(int)
     for place, symbol in enumerate(pattern):

@@ -81,7 +81,7 @@ class LanguageModel:
     min_familiar: float = 0.0
 
     def evidence(self, text: str) -> tuple[np.ndarray, int, float]:
-        """The raw logits of a whole text, its number of subwords, and the share of familiar ones."""
+        """A whole text's raw logits, its number of subwords, and the share of familiar ones."""
         spelling = _spelling(text)
         total, count, familiar = np.zeros(self.embeddings.shape[1]), 0, 0
         for first in range(0, len(spelling), _CHUNK_LETTERS):
@@ -222,12 +222,12 @@ def fit_language_model(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "language"
 ) -> DataFrame:
-    """Add each whole text's `likeliest` language, its `score`, and as `code` the same unless rejected.
+    """Add each whole text's `likeliest` language, its `score`, and the accepted `code`.
 
     A rejected text has the code `und`. A text that is null or has no letter, and any text if the
     model knows no language, has `und` twice and the score 0. Ties go to the first language in sort
-    order. Every row stays, repeats too, and nothing is shuffled. Long texts are summed up in chunks.
-    A column that is already named `output` is replaced.
+    order. Every row stays, repeats too, and nothing is shuffled. Long texts are summed up in
+    chunks. A column that is already named `output` is replaced.
     """
     fields = "struct<code: string, likeliest: string, score: double>"
     return docs.withColumn(output, map_values(whole_text(text), model.predict, fields))

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. Licenses of a `family` read so much alike that only the best counts."""
+    """A wording of a license. Those of a `family` read so much alike that only the best counts."""
 
     license: str
     family: str
@@ -23,9 +23,9 @@ def _gnu(short_name: str, name: str, version: str) -> list[Template]:
         "GNU",
         "copyleft",
         f"GNU {name} Public License, version {version}",
-        f"free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
-        f"Public License as published by the Free Software Foundation, either version {version} of "
-        "the License",
+        "free software: you can redistribute it and/or modify it under the terms of the GNU "
+        f"{name} Public License as published by the Free Software Foundation, either version "
+        f"{version} of the License",
     )
 
 
@@ -45,11 +45,12 @@ def _creative_commons(short_name: str, name: str, terms: str) -> list[Template]:
 
 
 _BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions in "
-    "binary form must reproduce the above copyright notice, this list of conditions and the following "
-    "disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 
 # The licenses' customary notices and granting sentences, under their SPDX identifiers.
@@ -84,8 +85,8 @@ TEMPLATES = (
         "ISC",
         "permissive",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission "
-        "notice appear in all copies.",
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
     ),
     *_wordings(
         "MPL-2.0",

@@ -1,14 +1,15 @@
 """Finding license wordings anywhere in a text, with built-in Spark functions only.
 
 A text is cut into overlapping windows of word shingles. Each window's MinHash bands retrieve the
-templates that share a band, and the exact share of a template's shingles around that window decides.
+templates that share a band, and the exact share of a template's shingles around that window
+decides.
 
 Why a match is not overlooked: let a text hold the share t of a template's shingles, and take one
-window of w shingles around each. Shared shingles are at least 1 / (1/t + w - 1) of those windows and
-the template together. Whenever the least hash among all these is a shared shingle's, it is the
+window of w shingles around each. Shared shingles are at least 1 / (1/t + w - 1) of those windows
+and the template together. Whenever the least hash among all these is a shared shingle's, it is the
 minimum of both its window and the template. So a band of one hash collides at least that often,
-however long the template and however it was edited, and the number of bands follows. Bands of several
-hashes have no such bound.
+however long the template and however it was edited, and the number of bands follows. Bands of
+several hashes have no such bound.
 """
 
 import json
@@ -75,8 +76,12 @@ def _index(spark: SparkSession, templates: Sequence[Template], bands: int) -> Da
         F.lit(json.dumps([template._asdict() for template in templates])),
         "array<struct<license: string, family: string, terms: string, text: string>>",
     )
-    worded = spark.sql("SELECT 1").select(F.inline(listed)).withColumn("words", _words(F.col("text")))
-    shingled = worded.withColumns({"shingles": _shingles(F.col("words")), "length": F.size("words")})
+    words = F.col("words")
+    shingled = (
+        spark.tvf.inline(listed)
+        .withColumn("words", _words(F.col("text")))
+        .withColumns({"shingles": _shingles(words), "length": F.size(words)})
+    )
     minhash = _band_key(F.array_min(F.transform("shingles", _permuted)))
     return _with_band(shingled, bands).withColumn("minhash", minhash).drop("text", "words", "band")
 
@@ -104,8 +109,8 @@ def find_licenses(
     """A row for each document and `license` in it, with its `terms` and `containment`.
 
     Containment is the share of a template's word triples that lie around one window, within twice
-    the template's length on either side. Case and punctuation do not count. Of a family of licenses,
-    those with the highest containment in the document are reported, so ties give several.
+    the template's length on either side. Case and punctuation do not count. Of a family of
+    licenses, those with the highest containment in the document are reported, so ties give several.
 
     Only the matches are shuffled. Null and empty texts have no rows. Rows that share an id, or have
     none, count as one document. Other columns are not read.

@@ -1,13 +1,13 @@
 """Classes of documents whose TF-IDF weighted shingles are nearly the same.
 
 Exact copies collapse into one text first. The texts' weighted MinHash samples are cut into bands,
-texts that agree in a band are compared by exact weighted Jaccard similarity, and the links that hold
-are closed into classes.
+texts that agree in a band are compared by exact weighted Jaccard similarity, and the links that
+hold are closed into classes.
 
 No bucket is expanded into pairs. Its members are compared with its lightest one, the hub, which
 settles a group of near copies in linear time. Where members still lie in different classes after
-that, those outside the largest class are compared with all the others, so no link is lost. Both steps
-work on tiles of bounded size, whatever the size of a bucket.
+that, those outside the largest class are compared with all the others, so no link is lost. Both
+steps work on tiles of bounded size, whatever the size of a bucket.
 """
 
 from dataclasses import dataclass
@@ -43,7 +43,7 @@ class Similarity:
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare a tile's probes with its members, and return the links that join different classes."""
+    """Compare a tile's probes with its members, and return the links that join two classes."""
     nodes, weight, reach, labels, probes, members = (
         tile[name].to_numpy() for name in ("node", "weight", "reach", "label", "probe", "member")
     )
@@ -83,8 +83,9 @@ def _links(stars: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
         tiles_for(F.col("size")).alias("columns"),
         F.count("*").alias("nodes"),
     )
-    own_row, own_column = (F.pmod(F.xxhash64("node"), F.col(side)) for side in ("rows", "columns"))
-    every_row, every_column = (F.sequence(F.lit(0), F.col(side) - 1) for side in ("rows", "columns"))
+    sides = F.col("rows"), F.col("columns")
+    own_row, own_column = (F.pmod(F.xxhash64("node"), side) for side in sides)
+    every_row, every_column = (F.sequence(F.lit(0), side - 1) for side in sides)
     as_member = F.transform(every_row, lambda row: tile(row, own_column))
     as_probe = F.transform(every_column, lambda column: tile(own_row, column))
     tiles = F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
@@ -186,7 +187,8 @@ def duplicate_classes(
     different texts under one id are matched as one document. Other columns are not read. Memory
     grows with the longest text only.
     """
-    return _classified(docs, similarity, doc_id, text).select(F.col("doc").alias(doc_id), "class_id")
+    classified = _classified(docs, similarity, doc_id, text)
+    return classified.select(F.col("doc").alias(doc_id), "class_id")
 
 
 def drop_near_duplicates(

@@ -188,9 +188,9 @@ class TreeIndex:
         """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
         The score is the exact Euclidean distance, and ties go to the lower id. The row with the
-        query's own id is no candidate; if there are fewer than `k` others, all are returned. Queries
-        have the columns of the indexed rows and take part by the same rules. No rows or no queries
-        give an empty result. Unless the number of leaf `visits` is given, it is calibrated.
+        query's own id is no candidate; if there are fewer than `k` others, all are returned.
+        Queries have the columns of the indexed rows and take part by the same rules. No rows or no
+        queries give an empty result. Unless the number of leaf `visits` is given, it is calibrated.
         """
         visits = visits or self.calibrate(queries, k)
         return self._visit(*materialize_counted(self._fitting(queries)), k, visits).drop("leaf")
@@ -198,7 +198,7 @@ class TreeIndex:
     def calibrate(
         self, queries: DataFrame, k: int = 10, recall: float = 0.95, max_queries: int = 200
     ) -> int:
-        """The visits at which a sample of the queries reaches the recall with two standard errors."""
+        """The visits at which sampled queries reach the recall, less two standard errors."""
         queries = self._fitting(queries)
         sample = materialize(bounded_sample(queries, "id", queries.count(), max_queries))
         vectors = dict(sample.collect())
@@ -226,15 +226,17 @@ class TreeIndex:
             _route, tree=self.tree, bounds=self.bounds, shard_rows=shard_rows, visits=visits, k=k
         )
         routes = map_values(queries.vector, route, "array<struct<shard: long, leaves: array<int>>>")
-        asked = queries.select("*", F.pmod(F.xxhash64("id"), blocks).alias("block"), F.inline(routes))
+        own_block = F.pmod(F.hash("id"), blocks).alias("block")
+        asked = queries.select("*", own_block, F.inline(routes)).groupBy("shard", "block")
 
         bounds = F.from_json(F.lit(str(self.bounds.tolist())), "array<long>")
         first, end = bounds[F.col("leaf")], bounds[F.col("leaf") + 1]
         place = first + F.pmod(F.xxhash64("id"), end - first)
         held = self.rows.withColumn("shard", F.floor(place / shard_rows))
-        held = held.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+        held = held.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        held = held.groupBy("shard", "block")
 
-        found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
+        found = held.cogroup(asked).applyInArrow(
             lambda rows, wishes: _search_shard(rows, wishes, dimensions, k),
             "query_id long, vec_id long, score double, leaf int",
         )

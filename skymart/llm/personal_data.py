@@ -33,8 +33,8 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from at most `max_candidates` proposals in `text`, which are right if in `spans`.
 
-    `spans` holds the true `kind`, `start` and `end`. A quarter of the texts is kept from the trees to
-    calibrate them and to choose the thresholds, for which recall counts `recall_weight` times as
+    `spans` holds the true `kind`, `start` and `end`. A quarter of the texts is kept from the trees
+    to calibrate them and to choose the thresholds, for which recall counts `recall_weight` times as
     much as precision. Raises `ValueError` if there are too few proposals for both parts.
     """
     span = F.col("span")
@@ -59,7 +59,8 @@ def fit_span_model(
         raise ValueError("The examples hold too few candidate spans to learn from.")
     rows = np.array([row.features for row in proposals])
     labels = np.array([row.label for row in proposals], float)
-    trees = BoostedTrees.fit(rows[~unseen], labels[~unseen]).calibrated(rows[unseen], labels[unseen])
+    trees = BoostedTrees.fit(rows[~unseen], labels[~unseen])
+    trees = trees.calibrated(rows[unseen], labels[unseen])
 
     def threshold(of_kind: np.ndarray) -> float:
         return best_threshold(sigmoid(trees.logits(rows[of_kind])), labels[of_kind], recall_weight)
@@ -128,8 +129,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the spans of each whole text: `kind`, `start`, exclusive `end`, `base` and `score`.
 
-    Positions count code points. Base spans score 1 and all stay, even where they overlap. A proposal
-    that lies within another span is left out, and of equal proposals the likelier stays.
+    Positions count code points. Base spans score 1 and all stay, even where they overlap. A
+    proposal that lies within another span is left out, and of equal proposals the likelier stays.
 
     Every row stays, repeats too. A null or empty text has no spans. Time is close to linear in the
     length of a text. A column that is already named `output` is replaced.

@@ -1,7 +1,7 @@
 """Invented sentences with and without personal data, for training where no text is annotated.
 
-In a mask, `#` is any digit, `%` a digit from 2 to 9, `?` a letter and `~` a hexadecimal digit. `=` is
-filled with the check digits of a card or a bank account.
+In a mask, `#` is any digit, `%` a digit from 2 to 9, `?` a letter and `~` a hexadecimal digit. `=`
+is filled with the check digits of a card or a bank account.
 """
 
 import json
@@ -25,17 +25,27 @@ class _Recipe(NamedTuple):
 _PLAIN = "|and then |it is the |of |see: |Yes.\n|(|12 "
 _DATES = "19##-0%-1#|%/1#/19##|1#.0%.19##|2% March 19##|October 1#, 19##|20#%-1#-0%"
 _PHONES = "(%##) ###-####|%##-###-####|%##.###.####|+1 (###) ###-####|1-8##-###-####|0## #### ####"
-_LOOSE_PHONES = "%#########|%##-####|0%# #######|0% ## ## ## ##|%## ### ###|0%##/######|%## ### ####"
-_CARDS = "4##############=|5%## #### #### ###=|4###-####-####-###=|37## ###### ####=|34############="
+_LOOSE_PHONES = (
+    "%#########|%##-####|0%# #######|0% ## ## ## ##|%## ### ###|0%##/######|%## ### ####"
+)
+_CARDS = (
+    "4##############=|5%## #### #### ###=|4###-####-####-###=|37## ###### ####=|34############="
+)
 _NUMBERS = "%######|%########|%#########|1############|################|%##-###-####|%##-##-####"
 
 _RECIPES = (
     _Recipe("email", _PLAIN, "????[at]?????[dot]com|???.???? (at) ????.org|????? at ???? dot net"),
-    _Recipe("email", "email |Contact: |write to ", "????? at ????.com|???# @ ????.org|???{at}???.de"),
-    _Recipe("ip", f"{_PLAIN}|IP |from ", "2~~~:~~~::~~~~:~|2~~~:~~~~:~~:~:~~~~:~~~:~~~~:~~|fe80::~~:#"),
+    _Recipe(
+        "email", "email |Contact: |write to ", "????? at ????.com|???# @ ????.org|???{at}???.de"
+    ),
+    _Recipe(
+        "ip", f"{_PLAIN}|IP |from ", "2~~~:~~~::~~~~:~|2~~~:~~~~:~~:~:~~~~:~~~:~~~~:~~|fe80::~~:#"
+    ),
     _Recipe("ip", f"{_PLAIN}|host ", "1##[.]%#[.]#[.]1##|%#(dot)1##(dot)%#(dot)%"),
     _Recipe("card", _PLAIN, _CARDS),
-    _Recipe("card", "card |Visa: |card number is ", f"{_CARDS}|4###############|5###.####.####.####"),
+    _Recipe(
+        "card", "card |Visa: |card number is ", f"{_CARDS}|4###############|5###.####.####.####"
+    ),
     _Recipe("phone", _PLAIN, _PHONES),
     _Recipe("phone", _PLAIN, "+%# %## #######|+%###########|+1 %##-###-####|+1 (###) ###-####"),
     _Recipe("phone", "call |Tel. |phone: |call me at |Fax ", f"{_PHONES}|{_LOOSE_PHONES}"),
@@ -44,17 +54,23 @@ _RECIPES = (
     _Recipe("iban", f"{_PLAIN}|IBAN |account ", "DE= #### #### #### #### ##|GB=WEST##############"),
     _Recipe("birth_date", "born |born on |DOB: |date of birth |geboren am ", _DATES),
     _Recipe("address", f"{_PLAIN}|lives at ", "%# M???? Street|1### O?? H??? Road|%## P??? Ave"),
-    _Recipe(None, "order |Invoice no. |tracking: |serial |ref |ticket #|ISBN |timestamp ", _NUMBERS),
+    _Recipe(
+        None, "order |Invoice no. |tracking: |serial |ref |ticket #|ISBN |timestamp ", _NUMBERS
+    ),
     _Recipe(None, "order |tracking number |serial: |id=", _CARDS),
     _Recipe(None, _PLAIN, "%######|%########|1#########|1############|################|%#######"),
     _Recipe(None, _PLAIN, "19##-20##|19## 19## 20##|19## 19## 20## 20##|# ## ## # ## ##|##.######"),
     _Recipe(None, f"{_PLAIN}|ISBN |build ", "978-#-##-######-#|0-###-#####-#|1#.#.#####|%##-%###"),
-    _Recipe(None, "$|total |price: |about ", "%## ### ###|%.###.###|%#######", " EUR| people| bytes"),
+    _Recipe(
+        None, "$|total |price: |about ", "%## ### ###|%.###.###|%#######", " EUR| people| bytes"
+    ),
     _Recipe(None, _PLAIN, '~~~a#########~~~~|"~~c##############e~~"|~b#######f~|AB##CDEF####GHJK'),
     _Recipe(None, 'key=|token "', "#########c~~~~|~~~~~d#######|~~a##############|#############b~"),
     _Recipe(None, f"{_PLAIN}|on |published |updated: |since ", _DATES),
     _Recipe(None, f"{_PLAIN}|from |MAC ", "1#:%#:%#|~~:~#:~~:~~:~~:~~|#:%#:##"),
-    _Recipe(None, _PLAIN, "available at ?????.com|???? at www.????.org|?????? at ????.net|?? at ??.??"),
+    _Recipe(
+        None, _PLAIN, "available at ?????.com|???? at www.????.org|?????? at ????.net|?? at ??.??"
+    ),
     _Recipe(None, f"{_PLAIN}|part ", "DE## #### #### #### #### ##|XK##########"),
 )
 
@@ -76,7 +92,8 @@ def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
 
     def checked(digits: int, passes) -> Column:
         numbers = F.sequence(F.lit(0), F.lit(10**digits - 1)).cast("array<string>")
-        tries = F.transform(numbers, lambda n: F.replace("draft", F.lit("="), F.lpad(n, digits, "0")))
+        padded = F.transform(numbers, lambda number: F.lpad(number, digits, "0"))
+        tries = F.transform(padded, lambda number: F.replace("draft", F.lit("="), number))
         return F.filter(tries, passes)[0]
 
     recipes = F.from_json(
@@ -89,7 +106,8 @@ def invented_examples(spark: SparkSession, count: int = 6000, seed: int = 0) ->
         .when(kind == "iban", checked(2, passes_mod_97))
         .otherwise(checked(1, passes_luhn))
     )
-    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length("value")).alias("end"))
+    end = start + F.length("value")
+    span = F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
     return (
         spark.range(count)
         .withColumn("recipe", pick(recipes))

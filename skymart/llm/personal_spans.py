@@ -31,11 +31,20 @@ _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Place
 
 # Loose shapes that are personal data only sometimes. They overlap each other and the base shapes.
 _PROPOSED_SHAPES = (
-    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}(?:[a-z0-9-]++{_DOT}){{1,5}}[a-z]{{2,12}}(?![\w@])"),
+    (
+        "email",
+        rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}(?:[a-z0-9-]++{_DOT}){{1,5}}[a-z]{{2,12}}(?![\w@])",
+    ),
     ("ip", r"(?<![\w:])(?:\p{XDigit}{1,4}::?){2,7}\p{XDigit}{1,4}(?![\w:])"),
     ("ip", r"(?<!\d)\d{1,3}(?:[\[(](?:\.|dot)[\])]\d{1,3}){3}(?!\d)"),
-    ("card", r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"),
-    ("phone", r"(?<![\d+])(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d)"),
+    (
+        "card",
+        r"(?<!\d)(?:\d{13,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
+    ),
+    (
+        "phone",
+        r"(?<![\d+])(?:\+?\d{1,3}[ .-])?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{4}(?!\d)",
+    ),
     ("phone", r"(?<![\d+])\+?\d(?:[ ./-]?\d){6,14}(?!\d)"),
     ("national_id", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),

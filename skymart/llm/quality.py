@@ -96,7 +96,8 @@ class _Network:
         """Those of a loss that has the given slope in the logit of each row."""
         hidden = self.hidden(rows)
         back = np.outer(slopes, self.outer[:-1]) * (hidden > 0)
-        return np.vstack([rows.T @ back, back.sum(axis=0)]), np.append(slopes @ hidden, slopes.sum())
+        inner = np.vstack([rows.T @ back, back.sum(axis=0)])
+        return inner, np.append(slopes @ hidden, slopes.sum())
 
 
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -105,7 +106,7 @@ Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 def _train(
     good: np.ndarray, mixed: np.ndarray, slopes_of: Slopes, random: np.random.Generator
 ) -> _Network:
-    """Minimise a loss by Adam. `slopes_of` takes the logits of a batch of good and of mixed rows."""
+    """Minimise a loss by Adam. `slopes_of` takes the logits of some good and some mixed rows."""
     network = _Network(
         random.normal(0, 0.3, (good.shape[1] + 1, _HIDDEN_UNITS)),
         random.normal(0, 0.1, _HIDDEN_UNITS + 1),
@@ -144,9 +145,9 @@ def _non_negative_risk(prior: float) -> Slopes:
 def estimate_prior(good: np.ndarray, mixed: np.ndarray, random: np.random.Generator) -> float:
     """The share of good rows among the mixed ones.
 
-    Where only good rows score high, the share of mixed rows above a cut is the prior times the share
-    of good rows above it. The cut with the lowest upper confidence bound is taken. Each half of the
-    rows is scored by a network that learned to tell the samples apart on the other half.
+    Where only good rows score high, the share of mixed rows above a cut is the prior times the
+    share of good rows above it. The cut with the lowest upper confidence bound is taken. Each half
+    of the rows is scored by a network that learned to tell the samples apart on the other half.
     """
     if min(len(good), len(mixed)) < 2:
         return 1.0
@@ -190,7 +191,7 @@ class QualityModel:
 
 
 def _sample_features(docs: DataFrame, text: str, most: int, seed: int) -> np.ndarray:
-    """The features of up to `most` distinct texts. Only the sampled texts are shuffled or analysed."""
+    """The features of up to `most` distinct texts. Only the sampled texts are analysed."""
     share = min(1.0, 1.1 * most / max(docs.count(), 1))
     drawn = docs.select(whole_text(text).alias("text")).withColumn("draw", draw("text", seed))
     features = map_slices(F.col("text"), lambda part: list(text_features(part)), "array<double>")
@@ -213,7 +214,8 @@ def fit_quality_model(
     seed: int = 0,
 ) -> QualityModel:
     """Learn from at most `max_examples` distinct whole texts of each table, drawn from all rows."""
-    good, mixed = (_sample_features(docs, text, max_examples, seed) for docs in (trusted, unlabelled))
+    good = _sample_features(trusted, text, max_examples, seed)
+    mixed = _sample_features(unlabelled, text, max_examples, seed)
     return QualityModel.of(good, mixed, seed)
 
 

@@ -64,7 +64,9 @@ def quality_model_from_labels(
     return fit_quality_model(trusted, known, max_examples=max_examples)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes they decode to."""
     tokenizer = Tokenizer(read_ranks(VOCABULARY, tokenizer_dir))
     return round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
@@ -125,12 +127,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as kind:start:end, with counts and a digest of the base spans."""
+    """Each document's personal data as kind:start:end, with counts and a digest of base spans."""
     model = fit_span_model(invented_examples(spark))
     found = find_personal_data(read_table(spark, data_dir, "documents"), model)
 
     def led_by_kind(span: Column) -> Column:
-        return F.struct(F.array_position(F.lit(list(personal_spans.KINDS)), span.kind), span.alias("span"))
+        place = F.array_position(F.lit(list(personal_spans.KINDS)), span.kind)
+        return F.struct(place, span.alias("span"))
 
     by_kind = F.sort_array(F.transform("personal_data", led_by_kind)).span
     spans, base = F.col("spans"), F.filter("spans", lambda span: span.base)
@@ -149,4 +152,5 @@ def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     base = F.filter("secrets", lambda span: span.kind.isin(*secret_scan.BASE_KINDS))
     report = _span_report(F.col("secrets"), base, secret_scan.BASE_KINDS)
-    return secret_scan.find_secrets(docs, secret_scan.frequent_words(docs)).select("doc_id", *report)
+    found = secret_scan.find_secrets(docs, secret_scan.frequent_words(docs))
+    return found.select("doc_id", *report)

@@ -12,7 +12,8 @@ def draw(key: str, seed: int) -> Column:
 def bounded_sample(rows: DataFrame, key: str, count: int, most: int, seed: int = 0) -> DataFrame:
     """At most `most` of `count` rows with distinct keys.
 
-    A limit alone would gather that many rows from every partition, so nearly all are filtered first.
+    A limit alone would gather that many rows from every partition, so nearly all are filtered
+    first.
     """
     number = draw(key, seed)
     return rows.where(number < 1.2 * most / max(count, 1)).orderBy(number, key).limit(most)

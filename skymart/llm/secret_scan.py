@@ -26,7 +26,9 @@ _SHORTEST_VALUE = 6
 _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
 
 # Credential contexts, valid in Python and in Java. The one group that matches is the value.
-_NAME = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
+_NAME = (
+    "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
+)
 _LINK = r"""(?:[_-]?key)?["']?(?:[ \t]*+(?::=|=>|[:=])[ \t]*+|[ ](?:is|was):?[ ])"""
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"']++))"""
 _IN_ADDRESS = r"://[^\s:/@]++:([^\s/@]++)@"

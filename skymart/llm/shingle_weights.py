@@ -31,7 +31,7 @@ _CROWD = 16
 
 
 def shingles_of(texts: Sequence[str], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each shingle's positive 56-bit hash and its text. A shorter text with words is one shingle."""
+    """Each shingle's positive 56-bit hash and its text. A text of fewer words is one shingle."""
     words = Words.of(texts)
     hashes, firsts = words.grams(length)
     counts = np.diff(words.bounds)
@@ -117,15 +117,17 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, length: int) -> Dat
     """The weighted shingles of `count` texts (`node`, `text`) of `size` bytes in all.
 
     A shingle that occurs n times weighs (1 + ln n) times its `inverse_frequency`. Each `node` has
-    its total `weight`, the `shared` part of that, and a `vector` of `features` with their `weights`.
+    its total `weight`, the `shared` part of that, and a `vector` of `features` with their
+    `weights`.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(size / _BUCKET_BYTES), 3 * partitions)
-    cells = texts.mapInArrow(partial(_deal, length=length, buckets=buckets), "bucket long, cell binary")
+    deal = partial(_deal, length=length, buckets=buckets)
+    cells = texts.mapInArrow(deal, "bucket long, cell binary")
     counted = materialize(cells.groupBy("bucket").applyInArrow(_count, _COUNTED))
 
-    crowds = counted.where("holders > 1").select("shingle", "df").distinct()
-    strays = counted.where("holders = 0").drop("df").join(broadcast_if_small(crowds), "shingle", "left")
+    crowds = broadcast_if_small(counted.where("holders > 1").select("shingle", "df").distinct())
+    strays = counted.where("holders = 0").drop("df").join(crowds, "shingle", "left")
     postings = counted.where("holders > 0").unionByName(strays)
 
     tf, is_total = F.col("tf").cast("double"), F.col("shingle") == _TOTAL

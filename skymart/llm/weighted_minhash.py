@@ -15,7 +15,9 @@ _CHUNK_FEATURES = 128
 
 def bands_needed(band_collision: float, miss_rate: float) -> int:
     """The fewest bands for which all fail to collide with a probability of `miss_rate` at most."""
-    return 1 if band_collision >= 1 else math.ceil(math.log(miss_rate) / math.log1p(-band_collision))
+    if band_collision >= 1:
+        return 1
+    return math.ceil(math.log(miss_rate) / math.log1p(-band_collision))
 
 
 def _uniforms(bits: np.ndarray) -> list[np.ndarray]:

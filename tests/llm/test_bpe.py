@@ -21,10 +21,12 @@ THEIRS = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS,
 
 def merged_one_by_one(ranks, data):
     parts = [bytes([value]) for value in data]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while True:
+        pairs = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
+        if not pairs:
+            return tuple(parts)
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(parts)
 
 
 @settings(deadline=None, max_examples=300)

@@ -48,7 +48,7 @@ def test_snapshots_go_and_branches_stay(spark):
         5: [hello, ("assistant", "Yes?")],
         6: [reply, hello],
     }
-    turns = [(key, 10 * at + key, *turn) for key, log in logs.items() for at, turn in enumerate(log)]
+    turns = [(key, 10 * at + key, *own) for key in logs for at, own in enumerate(logs[key])]
     rendered = format_chats(frame(spark, TURNS, turns), ChatTemplate("[", "] ", ";"))
     assert rows_of(rendered) == [
         (3, 0, 2, 3, "[user] Hi;[assistant] 𝔸llo;[user] Bye;", [(22, 27)]),
@@ -68,12 +68,14 @@ def test_odd_logs_equal_brute_force(spark, turns_per_part):
     turns += chance.sample(turns, 50)
     turns += [(None, 0, "user", "lost"), (7, None, "user", "early"), (8, 2, "user", "tied")]
     turns += [(9, -4, "system", "negative"), (300, 0, "user", "long " * 300_000)]
-    rendered = format_chats(with_clashing_columns(frame(spark, TURNS, turns)), turns_per_part=turns_per_part)
+    table = with_clashing_columns(frame(spark, TURNS, turns))
+    rendered = format_chats(table, turns_per_part=turns_per_part)
     assert put_together(rendered) == by_brute_force(turns)
 
 
 def test_an_endless_conversation_is_rendered_in_parts(spark):
-    turns = [(key, at, "assistant", str(at)) for key, count in ((1, 2000), (2, 2500)) for at in range(count)]
+    lengths = {1: 2000, 2: 2500}
+    turns = [(key, at, "assistant", str(at)) for key in lengths for at in range(lengths[key])]
     rows = rows_of(format_chats(frame(spark, TURNS, turns)))
     assert [row[:4] for row in rows] == [(2, 0, 1, 1024), (2, 1, 1, 1024), (2, 2, 1, 452)]
     replies = [text[start:end] for *_, text, spans in rows for start, end in spans]

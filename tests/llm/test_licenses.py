@@ -19,7 +19,7 @@ def test_every_wording_is_told_from_its_relatives_wherever_it_stands(spark):
         f"{prose(at, at % 17)} {template.text.upper()}\n{prose(-at, at % 5)}"
         for at, template in enumerate(TEMPLATES)
     ]
-    expected = [(at, template.license, template.terms, 1.0) for at, template in enumerate(TEMPLATES)]
+    expected = [(at, own.license, own.terms, 1.0) for at, own in enumerate(TEMPLATES)]
     assert rows_of(find_licenses(documents(spark, texts))) == expected
 
 
@@ -38,7 +38,8 @@ def test_edited_wordings_equal_brute_force(spark):
         (doc_id, template.license, "any", share)
         for doc_id, text in enumerate(texts)
         for template in templates
-        if (share := len(triples(template.text) & triples(text)) / len(triples(template.text))) >= 0.8
+        for wanted in [triples(template.text)]
+        if (share := len(wanted & triples(text)) / len(wanted)) >= 0.8
     ]
     assert 150 < len(expected) < 290
     assert_same_rows(find_licenses(documents(spark, texts), templates).collect(), expected)
@@ -69,7 +70,7 @@ def test_licenses_of_the_documents_without_python(spark, folders, capsys):
         "rights reserved": "All-Rights-Reserved",
     }
     docs = table_rows(folders["medium"], "documents")
-    expected = [(doc["doc_id"], lines[line]) for doc in docs for line in lines if line in doc["text"]]
+    expected = [(doc["doc_id"], lines[key]) for doc in docs for key in lines if key in doc["text"]]
     found = document_licenses(spark, folders["medium"])
     assert rows_of(found, "doc_id", "license") == sorted(expected)
     assert_native(found, capsys)

@@ -34,7 +34,8 @@ def by_brute_force(texts: dict[int, str]) -> list[tuple[int, int]]:
     vectors = {text: {s: weight(s, n) for s, n in own.items()} for text, own in counts.items()}
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
     group = {text: {text} for text in ids}
-    for a, b in {pair for held in set(map(tuple, holders.values())) for pair in combinations(held, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for held in sharing for pair in combinations(held, 2)}:
         overlap = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b])
         if overlap >= 0.8 * (totals[a] + totals[b] - overlap) and b not in group[a]:
             merged = group[a] | group[b]
@@ -57,7 +58,8 @@ def corpus() -> list[str]:
     texts = [edited(prose(0, 90), chance.randrange(5), chance) for _ in range(150)]
     chain = prose(1, 400).split()
     texts += [" ".join(chain[first : first + 120]) for first in range(0, 200, 10)]
-    texts += [edited(prose(seed, 100), edits, chance) for seed in range(2, 40) for edits in (0, seed % 4)]
+    for seed in range(2, 40):
+        texts += [edited(prose(seed, 100), edits, chance) for edits in (0, seed % 4)]
     texts += [f"{prose(40, 12)} " * times for times in (1, 2, 3, 4, 9, 10, 40)]
     texts += [f"{prose(seed, 50)} {prose(41, 60)}" for seed in range(42, 90)]
     texts += ["One two.", "one, TWO", "two one"]

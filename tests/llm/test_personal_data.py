@@ -45,7 +45,8 @@ def redacted(spark, model, texts):
 
 def test_base_spans_equal_plain_patterns(spark, folders, tmp_path, capsys):
     chance = random.Random(8)
-    parts = [*"a_%@.-+ ()\n𝔸0", "a@b.c", "1.2", ".255", ".256", "0007", "+1 ", "4111 1111", "11111111"]
+    parts = [*"a_%@.-+ ()\n𝔸0", "a@b.c", "1.2", ".255", ".256", "0007", "+1 "]
+    parts += ["4111 1111", "11111111"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "4111-1111-1111-1111", "1.2.3.4.5.6.7.8", None]
     texts += [row["text"] for row in table_rows(folders["medium"], "documents")]
@@ -109,7 +110,8 @@ def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     rows = chance.integers(0, 6, (4000, 3))
     truth = np.where((rows[:, 0] > 2) & (rows[:, 1] > 1), 0.9, 0.2)
     labels = (chance.random(4000) < truth).astype(float)
-    trees = BoostedTrees.fit(rows[:3000], labels[:3000], trees=15).calibrated(rows[3000:], labels[3000:])
+    trees = BoostedTrees.fit(rows[:3000], labels[:3000], trees=15)
+    trees = trees.calibrated(rows[3000:], labels[3000:])
     chances = sigmoid(trees.logits(rows))
     assert np.abs(chances - truth).mean() < 0.05
     table = frame(spark, "place int, row array<int>", enumerate(rows.tolist()))

@@ -15,7 +15,8 @@ def test_each_stage_acts_on_planted_cases_and_leaves_clean_documents(spark, fold
     folder = folders["medium"]
     texts = {row["doc_id"]: row["text"] for row in table_rows(folder, "documents")}
     good = [texts[row["doc_id"]] for row in table_rows(folder, "labels") if row["quality"]]
-    sentences = [part for text in good for part in text.split(". ")[1:-1] if part.replace(" ", "").isalpha()]
+    inner = (part for text in good for part in text.split(". ")[1:-1])
+    sentences = [part for part in inner if part.replace(" ", "").isalpha()]
     fresh = [". ".join(sentences[first::97][:30]) + "." for first in range(4)]
     # The junk and the address are made up for this test.
     planted = {
@@ -34,7 +35,8 @@ def test_each_stage_acts_on_planted_cases_and_leaves_clean_documents(spark, fold
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder))
-        left[name] = {row.doc_id: row for row in docs.where(F.col("doc_id").isin(*planted)).collect()}
+        watched = docs.where(F.col("doc_id").isin(*planted))
+        left[name] = {row.doc_id: row for row in watched.collect()}
     assert {name: sorted(key - 10_000 for key in rows) for name, rows in left.items()} == {
         "quality": [0, 1, 2, 4, 5],
         "near_duplicates": [0, 4, 5],
@@ -53,5 +55,6 @@ def test_each_stage_acts_on_planted_cases_and_leaves_clean_documents(spark, fold
 
 def test_empty_tables_give_no_documents(spark, folders, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_table(spark, folders["small"], name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = read_table(spark, folders["small"], name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

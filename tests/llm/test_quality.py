@@ -41,7 +41,8 @@ def test_the_end_of_a_long_text_counts(model):
 
 def test_features_do_not_depend_on_the_neighbours_in_a_batch():
     texts = ["a a", "a b a b a b", "", "b"]
-    assert text_features(texts) == pytest.approx(np.vstack([text_features([text]) for text in texts]))
+    alone = np.vstack([text_features([text]) for text in texts])
+    assert text_features(texts) == pytest.approx(alone)
 
 
 def test_held_out_documents_are_judged_without_their_labels(spark, folders, tmp_path):
@@ -54,7 +55,8 @@ def test_held_out_documents_are_judged_without_their_labels(spark, folders, tmp_
         assert np.mean(np.equal(judged, label)) >= least
 
     is_held_out = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out])
-    labels = read_table(spark, folders["medium"], "labels").where(is_held_out | (F.col("quality") == 1))
+    labels = read_table(spark, folders["medium"], "labels")
+    labels = labels.where(is_held_out | (F.col("quality") == 1))
     flipped = F.when(is_held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_table(spark, folders["medium"], "documents")
