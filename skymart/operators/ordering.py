@@ -46,7 +46,8 @@ def with_position(
     """Add each row's 0-based rank by the unique id `by` in its non-null group `within`.
 
     With `below`, only lower positions are kept, and later blocks are dropped before the shuffle. A
-    pass over the rows is saved if an earlier one has `counted` their `rows` per group and `block_of`.
+    pass over the rows is saved if an earlier one has `counted` their `rows` per group and
+    `block_of`.
     """
     blocked = _in_blocks(rows, by)
     sizes = blocked.withColumn("rows", F.lit(1)) if counted is None else counted

@@ -19,15 +19,16 @@ def split_by_overlap(
     """The stored rows whose keys may occur in the batch, and those whose keys certainly do not.
 
     The batch's keys are broadcast as a Bloom filter, a table of words in one of which each key sets
-    four bits. The broadcast limit bounds the number of words, whatever the size of the batch. At the
-    default, about 1% of the other rows are in the first part needlessly for ten million keys, and
-    15% for thirty million. Null keys are equal.
+    four bits. The broadcast limit bounds the number of words, whatever the size of the batch. At
+    the default, about 1% of the other rows are in the first part needlessly for ten million keys,
+    and 15% for thirty million. Null keys are equal.
     """
     words = max(broadcast_limit(stored.sparkSession) // _BYTES_PER_WORD, 1)
     # Equal values hash alike only in the same type.
     hashed = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)
-    places = (F.shiftright(hashed, 6 * at).bitwiseAND(63).cast("int") for at in range(_BITS_PER_KEY))
+    shifts = range(0, 6 * _BITS_PER_KEY, 6)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in shifts)
     one = F.lit(1).cast("long")
     bits = reduce(_either, (F.call_function("shiftleft", one, place) for place in places))
 

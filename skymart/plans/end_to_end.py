@@ -42,7 +42,8 @@ RUN_AUDIT = layout(source_year=INT, status=TEXT, **dict.fromkeys(_COUNTS, LONG),
 class YearInputs:
     """A year's feed and lookups. Of a lookup with a source_year column, that year's rows are used.
 
-    The feed has the `layout` of its year if there is one, and else that of 2022, which is canonical.
+    The feed has the `layout` of its year if there is one, and else that of 2022, which is
+    canonical.
     """
 
     year: int
@@ -59,7 +60,7 @@ class YearInputs:
 
 
 class Run:
-    """The steps of the flow in one folder. With `keep_cleaned`, staging reads the cleaned CSV files."""
+    """The flow's steps in one folder. With `keep_cleaned`, staging reads cleaned CSV files."""
 
     def __init__(
         self,
@@ -79,7 +80,7 @@ class Run:
         self.audit = ParquetTable(spark, table_path(folder, "audit"), RUN_AUDIT)
 
     def load(self, years: Sequence[YearInputs]) -> DataFrame:
-        """Clean, stage and load the years in the order given, and return a `RUN_AUDIT` row for each.
+        """Clean, stage and load the years in the order given; return a `RUN_AUDIT` row for each.
 
         A year whose inputs cannot be read, or that has no feed rows, airlines or airports, fails
         and adds nothing; the others still load. Only the codes of a flight are checked, so one

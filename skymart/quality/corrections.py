@@ -36,7 +36,8 @@ class LatestFlights:
         schema = extended(DELIVERED_FLIGHT, **dict.fromkeys(DAY_FOLDERS, INT))
         self.table = ParquetTable(spark, path, schema, DAY_FOLDERS)
         # With all its rows in one partition, this table appears whole or not at all.
-        self.prepared = ParquetTable(spark, f"{path}/_prepared", extended(schema, slot=INT), ("slot",))
+        slotted = extended(schema, slot=INT)
+        self.prepared = ParquetTable(spark, f"{path}/_prepared", slotted, ("slot",))
 
     def create(self) -> "LatestFlights":
         """Start with an empty table unless one is stored."""
@@ -51,7 +52,7 @@ class LatestFlights:
         winners, count = materialize_counted(self._new_winners(batch))
         if not count:
             return
-        superseded = winners.where("stored_id IS NOT NULL").withColumn("record_id", F.col("stored_id"))
+        superseded = winners.select(F.col("stored_id").alias("record_id"), *DAY_FOLDERS).dropna()
         days = superseded.select(*DAY_FOLDERS).distinct()
         if not superseded.isEmpty():
             stored = self.table.partitions_touched_by(days)
@@ -64,9 +65,10 @@ class LatestFlights:
         self.table.append(others.hint("rebalance", *DAY_FOLDERS))
 
     def _new_winners(self, batch: DataFrame) -> DataFrame:
-        """The batch's rows that become the latest version, with the `stored_id` that they replace."""
+        """The batch's rows that become the latest version, each with the `stored_id` it beats."""
         incoming = batch.select(*DELIVERED_FLIGHT.names).withColumns(day_folders())
-        sent_again, _ = split_by_overlap(self.table.partitions_touched_by(incoming), incoming, IDENTITY)
+        days = self.table.partitions_touched_by(incoming)
+        sent_again, _ = split_by_overlap(days, incoming, IDENTITY)
         values = [name for name in incoming.columns if name not in IDENTITY]
         return (
             sent_again.withColumn("stored_id", F.col("record_id"))

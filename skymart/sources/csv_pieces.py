@@ -1,8 +1,9 @@
 """Cutting CSV files with line breaks inside quotes into pieces, so that many tasks can read them.
 
-Spark gives such a file to a single task, as it cannot tell whether a split begins inside a field, and
-it lets a quote that is never closed swallow the rows after it. Here each split is followed from both
-states, and the results are chained. That tells where records begin, and where the quoting is broken.
+Spark gives such a file to a single task, as it cannot tell whether a split begins inside a field,
+and it lets a quote that is never closed swallow the rows after it. Here each split is followed from
+both states, and the results are chained. That tells where records begin, and where the quoting is
+broken.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -29,7 +30,8 @@ class BrokenCsvError(ValueError):
 def has_open_quotes(spark: SparkSession, path: str) -> bool:
     """Whether some line is not a whole record, because it ends inside a field or is broken."""
     line = F.col("value")
-    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(_ENDS_OUTSIDE)).isEmpty()
+    is_open = line.contains('"') & ~line.rlike(_ENDS_OUTSIDE)
+    return not spark.read.text(path).where(is_open).isEmpty()
 
 
 def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
@@ -46,9 +48,11 @@ def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
         raise BrokenCsvError(f"The quoted field that reaches {place} does not end properly.")
 
     names = ",".join('"' + name.replace('"', '""') + '"' for name in header if name not in folders)
-    headers = splits.where("needs_header").withColumns({"_sequence": F.lit(-1), "value": F.lit(names)})
-    piece = F.when(F.col("_sequence") <= F.col("lent_until"), F.col("lent_to")).otherwise(F.col(PIECE))
-    columns, folder = [*folders, PIECE, "_split_start", "_sequence", "value"], scratch_folder(spark, "csv")
+    header_line = {"_sequence": F.lit(-1), "value": F.lit(names)}
+    headers = splits.where("needs_header").withColumns(header_line)
+    piece = F.expr(f"if(_sequence <= lent_until, lent_to, {PIECE})")
+    columns = [*folders, PIECE, "_split_start", "_sequence", "value"]
+    folder = scratch_folder(spark, "csv-pieces")
     (
         lines.join(splits.drop(*folders), SPLIT)
         .withColumns({PIECE: piece, "value": F.regexp_replace("value", r"\r\z", "")})
@@ -78,7 +82,7 @@ def _inside_before(steps: DataFrame, earlier: WindowSpec) -> tuple[DataFrame, li
 
 
 def _follow_splits(lines: DataFrame, folders: list[str]) -> DataFrame:
-    """One row per split. Its arrays have an entry for a start outside quotes, and one for inside."""
+    """One row per split. Its arrays hold the results of a start outside and inside quotes."""
     line, place = F.col("value"), F.col("_sequence")
     readings = line, F.concat(F.lit('"'), line)
     quoting = lines.where(line.contains('"')).select(
@@ -97,7 +101,9 @@ def _follow_splits(lines: DataFrame, folders: list[str]) -> DataFrame:
         F.max(place).alias("last_quote_at"),
     )
     sizes = lines.groupBy(*SPLIT, *folders).agg(
-        F.min(place).alias("first"), F.count("*").alias("lines"), F.max(line.rlike(r"\S")).alias("filled")
+        F.min(place).alias("first"),
+        F.count("*").alias("lines"),
+        F.max(line.rlike(r"\S")).alias("filled"),
     )
     kept = F.coalesce("ends", F.lit([False, True]))
     return sizes.join(followed, SPLIT, "left").withColumn("ends", kept)

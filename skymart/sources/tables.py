@@ -55,7 +55,7 @@ def replace_output(rows: DataFrame, writer: DataFrameWriter, path: str) -> None:
             raise
         below = rows.sparkSession.read.option("recursiveFileLookup", True)
         if _share_a_file(below.text(path), rows):
-            raise FileExistsError(f"Writing to {path} would remove the input's part- files.") from None
+            raise FileExistsError(f"Writing to {path} would remove input part- files.") from None
         if foreign := below.text(path, pathGlobFilter=_NOT_A_PART).inputFiles():
             raise FileExistsError(f"Writing to {path} would remove {min(foreign)}.") from None
         writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)

@@ -1,7 +1,8 @@
 """The staging area and the loads that fill it.
 
 All years of a load share the same few Spark jobs, yet each is accepted or refused on its own.
-Staging a year again replaces it. If that is refused, its flights and their lookups stay as they are.
+Staging a year again replaces it. If that is refused, its flights and their lookups stay as they
+are.
 """
 
 import logging
@@ -76,8 +77,8 @@ class FlightCheck(NamedTuple):
         blocks = materialize(blocks.agg(F.count_if(listed).alias("rows"), *counts))
         years = blocks.groupBy("source_year").agg(*(F.sum(rule).alias(rule) for rule in rules))
         violations = {
-            year.source_year: ", ".join(f"{year[rule]} break {rule}" for rule in rules if year[rule])
-            for year in years.collect()
+            row.source_year: ", ".join(f"{row[rule]} break {rule}" for rule in rules if row[rule])
+            for row in years.collect()
         }
         return cls(violations, blocks)
 
@@ -140,7 +141,8 @@ class StagingArea:
         """Add one further file to each of its years, with flight ids after the year's highest.
 
         A file is checked against the staged lookups, and is refused whole if a listed flight breaks
-        a rule or if one of its record ids is staged already. Returns the refused years with reasons.
+        a rule or if one of its record ids is staged already. Returns the refused years with
+        reasons.
         """
         delivery = replace(self.extract(), flights=flights)
         (violations, blocks), airline_years, airport_years = run_together(
@@ -158,7 +160,7 @@ class StagingArea:
         with_lookups = set(airline_years) & set(airport_years)
         refused = {year: broken for year, broken in violations.items() if broken}
         refused |= dict.fromkeys(repeating, "some record ids are staged already")
-        refused |= dict.fromkeys(violations.keys() - with_lookups, "the year's lookups are not staged")
+        refused |= dict.fromkeys(violations.keys() - with_lookups, "its lookups are not staged")
         _warn_of(refused)
 
         years = violations.keys() - refused.keys()
@@ -226,7 +228,9 @@ class StagingArea:
         self, flights: DataFrame, years: Collection[int], blocks: DataFrame | None = None
     ) -> None:
         accepted = _accepted(flights, years).withColumn("flight_id", F.col("record_id"))
-        self.flights.replace_exactly(years, _numbered(accepted, blocks) if self.renumber else accepted)
+        if self.renumber:
+            accepted = _numbered(accepted, blocks)
+        self.flights.replace_exactly(years, accepted)
 
 
 def stage_year(

@@ -33,7 +33,7 @@ class ChangeLog:
         self.compact_every = compact_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, one per key. Batch ids count from 0, and the last may repeat."""
+        """Store a batch of one row per key. Batch ids count from 0, and the last may repeat."""
         cycle, slot = divmod(batch_id, self.compact_every)
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("long"))
         if not slot:

@@ -32,8 +32,9 @@ def star_of(spark, changes: list[dict]) -> Star:
     facts = [PLAIN_FACT | own for own in changes]
     keys = {fact["date_key"] for fact in facts}
     airports = [(1, "AAA", "Field"), (2, "AAB", "Field"), (3, "BBB", "Bay")]
+    values = [[fact.get(name) for name in schemas.FACT_FLIGHT.names] for fact in facts]
     return Star(
-        frame(spark, schemas.FACT_FLIGHT, [[*map(f.get, schemas.FACT_FLIGHT.names)] for f in facts]),
+        frame(spark, schemas.FACT_FLIGHT, values),
         frame(spark, schemas.DIM_DATE, [(k, k // 10_000, k // 100 % 100, k % 100) for k in keys]),
         frame(spark, schemas.DIM_AIRLINE, [(1, "AA", "Acme", None), (2, "AB", "Acme", None)]),
         frame(spark, schemas.DIM_AIRPORT, [(*own, None, None, None) for own in airports]),
@@ -136,7 +137,9 @@ def test_a_delay_is_inherited_along_connected_legs(spark):
 def test_the_busiest_hour_runs_across_the_end_of_a_month(spark):
     times = {20150131: ["09:00", "09:59", "23:30", "23:59"], 20150201: ["00:29", "00:30", "01:30"]}
     changes = [
-        {"date_key": key, "departure_time": f"{time}:59.000"} for key in times for time in times[key]
+        {"date_key": key, "departure_time": f"{time}:59.000"}
+        for key in times
+        for time in times[key]
     ]
     changes.append({"date_key": 20150201, "departure_time": "00:40:00.000", "cancelled_flag": 1})
     assert rows_of(peak_departures(star_of(spark, changes))) == [

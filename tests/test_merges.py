@@ -31,7 +31,7 @@ def test_only_rows_that_a_small_batch_repeats_overlap_it(stored, batch):
 
 
 @pytest.mark.parametrize(("limit", "most_needless"), [("32000", 2000), ("0", 90_000)])
-def test_a_large_batch_fills_a_bounded_filter_and_misses_nothing(spark, set_conf, limit, most_needless):
+def test_a_large_batch_fills_a_bounded_filter(spark, set_conf, limit, most_needless):
     set_conf(BROADCAST_LIMIT_SETTING, limit)
     overlapping, others = split_by_overlap(spark.range(95_000), spark.range(5000), ["id"])
     assert overlapping.where("id < 5000").count() == 5000
@@ -69,7 +69,8 @@ def test_small_batches_add_only_unseen_records(spark, folders, batches, tmp_path
 def versions(spark, tmp_path):
     """A table with three flights on two days, and a later version of the first."""
     changes = [{}, {"tail_number": "N2"}, {"day": 3}, {"arrival_delay": 99}]
-    flights, latest = flights_of(spark, changes), LatestFlights(spark, str(tmp_path / "latest")).create()
+    flights = flights_of(spark, changes)
+    latest = LatestFlights(spark, str(tmp_path / "latest")).create()
     latest.merge(flights.where("record_id < 4"))
     return flights, latest
 
@@ -92,7 +93,8 @@ def test_a_day_lost_in_the_middle_of_its_rewrite_comes_back(spark, versions):
     def lose_the_day(table, rows):
         if table is not latest.table:
             return replace_partitions(table, rows)
-        flights.limit(0).write.parquet(f"{table.path}/flight_month=201501/flight_day=2", "overwrite")
+        day = f"{table.path}/flight_month=201501/flight_day=2"
+        flights.limit(0).write.parquet(day, "overwrite")
         raise OSError("made-up crash")
 
     with patch.object(ParquetTable, "replace_partitions", lose_the_day), pytest.raises(OSError):

@@ -14,7 +14,8 @@ from tests.support import GOOD_FLIGHT, rows_of, table_rows
 @pytest.fixture
 def year_files(tmp_path):
     def write(year: int, flights: list[dict], airlines: str, airports: str = "AAA,,,\nBBB,,,\n"):
-        records = ([str((GOOD_FLIGHT | own)[name]) for name in CANONICAL_COLUMNS] for own in flights)
+        rows = (GOOD_FLIGHT | own for own in flights)
+        records = ([str(row[name]) for name in CANONICAL_COLUMNS] for row in rows)
         texts = {
             f"feed_{year}.csv": "\n".join(map(",".join, [CANONICAL_COLUMNS, *records])),
             f"airlines_{year}.csv": f"IATA_CODE,AIRLINE\n{airlines}",
@@ -82,9 +83,10 @@ def test_every_listed_year_is_accounted_for(spark, data_dir):
     assert list(audit) == [2015, 2019, 2022, 2023]
     for year, row in audit.items():
         rows = {own.outcome: own.flights for own in losses if own.source_year == year}
+        lookups = {name: table_rows(data_dir, name) for name in known}
         codes = {
-            name: {own["iata_code"] for own in table_rows(data_dir, name) if own["source_year"] == year}
-            for name in known
+            name: {own["iata_code"] for own in lookup if own["source_year"] == year}
+            for name, lookup in lookups.items()
         }
         if not (rows and all(codes.values())):
             assert row.error and row[1:-1] == ("failed", 0, 0, 0, 0, 0, 0)

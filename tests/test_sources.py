@@ -102,9 +102,10 @@ def test_files_with_quoted_line_breaks_are_read_in_pieces(spark, tmp_path, set_c
     assert rows_of(read_records(spark, str(tmp_path), schema)) == expected
 
 
-def test_fields_that_end_in_a_line_break_or_span_splits_leave_many_pieces(spark, tmp_path, set_conf):
+def test_fields_that_end_in_a_line_break_leave_many_pieces(spark, tmp_path, set_conf):
     notes = ["ends here\n", *["plain"] * 3000, "long\n" * 900, "last"]
-    (tmp_path / "a.csv").write_text("note\n" + "".join(f'"{n}"\n' if "\n" in n else f"{n}\n" for n in notes))
+    fields = (f'"{note}"' if "\n" in note else note for note in notes)
+    (tmp_path / "a.csv").write_text("\n".join(["note", *fields, ""]))
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
     assert read_input(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 15
     records = read_records(spark, str(tmp_path), layout(row_id=LONG, note=TEXT))
@@ -114,7 +115,9 @@ def test_fields_that_end_in_a_line_break_or_span_splits_leave_many_pieces(spark,
 @pytest.mark.parametrize(
     ("folder", "name", "extra"), [("year=2015", "note", {"year": 2015}), (".", "long\nnote", {})]
 )
-def test_pieces_keep_partition_columns_and_long_headers(spark, tmp_path, set_conf, folder, name, extra):
+def test_pieces_keep_partition_columns_and_long_headers(
+    spark, tmp_path, set_conf, folder, name, extra
+):
     (tmp_path / folder).mkdir(exist_ok=True)
     (tmp_path / folder / "a.csv").write_text(f'"{name}"\n' + '"two\nlines"\n' * 500)
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
@@ -129,7 +132,8 @@ def test_pieces_keep_partition_columns_and_long_headers(spark, tmp_path, set_con
 def test_a_cut_off_quote_is_refused_with_its_place(spark, tmp_path, set_conf, later, line):
     # The damage to this file is made up for the test.
     remarks = {10: '"cut off', 800: later}
-    (tmp_path / "a.csv").write_text("n,remarks\n" + "".join(f"{n},{remarks.get(n, '')}\n" for n in range(1000)))
+    lines = (f"{n},{remarks.get(n, '')}" for n in range(1000))
+    (tmp_path / "a.csv").write_text("\n".join(["n,remarks", *lines, ""]))
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
     with pytest.raises(BrokenCsvError, match=f"line {line} of .*a.csv"):
         read_input(spark, str(tmp_path))
@@ -138,8 +142,10 @@ def test_a_cut_off_quote_is_refused_with_its_place(spark, tmp_path, set_conf, la
 def test_no_job_writes_anything_after_a_cut_off_quote(spark, tmp_path):
     # The damage to this file is made up for the test.
     (tmp_path / "a.csv").write_text(f'{HEADER}\n2015,"cut off\n2015,1\n')
-    feed, output, given = str(tmp_path / "a.csv"), str(tmp_path / "output"), deliveries_of(spark, [{}])
-    for job in (jobs.clean_2015_feed, jobs.clean_2022_feed, jobs.label_2022_feed, jobs.clean_2023_feed):
+    feed, output = str(tmp_path / "a.csv"), str(tmp_path / "output")
+    given = deliveries_of(spark, [{}])
+    cleaners = jobs.clean_2015_feed, jobs.clean_2022_feed, jobs.clean_2023_feed
+    for job in (*cleaners, jobs.label_2022_feed):
         with pytest.raises(BrokenCsvError, match="line 2 of"):
             job(spark, feed, output)
     with pytest.raises(BrokenCsvError, match="line 2 of"):

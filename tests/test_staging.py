@@ -140,7 +140,8 @@ def test_appending_changes_no_stored_file_and_refuses_staged_ids(spark, area):
     assert data_files(area.folder) == before
     assert area.append(given.flights.where("record_id IN (1, 3)")) == {}
     assert before.items() < data_files(area.folder).items()
-    assert rows_of(area.flights.read(), "flight_id", "record_id") == [(1, 2), (2, 4), (3, 1), (4, 3)]
+    ids = rows_of(area.flights.read(), "flight_id", "record_id")
+    assert ids == [(1, 2), (2, 4), (3, 1), (4, 3)]
 
 
 def test_every_flight_is_staged_or_quarantined_once(spark, area, folders):

@@ -186,9 +186,11 @@ def test_an_interrupted_append_is_resumed_as_an_append(spark, warehouse, committ
 def test_flight_ids_follow_one_rule_however_record_ids_are_spread(spark, warehouse):
     given, ids = deliveries_of(spark, [{}] * 5), [-(2**63), -1, 0, 7, 2**63 - 1]
     record_id = F.lit(ids)[F.col("record_id").cast("int") - 1]
-    load_deliveries(replace(given, flights=given.flights.withColumn("record_id", record_id)), warehouse)
+    spread = replace(given, flights=given.flights.withColumn("record_id", record_id))
+    load_deliveries(spread, warehouse)
     flight_ids = [1, 2 * 2**24, 2 * 2**24 + 1, 2 * 2**24 + 8, 4 * 2**24]
-    assert rows_of(warehouse.facts.read(), "record_id", "flight_id") == [*zip(ids, flight_ids, strict=True)]
+    expected = list(zip(ids, flight_ids, strict=True))
+    assert rows_of(warehouse.facts.read(), "record_id", "flight_id") == expected
 
 
 def test_members_of_an_unfinished_later_year_stay_unknown_on_resuming(warehouse, two_years):
