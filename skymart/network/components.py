@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.network.graphs import Graphs
-from skymart.operators.materialize import materialize, materialize_counted
+from skymart.operators.materialize import discard, materialize, materialize_counted
 
 
 def component_labels(graphs: Graphs) -> DataFrame:
@@ -36,7 +36,8 @@ def component_labels(graphs: Graphs) -> DataFrame:
         )
         via = [*by, "via"]
         jumped = lowered.toDF(*node, "via").join(lowered.toDF(*via, "component"), via)
-        labels = materialize(jumped.select(*node, "component"))
+        earlier, labels = labels, materialize(jumped.select(*node, "component"))
+        discard(earlier, offers, lowered)
 
 
 def connected_components(graphs: Graphs) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymart.network.graphs import Graphs
-from skymart.operators.materialize import materialize
+from skymart.operators.materialize import discard, materialize
 
 
 def page_rank(graphs: Graphs, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,7 +24,7 @@ def page_rank(graphs: Graphs, iterations: int = 20, damping: float = 0.85) -> Da
     nodes = materialize(nodes.join(nodes.groupBy(*by).count(), by))
 
     even = 1 / F.col("count")
-    scores = nodes.withColumn("score", even)
+    scores = materialize(nodes.withColumn("score", even))
     for _ in range(iterations):
         passed = (
             scores.join(shares, node)
@@ -33,9 +33,11 @@ def page_rank(graphs: Graphs, iterations: int = 20, damping: float = 0.85) -> Da
         )
         stranded = scores.where("dead_end").groupBy(*by).agg(F.sum("score").alias("stranded"))
         received = F.zeroifnull("passed") + F.zeroifnull("stranded") * even
+        earlier = scores
         scores = materialize(
             nodes.join(passed, node, "left")
             .join(stranded, by, "left")
             .select(*nodes.columns, ((1 - damping) * even + damping * received).alias("score"))
         )
+        discard(earlier)
     return scores.select(*node, "score")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from skymart.session import scratch_folder
 BROADCAST_LIMIT_SETTING = "spark.skymart.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+# The folder that `materialize` made for each of its results.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -26,7 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for stored in steps:
+        spark = stored.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(stored))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import DAY_FOLDERS, day_folders
-from skymart.operators.materialize import materialize_counted
+from skymart.operators.materialize import discard, materialize_counted
 from skymart.operators.overlap import split_by_overlap
 from skymart.schemas import DELIVERED_FLIGHT, INT, extended
 from skymart.sources.tables import ParquetTable
@@ -50,8 +50,11 @@ class LatestFlights:
         """Apply a batch. The outcome is the same in any order of batches, repeats included."""
         self._publish()
         winners, count = materialize_counted(self._new_winners(batch))
-        if not count:
-            return
+        if count:
+            self._store(winners)
+        discard(winners)
+
+    def _store(self, winners: DataFrame) -> None:
         superseded = winners.select(F.col("stored_id").alias("record_id"), *DAY_FOLDERS).dropna()
         days = superseded.select(*DAY_FOLDERS).distinct()
         if not superseded.isEmpty():

@@ -9,7 +9,7 @@ broken.
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from skymart.operators.materialize import broadcast_if_small
+from skymart.operators.materialize import broadcast_if_small, discard
 from skymart.operators.ordering import rows_before
 from skymart.session import scratch_folder
 from skymart.sources.positions import SPLIT, in_splits
@@ -65,6 +65,7 @@ def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
         .option("maxRecordsPerFile", 0)
         .text(folder, lineSep="\n")
     )
+    discard(lines)
     return folder
 
 

@@ -1,8 +1,11 @@
 import time
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
+from skymart.operators.materialize import discard, materialize
 from skymart.session import build_session, run_together, scratch_folder
 from skymart.sources.database import Database, DatabaseError
 
@@ -44,6 +47,16 @@ def test_a_single_process_falls_back_to_a_temporary_folder(tmp_path, monkeypatch
     assert scratch_folder(session_on("local[2]"), "step").startswith(str(tmp_path))
 
 
+def test_only_a_step_that_was_stored_here_can_be_discarded(spark):
+    step = materialize(spark.range(3))
+    folder = Path(urlparse(step.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(step)
+    assert not folder.exists()
+
+
 def test_concurrent_jobs_inherit_the_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly load")
