@@ -99,11 +99,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(Deliveries.in_folder(spark, data_dir))
 
 
-def database_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_roundtrip(
+    spark: SparkSession, data_dir: str, url: str | None = None, connections: int = 8
+) -> DataFrame:
     """Stage the listed flights in a new table of a relational database and extract them again."""
     flights = Deliveries.in_folder(spark, data_dir).listed_flights()
     flights = flights.withColumn("departure_time", shaped_time(F.col("departure_time")))
     database = Database(spark, url) if url else Database.of_session(spark)
+    database = replace(database, connections=connections)
     table = f"staged_flights_{uuid.uuid4().hex[:12]}"
     database.append(flights, table)
     return database.extract(table, id_column="record_id")
