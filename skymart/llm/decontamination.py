@@ -7,8 +7,7 @@ whole words; case, punctuation and spacing cost nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_slices, whole_text
 from skymart.llm.hashing import Words, gram_hashes
+from skymart.operators.materialize import materialize
 
 _FILTER_BITS = 22
-_LEAK = "struct<item_id: bigint, edits: int, item_words: int, start: int, end: int>"
+_LEAKS = "array<struct<item_id: bigint, edits: int, item_words: int, start: int, end: int>>"
 
 
 def distances(pattern: Sequence[int], text: Sequence[int], anchored: bool = False) -> Iterator[int]:
@@ -127,14 +127,22 @@ def _blocks(items: DataFrame, block_chars: int, depth: int = 0) -> Iterator[list
         yield from _blocks(items.where(part == number), block_chars, depth + 1)
 
 
-def _leaks_by_block(
-    text: str, items: DataFrame, error_rate: float, block_chars: int
-) -> Iterator[Column]:
+def _block_by_block(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float,
+    block_chars: int,
+    text: str,
+    use: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """`use` each block's leaks. Rows are stored in between, so only one block is ever in memory."""
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1.")
     items = items.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    for block in _blocks(items, block_chars):
-        yield map_slices(whole_text(text), _Block(block, error_rate).leaks, f"array<{_LEAK}>")
+    for number, block in enumerate(_blocks(items, block_chars)):
+        leaks = map_slices(whole_text(text), _Block(block, error_rate).leaks, _LEAKS)
+        docs = use(materialize(docs) if number else docs, leaks)
+    return docs
 
 
 def find_leaks(
@@ -156,8 +164,12 @@ def find_leaks(
     items are found nowhere. A repeated item counts once, and one without an id is reported with a
     null id. A column that is already named `output` is replaced.
     """
-    found = reduce(F.concat, _leaks_by_block(text, items, error_rate, block_chars))
-    return docs.withColumn(output, F.sort_array(found))
+
+    def add(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.withColumn(output, F.sort_array(F.concat(output, leaks)))
+
+    docs = docs.withColumn(output, F.array().cast(_LEAKS))
+    return _block_by_block(docs, items, error_rate, block_chars, text, add)
 
 
 def drop_contaminated(
@@ -168,6 +180,8 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
-    for leaks in _leaks_by_block(text, items, error_rate, block_chars):
-        docs = docs.where(F.size(leaks) == 0)
-    return docs
+
+    def keep_clean(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.where(F.size(leaks) == 0)
+
+    return _block_by_block(docs, items, error_rate, block_chars, text, keep_clean)
