@@ -123,7 +123,8 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, length: int) -> Dat
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(size / _BUCKET_BYTES), 3 * partitions)
     deal = partial(_deal, length=length, buckets=buckets)
-    cells = texts.mapInArrow(deal, "bucket long, cell binary")
+    # A task that is run again must form the same blocks, or it would deal postings differently.
+    cells = texts.sortWithinPartitions("node", "text").mapInArrow(deal, "bucket long, cell binary")
     counted = materialize(cells.groupBy("bucket").applyInArrow(_count, _COUNTED))
 
     crowds = broadcast_if_small(counted.where("holders > 1").select("shingle", "df").distinct())
