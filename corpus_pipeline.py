@@ -16,7 +16,7 @@ from skymart.llm.personal_data import fit_span_model, redact_personal_data
 from skymart.llm.personal_examples import invented_examples
 from skymart.llm.quality import quality_score
 from skymart.llm.queries import MIN_QUALITY, VOCABULARY, quality_model_from_labels
-from skymart.operators.materialize import materialize
+from skymart.operators.materialize import discard, materialize
 from skymart.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids` as little-endian 32-bit integers, `n_tokens` and `lossless`.
 
-    Columns of those names are replaced.
+    A text is lossless if its ids decode to it again. Columns of those three names are replaced.
     """
     tokens = F.col("token_ids")
     return round_trip(docs, Tokenizer(read_ranks(VOCABULARY)), output="token_ids").withColumns(
@@ -67,8 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents`. Each result is stored until the next one is."""
+    docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        discard(*stored)
+        stored = [docs]
     return docs
