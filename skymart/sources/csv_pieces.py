@@ -48,14 +48,14 @@ def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
         raise BrokenCsvError(f"The quoted field that reaches {place} does not end properly.")
 
     names = ",".join('"' + name.replace('"', '""') + '"' for name in header if name not in folders)
-    header_line = {"_sequence": F.lit(-1), "value": F.lit(names)}
-    headers = splits.where("needs_header").withColumns(header_line)
+    line = F.when(F.col("crlf"), names.replace("\n", "\r\n") + "\r").otherwise(names)
+    headers = splits.where("needs_header").withColumns({"_sequence": F.lit(-1), "value": line})
     piece = F.expr(f"if(_sequence <= lent_until, lent_to, {PIECE})")
     columns = [*folders, PIECE, "_split_start", "_sequence", "value"]
     folder = scratch_folder(spark, "csv-pieces")
     (
         lines.join(splits.drop(*folders), SPLIT)
-        .withColumns({PIECE: piece, "value": F.regexp_replace("value", r"\r\z", "")})
+        .withColumn(PIECE, piece)
         .select(columns)
         .union(headers.select(columns))
         .repartition(PIECE)
@@ -105,6 +105,7 @@ def _follow_splits(lines: DataFrame, folders: list[str]) -> DataFrame:
         F.min(place).alias("first"),
         F.count("*").alias("lines"),
         F.max(line.rlike(r"\S")).alias("filled"),
+        F.min_by(line.endswith("\r"), place).alias("crlf"),
     )
     kept = F.coalesce("ends", F.lit([False, True]))
     return sizes.join(followed, SPLIT, "left").withColumn("ends", kept)
@@ -124,6 +125,7 @@ def _chain(splits: DataFrame) -> DataFrame:
             "lent_until": F.when(inside, F.coalesce("closed_at", F.col("first") + F.col("lines"))),
             "lent_to": F.max(F.when(has_start, F.col(PIECE))).over(earlier),
             "needs_header": has_start & F.max("filled").over(earlier),
+            "crlf": F.first("crlf").over(earlier),
             "bad_line": F.zeroifnull(F.sum("lines").over(earlier)) + bad_at - F.col("first") + 1,
         }
     )

@@ -63,7 +63,7 @@ def read_input(spark: SparkSession, source: Source, keep_markers: bool = False)
     rows = reader.csv(source, multiLine=multiline)
     if multiline:
         pieces = cut_into_pieces(spark, source, rows.columns)
-        rows = reader.csv(pieces, rows.schema, lineSep="\n").drop(PIECE)
+        rows = reader.csv(pieces, rows.schema, multiLine=True).drop(PIECE)
     return rows if keep_markers else null_missing_markers(rows)
 
 

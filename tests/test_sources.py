@@ -92,7 +92,7 @@ def test_files_with_quoted_line_breaks_are_read_in_pieces(spark, tmp_path, set_c
     for name, numbers in (("a", range(3000)), ("b", range(3000, 4000))):
         records = ["first,n,last", *(f"{note()},{n},{note()}" for n in numbers)]
         (tmp_path / f"{name}.csv").write_bytes(ending.join(records).encode())
-        parsed = csv.reader(record.replace("\r\n", "\n") for record in records[1:])
+        parsed = csv.reader(record.replace(ending, "\n") for record in records[1:])
         expected += [(int(n), int(n), first or None, last or None) for first, n, last in parsed]
     schema = layout(row_id=LONG, n=INT, first=TEXT, last=TEXT)
     assert rows_of(read_records(spark, str(tmp_path), schema)) == expected
