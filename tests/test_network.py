@@ -3,6 +3,7 @@
 import heapq
 import re
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -82,15 +83,32 @@ def flown(data_dir):
     return [(row, (row["origin_airport_key"], row["dest_airport_key"])) for row in facts]
 
 
-def test_airport_rank(spark, data_dir, flown):
+@pytest.fixture(scope="module")
+def result_of(spark, folders):
+    """A query's rows for a folder. Steps this small leave most cores idle, so all overlap."""
+
+    def run(name, folder):
+        return getattr(queries, name)(spark, folder).collect()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {
+        (name, folders[tables]): pool.submit(run, name, folders[tables])
+        for tables in ("medium", "awkward", "empty")
+        for name in ("airport_rank", "network_components", "fewest_legs", "shortest_route_distance")
+    }
+    yield lambda name, folder: started[name, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def test_airport_rank(result_of, data_dir, flown):
     years = defaultdict(Counter)
     for fact, link in flown:
         years[fact["source_year"]][link] += 1
     expected = [(year, *row) for year, links in years.items() for row in ranks(links)]
-    assert_same_rows(queries.airport_rank(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of("airport_rank", data_dir), expected)
 
 
-def test_network_components(spark, data_dir, flown):
+def test_network_components(result_of, data_dir, flown):
     dates = table_rows(data_dir, "dim_date")
     months = {row["date_key"]: (row["year"], row["month"]) for row in dates}
     networks = defaultdict(set)
@@ -98,20 +116,20 @@ def test_network_components(spark, data_dir, flown):
         if fact["date_key"] in months:
             networks[fact["airline_key"], *months[fact["date_key"]]].add(link)
     expected = [(*name, *row) for name, links in networks.items() for row in components(links)]
-    assert_same_rows(queries.network_components(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of("network_components", data_dir), expected)
 
 
-def test_fewest_legs(spark, data_dir, flown):
+def test_fewest_legs(result_of, data_dir, flown):
     airlines = defaultdict(dict)
     for fact, link in flown:
         airlines[fact["airline_key"]][link] = 1
     expected = [(key, *row[:3]) for key, links in airlines.items() for row in dijkstra(links)]
-    assert_same_rows(queries.fewest_legs(spark, data_dir).collect(), expected)
+    assert_same_rows(result_of("fewest_legs", data_dir), expected)
 
 
-def test_shortest_route_distance(spark, data_dir, flown):
+def test_shortest_route_distance(result_of, data_dir, flown):
     links = {}
     for fact, link in flown:
         if (fact["distance"] or 0) > 0:
             links[link] = min(fact["distance"], links.get(link, fact["distance"]))
-    assert_same_rows(queries.shortest_route_distance(spark, data_dir).collect(), dijkstra(links))
+    assert_same_rows(result_of("shortest_route_distance", data_dir), dijkstra(links))
