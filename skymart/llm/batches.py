@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -11,12 +11,24 @@ from pyspark.sql.types import DataType
 # Working arrays are many times the size of their texts, so a batch is worked off in slices.
 SLICE_BYTES = 2**19
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(column: str) -> Column:
     """The text as every operator sees it: null is empty, and invalid UTF-8 becomes U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send 4 MB at a time to Python rather than 64 MB.
+
+    Spark's default suits short rows, which never reach it. Batches of documents do, and every task
+    holds several copies of one outside the heap. The setting changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2**22)
+
+
 def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
     """Consecutive parts of the batch, each of `SLICE_BYTES` at most or else of a single row."""
     if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
@@ -26,10 +38,9 @@ def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
         yield batch
 
 
-def map_slices(
-    values: Column, compute: Callable[[Sequence], Sequence], result_type: str
-) -> Column:
+def map_slices(values: Column, compute: Callable[[Sequence], Sequence], result_type: str) -> Column:
     """A column of the results that `compute` gives for a slice of values, one for each value."""
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
