@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import regex
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
 from skymart.llm.batches import map_values, whole_text
@@ -139,6 +140,21 @@ class Tokenizer:
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
 
+class _WithItsCode:
+    """Unpickles as the value itself, also where its class is not installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
+def _shared(rows: DataFrame, tokenizer: Tokenizer) -> Broadcast:
+    """The vocabulary as a broadcast, which a worker keeps with its memos from task to task."""
+    return rows.sparkSession.sparkContext.broadcast(_WithItsCode(tokenizer))
+
+
 def encode(
     docs: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids"
 ) -> DataFrame:
@@ -147,14 +163,18 @@ def encode(
     Every row stays, repeats too. A null or empty text has no ids. A column that is already named
     `output` is replaced. Memory grows with the longest text only.
     """
-    return docs.withColumn(output, map_values(whole_text(text), tokenizer.ids_of, "array<int>"))
+    shared = _shared(docs, tokenizer)
+    ids = map_values(whole_text(text), lambda value: shared.value.ids_of(value), "array<int>")
+    return docs.withColumn(output, ids)
 
 
 def decode(
     rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output: str = "decoded"
 ) -> DataFrame:
     """Add the bytes of each list of ids; null for a null list or one with a null or unknown id."""
-    return rows.withColumn(output, map_values(rows[ids], tokenizer.bytes_of, "binary"))
+    shared = _shared(rows, tokenizer)
+    decoded = map_values(rows[ids], lambda value: shared.value.bytes_of(value), "binary")
+    return rows.withColumn(output, decoded)
 
 
 def round_trip(
@@ -165,10 +185,11 @@ def round_trip(
     `output` has the fields `count`, `packed` (the ids as little-endian unsigned 32-bit integers,
     the form in which training jobs map them into memory) and `decoded`.
     """
+    shared = _shared(docs, tokenizer)
 
     def there_and_back(value: str) -> tuple[int, bytes, bytes]:
-        ids = tokenizer.ids_of(value)
-        return len(ids), ids.astype("<u4").tobytes(), tokenizer.bytes_of(ids)
+        ids = shared.value.ids_of(value)
+        return len(ids), ids.astype("<u4").tobytes(), shared.value.bytes_of(ids)
 
     fields = "struct<count: bigint, packed: binary, decoded: binary>"
     return docs.withColumn(output, map_values(whole_text(text), there_and_back, fields))
