@@ -26,7 +26,9 @@ from skymart.network.components import component_labels
 from skymart.network.graphs import Graphs
 from skymart.operators.materialize import broadcast_if_small, materialize, materialize_counted
 
-_TILE_FEATURES = 2**18
+# Features per side of a tile. With a hub as the only probe, small tiles copy little.
+_HUB_TILE = 2**14
+_SQUARE_TILE = 2**17
 
 # Weights are stored in single precision, which must not push a pair below the threshold.
 _ROUNDING = 1e-6
@@ -69,11 +71,11 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"source": sources, "target": targets})
 
 
-def _links(stars: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+def _links(stars: DataFrame, vectors: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """Within the star of each `hub`, compare every `probe` with every node of another `label`."""
 
     def tiles_for(size: Column) -> Column:
-        return F.ceil(F.sum(size) / _TILE_FEATURES)
+        return F.ceil(F.sum(size) / tile_side)
 
     def tile(row: Column, column: Column) -> Column:
         return F.struct(row.alias("row"), column.alias("column"))
@@ -142,8 +144,9 @@ def _text_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     )
     stars = _stars(vectors)
     around_hubs = stars.selectExpr("*", "node AS label", "node = hub AS probe")
-    classes = component_labels(Graphs.of(_links(around_hubs, vectors, threshold)))
-    others, count = materialize_counted(_links(_unsettled(stars, classes), vectors, threshold))
+    classes = component_labels(Graphs.of(_links(around_hubs, vectors, threshold, _HUB_TILE)))
+    others = _links(_unsettled(stars, classes), vectors, threshold, _SQUARE_TILE)
+    others, count = materialize_counted(others)
     return component_labels(Graphs(others.union(classes))) if count else classes
 
 

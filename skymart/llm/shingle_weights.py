@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import slices
+from skymart.llm.batches import prefer_small_batches, slices
 from skymart.llm.hashing import Words, gram_hashes, mix, runs
 from skymart.operators.materialize import broadcast_if_small, materialize
 
@@ -25,8 +25,8 @@ _COUNTED = "shingle bigint, node bigint, tf float, holders int, df bigint"
 # In place of a shingle, marks the posting that carries the sum of a text's term frequencies.
 _TOTAL = 0
 
-_BLOCK_POSTINGS = 2**20
-_BUCKET_BYTES = 2**23
+_BLOCK_POSTINGS = 2**19
+_BUCKET_BYTES = 2**22
 _CROWD = 16
 
 
@@ -120,6 +120,7 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, length: int) -> Dat
     its total `weight`, the `shared` part of that, and a `vector` of `features` with their
     `weights`.
     """
+    prefer_small_batches(texts.sparkSession)
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(size / _BUCKET_BYTES), 3 * partitions)
     deal = partial(_deal, length=length, buckets=buckets)

@@ -90,7 +90,8 @@ def test_classes_equal_brute_force(spark, corpus):
 
 
 def test_small_tiles_and_no_broadcast_change_nothing(spark, corpus, monkeypatch, set_conf):
-    monkeypatch.setattr(near_duplicates, "_TILE_FEATURES", 700)
+    monkeypatch.setattr(near_duplicates, "_HUB_TILE", 700)
+    monkeypatch.setattr(near_duplicates, "_SQUARE_TILE", 700)
     monkeypatch.setattr(shingle_weights, "_CROWD", 2)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf(BROADCAST_LIMIT_SETTING, "0")
