@@ -9,7 +9,7 @@ broken.
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from skymart.operators.materialize import broadcast_if_small, discard
+from skymart.operators.materialize import broadcast_if_small, cached
 from skymart.operators.ordering import rows_before
 from skymart.session import scratch_folder
 from skymart.sources.positions import SPLIT, in_splits
@@ -40,19 +40,27 @@ def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
     Returns their folder, which has the input's partition folders and below them `PIECE`. In the
     order of their paths, the pieces hold the records in file order. Raises `BrokenCsvError`.
     """
-    scan = spark.read.text(path, lineSep="\n")
-    folders, lines = scan.columns[1:], in_splits(scan)
-    splits = broadcast_if_small(_chain(_follow_splits(lines, folders)))
-    if bad := splits.dropna(subset="bad_line").orderBy(*SPLIT).first():
-        place = f"line {bad.bad_line} of {bad['_file']}"
-        raise BrokenCsvError(f"The quoted field that reaches {place} does not end properly.")
-
+    output = scratch_folder(spark, "csv-pieces")
+    # The extra option gives this scan a cache of its own, should another thread read the same path.
+    scan = spark.read.option("cutInto", output).text(path, lineSep="\n")
+    folders = scan.columns[1:]
+    with cached(in_splits(scan)) as lines:
+        splits = broadcast_if_small(_chain(_follow_splits(lines, folders)))
+        if bad := splits.dropna(subset="bad_line").orderBy(*SPLIT).first():
+            place = f"line {bad.bad_line} of {bad['_file']}"
+            raise BrokenCsvError(f"The quoted field that reaches {place} does not end properly.")
+        _write_pieces(lines, splits, header, folders, output)
+    return output
+
+
+def _write_pieces(
+    lines: DataFrame, splits: DataFrame, header: list[str], folders: list[str], output: str
+) -> None:
     names = ",".join('"' + name.replace('"', '""') + '"' for name in header if name not in folders)
     line = F.when(F.col("crlf"), names.replace("\n", "\r\n") + "\r").otherwise(names)
     headers = splits.where("needs_header").withColumns({"_sequence": F.lit(-1), "value": line})
     piece = F.expr(f"if(_sequence <= lent_until, lent_to, {PIECE})")
     columns = [*folders, PIECE, "_split_start", "_sequence", "value"]
-    folder = scratch_folder(spark, "csv-pieces")
     (
         lines.join(splits.drop(*folders), SPLIT)
         .withColumn(PIECE, piece)
@@ -63,10 +71,8 @@ def cut_into_pieces(spark: SparkSession, path: str, header: list[str]) -> str:
         .drop("_split_start", "_sequence")
         .write.partitionBy(*folders, PIECE)
         .option("maxRecordsPerFile", 0)
-        .text(folder, lineSep="\n")
+        .text(output, lineSep="\n")
     )
-    discard(lines)
-    return folder
 
 
 def _inside_before(steps: DataFrame, earlier: WindowSpec) -> tuple[DataFrame, list[Column]]:

@@ -14,8 +14,15 @@ def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) ->
 
     Each split of a file is read in order, so its rows only need the count of the rows before the
     split. The rows are not shuffled, and the one window runs over a row per split.
+    Parquet knows each row's place, so a whole file counts as one split. Text is stored first, which
+    parses it once and fixes where the splits fall.
     """
-    tagged = in_splits(scan)
+    file = F.col("_metadata")
+    if "row_index" in scan.select(file).schema[0].dataType.names:
+        places = {"_split_start": F.lit(0), "_sequence": file["row_index"]}
+        tagged = scan.withColumns({"_file": file["file_path"], **places})
+    else:
+        tagged = materialize(in_splits(scan))
     earlier = rows_before(*SPLIT, within=("_file",) if per_file else ())
     shift = F.zeroifnull(F.sum("_rows").over(earlier)) - F.col("_first")
     shifts = (
@@ -33,13 +40,8 @@ def with_file_position(scan: DataFrame, name: str, *, per_file: bool = False) ->
 def in_splits(scan: DataFrame) -> DataFrame:
     """Add each row's _file and _split_start, and a _sequence that rises by 1 along the split.
 
-    Parquet knows each row's place, so a whole file counts as one split. Text is stored first, which
-    parses it once and fixes where the splits fall.
+    Two jobs may split the same files differently, so store or cache the result to use it twice.
     """
-    file = F.col("_metadata")
-    if "row_index" in scan.select(file).schema[0].dataType.names:
-        places = {"_split_start": F.lit(0), "_sequence": file["row_index"]}
-        return scan.withColumns({"_file": file["file_path"], **places})
-    sequence = F.monotonically_increasing_id()
+    file, sequence = F.col("_metadata"), F.monotonically_increasing_id()
     places = {"_split_start": file["file_block_start"], "_sequence": sequence}
-    return materialize(scan.withColumns({"_file": file["file_path"], **places}))
+    return scan.withColumns({"_file": file["file_path"], **places})
