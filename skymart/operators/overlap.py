@@ -11,6 +11,7 @@ from skymart.operators.materialize import broadcast_limit
 # A 64-bit word with its share of the hash table that Spark builds for a broadcast join.
 _BYTES_PER_WORD = 32
 _BITS_PER_KEY = 4
+_KEYS_PER_WORD = 5
 
 
 def split_by_overlap(
@@ -19,11 +20,12 @@ def split_by_overlap(
     """The stored rows whose keys may occur in the batch, and those whose keys certainly do not.
 
     The batch's keys are broadcast as a Bloom filter, a table of words in one of which each key sets
-    four bits. The broadcast limit bounds the number of words, whatever the size of the batch. At
-    the default, about 1% of the other rows are in the first part needlessly for ten million keys,
-    and 15% for thirty million. Null keys are equal.
+    four bits. About 1% of the other rows are in the first part needlessly. The broadcast limit
+    bounds the number of words, so at its default that share starts to rise at ten million rows, and
+    is 15% at thirty million. The batch is read twice, so cache it. Null keys are equal.
     """
-    words = max(broadcast_limit(stored.sparkSession) // _BYTES_PER_WORD, 1)
+    most_words = broadcast_limit(stored.sparkSession) // _BYTES_PER_WORD
+    words = max(min(batch.count() // _KEYS_PER_WORD, most_words), 1)
     # Equal values hash alike only in the same type.
     hashed = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
     word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import DAY_FOLDERS, day_folders
-from skymart.operators.materialize import discard, materialize_counted
+from skymart.operators.materialize import cached, discard, materialize_counted
 from skymart.operators.overlap import split_by_overlap
 from skymart.schemas import DELIVERED_FLIGHT, INT, extended
 from skymart.sources.tables import ParquetTable
@@ -49,7 +49,8 @@ class LatestFlights:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch. The outcome is the same in any order of batches, repeats included."""
         self._publish()
-        winners, count = materialize_counted(self._new_winners(batch))
+        with cached(batch.select(*DELIVERED_FLIGHT.names).withColumns(day_folders())) as incoming:
+            winners, count = materialize_counted(self._new_winners(incoming))
         if count:
             self._store(winners)
         discard(winners)
@@ -67,9 +68,8 @@ class LatestFlights:
         others = winners.join(days, list(DAY_FOLDERS), "left_anti")
         self.table.append(others.hint("rebalance", *DAY_FOLDERS))
 
-    def _new_winners(self, batch: DataFrame) -> DataFrame:
+    def _new_winners(self, incoming: DataFrame) -> DataFrame:
         """The batch's rows that become the latest version, each with the `stored_id` it beats."""
-        incoming = batch.select(*DELIVERED_FLIGHT.names).withColumns(day_folders())
         days = self.table.partitions_touched_by(incoming)
         sent_again, _ = split_by_overlap(days, incoming, IDENTITY)
         values = [name for name in incoming.columns if name not in IDENTITY]

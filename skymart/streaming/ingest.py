@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skymart.cleaning.feeds import conform_2015
 from skymart.functions.dates import DAY_FOLDERS, day_folders
 from skymart.functions.draws import DEFAULT_SEED
+from skymart.operators.materialize import cached
 from skymart.operators.overlap import split_by_overlap
 from skymart.schemas import (
     CANONICAL,
@@ -65,17 +66,17 @@ class DistinctFlights:
 
     def add(self, flights: DataFrame) -> None:
         """Append those records of one batch that are not stored yet."""
-        arrived = flights.select(*CANONICAL_COLUMNS).withColumns(day_folders())
-        days = self.table.partitions_touched_by(arrived)
-        stored, _ = split_by_overlap(days, arrived, CANONICAL_COLUMNS)
-        self.table.append(
-            arrived.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy(*arrived.columns)
-            .agg(F.bool_or("is_stored").alias("is_stored"))
-            .where(~F.col("is_stored"))
-            .hint("rebalance", *DAY_FOLDERS)
-        )
+        with cached(flights.select(*CANONICAL_COLUMNS).withColumns(day_folders())) as arrived:
+            days = self.table.partitions_touched_by(arrived)
+            stored, _ = split_by_overlap(days, arrived, CANONICAL_COLUMNS)
+            self.table.append(
+                arrived.withColumn("is_stored", F.lit(False))
+                .unionByName(stored.withColumn("is_stored", F.lit(True)))
+                .groupBy(*arrived.columns)
+                .agg(F.bool_or("is_stored").alias("is_stored"))
+                .where(~F.col("is_stored"))
+                .hint("rebalance", *DAY_FOLDERS)
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*DAY_FOLDERS)
