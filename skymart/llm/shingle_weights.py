@@ -91,7 +91,10 @@ def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Itera
 
 
 def _count(bucket: pa.Table) -> pa.Table:
-    """The postings of a bucket with their `df`, without those of shingles that one text holds."""
+    """The postings of a bucket with their `df`, without those of shingles that one text holds.
+
+    The `df` of a posting that was dealt by its text is still to be taken from its crowd.
+    """
     cells = (np.frombuffer(cell.as_buffer(), np.uint8) for cell in bucket["cell"])
     rows = np.concatenate([cell.reshape(_POSTING.itemsize, -1).T.ravel() for cell in cells])
     postings = rows.view(_POSTING)
@@ -128,12 +131,11 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, length: int) -> Dat
     cells = texts.sortWithinPartitions("node", "text").mapInArrow(deal, "bucket long, cell binary")
     counted = materialize(cells.groupBy("bucket").applyInArrow(_count, _COUNTED))
 
-    crowds = broadcast_if_small(counted.where("holders > 1").select("shingle", "df").distinct())
-    strays = counted.where("holders = 0").drop("df").join(crowds, "shingle", "left")
-    postings = counted.where("holders > 0").unionByName(strays)
+    crowds = counted.where("holders > 1").selectExpr("shingle", "df AS crowd").distinct()
+    postings = counted.join(broadcast_if_small(crowds), "shingle", "left")
 
     tf, is_total = F.col("tf").cast("double"), F.col("shingle") == _TOTAL
-    weight = F.when(~is_total, tf * inverse_frequency(F.col("df"), count))
+    weight = F.when(~is_total, tf * inverse_frequency(F.coalesce("crowd", "df"), count))
     private_tf = F.sum(F.when(is_total, tf).otherwise(-tf))
     gathered = postings.groupBy("node").agg(
         F.collect_list(F.when(~is_total, F.col("shingle"))).alias("features"),
