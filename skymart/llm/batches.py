@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Working arrays are many times the size of their texts, so a batch is worked off in slices.
-SLICE_BYTES = 2**19
+SLICE_BYTES = 2**17
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,15 +29,22 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, 2**22)
 
 
-def slices(batch: pa.Array | pa.RecordBatch) -> Iterator:
-    """Consecutive parts of the batch, each of `SLICE_BYTES` at most or else of a single row."""
+def _halves(batch: pa.Array | pa.RecordBatch) -> Iterator:
     if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-        yield from slices(batch[: len(batch) // 2])
-        yield from slices(batch[len(batch) // 2 :])
+        yield from _halves(batch[: len(batch) // 2])
+        yield from _halves(batch[len(batch) // 2 :])
     else:
         yield batch
 
 
+def slices(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator:
+    """A task's rows in order, in parts of `SLICE_BYTES` at most or else of a single row."""
+    # Workers are reused, and Arrow would hold on to what this one's earlier tasks have freed.
+    pa.default_memory_pool().release_unused()
+    for batch in batches:
+        yield from _halves(batch)
+
+
 def map_slices(values: Column, compute: Callable[[Sequence], Sequence], result_type: str) -> Column:
     """A column of the results that `compute` gives for a slice of values, one for each value."""
     prefer_small_batches(SparkSession.active())
@@ -45,9 +52,8 @@ def map_slices(values: Column, compute: Callable[[Sequence], Sequence], result_t
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
-                yield pa.array(compute(part.to_numpy(zero_copy_only=False)), arrow_type)
+        for part in slices(batches):
+            yield pa.array(compute(part.to_numpy(zero_copy_only=False)), arrow_type)
 
     return F.arrow_udf(run, spark_type)(values)
 

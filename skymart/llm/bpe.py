@@ -13,7 +13,6 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -29,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
-_MEMO_BYTES = 2**26
+_MEMO_BYTES = 2**25
 _BYTES_PER_ENTRY = 150
 
 Tokens = tuple[bytes, ...]
@@ -64,6 +63,7 @@ class Tokenizer:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each single byte.")
         self._ranks = dict(ranks)
+        self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         self._merged = _Memo(self._merge)
         self._piece_ids = _Memo(self._encode_piece)
@@ -121,7 +121,9 @@ class Tokenizer:
                 heappush(queue, (rank, start_before[start], end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heappush(queue, (rank, start, end_of[end]))
-        return tuple([data[start:end] for start, end in enumerate(end_of) if end])
+        # The vocabulary's own objects are returned, so that the memo holds no copies of them.
+        tokens = self._tokens
+        return tuple([tokens[rank_of(data[start:end])] for start, end in enumerate(end_of) if end])
 
     def _encode_piece(self, piece: str) -> bytes:
         # A piece that is a token stays whole, even if no series of merges leads to it.
@@ -129,10 +131,6 @@ class Tokenizer:
         tokens = (data,) if data in self._ranks else self.reduce(data)
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
-    @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self._ranks.items()}
-
     def _concatenate(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
             return b"".join(map(self._tokens.__getitem__, ids.tolist()))

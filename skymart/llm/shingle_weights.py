@@ -25,7 +25,7 @@ _COUNTED = "shingle bigint, node bigint, tf float, holders int, df bigint"
 # In place of a shingle, marks the posting that carries the sum of a text's term frequencies.
 _TOTAL = 0
 
-_BLOCK_POSTINGS = 2**19
+_BLOCK_POSTINGS = 2**18
 _BUCKET_BYTES = 2**22
 _CROWD = 16
 
@@ -80,12 +80,11 @@ def _cells(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 def _deal(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     block = []
-    for batch in batches:
-        for part in slices(batch):
-            block.append(_postings(part, length))
-            if sum(map(len, block)) >= _BLOCK_POSTINGS:
-                yield _cells(np.concatenate(block), buckets)
-                block = []
+    for part in slices(batches):
+        block.append(_postings(part, length))
+        if sum(map(len, block)) >= _BLOCK_POSTINGS:
+            yield _cells(np.concatenate(block), buckets)
+            block = []
     if block:
         yield _cells(np.concatenate(block), buckets)
 
