@@ -28,7 +28,7 @@ from skymart.operators.materialize import broadcast_if_small, materialize, mater
 
 # Features per side of a tile. With a hub as the only probe, small tiles copy little.
 _HUB_TILE = 2**14
-_SQUARE_TILE = 2**17
+_SQUARE_TILE = 2**15
 
 # Weights are stored in single precision, which must not push a pair below the threshold.
 _ROUNDING = 1e-6
