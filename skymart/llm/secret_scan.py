@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_values, whole_text
 from skymart.llm.guess_cost import LONGEST_WORD, GuessCost
+from skymart.operators.materialize import materialize
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "credential")
@@ -78,14 +79,24 @@ class _Scanner:
 
 
 def frequent_words(docs: DataFrame, count: int = 30_000, text: str = "text") -> list[str]:
-    """The `count` commonest words of all texts, in lower case, commonest first.
+    """Up to `count` of the commonest words of all texts, in lower case, commonest first.
 
+    Equally common words are all in or all out, so a cut by frequency picks them on the executors.
     Values in a credential context are not counted, or a much copied password would become a word.
     """
     prose = F.lower(F.regexp_replace(whole_text(text), _CONTEXT.pattern, " "))
     words = docs.select(F.explode(F.split(prose, r"\P{L}+")).alias("word"))
     counted = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(count).collect()]
+    counted = materialize(counted)
+    histogram = counted.groupBy(F.col("count").alias("frequency")).count()
+    cut, taken = 0, 0
+    for frequency, equally_common in histogram.orderBy(F.desc("frequency")).take(count + 1):
+        taken += equally_common
+        if taken > count:
+            cut = frequency
+            break
+    common = counted.where(F.col("count") > cut).orderBy(F.desc("count"), "word")
+    return [row.word for row in common.take(count)]
 
 
 def find_secrets(
