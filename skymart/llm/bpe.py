@@ -11,7 +11,7 @@ two of its tokens would also be the best merge when those two stand alone.
 
 import base64
 import os
-from array import array
+import sys
 from collections.abc import Callable, Mapping
 from heapq import heappop, heappush
 from pathlib import Path
@@ -26,12 +26,14 @@ from skymart.llm.batches import map_values, whole_text
 # How the public byte-level vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LEAF_BYTES = 4
+_LEAF_BYTES = 6
 _LEAF_TOKENS = 1024
 _MEMO_BYTES = 2**25
-_BYTES_PER_ENTRY = 150
+_BYTES_PER_ENTRY = 110
+_BYTES_PER_SIGN = 6
 
-Tokens = tuple[bytes, ...]
+# Token ids as the code points of a string, which is compact and quick to cut, join and look up.
+Tokens = str
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -42,16 +44,19 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function by argument, all forgotten when they take too much memory."""
+    """The results of a function by argument, in bounded memory.
+
+    When it is full, the newer half goes, as frequent arguments are among the first to occur.
+    """
 
     def __init__(self, compute: Callable):
         self._compute, self._bytes = compute, 0
 
     def __missing__(self, key):
         if self._bytes > _MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += _BYTES_PER_ENTRY + 8 * len(key)
+            while self._bytes > _MEMO_BYTES // 2:
+                self._bytes -= _BYTES_PER_ENTRY + _BYTES_PER_SIGN * len(self.popitem()[0])
+        self._bytes += _BYTES_PER_ENTRY + _BYTES_PER_SIGN * len(key)
         self[key] = value = self._compute(key)
         return value
 
@@ -62,11 +67,14 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each single byte.")
+        if max(ranks.values()) > sys.maxunicode:
+            raise ValueError(f"Ranks may not exceed {sys.maxunicode}.")
         self._ranks = dict(ranks)
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._spellings = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
-        self._merged = _Memo(self._merge)
-        self._piece_ids = _Memo(self._encode_piece)
+        self._leaves = _Memo(self._merge)
+        self._windows = _Memo(self._merge_anew)
+        self._pieces = _Memo(self._encode_piece)
 
     def __reduce__(self):
         return type(self), (self._ranks, self._pattern.pattern)
@@ -74,7 +82,8 @@ class Tokenizer:
     def ids_of(self, text: str) -> np.ndarray:
         """The ids of a text. No token is special."""
         pieces = self._pattern.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.intc)
+        tokens = "".join(map(self._pieces.__getitem__, pieces))
+        return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
 
     def bytes_of(self, ids: np.ndarray | None) -> bytes | None:
         """The bytes that the ids stand for, or None if any of them is null or unknown."""
@@ -86,24 +95,26 @@ class Tokenizer:
     def reduce(self, data: bytes) -> Tokens:
         """The tokens of a byte string, as the join of those of its halves."""
         if len(data) <= _LEAF_BYTES:
-            return self._merged[data]
+            return self._leaves[data]
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The monoid's product: encode a doubling window anew until both its ends are stable."""
-        if self._stable(left, right):
-            return left + right
-        reach = 1
+        anew, reach = self._windows, 1
         while True:
-            before, after = left[:-reach], right[reach:]
-            window = self._merged[b"".join(left[-reach:] + right[:reach])]
-            if self._stable(before, window) and self._stable(window, after):
+            before, seam, after = left[:-reach], left[-reach:] + right[:reach], right[reach:]
+            window = anew[seam]
+            if window == seam:
+                return left + right
+            opening, closing = before[-1:] + window[0], window[-1] + after[:1]
+            if anew[opening] == opening and anew[closing] == closing:
                 return before + window + after
             reach *= 2
 
-    def _stable(self, left: Tokens, right: Tokens) -> bool:
-        return not left or not right or self._merged[left[-1] + right[0]] == (left[-1], right[0])
+    def _merge_anew(self, tokens: Tokens) -> Tokens:
+        merged = self._merge(b"".join([self._spellings[ord(token)] for token in tokens]))
+        return tokens if merged == tokens else merged
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, until none has a rank."""
@@ -121,19 +132,16 @@ class Tokenizer:
                 heappush(queue, (rank, start_before[start], end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heappush(queue, (rank, start, end_of[end]))
-        # The vocabulary's own objects are returned, so that the memo holds no copies of them.
-        tokens = self._tokens
-        return tuple([tokens[rank_of(data[start:end])] for start, end in enumerate(end_of) if end])
+        return "".join([chr(rank_of(data[start:end])) for start, end in enumerate(end_of) if end])
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> Tokens:
         # A piece that is a token stays whole, even if no series of merges leads to it.
         data = piece.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", [self._ranks[token] for token in tokens]).tobytes()
+        return chr(self._ranks[data]) if data in self._ranks else self.reduce(data)
 
     def _concatenate(self, ids: np.ndarray) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
-            return b"".join(map(self._tokens.__getitem__, ids.tolist()))
+            return b"".join(map(self._spellings.__getitem__, ids.tolist()))
         middle = len(ids) // 2
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 

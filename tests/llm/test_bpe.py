@@ -24,7 +24,7 @@ def merged_one_by_one(ranks, data):
     while True:
         pairs = [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]
         if not pairs:
-            return tuple(parts)
+            return "".join(chr(ranks[part]) for part in parts)
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
