@@ -28,8 +28,9 @@ _LLOYD_STEPS = 10
 _SMALLEST_SPLIT = 8
 _WIDENING = 1.1
 
-# The most vector components that a task holds of the rows, and again of the queries.
-_TASK_VALUES = 2**19
+# The most vector components that a task holds at once of the rows, and of the queries.
+_SHARD_VALUES = 2**17
+_QUERY_VALUES = 2**21
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -124,7 +125,9 @@ def _search_shard(rows: pa.Table, queries: pa.Table, dimensions: int, k: int) ->
         firsts, ends = (np.searchsorted(leaves, wanted.values, side) for side in ("left", "right"))
         places = spans_of(firsts, ends - firsts)
         places = places[ids[places] != query_id]
-        distances = np.sqrt(((points[places] - query) ** 2).sum(axis=1))
+        gaps = points[places]
+        gaps -= query
+        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         best = np.lexsort((ids[places], distances))[:k]
         asking += [query_id] * len(best)
         found += places[best].tolist()
@@ -220,8 +223,8 @@ class TreeIndex:
         return _usable(queries, *self.columns).where(F.size("vector") == self.dimensions)
 
     def _visit(self, queries: DataFrame, count: int, k: int, visits: int) -> DataFrame:
-        dimensions, shard_rows = self.dimensions, max(_TASK_VALUES // self.dimensions, 1)
-        blocks = max(math.ceil(count / shard_rows), 1)
+        dimensions, shard_rows = self.dimensions, max(_SHARD_VALUES // self.dimensions, 1)
+        blocks = max(math.ceil(count * dimensions / _QUERY_VALUES), 1)
         route = partial(
             _route, tree=self.tree, bounds=self.bounds, shard_rows=shard_rows, visits=visits, k=k
         )
