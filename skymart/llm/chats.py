@@ -42,6 +42,18 @@ class ChatTemplate:
         return F.concat(self.opening(turn), turn.text, F.lit(self.after_text))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _in_order(turns: Column) -> Column:
+    def with_digest(turn: Column) -> Column:
+        role, text = turn.role.alias("role"), turn.text.alias("text")
+        return F.struct(turn.turn, role, _digest(turn.text), text)
+
+    return F.sort_array(F.transform(turns, with_digest))
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each distinct turn, a 128-bit hash of the turns up to it, and whether it `is_last`."""
     turns = turns.select(*_PART, *_ORDER).distinct()
@@ -99,11 +111,10 @@ def format_chats(
         F.greatest(F.floor(turn / turns_per_part), F.lit(0)).alias("part"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.unhex(F.sha2(whole_text("text"), 256)).alias("digest"),
+        _digest(whole_text("text")).alias("digest"),
         whole_text("text").alias("text"),
     )
     kept = _maximal_parts(materialize(_prefix_hashes(turns)))
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "role", F.hex("digest"), "text")))
 
     def reply(turn: Column, place: Column) -> Column:
         offset = F.col("offsets")[place]
@@ -113,7 +124,7 @@ def format_chats(
 
     return (
         turns.groupBy(*_PART)
-        .agg(in_order.alias("turns"))
+        .agg(_in_order(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
         .join(kept, _PART)
         .withColumn("lengths", F.transform("turns", lambda turn: F.length(template.rendered(turn))))
         .withColumn("offsets", fold_before(F.col("lengths"), add))
