@@ -8,9 +8,9 @@ through all stages, and no documents give no documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import whole_text
 from skymart.llm.bpe import Tokenizer, read_ranks, round_trip
 from skymart.llm.decontamination import drop_contaminated
+from skymart.llm.expressions import whole_text
 from skymart.llm.near_duplicates import drop_near_duplicates
 from skymart.llm.personal_data import fit_span_model, redact_personal_data
 from skymart.llm.personal_examples import invented_examples

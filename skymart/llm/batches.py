@@ -14,11 +14,6 @@ SLICE_BYTES = 2**17
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def whole_text(column: str) -> Column:
-    """The text as every operator sees it: null is empty, and invalid UTF-8 becomes U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
-
-
 def prefer_small_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, have it send 4 MB at a time to Python rather than 64 MB.
 

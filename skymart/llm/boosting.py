@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import let
+from skymart.llm.expressions import let
 
 _RIDGE = 1.0
 _TREES = "array<struct<splits: array<struct<feature: int, cut: int>>, leaves: array<double>>>"

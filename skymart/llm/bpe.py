@@ -21,7 +21,8 @@ import regex
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
-from skymart.llm.batches import map_values, whole_text
+from skymart.llm.batches import map_values
+from skymart.llm.expressions import whole_text
 
 # How the public byte-level vocabularies cut a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -14,8 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import fold_before
-from skymart.llm.batches import whole_text
+from skymart.llm.expressions import digest, fold_before, whole_text
 from skymart.operators.materialize import materialize
 from skymart.operators.ordering import rows_before
 
@@ -42,14 +41,10 @@ class ChatTemplate:
         return F.concat(self.opening(turn), turn.text, F.lit(self.after_text))
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def _in_order(turns: Column) -> Column:
     def with_digest(turn: Column) -> Column:
         role, text = turn.role.alias("role"), turn.text.alias("text")
-        return F.struct(turn.turn, role, _digest(turn.text), text)
+        return F.struct(turn.turn, role, digest(turn.text), text)
 
     return F.sort_array(F.transform(turns, with_digest))
 
@@ -111,7 +106,7 @@ def format_chats(
         F.greatest(F.floor(turn / turns_per_part), F.lit(0)).alias("part"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        _digest(whole_text("text")).alias("digest"),
+        digest(whole_text("text")).alias("digest"),
         whole_text("text").alias("text"),
     )
     kept = _maximal_parts(materialize(_prefix_hashes(turns)))

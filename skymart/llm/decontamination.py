@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import map_slices, whole_text
+from skymart.llm.batches import map_slices
+from skymart.llm.expressions import whole_text
 from skymart.llm.hashing import Words, gram_hashes
 from skymart.operators.materialize import materialize
 

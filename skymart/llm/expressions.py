@@ -1,4 +1,4 @@
-"""Building blocks for expressions over arrays."""
+"""Building blocks for built-in Spark expressions over texts and arrays."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 _BLOCK = 128
 
 
+def whole_text(column: str) -> Column:
+    """The text as every operator sees it: null is empty, and invalid UTF-8 becomes U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+
+
+def digest(text: Column) -> Column:
+    """The 32 bytes of the text's SHA-256."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of the value, which is computed once however often it is used there."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

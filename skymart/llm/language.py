@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import map_values, whole_text
+from skymart.llm.batches import map_values
+from skymart.llm.expressions import whole_text
 from skymart.llm.hashing import CharacterTable
 from skymart.llm.sampling import draw
 

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import whole_text
+from skymart.llm.expressions import whole_text
 from skymart.llm.license_templates import TEMPLATES, Template
 from skymart.llm.weighted_minhash import bands_needed
 

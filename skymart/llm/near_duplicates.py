@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import map_values, whole_text
+from skymart.llm.batches import map_values
+from skymart.llm.expressions import digest, whole_text
 from skymart.llm.hashing import spans_of
 from skymart.llm.shingle_weights import shingle_vectors
 from skymart.llm.weighted_minhash import band_keys, bands_needed
@@ -150,14 +151,10 @@ def _text_classes(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     return component_labels(Graphs(others.union(classes))) if count else classes
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def _classified(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
     """The `doc`, `digest` and `class_id` of every row. A text's `node` is its lowest id."""
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), whole_text(text).alias("text"))
-    texts = texts.withColumn("digest", _digest(F.col("text")))
+    texts = texts.withColumn("digest", digest(F.col("text")))
     prints = materialize(texts.select("doc", "digest", F.octet_length("text").alias("bytes")))
     distinct = prints.where("doc IS NOT NULL").groupBy("digest", "bytes")
     distinct = distinct.agg(F.min("doc").alias("node"), F.count("*").alias("rows"))
@@ -213,7 +210,7 @@ def drop_near_duplicates(
     fates, key = broadcast_if_small(fates.drop("count")), ["doc", "digest"]
     keyed = docs.select(
         F.col(doc_id).cast("long").alias("doc"),
-        _digest(whole_text(text)).alias("digest"),
+        digest(whole_text(text)).alias("digest"),
         F.struct("*").alias("row"),
     )
     repeated = keyed.join(fates.where("stays"), key, "left_semi").groupBy(*key)

@@ -14,9 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import fold_before, let
-from skymart.llm.batches import whole_text
 from skymart.llm.boosting import BoostedTrees, best_threshold, sigmoid
+from skymart.llm.expressions import fold_before, let, whole_text
 from skymart.llm.personal_spans import KINDS, candidates, features, is_valid_base
 
 

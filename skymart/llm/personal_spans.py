@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import fold_before, let
+from skymart.llm.expressions import fold_before, let
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "birth_date", "address")

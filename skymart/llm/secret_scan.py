@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymart.llm.batches import map_values, whole_text
+from skymart.llm.batches import map_values
+from skymart.llm.expressions import whole_text
 from skymart.llm.guess_cost import LONGEST_WORD, GuessCost
 from skymart.operators.materialize import materialize
 

@@ -3,8 +3,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skymart.llm.arrays import fold_before
-from skymart.llm.batches import map_values, whole_text
+from skymart.llm.batches import map_values
+from skymart.llm.expressions import fold_before, whole_text
 from skymart.llm.hashing import Words
 from tests.support import frame
 
