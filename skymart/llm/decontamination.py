@@ -4,6 +4,10 @@ An item that may have k edits is cut into k + 1 pieces, so any occurrence leaves
 Exact hits of the pieces say where to look, and Myers's bit-parallel algorithm (1999) then gives the
 edit distance there. No occurrence within the budget is missed. Edits insert, delete or replace
 whole words; case, punctuation and spacing cost nothing.
+
+Thousands of items may share a piece, such as an instruction. So hits are first sifted by counting:
+an edit breaks two of an item's word pairs at most, and a text that lacks more cannot hold the item
+(Jokinen and Ukkonen, 1991).
 """
 
 from collections import defaultdict
@@ -16,12 +20,16 @@ from pyspark.sql import functions as F
 
 from skymart.llm.batches import map_slices
 from skymart.llm.expressions import whole_text
-from skymart.llm.hashing import Words, gram_hashes
+from skymart.llm.hashing import Words, gram_hashes, spans_of
 from skymart.operators.materialize import materialize
 
-_FILTER_BITS = 22
+_PIECE_BITS = 22
+_PAIR_BITS = 20
 _LEAKS = "array<struct<item_id: bigint, edits: int, item_words: int, start: int, end: int>>"
 
+# By the hash of a piece, the words of one text at which it begins.
+Hits = dict[int, list[int]]
+
 
 def distances(pattern: Sequence[int], text: Sequence[int], anchored: bool = False) -> Iterator[int]:
     """For each symbol of `text`, the fewest edits that turn `pattern` into a stretch ending there.
@@ -44,57 +52,90 @@ def distances(pattern: Sequence[int], text: Sequence[int], anchored: bool = Fals
         yield distance
 
 
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _pair_slots(words: np.ndarray) -> np.ndarray:
+    return _slots(gram_hashes(words, 2), _PAIR_BITS).astype(np.int32)
+
+
+def _pieces(words: np.ndarray, budget: int) -> Iterator[tuple[int, int, int]]:
+    """The hash, the first word and the length of each of an item's `budget` + 1 pieces."""
+    cuts = [len(words) * part // (budget + 1) for part in range(budget + 2)]
+    for first, end in pairwise(cuts):
+        yield int(gram_hashes(words[first:end], end - first)[0]), first, end - first
+
+
 class _Block:
-    """Some benchmark items, with their pieces sorted by hash."""
+    """Some benchmark items, with their pieces sorted by hash and their word pairs side by side."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], error_rate: float):
-        self._items, pieces = [], []
-        for item_id, text in items:
-            words = Words.of([text]).hashes
-            if not len(words):
-                continue
-            budget = int(round(error_rate * len(words), 9))
-            cuts = [len(words) * part // (budget + 1) for part in range(budget + 2)]
-            for first, end in pairwise(cuts):
-                piece = gram_hashes(words[first:end], end - first)[0]
-                pieces.append((piece, len(self._items), first, end - first))
-            self._items.append((item_id, words, budget))
-        layout = [("hash", "u8"), ("item", "i4"), ("offset", "i4"), ("length", "i4")]
-        self._pieces = np.sort(np.array(pieces, layout))
-        self._hashes = self._pieces["hash"].copy()
-        self._lengths = np.unique(self._pieces["length"]).tolist()
-        self._maybe_piece = np.zeros(2**_FILTER_BITS, bool)
-        self._maybe_piece[self._slots(self._hashes)] = True
-
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+        worded = ((item_id, Words.of([text]).hashes) for item_id, text in items)
+        self._items = [
+            (item_id, words, int(round(error_rate * len(words), 9)))
+            for item_id, words in worded
+            if len(words)
+        ]
+        pieces = (
+            (piece, item, length)
+            for item, (_, words, budget) in enumerate(self._items)
+            for piece, _, length in _pieces(words, budget)
+        )
+        pieces = np.sort(np.fromiter(pieces, [("hash", "u8"), ("item", "i4"), ("length", "i4")]))
+        self._hashes, self._owners = pieces["hash"].copy(), pieces["item"].copy()
+        self._lengths = np.unique(pieces["length"]).tolist()
+        self._maybe_piece = np.zeros(2**_PIECE_BITS, bool)
+        self._maybe_piece[_slots(self._hashes, _PIECE_BITS)] = True
+
+        pairs = [_pair_slots(words) for _, words, _ in self._items]
+        self._pairs = np.concatenate([np.empty(0, np.int32), *pairs])
+        self._pair_bounds = np.cumsum([0, *map(len, pairs)])
+        self._budgets = np.array([budget for _, _, budget in self._items], int)
 
     def leaks(self, texts: Sequence[str]) -> list[list[tuple]]:
         """For each text, the best occurrence of each item that it holds."""
         words = Words.of(texts)
         found = [[] for _ in texts]
-        for (text, item), origins in self._hits(words).items():
-            if leak := self._verify(words, text, item, origins):
-                found[text].append(leak)
+        for text, hits in self._hits(words).items():
+            for item in self._suspects(words.in_text(text), hits):
+                if leak := self._verify(words, text, item, hits):
+                    found[text].append(leak)
         return found
 
-    def _hits(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """By text and item, the words at which the hit pieces would have the item begin."""
-        origins = defaultdict(set)
+    def _hits(self, words: Words) -> dict[int, Hits]:
+        """The hits of each text that has any."""
+        hits = defaultdict(lambda: defaultdict(list))
         for length in self._lengths:
             grams, firsts = words.grams(length)
-            likely = self._maybe_piece[self._slots(grams)]
+            likely = self._maybe_piece[_slots(grams, _PIECE_BITS)]
             grams, firsts = grams[likely], firsts[likely]
-            lows, highs = (np.searchsorted(self._hashes, grams, side) for side in ("left", "right"))
-            hits = np.column_stack([words.owners[firsts], firsts, lows, highs])[lows < highs]
-            for text, first, low, high in hits.tolist():
-                for _, item, offset, _ in self._pieces[low:high].tolist():
-                    origins[text, item].add(first - offset)
-        return origins
-
-    def _verify(self, words: Words, text: int, item: int, origins: set[int]) -> tuple | None:
+            real = self._hashes.take(np.searchsorted(self._hashes, grams), mode="clip") == grams
+            for piece, first in zip(grams[real].tolist(), firsts[real].tolist(), strict=True):
+                hits[words.owners[first]][piece].append(first)
+        return hits
+
+    def _suspects(self, text: np.ndarray, hits: Hits) -> list[int]:
+        """The items with a hit piece, less those of which the text lacks too many word pairs."""
+        pieces = np.fromiter(hits, np.uint64)
+        lows, highs = (np.searchsorted(self._hashes, pieces, side) for side in ("left", "right"))
+        items = np.unique(self._owners[spans_of(lows, highs - lows)])
+        # Pairs that share a slot can only make a text seem to lack fewer, which loses no item.
+        absent = np.ones(2**_PAIR_BITS, bool)
+        absent[_pair_slots(text)] = False
+        firsts = self._pair_bounds[items]
+        sizes = self._pair_bounds[items + 1] - firsts
+        so_far = np.append(0, np.cumsum(absent[self._pairs[spans_of(firsts, sizes)]]))
+        lacking = np.diff(so_far[np.cumsum(sizes)], prepend=0)
+        return items[lacking <= 2 * self._budgets[items]].tolist()
+
+    def _verify(self, words: Words, text: int, item: int, hits: Hits) -> tuple | None:
         item_id, hashes, budget = self._items[item]
+        origins = {
+            first - offset
+            for piece, offset, _ in _pieces(hashes, budget)
+            for first in hits.get(piece, ())
+        }
         pattern, (floor, ceiling) = hashes.tolist(), words.bounds[text : text + 2].tolist()
         windows = []
         for origin in sorted(origins):
