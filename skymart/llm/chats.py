@@ -4,8 +4,8 @@ A service that logs the whole history with every request stores a conversation o
 Each turn gets a rolling hash of the turns up to it. A log whose last hash occurs in the middle of
 another log is a snapshot of that one, and an anti-join drops it before anything is rendered.
 
-Turns are handled in parts of consecutive turn numbers, so no task or row has to hold all of an
-endless conversation.
+Turns are handled in parts of bounded size, so no task or row has to hold all of an endless
+conversation, or of a placeholder id under which the same turn numbers recur.
 """
 
 from dataclasses import dataclass
@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.expressions import digest, fold_before, whole_text
-from skymart.operators.materialize import materialize
+from skymart.operators.materialize import broadcast_if_small, materialize
 from skymart.operators.ordering import rows_before
 
-_PART = ["conv_id", "part"]
+_BLOCK = ["conv_id", "block"]
+_PART = [*_BLOCK, "slice"]
 _ORDER = ["turn", "role", "digest"]
 _HASH = ["hash_a", "hash_b"]
 
@@ -49,15 +50,35 @@ def _in_order(turns: Column) -> Column:
     return F.sort_array(F.transform(turns, with_digest))
 
 
+def _sliced(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `slice` of its block of turn numbers, which is 0 unless ties overfill that.
+
+    Tied turns are ordered by their digests, which are evenly spread. So a digest tells roughly
+    where its turn stands among them, and they are cut in order without being brought together.
+    """
+    sizes = turns.groupBy(*_BLOCK).count()
+    overfull = broadcast_if_small(sizes.where(F.col("count") > turns_per_part))
+    turns = turns.withColumn("tie", F.struct("turn", "role"))
+    crowded = turns.join(overfull, _BLOCK, "left_semi").select(*_BLOCK, "tie", "digest").distinct()
+    earlier = F.sum("count").over(rows_before("tie", within=tuple(_BLOCK)))
+    ties = crowded.groupBy(*_BLOCK, "tie").count().withColumn("earlier", F.zeroifnull(earlier))
+
+    share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") / 2**48
+    place = F.zeroifnull(F.col("earlier") + F.floor(share * F.col("count")))
+    placed = turns.join(broadcast_if_small(ties), [*_BLOCK, "tie"], "left")
+    return placed.select(*_BLOCK, F.floor(place / turns_per_part).alias("slice"), *_ORDER, "text")
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each distinct turn, a 128-bit hash of the turns up to it, and whether it `is_last`."""
     turns = turns.select(*_PART, *_ORDER).distinct()
-    earlier_parts = rows_before("part", within=("conv_id",))
+    earlier_parts = rows_before("block", "slice", within=("conv_id",))
     so_far = Window.partitionBy(*_PART).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
 
     counts = turns.groupBy(*_PART).count()
     counts = counts.select(
         *_PART,
+        F.count("*").over(earlier_parts).alias("part"),
         F.zeroifnull(F.sum("count").over(earlier_parts)).alias("earlier"),
         F.sum("count").over(Window.partitionBy("conv_id")).alias("length"),
     )
@@ -72,6 +93,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
     return placed.join(carried, _PART).select(
         *_PART,
+        "part",
         (F.col("place") == F.col("length")).alias("is_last"),
         *(F.col(name).bitwiseXOR(F.bit_xor(own[name]).over(so_far)).alias(name) for name in _HASH),
     )
@@ -83,7 +105,7 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     continued = prefixes.where("NOT is_last").select(*_HASH).distinct()
     maximal = whole.join(continued, _HASH, "left_anti").drop(*_HASH)
-    return prefixes.select(*_PART).distinct().join(maximal, "conv_id")
+    return prefixes.select(*_PART, "part").distinct().join(maximal, "conv_id")
 
 
 def format_chats(
@@ -91,10 +113,11 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations among turns of `conv_id`, `turn`, `role` and `text`.
 
-    There is a row for each `conv_id` and `part`, which is `turn` // `turns_per_part`, so an
-    ordinary conversation is one row. It has `n_turns`, the rendered `text`, the `replies` as spans
-    of code points that include the end marker, and the number of equal logs as `copies`. Of equal
-    logs, the one with the lowest id stays.
+    There is a row for each `conv_id` and `part`, counted from 0. Turns share a part if they share
+    `turn` // `turns_per_part`, so an ordinary conversation is one row; where that gives more than
+    `turns_per_part` turns, they are cut into parts of about that many. A row has `n_turns`, the
+    rendered `text`, the `replies` as spans of code points that include the end marker, and the
+    number of equal logs as `copies`. Of equal logs, the one with the lowest id stays.
 
     A repeated row counts once. Turns without a number come first, and turns that share one are
     ordered by role and then by the SHA-256 of their text. A null role is `unknown` and a null text
@@ -103,12 +126,13 @@ def format_chats(
     turn = F.col("turn").cast("long")
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.greatest(F.floor(turn / turns_per_part), F.lit(0)).alias("part"),
+        F.greatest(F.floor(turn / turns_per_part), F.lit(0)).alias("block"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         digest(whole_text("text")).alias("digest"),
         whole_text("text").alias("text"),
     )
+    turns = _sliced(turns, turns_per_part)
     kept = _maximal_parts(materialize(_prefix_hashes(turns)))
 
     def reply(turn: Column, place: Column) -> Column:
@@ -124,7 +148,8 @@ def format_chats(
         .withColumn("lengths", F.transform("turns", lambda turn: F.length(template.rendered(turn))))
         .withColumn("offsets", fold_before(F.col("lengths"), add))
         .select(
-            *_PART,
+            "conv_id",
+            "part",
             "copies",
             F.size("offsets").alias("n_turns"),
             F.array_join(F.transform("turns", template.rendered), "").alias("text"),

@@ -82,6 +82,20 @@ def test_an_endless_conversation_is_rendered_in_parts(spark):
     assert replies == [f"{at}<|im_end|>\n" for at in range(2500)]
 
 
+def test_a_placeholder_id_with_tied_turns_is_cut_into_small_parts(spark):
+    numbers = [None, 0, 0, 1, 5000]
+    turns = [(key, numbers[at % 5], "user", str(at)) for key in (0, 1) for at in range(4000)]
+    turns += [(2, None, "user", str(at)) for at in range(0, 4000, 5)]
+    turns += [(3, 0, "user", "again")] * 300 + [(3, 1, "assistant", "once")]
+    rendered = format_chats(frame(spark, TURNS, turns), turns_per_part=100)
+    expected = by_brute_force(turns)
+    assert put_together(rendered) == expected and expected.keys() == {0, 3}
+    *hot, repeated = rows_of(rendered, "conv_id", "part", "n_turns")
+    assert [part for _, part, _ in hot] == list(range(40))
+    assert max(n_turns for *_, n_turns in hot) < 150
+    assert repeated == (3, 0, 2)
+
+
 def test_the_conversations_and_none(spark, folders):
     turns = [row.values() for row in table_rows(folders["medium"], "conversations")]
     assert put_together(rendered_chats(spark, folders["medium"])) == by_brute_force(turns)
