@@ -23,12 +23,17 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Every sort, window and hash table of a task first clears a memory page, by default of up to 64 MB.
+_ONE_MACHINE_SETTINGS = {"spark.buffer.pageSize": "4m"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("skymart")
+    if _is_local(master or ""):
+        builder = builder.config(map=_ONE_MACHINE_SETTINGS)
     builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if is_single_process(spark):
@@ -54,7 +59,10 @@ def headline(error: BaseException) -> str:
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
-    master = spark.conf.get("spark.master")
+    return _is_local(spark.conf.get("spark.master"))
+
+
+def _is_local(master: str) -> bool:
     return master == "local" or master.startswith("local[")
 
 
