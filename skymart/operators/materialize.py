@@ -1,7 +1,8 @@
 """Computing an intermediate result once, in ways that survive the loss of an executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 # The folder that `materialize` made for each of its results.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The folders that it has made for the innermost `materialize_alone` of this thread.
+_ON_THE_WAY: ContextVar[list[str]] = ContextVar("on_the_way")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -29,6 +33,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder as Parquet, and read them back with no lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
+    _ON_THE_WAY.get([]).append(path)
     rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored] = path
@@ -38,9 +43,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 def discard(*steps: DataFrame) -> None:
     """Free the files of results of `materialize` that nothing will read again."""
     for stored in steps:
-        spark = stored.sparkSession
-        folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(stored))
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        _free(stored.sparkSession, _FOLDERS.pop(stored))
+
+
+def _free(spark: SparkSession, step_folder: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(step_folder)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, then free every step that it stored on the way.
+
+    Steps that were stored earlier or by other threads stay, and so do all if anything fails.
+    """
+    folders = []
+    outer = _ON_THE_WAY.set(folders)
+    try:
+        rows = compute()
+    finally:
+        _ON_THE_WAY.reset(outer)
+    stored = materialize(rows)
+    for folder in folders:
+        _free(stored.sparkSession, folder)
+    return stored
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from skymart.operators.materialize import discard, materialize
+from skymart.operators.materialize import discard, materialize, materialize_alone
 from skymart.session import build_session, run_together, scratch_folder
 from skymart.sources.database import Database, DatabaseError
 
@@ -57,6 +57,24 @@ def test_only_a_step_that_was_stored_here_can_be_discarded(spark):
     assert not folder.exists()
 
 
+def test_a_result_that_is_stored_alone_frees_its_own_steps_only(spark):
+    def folder_of(step):
+        return Path(urlparse(step.inputFiles()[0]).path).parent
+
+    earlier, on_the_way = materialize(spark.range(3)), []
+
+    def compute():
+        discard(materialize(earlier))
+        doubled = materialize(earlier.union(earlier))
+        nested = materialize_alone(lambda: doubled.where("id > 0"))
+        on_the_way.extend(map(folder_of, (doubled, nested)))
+        return nested.union(doubled)
+
+    assert materialize_alone(compute).count() == 10
+    assert folder_of(earlier).exists()
+    assert [folder.exists() for folder in on_the_way] == [False, False]
+
+
 def test_concurrent_jobs_inherit_the_job_description(spark):
     context = spark.sparkContext
     context.setJobDescription("nightly load")
