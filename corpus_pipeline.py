@@ -5,6 +5,8 @@ operators' docstrings say what becomes of nulls, repeats and very long texts. Ex
 through all stages, and no documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from skymart.llm.personal_data import fit_span_model, redact_personal_data
 from skymart.llm.personal_examples import invented_examples
 from skymart.llm.quality import quality_score
 from skymart.llm.queries import MIN_QUALITY, VOCABULARY, quality_model_from_labels
-from skymart.operators.materialize import discard, materialize
+from skymart.operators.materialize import discard, materialize_alone
 from skymart.sources.tables import read_table
 
 
@@ -70,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is stored until the next one is."""
     docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir))
         discard(*stored)
         stored = [docs]
     return docs

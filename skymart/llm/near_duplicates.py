@@ -25,7 +25,12 @@ from skymart.llm.shingle_weights import shingle_vectors
 from skymart.llm.weighted_minhash import band_keys, bands_needed
 from skymart.network.components import component_labels
 from skymart.network.graphs import Graphs
-from skymart.operators.materialize import broadcast_if_small, materialize, materialize_counted
+from skymart.operators.materialize import (
+    broadcast_if_small,
+    materialize,
+    materialize_alone,
+    materialize_counted,
+)
 
 # Features per side of a tile. With a hub as the only probe, small tiles copy little.
 _HUB_TILE = 2**14
@@ -164,11 +169,15 @@ def _classified(docs: DataFrame, similarity: Similarity, doc_id: str, text: str)
     known = texts.where("doc IS NOT NULL")
     lone = known.join(copied, "digest", "left_anti").selectExpr("doc AS node", "text")
     originals = known.join(copied, "digest").where("doc = node").select("node", "text").distinct()
-    vectors = shingle_vectors(lone.union(originals), count, size, similarity.shingle_words)
+
+    def near_copies() -> DataFrame:
+        vectors = shingle_vectors(lone.union(originals), count, size, similarity.shingle_words)
+        return _text_classes(vectors, similarity)
+
     return (
         prints.join(copied, "digest", "left")
         .withColumn("node", F.nvl2("doc", F.coalesce("node", "doc"), F.lit(None)))
-        .join(_text_classes(vectors, similarity), "node", "left")
+        .join(materialize_alone(near_copies), "node", "left")
         .selectExpr("doc", "digest", "coalesce(component, node) AS class_id")
     )
 

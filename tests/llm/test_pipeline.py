@@ -53,6 +53,12 @@ def test_each_stage_acts_on_planted_cases_and_leaves_clean_documents(spark, fold
     assert docs.count() > 0.7 * len(texts)
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, folders, monkeypatch, tmp_path):
+    monkeypatch.setattr("skymart.session._shared_folder", lambda _: str(tmp_path))
+    assert corpus_pipeline.run(spark, folders["small"]).count() > 100
+    assert len(list(tmp_path.glob("skymart/*/*"))) == 1
+
+
 def test_empty_tables_give_no_documents(spark, folders, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         no_rows = read_table(spark, folders["small"], name).limit(0)
