@@ -61,3 +61,15 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark, set_conf):
     with unsorted_writes(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "0"
     assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
+LOADING_QUERIES = [
+    "feeds_to_route_delays",
+]
+
+
+@pytest.mark.parametrize("name", LOADING_QUERIES)
+def test_a_loading_query_gathers_no_sorts_in_one_task(spark, folders, writes, name):
+    QUERIES[name](spark, folders["awkward"])
+    assert_members_are_picked_in_parallel(writes)
+    assert_facts_are_not_sorted(writes)
