@@ -66,6 +66,7 @@ def test_unsorted_writes_leave_the_session_as_it_was(spark, set_conf):
 LOADING_QUERIES = [
     "feeds_to_route_delays",
     "load_warehouse",
+    "load_warehouse_audit",
 ]
 
 
