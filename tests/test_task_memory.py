@@ -75,3 +75,8 @@ def test_a_loading_query_gathers_no_sorts_in_one_task(spark, folders, writes, na
     QUERIES[name](spark, folders["awkward"])
     assert_members_are_picked_in_parallel(writes)
     assert_facts_are_not_sorted(writes)
+
+
+def test_new_dates_are_picked_in_parallel(spark, folders, writes):
+    QUERIES["merge_dim_date"](spark, folders["awkward"])
+    assert_members_are_picked_in_parallel(writes)
