@@ -67,6 +67,7 @@ LOADING_QUERIES = [
     "feeds_to_route_delays",
     "load_warehouse",
     "load_warehouse_audit",
+    "reload_year",
 ]
 
 
