@@ -68,6 +68,7 @@ LOADING_QUERIES = [
     "load_warehouse",
     "load_warehouse_audit",
     "reload_year",
+    "run_listed_years",
 ]
 
 
