@@ -24,7 +24,7 @@ from skymart.schemas import (
     LONG,
     extended,
 )
-from skymart.sources.tables import ParquetTable
+from skymart.sources.tables import ParquetTable, unsorted_writes
 from skymart.staging.deliveries import Deliveries
 from skymart.staging.rules import in_staged_form
 from skymart.streaming.sinks import StreamRun
@@ -123,9 +123,10 @@ class StreamedFacts:
         merge_dates(warehouse.dates, flights)
         airlines, airports = warehouse.airlines.read(), warehouse.airports.read()
         facts = to_facts(flights, known_members(airlines), known_members(airports))
-        self.table.replace_partitions(
-            facts.withColumns({"flight_id": F.col("record_id"), "batch_id": F.lit(batch_id)})
-        )
+        with unsorted_writes(facts.sparkSession):
+            self.table.replace_partitions(
+                facts.withColumns({"flight_id": F.col("record_id"), "batch_id": F.lit(batch_id)})
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")

@@ -69,6 +69,7 @@ LOADING_QUERIES = [
     "load_warehouse_audit",
     "reload_year",
     "run_listed_years",
+    "stream_load_warehouse",
 ]
 
 
