@@ -70,6 +70,7 @@ LOADING_QUERIES = [
     "reload_year",
     "run_listed_years",
     "stream_load_warehouse",
+    "resume_warehouse_load",
 ]
 
 
