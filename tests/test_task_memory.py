@@ -71,6 +71,7 @@ LOADING_QUERIES = [
     "run_listed_years",
     "stream_load_warehouse",
     "resume_warehouse_load",
+    "load_year_incremental",
 ]
 
 
