@@ -13,7 +13,7 @@ from skymart.cleaning.feeds import conform_2015
 from skymart.functions.dates import DAY_FOLDERS, day_folders
 from skymart.functions.draws import DEFAULT_SEED
 from skymart.operators.materialize import cached
-from skymart.operators.overlap import split_by_overlap
+from skymart.operators.overlap import repeated_hashes, split_by_hashes, split_by_overlap
 from skymart.schemas import (
     CANONICAL,
     CANONICAL_COLUMNS,
@@ -51,9 +51,10 @@ class DistinctFlights:
     """Each distinct canonical record once, however often and however late it is delivered again.
 
     A state store would have to keep a second copy of every record for ever, and would send all
-    copies of one record to a single task. The output serves as the memory instead: a batch is
-    grouped together with the stored records of its days that it may repeat, which reduces copies
-    before the one shuffle. A batch that comes again finds all its records stored.
+    copies of one record to a single task. The output serves as the memory instead. The hashes of a
+    batch are counted together with those of the stored records of its days. A record whose hash
+    comes once is new; only the others are grouped in full, which reduces copies before their
+    shuffle. A batch that comes again finds all its records stored.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -65,15 +66,18 @@ class DistinctFlights:
         return run.each_batch(flights, lambda batch, _batch_id: self.add(batch))
 
     def add(self, flights: DataFrame) -> None:
-        """Append those records of one batch that are not stored yet."""
-        with cached(flights.select(*CANONICAL_COLUMNS).withColumns(day_folders())) as arrived:
-            days = self.table.partitions_touched_by(arrived)
-            stored, _ = split_by_overlap(days, arrived, CANONICAL_COLUMNS)
+        """Append those records of one batch that are not stored yet. It is read several times."""
+        arrived = flights.select(*CANONICAL_COLUMNS).withColumns(day_folders())
+        stored = self.table.partitions_touched_by(arrived)
+        records = arrived.withColumn("is_stored", F.lit(False)).unionByName(
+            stored.withColumn("is_stored", F.lit(True))
+        )
+        with cached(repeated_hashes(records, CANONICAL_COLUMNS)) as hashes:
+            suspects, single = split_by_hashes(records, hashes, CANONICAL_COLUMNS)
             self.table.append(
-                arrived.withColumn("is_stored", F.lit(False))
-                .unionByName(stored.withColumn("is_stored", F.lit(True)))
-                .groupBy(*arrived.columns)
+                suspects.groupBy(*arrived.columns)
                 .agg(F.bool_or("is_stored").alias("is_stored"))
+                .unionByName(single)
                 .where(~F.col("is_stored"))
                 .hint("rebalance", *DAY_FOLDERS)
             )

@@ -117,3 +117,48 @@ def test_a_late_record_reads_only_its_day_and_a_repeat_writes_nothing(spark, tmp
     assert [path.parent.name for path in after.keys() - before.keys()] == ["flight_day=2"]
     distinct.add(late)
     assert data_files(tmp_path) == after
+
+
+@pytest.fixture
+def fleet(spark):
+    """Five hundred different flights, and a copy of the first."""
+    return flights_of(spark, [{"tail_number": f"N{number % 500}"} for number in range(501)])
+
+
+@pytest.fixture
+def compared(fleet, monkeypatch) -> list[int]:
+    """How many rows enter each grouping of whole flights."""
+    counts, group_by = [], type(fleet).groupBy
+
+    def counting(rows, *keys):
+        if "tail_number" in map(str, keys):
+            counts.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(fleet), "groupBy", counting)
+    return counts
+
+
+@pytest.fixture
+def hashed_alike(spark):
+    """Two different flights with one hash, as a hash skips nulls, and a copy of the first."""
+    first, second = {"month": None, "day": 1}, {"month": 1, "day": None}
+    flights = flights_of(spark, [first, second, first])
+    assert flights.select(F.xxhash64(*CANONICAL_COLUMNS)).distinct().count() == 1
+    return flights
+
+
+def test_only_records_that_may_repeat_are_grouped_in_a_batch(spark, fleet, compared, tmp_path):
+    distinct = DistinctFlights(spark, str(tmp_path / "distinct"))
+    distinct.table.create()
+    distinct.add(fleet)
+    assert distinct.read().count() == 500
+    assert 2 <= max(compared) < 25
+
+
+def test_a_record_that_hashes_like_a_stored_one_is_added(spark, hashed_alike, tmp_path):
+    distinct = DistinctFlights(spark, str(tmp_path / "distinct"))
+    distinct.table.create()
+    distinct.add(hashed_alike.where("record_id = 1"))
+    distinct.add(hashed_alike.where("record_id > 1"))
+    assert rows_of(distinct.read(), "month", "day") == [(1, None), (None, 1)]
