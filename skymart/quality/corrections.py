@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import DAY_FOLDERS, day_folders
-from skymart.operators.materialize import cached, discard, materialize_counted
-from skymart.operators.overlap import split_by_overlap
+from skymart.operators.materialize import discard, materialize, materialize_counted
+from skymart.operators.overlap import key_hash, split_by_hashes, split_by_overlap
 from skymart.schemas import DELIVERED_FLIGHT, INT, extended
 from skymart.sources.tables import ParquetTable
 
@@ -25,8 +25,9 @@ class LatestFlights:
     """One row per `IDENTITY`: the record with the highest id that was merged in so far.
 
     All versions of a flight share their day, so the table is partitioned by it. A batch reads only
-    its own days, and shuffles only those of their flights that it may send again. New flights are
-    appended, and a day is rewritten only if one of its stored flights is superseded.
+    its own days, and shuffles hashes and ids to find the flights whose versions have to be compared
+    in full. New flights are appended, and a day is rewritten only if one of its stored flights is
+    superseded.
 
     Replacing a partition removes the old one first. So the rewritten days are saved in a hidden
     folder beforehand, from which `create` and `merge` finish a replacement that was cut off.
@@ -47,40 +48,48 @@ class LatestFlights:
         return self
 
     def merge(self, batch: DataFrame) -> None:
-        """Apply a batch. The outcome is the same in any order of batches, repeats included."""
+        """Apply a batch. The outcome is the same in any order of batches, repeats included.
+
+        The batch is read several times, so store one that is costly or not repeatable first.
+        """
         self._publish()
-        with cached(batch.select(*DELIVERED_FLIGHT.names).withColumns(day_folders())) as incoming:
-            winners, count = materialize_counted(self._new_winners(incoming))
-        if count:
+        incoming = (
+            batch.select(*DELIVERED_FLIGHT.names)
+            .to(DELIVERED_FLIGHT)
+            .where(F.col("record_id").isNotNull())
+            .withColumns({**day_folders(), "stored_id": F.lit(None).cast("long")})
+        )
+        stored = self.table.partitions_touched_by(incoming)
+        versions = incoming.unionByName(stored.withColumn("stored_id", F.col("record_id")))
+        hashes = materialize(_classified_hashes(versions))
+        new, known = hashes.agg(F.count_if("is_new"), F.count_if("is_known")).first()
+        # A Bloom filter is sure only of the rows that it rejects, so it rejects the commoner kind.
+        to_compare = hashes.where(~F.col("is_new" if new > known else "is_known"))
+        contested, _ = split_by_hashes(versions, to_compare, IDENTITY)
+        winners, count = materialize_counted(_new_winners(contested))
+        if new > known:
+            _, unseen = split_by_hashes(incoming, to_compare, IDENTITY)
+            self._store(winners.unionByName(unseen))
+        elif count:
             self._store(winners)
-        discard(winners)
+        discard(hashes, winners)
 
     def _store(self, winners: DataFrame) -> None:
-        superseded = winners.select(F.col("stored_id").alias("record_id"), *DAY_FOLDERS).dropna()
-        days = superseded.select(*DAY_FOLDERS).distinct()
+        beaten = F.col("stored_id")
+        superseded = winners.where(beaten.isNotNull()).select(
+            beaten.alias("record_id"), *DAY_FOLDERS
+        )
         if not superseded.isEmpty():
-            stored = self.table.partitions_touched_by(days)
+            # There is one row per day at most, so the calendar bounds this broadcast.
+            days = F.broadcast(superseded.select(*DAY_FOLDERS).distinct())
+            stored = self.table.partitions_touched_by(superseded)
             doubtful, kept = split_by_overlap(stored, superseded, ["record_id"])
             kept = kept.unionByName(doubtful.join(superseded, "record_id", "left_anti"))
             new = winners.drop("stored_id").join(days, list(DAY_FOLDERS), "left_semi")
             self.prepared.replace_partitions(kept.unionByName(new).withColumn("slot", F.lit(0)))
             self._publish()
-        others = winners.join(days, list(DAY_FOLDERS), "left_anti")
-        self.table.append(others.hint("rebalance", *DAY_FOLDERS))
-
-    def _new_winners(self, incoming: DataFrame) -> DataFrame:
-        """The batch's rows that become the latest version, each with the `stored_id` it beats."""
-        days = self.table.partitions_touched_by(incoming)
-        sent_again, _ = split_by_overlap(days, incoming, IDENTITY)
-        values = [name for name in incoming.columns if name not in IDENTITY]
-        return (
-            sent_again.withColumn("stored_id", F.col("record_id"))
-            .unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*IDENTITY)
-            .agg(F.max(F.struct(*values)).alias("latest"), F.max("stored_id").alias("stored_id"))
-            .select(*IDENTITY, "latest.*", "stored_id")
-            .where(~F.col("record_id").eqNullSafe(F.col("stored_id")))
-        )
+            winners = winners.join(days, list(DAY_FOLDERS), "left_anti")
+        self.table.append(winners.hint("rebalance", *DAY_FOLDERS))
 
     def _publish(self) -> None:
         days = self.prepared.read()
@@ -91,3 +100,33 @@ class LatestFlights:
     def read(self) -> DataFrame:
         """The stored flights."""
         return self.table.read().drop(*DAY_FOLDERS)
+
+
+def _classified_hashes(versions: DataFrame) -> DataFrame:
+    """Each hash of an identity in the batch, with what the ids of its rows tell.
+
+    It `is_new` if it has only one row, and `is_known` if all its rows are one stored record.
+    Flights that merely hash alike differ in their ids, so their hash is neither.
+    """
+    rows, stored = F.count("*"), F.count("stored_id")
+    return (
+        versions.groupBy(key_hash(IDENTITY))
+        .agg(
+            (rows > stored).alias("in_batch"),
+            (rows == 1).alias("is_new"),
+            ((stored > 0) & (F.min("record_id") == F.max("record_id"))).alias("is_known"),
+        )
+        .where("in_batch")
+        .drop("in_batch")
+    )
+
+
+def _new_winners(versions: DataFrame) -> DataFrame:
+    """The batch's rows that become the latest version, each with the `stored_id` it beats."""
+    values = [name for name in versions.columns if name not in (*IDENTITY, "stored_id")]
+    return (
+        versions.groupBy(*IDENTITY)
+        .agg(F.max(F.struct(*values)).alias("latest"), F.max("stored_id").alias("stored_id"))
+        .select(*IDENTITY, "latest.*", "stored_id")
+        .where(~F.col("record_id").eqNullSafe(F.col("stored_id")))
+    )

@@ -162,3 +162,18 @@ def test_a_record_that_hashes_like_a_stored_one_is_added(spark, hashed_alike, tm
     distinct.add(hashed_alike.where("record_id = 1"))
     distinct.add(hashed_alike.where("record_id > 1"))
     assert rows_of(distinct.read(), "month", "day") == [(1, None), (None, 1)]
+
+
+def test_only_flights_with_several_versions_are_compared(spark, fleet, compared, tmp_path):
+    latest = LatestFlights(spark, str(tmp_path / "latest")).create()
+    latest.merge(fleet)
+    latest.merge(fleet)
+    assert rows_of(latest.read(), "record_id") == [(number,) for number in range(2, 502)]
+    assert 2 <= max(compared) < 25
+
+
+def test_a_flight_that_hashes_like_a_later_stored_one_is_added(spark, hashed_alike, tmp_path):
+    latest = LatestFlights(spark, str(tmp_path / "latest")).create()
+    latest.merge(hashed_alike.where("record_id = 3"))
+    latest.merge(hashed_alike)
+    assert rows_of(latest.read(), "record_id") == [(2,), (3,)]
