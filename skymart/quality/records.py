@@ -4,21 +4,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions.dates import flight_date, real_date
-from skymart.operators.materialize import broadcast_if_small, materialize
+from skymart.operators.materialize import broadcast_if_small, cached, materialize
 from skymart.operators.ordering import with_earlier_max
+from skymart.operators.overlap import repeated_hashes, split_by_hashes
 from skymart.schemas import CANONICAL, CANONICAL_COLUMNS, TEXT
 from skymart.staging.deliveries import source_years
 
 
 def repeated_records(flights: DataFrame) -> DataFrame:
-    """One row per canonical record that was delivered more than once, in any years."""
+    """One row per canonical record that was delivered more than once, in any years.
+
+    Most records come once, and grouping them all would have each task hold its whole input. So
+    their hashes are counted first, and only records whose hash may repeat are compared in full.
+    """
+    with cached(repeated_hashes(flights, CANONICAL_COLUMNS)) as hashes:
+        suspects = materialize(split_by_hashes(flights, hashes, CANONICAL_COLUMNS)[0])
     return (
-        flights.groupBy(*CANONICAL_COLUMNS)
+        suspects.groupBy(*CANONICAL_COLUMNS)
         .agg(
             F.min("record_id").alias("first_record_id"),
             F.max("record_id").alias("last_record_id"),
             F.count("*").alias("copies"),
-            _count_distinct_years(source_years(flights)).alias("source_years"),
+            _count_distinct_years(source_years(suspects)).alias("source_years"),
         )
         .where(F.col("copies") > 1)
         .select("first_record_id", "last_record_id", "copies", "source_years", *CANONICAL_COLUMNS)

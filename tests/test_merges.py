@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skymart.operators.materialize import BROADCAST_LIMIT_SETTING
 from skymart.operators.overlap import split_by_overlap
 from skymart.quality.corrections import IDENTITY, LatestFlights
+from skymart.quality.records import repeated_records
 from skymart.schemas import CANONICAL_COLUMNS
 from skymart.sources.tables import ParquetTable, read_table
 from skymart.streaming.ingest import DistinctFlights
@@ -177,3 +178,12 @@ def test_a_flight_that_hashes_like_a_later_stored_one_is_added(spark, hashed_ali
     latest.merge(hashed_alike.where("record_id = 3"))
     latest.merge(hashed_alike)
     assert rows_of(latest.read(), "record_id") == [(2,), (3,)]
+
+
+def test_the_search_for_repeats_groups_only_suspects(fleet, compared):
+    assert rows_of(repeated_records(fleet), "first_record_id", "last_record_id") == [(1, 501)]
+    assert 2 <= max(compared) < 25
+
+
+def test_records_that_only_hash_alike_are_no_repeats(hashed_alike):
+    assert rows_of(repeated_records(hashed_alike), "first_record_id", "copies") == [(1, 2)]
