@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from skymart.schemas import FACT_VALUES
 from skymart.sources.files import read_written_csv, write_csv
+from skymart.sources.tables import unsorted_writes
 from skymart.warehouse.star import Star
 
 _DATE = ("year", "month", "day")
@@ -20,14 +21,18 @@ _NAMES = (
     "destination_state",
 )
 
+# An open CSV file holds only a small buffer, so a task can afford one for each month of ten years.
+_OPEN_FILES = 128
+
 
 def export_flat(star: Star, folder: str) -> DataFrame:
     """Overwrite `folder` with one CSV folder per year and month, and read the export back.
 
-    Nothing is shuffled, so a busy month is written by all the tasks that read it. Each task sorts
-    its facts by month while they are still narrow, which spares the writer sorting the wide rows.
+    Nothing is shuffled, so a busy month is written by all the tasks that read it. Each task passes
+    its rows straight to a file for their month, as a sort of rows this wide would spill to disk.
     """
-    by_month = star.describe(star.facts, *_DATE).sortWithinPartitions("year", "month")
-    flat = star.describe(by_month, *_NAMES).select("flight_id", *_DATE, *_NAMES, *FACT_VALUES)
-    write_csv(flat, folder, partition_by=("year", "month"))
+    described = star.describe(star.facts, *_DATE, *_NAMES)
+    flat = described.select("flight_id", *_DATE, *_NAMES, *FACT_VALUES)
+    with unsorted_writes(flat.sparkSession, _OPEN_FILES):
+        write_csv(flat, folder, partition_by=("year", "month"))
     return read_written_csv(flat.sparkSession, folder, flat.schema)

@@ -85,3 +85,9 @@ def test_a_loading_query_gathers_no_sorts_in_one_task(spark, folders, writes, na
 def test_new_dates_are_picked_in_parallel(spark, folders, writes):
     QUERIES["merge_dim_date"](spark, folders["awkward"])
     assert_members_are_picked_in_parallel(writes)
+
+
+def test_the_flat_export_sorts_no_rows(spark, folders, writes):
+    QUERIES["export_flat_flights"](spark, folders["awkward"])
+    [(_, plan, open_files)] = writes
+    assert "Sort" not in plan and open_files > 120
