@@ -11,12 +11,17 @@ two of its tokens would also be the best merge when those two stand alone.
 
 import base64
 import os
+import re
 import sys
 from collections.abc import Callable, Mapping
+from functools import partial
 from heapq import heappop, heappush
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
@@ -29,10 +34,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _LEAF_BYTES = 6
 _LEAF_TOKENS = 1024
+_SCANNED_BYTES = 64
 _MEMO_BYTES = 2**25
 _BYTES_PER_ENTRY = 110
 _BYTES_PER_SIGN = 6
 
+_NO_RANK = sys.maxunicode + 1
+_SINGLE_BYTES = [bytes([value]) for value in range(256)]
+
 # Token ids as the code points of a string, which is compact and quick to cut, join and look up.
 Tokens = str
 
@@ -44,6 +53,33 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def _splitter(pattern: "regex.Pattern") -> Callable[[str], list[str]]:
+    """A function that finds all matches of the pattern in a text.
+
+    `re` is quicker than `regex` but knows no Unicode properties. So for `SPLIT_PATTERN` they are
+    spelled out as `regex` has them, for the first 65,536 code points, which `re` keeps in a bitmap.
+    """
+    general = partial(pattern.findall, concurrent=False)
+    if pattern.pattern != SPLIT_PATTERN:
+        return general
+    signs = "".join(map(chr, range(2**16)))
+    letters, digits, spaces = (
+        "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in regex.finditer(own, signs))
+        for own in (r"\p{L}+", r"\p{N}+", r"\s+")
+    )
+    quick = re.compile(
+        f" [{letters}]+|[{letters}]+|'(?:s|t|re|ve|m|ll|d)| ?[{digits}]+"
+        f"| ?[^{spaces}{letters}{digits}]+|[{spaces}]+(?![^{spaces}])|[{spaces}]+"
+    ).findall
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text):
+            return quick(text)
+        return general(text)
+
+    return split
+
+
 class _Memo(dict):
     """The results of a function by argument, in bounded memory.
 
@@ -72,7 +108,10 @@ class Tokenizer:
             raise ValueError(f"Ranks may not exceed {sys.maxunicode}.")
         self._ranks = dict(ranks)
         self._spellings = {rank: token for token, rank in ranks.items()}
+        by_id = map(self._spellings.get, range(max(self._spellings) + 1))
+        self._spellings_by_id = pa.array(by_id, pa.binary())
         self._pattern = regex.compile(pattern)
+        self._split = _splitter(self._pattern)
         self._leaves = _Memo(self._merge)
         self._windows = _Memo(self._merge_anew)
         self._pieces = _Memo(self._encode_piece)
@@ -82,15 +121,16 @@ class Tokenizer:
 
     def ids_of(self, text: str) -> np.ndarray:
         """The ids of a text. No token is special."""
-        pieces = self._pattern.findall(text, concurrent=False)
-        tokens = "".join(map(self._pieces.__getitem__, pieces))
+        tokens = "".join(map(self._pieces.__getitem__, self._split(text)))
         return np.frombuffer(tokens.encode("utf-32-le", "surrogatepass"), "<i4")
 
     def bytes_of(self, ids: np.ndarray | None) -> bytes | None:
         """The bytes that the ids stand for, or None if any of them is null or unknown."""
+        if ids is None:
+            return None
         try:
-            return None if ids is None else self._concatenate(ids)
-        except KeyError:
+            return self._concatenate(pa.array(ids, pa.int32()))
+        except (LookupError, pa.ArrowInvalid):
             return None
 
     def reduce(self, data: bytes) -> Tokens:
@@ -98,16 +138,19 @@ class Tokenizer:
         if len(data) <= _LEAF_BYTES:
             return self._leaves[data]
         middle = len(data) // 2
+        if len(data) <= 2 * _LEAF_BYTES:
+            return self.join(self._leaves[data[:middle]], self._leaves[data[middle:]])
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The monoid's product: encode a doubling window anew until both its ends are stable."""
         anew, reach = self._windows, 1
         while True:
-            before, seam, after = left[:-reach], left[-reach:] + right[:reach], right[reach:]
+            seam = left[-reach:] + right[:reach]
             window = anew[seam]
             if window == seam:
                 return left + right
+            before, after = left[:-reach], right[reach:]
             opening, closing = before[-1:] + window[0], window[-1] + after[:1]
             if anew[opening] == opening and anew[closing] == closing:
                 return before + window + after
@@ -119,6 +162,22 @@ class Tokenizer:
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of lowest rank, leftmost first, until none has a rank."""
+        if len(data) > _SCANNED_BYTES:
+            return self._merge_by_heap(data)
+        rank_of, parts = self._ranks.get, [_SINGLE_BYTES[value] for value in data]
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(_NO_RANK)), _NO_RANK]
+        while (lowest := min(ranks)) != _NO_RANK:
+            at = ranks.index(lowest)
+            parts[at] = merged = parts[at] + parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + merged, _NO_RANK)
+            if at + 1 < len(parts):
+                ranks[at] = rank_of(merged + parts[at + 1], _NO_RANK)
+        return "".join(map(chr, map(rank_of, parts)))
+
+    def _merge_by_heap(self, data: bytes) -> Tokens:
+        """The same merges for a window so long that scanning it for each would take too long."""
         rank_of, size = self._ranks.get, len(data)
         end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
         pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))
@@ -140,9 +199,13 @@ class Tokenizer:
         data = piece.encode()
         return chr(self._ranks[data]) if data in self._ranks else self.reduce(data)
 
-    def _concatenate(self, ids: np.ndarray) -> bytes:
+    def _concatenate(self, ids: pa.Array) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
-            return b"".join(map(self._spellings.__getitem__, ids.tolist()))
+            # Arrow lays the values that it takes end to end in one buffer.
+            taken = self._spellings_by_id.take(ids)
+            if taken.null_count:
+                raise LookupError("The vocabulary lacks one of these ids.")
+            return taken.buffers()[2][: taken.total_values_length].to_pybytes()
         middle = len(ids) // 2
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 

@@ -2,13 +2,16 @@ import hashlib
 import random
 import struct
 from itertools import pairwise, product
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skymart.llm.bpe import SPLIT_PATTERN, Tokenizer, decode, encode, read_ranks
+from skymart.llm.bpe import SPLIT_PATTERN, Tokenizer, _splitter, decode, encode, read_ranks
 from skymart.llm.queries import VOCABULARY, token_digests
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.support import frame, rows_of, table_rows
@@ -93,3 +96,25 @@ def test_digests_of_the_documents(spark, folders):
 
     expected = sorted(map(digests, table_rows(folders["medium"], "documents")))
     assert rows_of(token_digests(spark, folders["medium"])) == expected
+
+
+def test_common_signs_are_split_alike_without_the_slower_engine():
+    general = regex.compile(SPLIT_PATTERN)
+    watched = Mock(wraps=general, pattern=SPLIT_PATTERN)
+    split = _splitter(watched)
+    text = "".join(f"a{sign}1{sign}!{sign}  {sign}'{sign}'re" for sign in map(chr, range(2**16)))
+    assert split(text) == general.findall(text)
+    watched.findall.assert_not_called()
+    assert split("a\U00020000!") == ["a\U00020000", "!"]
+
+
+def test_short_windows_are_merged_without_a_heap(monkeypatch):
+    monkeypatch.setattr("skymart.llm.bpe.heappop", None)
+    text = " unscheduledness Verspätungsminuten"
+    assert Tokenizer(RANKS).ids_of(text).tolist() == THEIRS.encode_ordinary(text)
+
+
+def test_an_id_in_a_gap_of_the_vocabulary_decodes_to_null():
+    tokenizer = Tokenizer(BYTES | {b"ab": 300})
+    assert tokenizer.bytes_of(np.array([300, 99] * 1000)) == b"abc" * 1000
+    assert tokenizer.bytes_of(np.array([300, 99] * 1000 + [299])) is None
