@@ -91,3 +91,21 @@ def test_the_flat_export_sorts_no_rows(spark, folders, writes):
     QUERIES["export_flat_flights"](spark, folders["awkward"])
     [(_, plan, open_files)] = writes
     assert "Sort" not in plan and open_files > 120
+
+
+@pytest.fixture
+def no_open_files_limit(spark, set_conf):
+    """The session as it is before its first load."""
+    set_conf(OPEN_FILES_SETTING, "0")
+    spark.conf.unset(OPEN_FILES_SETTING)
+
+
+def assert_staged_flights_are_not_sorted(writes):
+    staged = [(plan, limit) for path, plan, limit in writes if "/staging/flights" in path]
+    limits = [limit for plan, limit in staged if "FileScan" in plan]
+    assert limits and min(limits) > 3
+
+
+def test_route_delays_stage_their_feeds_unsorted(spark, folders, writes, no_open_files_limit):
+    QUERIES["feeds_to_route_delays"](spark, folders["awkward"])
+    assert_staged_flights_are_not_sorted(writes)
