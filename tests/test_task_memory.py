@@ -9,7 +9,7 @@ from skymart.catalog import named_queries
 from skymart.sources.tables import OPEN_FILES_SETTING, unsorted_writes
 from skymart.warehouse.load import Mode, load_deliveries
 from skymart.warehouse.store import Warehouse
-from tests.support import deliveries_of
+from tests.support import deliveries_of, rows_of
 
 QUERIES = named_queries()
 
@@ -109,3 +109,23 @@ def assert_staged_flights_are_not_sorted(writes):
 def test_route_delays_stage_their_feeds_unsorted(spark, folders, writes, no_open_files_limit):
     QUERIES["feeds_to_route_delays"](spark, folders["awkward"])
     assert_staged_flights_are_not_sorted(writes)
+
+
+def test_a_reload_groups_no_flight_ids_while_it_reads_them(spark, folders, capsys):
+    QUERIES["reload_year"](spark, folders["awkward"]).explain()
+    up_to_the_scan = capsys.readouterr().out.partition("FileScan")[0]
+    assert "HashAggregate" in up_to_the_scan
+    assert "Aggregate" not in up_to_the_scan.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(("facts_per_task", "tasks"), [(2, 4), (5, 2)])
+def test_ids_are_counted_exactly_over_enough_tasks(spark, tmp_path, capsys, facts_per_task, tasks):
+    warehouse = Warehouse(spark, str(tmp_path)).create()
+    ids = [(2015, 1), (2015, 2), (2015, 1), (2015, None), (2022, 1), (2022, 2**62), (2023, None)]
+    facts = [{"source_year": year, "flight_id": flight_id} for year, flight_id in ids]
+    names = warehouse.facts.schema.names
+    warehouse.facts.append_values([fact.get(name) for name in names] for fact in facts)
+    counts = warehouse.ids_per_year(facts_per_task)
+    counts.explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert rows_of(counts) == [(2015, 4, 2), (2022, 2, 2), (2023, 1, 0)]
