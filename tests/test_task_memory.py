@@ -129,3 +129,8 @@ def test_ids_are_counted_exactly_over_enough_tasks(spark, tmp_path, capsys, fact
     counts.explain()
     assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert rows_of(counts) == [(2015, 4, 2), (2022, 2, 2), (2023, 1, 0)]
+
+
+def test_listed_years_stage_their_feeds_unsorted(spark, folders, writes, no_open_files_limit):
+    QUERIES["run_listed_years"](spark, folders["awkward"])
+    assert_staged_flights_are_not_sorted(writes)
