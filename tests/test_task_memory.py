@@ -134,3 +134,11 @@ def test_ids_are_counted_exactly_over_enough_tasks(spark, tmp_path, capsys, fact
 def test_listed_years_stage_their_feeds_unsorted(spark, folders, writes, no_open_files_limit):
     QUERIES["run_listed_years"](spark, folders["awkward"])
     assert_staged_flights_are_not_sorted(writes)
+
+
+def test_a_resumed_load_groups_dates_and_origins_apart(spark, folders, capsys):
+    QUERIES["resume_warehouse_load"](spark, folders["awkward"]).explain()
+    plan = capsys.readouterr().out
+    over_facts = re.findall(r"keys=\[([^]]*)\], functions=\[partial_count\(1\)", plan)
+    assert over_facts
+    assert not any("date_key" in keys and "origin_code" in keys for keys in over_facts)
